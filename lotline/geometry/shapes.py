@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.polygons import bounds, consecutive, polygon_moments
+from lotline.functions.polygons import bounds, polygon_moments
 from lotline.functions.wkt import is_unreadable, parse_wkt, wkt_status
 from lotline.operators.partitioning import rows_matching, spread_few_files
 from lotline.sources.scratch import materialize

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotline.sources.schemas import TableSchema
 from lotline.sources.scratch import materialize
 
-_CODES = [(character, quote(character)) for character in "%\n\r\0﻿"]
+_CODES = [(character, quote(character)) for character in "%\n\r\0\N{BYTE ORDER MARK}"]
 _OPTIONS = {
     "header": True,
     "encoding": "UTF-8",

@@ -1,0 +1,24 @@
+import pytest
+
+from lotline.queries.catalog import QUERIES
+from tests.support import write_input
+
+# The reports that have rows even when all their counts are zero.
+FIXED_ROWS = {
+    "approx_distinct_lookups": 1,
+    "backlog_alert": 4,
+    "cutoff_year_sweep": 15,
+    "match_rates_by_city": 1,
+    "open_permits_by_month": 121,
+    "source_snapshot_load": 46,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return write_input(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_every_query_copes_with_empty_tables(spark, empty_dir, name):
+    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)

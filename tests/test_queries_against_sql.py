@@ -1,0 +1,19 @@
+"""Every query whose rows are fixed exactly, against its restatement in DuckDB SQL."""
+
+import pytest
+
+from lotline.queries.catalog import QUERIES
+from lotline.queries.sql import has_statement
+from tests.support import assert_matches_sql
+
+EXACT_QUERIES = [name for name in QUERIES if has_statement(name)]
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_on_sample_tables(spark, sample_dir, name):
+    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, name)
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_on_odd_rows(spark, odd_dir, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, name)
