@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.points import distance
-from lotline.geometry.shapes import parcel_ground, polygon_rings, ring_edges
+from lotline.geometry.shapes import has_area, polygon_rings, ring_edges
 from lotline.operators.components import with_components
 from lotline.operators.partitioning import skew_join
 from lotline.sources.scratch import materialize
@@ -32,7 +32,7 @@ def parcel_blocks(polygons: DataFrame, road_pin: str = ROAD_PIN) -> DataFrame:
     Each parcel is linked only to the first pin on each of its edges, so a stack of condominiums
     makes as many links as it has parcels, not one per pair.
     """
-    parcels = parcel_ground(polygons).where(F.col("pin") != road_pin).select("pin").distinct()
+    parcels = polygons.where(has_area() & (F.col("pin") != road_pin)).select("pin").distinct()
     edges = materialize(_boundary_edges(skew_join(polygons, parcels, "pin", "left_semi")))
     shared = edges.groupBy(*_EDGE).agg(F.min("pin").alias("first"), F.max("pin").alias("last")).where("first < last")
     links = skew_join(edges, shared, _EDGE).select("first", "pin")

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.geometry.shapes import parcel_ground
+from lotline.geometry.ground import parcel_ground
 from lotline.geometry.sweep import needs_union, sweep, tile_grids
 
 
-def parcel_centroids(polygons: DataFrame) -> DataFrame:
-    """`pin, x, y, union_area` of every parcel in the polygon table that has ground.
+def parcel_centroids(ground: DataFrame) -> DataFrame:
+    """`pin, x, y, union_area` of every parcel that has ground.
 
     Overlap counts once and holes are subtracted unless another polygon fills them. A parcel with
     a single polygon, as most have, keeps that polygon's measures and its points are not read again.
     Centroids have six decimals, so that the order of summation cannot tip a tie at half a unit.
     """
-    ground = parcel_ground(polygons)
     single = (
         ground.groupBy("pin")
         .agg(needs_union(), *(F.max(name).alias(name) for name in ("x", "y", "area")))
@@ -31,7 +30,7 @@ def parcel_areas(polygons: DataFrame) -> DataFrame:
     """`parcel_centroids` with `n_shapes`, the readable shapes, and `summed_area`, which counts overlap repeatedly."""
     pieces = polygons.where("status = 'ok'").groupBy("pin")
     totals = pieces.agg(F.expr("count_if(polygon_no = 0) AS n_shapes"), F.expr("sum(area) AS summed_area"))
-    return parcel_centroids(polygons).join(totals, "pin")
+    return parcel_centroids(parcel_ground(polygons)).join(totals, "pin")
 
 
 def _measure(trapezoids: DataFrame) -> DataFrame:

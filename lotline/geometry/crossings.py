@@ -1,4 +1,4 @@
-"""Finding polygons whose edges cross one another."""
+"""Finding polygons whose edges cross one another. Edges that only touch or run along each other do not."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,28 +9,23 @@ from lotline.operators.partitioning import skew_join
 # A polygon with up to this many points is checked within its own row, without a shuffle.
 MAX_IN_ROW_POINTS = 32
 # How far a coordinate may lie from the decimal it was written as, relative to its size.
-COORDINATE_NOISE = 1e-15
+COORDINATE_NOISE = 2e-15
 
 _POLYGON = ["shape_id", "polygon_no"]
+_EDGES = f"flatten(transform(rings, ring -> {consecutive('ring', 'a', 'b')})) AS edges"
+_NOISE = f"{COORDINATE_NOISE} * greatest(-xmin, -ymin, xmax, ymax) AS noise"
 
 
 def polygon_crossings(polygons: DataFrame) -> DataFrame:
-    """`shape_id, pin, polygon_no` once for each pair of edges of one polygon that cross.
-
-    Edges that only touch or run along each other do not cross.
-    """
-    edges = polygons.selectExpr("*", f"flatten(transform(rings, ring -> {consecutive('ring', 'a', 'b')})) AS edges")
+    """`shape_id, polygon_no, pin` once for each pair of edges of one polygon that cross."""
+    crossing_pairs = f"flatten(transform(edges, (p, i) -> filter(slice(edges, i + 2, size(edges)), q -> {_cross()})))"
     simple = (
-        edges.where(f"n_points <= {MAX_IN_ROW_POINTS}")
-        .selectExpr("*", "posexplode(edges) AS (i, p)")
-        .selectExpr("*", "posexplode(edges) AS (j, q)")
-    )
-    detailed = _nearby_edges(edges.where(f"n_points > {MAX_IN_ROW_POINTS}"))
-    simple, detailed = (
-        pairs.where(f"i < j AND {_straddles('p', 'q')} AND {_straddles('q', 'p')}").select(*_POLYGON, "pin", "i", "j")
-        for pairs in (simple, detailed)
+        polygons.where(f"n_points <= {MAX_IN_ROW_POINTS}")
+        .selectExpr("*", _EDGES, _NOISE)
+        .selectExpr(*_POLYGON, "pin", f"explode({crossing_pairs})")
     )
-    return simple.union(detailed.distinct()).drop("i", "j")
+    detailed = _crossings_by_cell(polygons.where(f"n_points > {MAX_IN_ROW_POINTS} AND xmin < xmax AND ymin < ymax"))
+    return simple.select(*_POLYGON, "pin").union(detailed.select(*_POLYGON, "pin"))
 
 
 def crossing_shapes(polygons: DataFrame) -> DataFrame:
@@ -38,37 +33,40 @@ def crossing_shapes(polygons: DataFrame) -> DataFrame:
     return polygon_crossings(polygons).groupBy("shape_id", "pin").agg(F.count("*").alias("n_crossings"))
 
 
-def _straddles(edge: str, line: str) -> str:
-    """Whether the ends of `edge` lie clearly on opposite sides of `line`."""
-    sides = ", ".join(turn(f"{line}.a", f"{line}.b", f"{edge}.{end}") for end in "ab")
-    length = f"(abs({line}.b.x - {line}.a.x) + abs({line}.b.y - {line}.a.y))"
-    size = f"greatest(abs({line}.a.x), abs({line}.a.y), abs({line}.b.x), abs({line}.b.y))"
-    noise = f"({COORDINATE_NOISE} * {size} * {length})"
-    return f"least({sides}) < -{noise} AND greatest({sides}) > {noise}"
+def _cross() -> str:
+    """Whether the ends of each of the edges `p` and `q` lie on opposite sides of the other, by more than `noise`."""
 
+    def straddles(edge: str, line: str) -> str:
+        doubt = f"noise * (abs({line}.b.x - {line}.a.x) + abs({line}.b.y - {line}.a.y))"
+        sides = (f"rint(try_divide({turn(f'{line}.a', f'{line}.b', f'{edge}.{end}')}, {doubt}))" for end in "ab")
+        return f"{' * '.join(sides)} < 0"
 
-def _nearby_edges(polygons: DataFrame) -> DataFrame:
-    """The pairs of edges that pass through a common cell of a grid as fine as their polygon's mean edge."""
-    perimeter = "aggregate(edges, 0D, (total, e) -> total + abs(e.b.x - e.a.x) + abs(e.b.y - e.a.y))"
+    return f"p.b != q.a AND p.a != q.b AND {straddles('p', 'q')} AND {straddles('q', 'p')}"
 
-    def height(x: str, if_vertical: int) -> str:
-        share = f"coalesce(try_divide({x} - x0, x1 - x0), {if_vertical})"
-        return f"(y0 + (y1 - y0) * {share})"
 
-    heights = f"{height('greatest(x0, cell_x)', 0)}, {height('least(x1, cell_x + 1)', 1)}"
-    in_cells = [
-        f"({end}(edge.a, edge.b).{axis} - {axis}min) / cell AS {axis}{i}"
+def _crossings_by_cell(polygons: DataFrame) -> DataFrame:
+    """Compare only edges that pass through a common cell of a grid about as fine as their polygon's mean edge."""
+    perimeter = "aggregate(edges, 0D, (total, e) -> total + abs(e.b.x - e.a.x) + abs(e.b.y - e.a.y))"
+    in_cell_units = [
+        f"({end}(edge.a, edge.b).{axis} - {axis}min) / cell_size AS {axis}{i}"
         for i, end in enumerate(("least", "greatest"))
         for axis in "xy"
     ]
     cells = (
-        polygons.where("xmin < xmax AND ymin < ymax")
-        .selectExpr("*", f"2 * {perimeter} / size(edges) AS cell")
+        polygons.selectExpr("*", _EDGES, _NOISE)
+        .selectExpr("*", f"2 * {perimeter} / size(edges) AS cell_size")
         .selectExpr("*", "posexplode(edges) AS (edge_no, edge)")
-        .selectExpr("*", *in_cells)
+        .selectExpr("*", *in_cell_units)
         .selectExpr("*", "explode(sequence(floor(x0), floor(x1))) AS cell_x")
-        .selectExpr("*", f"explode(sequence(floor(least({heights}) - 1e-6), floor(greatest({heights}) + 1e-6))) AS cell_y")
+        .selectExpr(
+            "*",
+            "y0 + (y1 - y0) * coalesce(try_divide(greatest(x0, cell_x) - x0, x1 - x0), 0) AS y_in",
+            "y0 + (y1 - y0) * coalesce(try_divide(least(x1, cell_x + 1) - x0, x1 - x0), 1) AS y_out",
+        )
+        .selectExpr("*", "floor(least(y_in, y_out) - 1e-6) AS lowest", "floor(greatest(y_in, y_out) + 1e-6) AS highest")
+        .selectExpr("*", "explode(sequence(lowest, highest)) AS cell_y")
     )
-    place = [*_POLYGON, "cell_x", "cell_y"]
-    first = cells.selectExpr(*place, "pin", "edge_no AS i", "edge AS p")
-    return skew_join(first, cells.selectExpr(*place, "edge_no AS j", "edge AS q"), place)
+    cell = [*_POLYGON, "cell_x", "cell_y"]
+    first = cells.selectExpr(*cell, "pin", "noise", "edge_no AS i", "edge AS p")
+    pairs = skew_join(first, cells.selectExpr(*cell, "edge_no AS j", "edge AS q"), cell)
+    return pairs.where(f"i < j AND {_cross()}").select(*_POLYGON, "pin", "i", "j").distinct()

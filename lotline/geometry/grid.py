@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from lotline.geometry.shapes import BOUNDS
 from lotline.operators.partitioning import skew_join
 
-FINEST_CELL = 128
-CELL_GROWTH = 4
+FINEST_CELL = 4
+CELL_GROWTH = 8
 
 _CELL = ["cell_size", "cell_x", "cell_y"]
 

@@ -11,12 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.polygons import bounds, ring_contains, signed_area, without_repeats
-from lotline.functions.wkt import multipolygon_wkt
+from lotline.functions.polygons import bounds, ring_contains, signed_area
 from lotline.geometry.grid import points_in_boxes
-from lotline.geometry.shapes import parcel_ground
-from lotline.geometry.sweep import TRAPEZOID_AREA, X_COLUMNS, Y_COLUMNS, on_map, sweep, tile_grids
-from lotline.operators.partitioning import skew_join, spread
+from lotline.geometry.sweep import X_COLUMNS, Y_COLUMNS
+from lotline.operators.partitioning import spread
 from lotline.session import ship_with_tasks
 from lotline.sources.scratch import materialize
 
@@ -30,25 +28,6 @@ STRAIGHT = 3e-8
 WALK_TILE = 8192
 
 
-def dissolve_parcels(polygons: DataFrame) -> DataFrame:
-    """`pin, wkt, n_polygons, n_holes, union_area`: each parcel's region as one clean MULTIPOLYGON."""
-    ground = parcel_ground(polygons)
-    grids = materialize(tile_grids(ground, "pin").where("needs_union"))
-    single = skew_join(ground, grids, "pin", "left_anti").selectExpr(
-        "pin", f"array(transform(rings, ring -> {without_repeats('ring')})) AS shape", "area AS union_area"
-    )
-    trapezoids = materialize(sweep(ground, grids, "pin"))
-    areas = trapezoids.groupBy("pin").agg(F.expr(f"sum({TRAPEZOID_AREA}) AS union_area"))
-    merged = trace_outlines(on_map(trapezoids), "pin").join(areas, "pin")
-    return single.unionByName(merged).select(
-        "pin",
-        multipolygon_wkt("shape").alias("wkt"),
-        F.expr("size(shape) AS n_polygons"),
-        F.expr("size(flatten(shape)) - size(shape) AS n_holes"),
-        "union_area",
-    )
-
-
 def trace_outlines(trapezoids: DataFrame, key: str) -> DataFrame:
     """For each `key`, the `shape` that its trapezoids cover: simple rings, each shell followed by its holes."""
     corners = _corners(_boundary(trapezoids, key), key)

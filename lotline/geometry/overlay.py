@@ -1,4 +1,4 @@
-"""Laying points and parcels over parcels. `polygons` is always a stored polygon table."""
+"""Laying points and parcels over parcels."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,8 @@ from lotline.functions.points import distance, is_usable
 from lotline.functions.polygons import polygon_covers
 from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.grid import overlapping_boxes, points_in_boxes
-from lotline.geometry.shapes import BOUNDS, parcel_ground
-from lotline.geometry.sweep import TRAPEZOID_AREA, on_map, sweep, tile_grids
+from lotline.geometry.shapes import BOUNDS
+from lotline.geometry.sweep import TRAPEZOID_AREA, region_trapezoids
 from lotline.operators.partitioning import first_row, skew_join, spread_few_files
 from lotline.sources.scratch import materialize
 
@@ -17,17 +17,17 @@ BORDER_TOLERANCE = 1e-6
 CENTROID_TOLERANCE = 1e-5
 
 
-def points_on_parcels(points: DataFrame, polygons: DataFrame, tolerance: float = BORDER_TOLERANCE) -> DataFrame:
+def points_on_parcels(points: DataFrame, ground: DataFrame, tolerance: float = BORDER_TOLERANCE) -> DataFrame:
     """The distinct rows of `points` with each `pin` that they lie on. Points that name a `pin` are tested against it only."""
-    ground = parcel_ground(polygons).select("pin", "rings", *BOUNDS)
-    candidates = points_in_boxes(points, ground, tolerance, by=["pin"] if "pin" in points.columns else [])
+    boxes = ground.select("pin", "rings", *BOUNDS)
+    candidates = points_in_boxes(points, boxes, tolerance, by=["pin"] if "pin" in points.columns else [])
     return candidates.where(polygon_covers("rings", "x", "y", tolerance)).drop("rings", *BOUNDS).distinct()
 
 
-def sites_in_parcels(sites: DataFrame, polygons: DataFrame) -> DataFrame:
+def sites_in_parcels(sites: DataFrame, ground: DataFrame) -> DataFrame:
     """`object_id, pin` for every parcel that a site lies on, with the site's number of parcels."""
     points = spread_few_files(sites.where(is_usable()).select("object_id", "x", "y"), "object_id")
-    links = materialize(points_on_parcels(points, polygons).select("object_id", "pin"))
+    links = materialize(points_on_parcels(points, ground).select("object_id", "pin"))
     return skew_join(links, links.groupBy("object_id").agg(F.count("*").alias("n_parcels")), "object_id")
 
 
@@ -39,22 +39,22 @@ def address_offsets(permits: DataFrame, addresses: DataFrame, centroids: DataFra
     return matched.withColumn("distance", distance("x", "y", "centre_x", "centre_y"))
 
 
-def with_on_parcel(offsets: DataFrame, polygons: DataFrame) -> DataFrame:
+def with_on_parcel(offsets: DataFrame, ground: DataFrame) -> DataFrame:
     """Add to `address_offsets` whether the address point lies `on_parcel`. Shared addresses are tested once."""
     place = ["pin", "object_id"]
     offsets = materialize(offsets.select("base_id", *place, "x", "y", "distance"))
-    hits = points_on_parcels(offsets.select(*place, "x", "y").distinct(), polygons).selectExpr(*place, "true AS hit")
+    hits = points_on_parcels(offsets.select(*place, "x", "y").distinct(), ground).selectExpr(*place, "true AS hit")
     return skew_join(offsets, hits, place, "left").selectExpr(
         "base_id", "object_id", "pin", "distance", "hit IS NOT NULL AS on_parcel"
     )
 
 
-def interior_points(polygons: DataFrame) -> DataFrame:
+def interior_points(ground: DataFrame) -> DataFrame:
     """A point on each parcel: its centroid if `centroid_inside`, else the middle of its roomiest trapezoid."""
-    centroids = materialize(parcel_centroids(polygons).select("pin", "x", "y"))
-    inside = materialize(points_on_parcels(centroids, polygons, CENTROID_TOLERANCE))
-    missed = materialize(skew_join(parcel_ground(polygons), inside.select("pin"), "pin", "left_anti"))
-    middles = on_map(sweep(missed, tile_grids(missed, "pin"), "pin")).selectExpr(
+    centroids = materialize(parcel_centroids(ground).select("pin", "x", "y"))
+    inside = materialize(points_on_parcels(centroids, ground, CENTROID_TOLERANCE))
+    missed = materialize(skew_join(ground, inside.select("pin"), "pin", "left_anti"))
+    middles = region_trapezoids(missed, "pin").selectExpr(
         "pin",
         "(x0 + x1) / 2 AS x",
         "(low0 + low1 + high0 + high1) / 4 AS y",
@@ -66,10 +66,9 @@ def interior_points(polygons: DataFrame) -> DataFrame:
     )
 
 
-def parcel_overlaps(polygons: DataFrame, min_area: float = 1) -> DataFrame:
+def parcel_overlaps(ground: DataFrame, min_area: float = 1) -> DataFrame:
     """The pairs of parcels that share more than `min_area`, with the share of each that this is."""
-    ground = parcel_ground(polygons)
-    trapezoids = materialize(on_map(sweep(ground, tile_grids(ground, "pin"), "pin")))
+    trapezoids = materialize(region_trapezoids(ground, "pin"))
     boxes = trapezoids.selectExpr(
         "*", "x0 AS xmin", "least(low0, low1) AS ymin", "x1 AS xmax", "greatest(high0, high1) AS ymax"
     ).drop("x0", "x1")

@@ -51,14 +51,14 @@ def split_polygons(parsed: DataFrame) -> DataFrame:
     the polygon's own `area` and centroid `x`, `y`. A shape without polygons keeps one row with its status.
     """
     polygons = parsed.selectExpr("shape_id", "pin", "status", "posexplode_outer(shape) AS (polygon_no, rings)")
+    return with_measures(polygons)
+
+
+def with_measures(polygons: DataFrame) -> DataFrame:
+    """Add the size, bounding box, area and centroid of the polygon in the column `rings`."""
     measured = polygons.selectExpr("*", "flatten(rings) AS points", f"{polygon_moments('rings')} AS moments")
-    return measured.selectExpr(
-        *polygons.columns,
-        "array_size(rings) AS n_rings",
-        "array_size(points) AS n_points",
-        *bounds("points"),
-        "moments.*",
-    )
+    sizes = ["array_size(rings) AS n_rings", "array_size(points) AS n_points"]
+    return measured.selectExpr(*polygons.columns, *sizes, *bounds("points"), "moments.*")
 
 
 def load_polygons(shapes: DataFrame) -> DataFrame:
@@ -66,16 +66,11 @@ def load_polygons(shapes: DataFrame) -> DataFrame:
     return materialize(split_polygons(parse_shapes(shapes)))
 
 
-def has_ground() -> Column:
+def has_area() -> Column:
     """Whether a row of the polygon table encloses an area. Never NULL."""
     return F.expr(f"(area > {MIN_THICKNESS} * (xmax - xmin + ymax - ymin) AND area < double('inf')) IS TRUE")
 
 
-def parcel_ground(polygons: DataFrame) -> DataFrame:
-    """The polygons that add ground to a parcel: those with a pin and an area."""
-    return polygons.where("pin IS NOT NULL").where(has_ground())
-
-
 def polygon_rings(polygons: DataFrame) -> DataFrame:
     """One row per ring: `rings` gives way to `ring_no`, which is 0 for the shell, and `ring`."""
     return polygons.selectExpr("*", "posexplode(rings) AS (ring_no, ring)").drop("rings")

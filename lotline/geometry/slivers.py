@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.polygons import segment_distance, share_along
+from lotline.functions.polygons import segment_distance, share_along, turn
 from lotline.geometry.grid import points_in_boxes
-from lotline.geometry.shapes import parcel_ground, polygon_rings, ring_edges
+from lotline.geometry.shapes import MIN_THICKNESS, has_area, polygon_rings, ring_edges
 from lotline.operators.partitioning import first_row, skew_join
 from lotline.sources.scratch import materialize
 
@@ -19,8 +19,9 @@ def close_slivers(polygons: DataFrame, tolerance: float) -> DataFrame:
     corner that lies just beside the middle of another parcel's edge is inserted into that edge.
     No border moves farther than `tolerance`.
     """
-    edges = ring_edges(polygon_rings(parcel_ground(polygons))).select(*_POLYGON, "pin", "ring_no", "edge_no", "a", "b")
-    misses = materialize(_near_misses(edges, tolerance))
+    rings = polygon_rings(polygons.where("pin IS NOT NULL").where(has_area()))
+    edges = materialize(ring_edges(rings).select(*_POLYGON, "pin", "ring_no", "edge_no", "a", "b"))
+    misses = _near_misses(edges, tolerance)
     moves = materialize(_corner_moves(misses))
     final_corners = skew_join(misses.where("near_end IS NULL"), moves, "corner", "left_anti")
     insertions = first_row(final_corners, [*_POLYGON, "corner"], ["gap", "ring_no", "edge_no"]).selectExpr(
@@ -46,23 +47,16 @@ def _near_misses(edges: DataFrame, tolerance: float) -> DataFrame:
     boxes = edges.selectExpr(
         "*", *(f"{pick}(a.{axis}, b.{axis}) AS {axis}{end}" for pick, end in (("least", "min"), ("greatest", "max")) for axis in "xy")
     )
-    segment = ("x", "y", "a.x", "a.y", "b.x", "b.y")
-    near_end = " ".join(f"WHEN hypot(x - {end}.x, y - {end}.y) <= {tolerance} THEN {end}" for end in "ab")
-    return (
-        points_in_boxes(corners, boxes, tolerance)
-        .selectExpr("*", "struct(x, y) AS corner")
+    beside = materialize(
+        points_in_boxes(corners.selectExpr("*", "struct(x, y) AS corner"), boxes, tolerance)
         .where("corner != a AND corner != b AND (pin != first_pin OR pin != last_pin)")
-        .selectExpr(
-            *_POLYGON,
-            "ring_no",
-            "edge_no",
-            "corner",
-            f"{share_along(*segment)} AS share",
-            f"{segment_distance(*segment)} AS gap",
-            f"CASE {near_end} END AS near_end",
-        )
-        .where(f"gap <= {tolerance} AND (gap > 1e-8 OR near_end IS NOT NULL)")
+        .where(f"abs({turn('a', 'b', 'corner')}) <= {tolerance} * (xmax - xmin + ymax - ymin)")
     )
+    segment = ("x", "y", "a.x", "a.y", "b.x", "b.y")
+    near_end = " ".join(f"WHEN hypot(x - {end}.x, y - {end}.y) <= {tolerance} THEN {end}" for end in "ab")
+    return beside.selectExpr(
+        "*", f"{share_along(*segment)} AS share", f"{segment_distance(*segment)} AS gap", f"CASE {near_end} END AS near_end"
+    ).where(f"near_end IS NOT NULL OR gap BETWEEN {MIN_THICKNESS} AND {tolerance}")
 
 
 def _corner_moves(misses: DataFrame) -> DataFrame:

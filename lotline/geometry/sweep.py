@@ -73,10 +73,15 @@ def sweep(polygons: DataFrame, grids: DataFrame, key: str, even_odd: bool = Fals
 
 
 def on_map(trapezoids: DataFrame) -> DataFrame:
-    """Shift the result of `sweep` back to map coordinates."""
+    """Shift the result of `sweep` back to map coordinates, dropping slabs too thin to have a width there."""
     shifted = {name: F.expr(f"origin_x + {name}") for name in X_COLUMNS}
     shifted |= {name: F.expr(f"origin_y + {name}") for name in Y_COLUMNS}
-    return trapezoids.withColumns(shifted).drop("origin_x", "origin_y")
+    return trapezoids.withColumns(shifted).drop("origin_x", "origin_y").where("x0 < x1")
+
+
+def region_trapezoids(polygons: DataFrame, key: str) -> DataFrame:
+    """The trapezoids of every group of a stored table of polygons, in map coordinates."""
+    return on_map(sweep(polygons, tile_grids(polygons, key), key))
 
 
 def _tile_edges(polygons: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from lotline.geometry.centroids import parcel_centroids
+from lotline.geometry.ground import parcel_ground
 from lotline.geometry.shapes import load_polygons, requested_shapes
 from lotline.operators.addresses import address_points, requested_sites
 from lotline.operators.eligibility import PENDING_COLUMNS, pending_permits
@@ -17,17 +18,19 @@ from lotline.sources.tables import MapLayers, PermitRecords
 
 @dataclass(frozen=True)
 class Lookups:
-    """The address points and parcel centroids of a map, and the polygon table behind the centroids."""
+    """The address points and parcel centroids of a map, and the geometry behind the centroids."""
 
     addresses: DataFrame
     centroids: DataFrame
     polygons: DataFrame
+    ground: DataFrame
 
     @classmethod
     def of_map(cls, layers: MapLayers) -> "Lookups":
         """Lookups for the whole map."""
         polygons = load_polygons(layers.parcel_shape)
-        return cls(address_points(layers.address_site), parcel_centroids(polygons), polygons)
+        ground = parcel_ground(polygons)
+        return cls(address_points(layers.address_site), parcel_centroids(ground), polygons, ground)
 
     @classmethod
     def for_permits(cls, layers: MapLayers, permits: DataFrame) -> "Lookups":

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from lotline.functions.points import is_usable
-from lotline.geometry.outlines import dissolve_parcels
+from lotline.geometry.dissolve import dissolve_parcels
+from lotline.geometry.ground import load_ground
 from lotline.geometry.repair import repair_shapes
-from lotline.geometry.shapes import load_polygons
 from lotline.plans.outputs import Outputs
 from lotline.sources.scratch import scratch_scope
 
@@ -37,7 +37,7 @@ def export_permit_tiles(permits: DataFrame, output_dir: str, tile_size: int = TI
 def publish_dissolved_parcels(shapes: DataFrame, output_dir: str) -> DataFrame:
     """Publish `parcel_outlines`, a layer with one outline per parcel, and return it as read back."""
     with scratch_scope(shapes.sparkSession):
-        outlines = dissolve_parcels(load_polygons(shapes))
+        outlines = dissolve_parcels(load_ground(shapes))
         return Outputs(shapes.sparkSession, output_dir).table("parcel_outlines").replace(outlines)
 
 

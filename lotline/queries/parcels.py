@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.geometry import adjacency, centroids, crossings, overlay, simplify
+from lotline.geometry.ground import load_ground
 from lotline.geometry.shapes import load_polygons, parse_shapes
 from lotline.plans import loads, map_exports
 from lotline.sources.schemas import PARCEL_SHAPE
@@ -17,7 +18,7 @@ def parcel_shape_load(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def parcel_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The parcel lookup table: the centroid of the union of each parcel's shapes."""
-    return centroids.parcel_centroids(_polygons(spark, input_dir)).select("pin", "x", "y")
+    return centroids.parcel_centroids(_ground(spark, input_dir)).select("pin", "x", "y")
 
 
 def parcel_union_areas(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -32,12 +33,12 @@ def parcel_dissolved_outlines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def parcel_interior_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """A point that really lies on each parcel, and whether its centroid does."""
-    return overlay.interior_points(_polygons(spark, input_dir))
+    return overlay.interior_points(_ground(spark, input_dir))
 
 
 def parcel_overlaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """The pairs of parcels that claim the same ground, and how much."""
-    return overlay.parcel_overlaps(_polygons(spark, input_dir))
+    return overlay.parcel_overlaps(_ground(spark, input_dir))
 
 
 def parcel_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,3 +68,7 @@ def simplified_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _polygons(spark: SparkSession, input_dir: str) -> DataFrame:
     return load_polygons(read_table(spark, input_dir, PARCEL_SHAPE))
+
+
+def _ground(spark: SparkSession, input_dir: str) -> DataFrame:
+    return load_ground(read_table(spark, input_dir, PARCEL_SHAPE))

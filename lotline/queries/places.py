@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.functions.points import is_usable
 from lotline.functions.projection import FLORIDA_EAST_FEET
 from lotline.geometry import neighbourhoods, overlay
-from lotline.geometry.shapes import load_polygons
+from lotline.geometry.ground import load_ground
 from lotline.operators.eligibility import open_permits, with_lookup_key, with_open_flag
 from lotline.operators.estimates import offset_quantiles
 from lotline.plans.lookups import Lookups
@@ -16,14 +16,14 @@ from lotline.sources.tables import MapLayers, PermitRecords, read_table
 def sites_in_parcels(spark: SparkSession, input_dir: str) -> DataFrame:
     """The parcels on which each address point lies."""
     layers = MapLayers.read(spark, input_dir)
-    return overlay.sites_in_parcels(layers.address_site, load_polygons(layers.parcel_shape))
+    return overlay.sites_in_parcels(layers.address_site, load_ground(layers.parcel_shape))
 
 
 def address_parcel_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each permit's address point lies on the parcel that the permit names."""
     permits = with_lookup_key(read_table(spark, input_dir, BASE_PERMIT))
     lookups = Lookups.of_map(MapLayers.read(spark, input_dir))
-    return overlay.with_on_parcel(overlay.address_offsets(permits, lookups.addresses, lookups.centroids), lookups.polygons)
+    return overlay.with_on_parcel(overlay.address_offsets(permits, lookups.addresses, lookups.centroids), lookups.ground)
 
 
 def approx_offset_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

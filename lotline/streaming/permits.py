@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.geometry.centroids import parcel_centroids
-from lotline.geometry.shapes import load_polygons
+from lotline.geometry.ground import load_ground
 from lotline.operators.addresses import address_points
 from lotline.operators.bursts import edit_bursts, edit_slots
 from lotline.operators.eligibility import records_of, with_lookup_key
@@ -56,7 +56,7 @@ def start_edit_locations(spark: SparkSession, feed: Feed, input_dir: str, output
     outputs = Outputs(spark, output_dir)
     addresses = _address_lookup(outputs, input_dir)
     centroids = outputs.table("centroid_lookup").create_if_missing(
-        lambda: parcel_centroids(load_polygons(read_table(spark, input_dir, PARCEL_SHAPE)))
+        lambda: parcel_centroids(load_ground(read_table(spark, input_dir, PARCEL_SHAPE)))
     )
     winners = (
         with_lookup_key(feed.read(spark, PERMIT_EDIT))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.geometry.centroids import parcel_centroids
+from lotline.geometry.ground import parcel_ground
 from lotline.geometry.shapes import parse_shapes, split_polygons
 from lotline.operators.addresses import address_points
 from lotline.operators.edits import winning_edits
@@ -22,7 +23,7 @@ def plan_of(rows: DataFrame) -> str:
 def test_the_run_needs_no_python_no_cross_join_and_no_broadcast(spark, settings, sample_dir):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     records, layers = PermitRecords.read(spark, sample_dir), MapLayers.read(spark, sample_dir)
-    centroids = parcel_centroids(split_polygons(parse_shapes(layers.parcel_shape)))
+    centroids = parcel_centroids(parcel_ground(split_polygons(parse_shapes(layers.parcel_shape))))
     resolved = resolve_locations(pending_permits(records), address_points(layers.address_site), centroids)
     plan = plan_of(apply_changes(records.base_permit, change_set(resolved), RUN_AT))
     assert not [node for node in ("Python", "Cartesian", "Broadcast", "SinglePartition") if node in plan]

@@ -11,6 +11,7 @@ import pytest
 
 from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.crossings import crossing_shapes
+from lotline.geometry.ground import parcel_ground
 from lotline.geometry.repair import repair_shapes
 from lotline.geometry.shapes import load_polygons, parse_shapes
 from lotline.geometry.simplify import simplify_shapes, thin_ring
@@ -157,7 +158,7 @@ def test_repair_gives_more_sample_parcels_a_centroid(spark, sample_dir):
     before = by_key(parcels.parcel_centroids(spark, sample_dir), "pin", "x", "y")
     repaired = parcels.parcel_shape_repair(spark, sample_dir)
     polygons = load_polygons(repaired.select(*PARCEL_SHAPE.columns))
-    after = by_key(parcel_centroids(polygons), "pin", "x", "y")
+    after = by_key(parcel_centroids(parcel_ground(polygons)), "pin", "x", "y")
     assert before.keys() < after.keys()
     assert crossing_shapes(polygons).isEmpty()
     grown = {pin for (pin,) in tuples(repaired.where("repairs LIKE 'salvaged%'"), "pin")}
