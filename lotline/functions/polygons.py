@@ -26,27 +26,24 @@ def signed_area(ring: str) -> str:
     return f"aggregate(sequence(2, size({ring}) - 2), 0D, (total, corner) -> total + {triangle}) / 2"
 
 
-def polygon_moments(rings: str) -> str:
-    """`struct<area, x, y>`: the area of a polygon, holes subtracted, and its centroid.
+def area_and_centroid(rings: str) -> str:
+    """`struct<area, x, y>` of a polygon: its shell counts as positive and its holes as negative.
 
-    Each ring is a fan of triangles. Moments are taken about the polygon's first point, because
-    products of raw map coordinates would lose most of their digits.
+    Each ring is summed as a fan of triangles. Moments are taken about the polygon's first point,
+    because products of raw map coordinates would lose most of their digits.
     """
     origin = f"{rings}[0][0]"
-
-    def lever(axis: str) -> str:
-        return " + ".join(f"(ring[{i}].{axis} - {origin}.{axis})" for i in ("0", "i - 1", "i"))
-
-    def total(parts: str, weight: str) -> str:
-        return f"""aggregate({parts}, struct(0D AS a, 0D AS x, 0D AS y), (s, t) ->
-            struct(s.a + {weight} * t.a AS a, s.x + {weight} * t.x AS x, s.y + {weight} * t.y AS y))"""
-
-    fan = f"""transform(sequence(2, size(ring) - 2), i -> struct(
-        {turn("ring[0]", "ring[i - 1]", "ring[i]")} AS w, 1D AS a, {lever("x")} AS x, {lever("y")} AS y))"""
-    signed = f"""transform(transform({rings}, ring -> {total(fan, "t.w")}), (m, ring_no) ->
-        struct(IF(ring_no = 0, 1, -1) * sign(m.a) AS w, m.a AS a, m.x AS x, m.y AS y))"""
-    return f"""transform(array({total(signed, "t.w")}), m -> struct(m.a / 2 AS area,
-        {origin}.x + try_divide(m.x, 3 * m.a) AS x, {origin}.y + try_divide(m.y, 3 * m.a) AS y))[0]"""
+    zero = "struct(0D AS area, 0D AS x, 0D AS y)"
+    corners = ("ring[0]", "ring[i - 1]", "ring[i]")
+    sum_x, sum_y = (" + ".join(f"({corner}.{axis} - {origin}.{axis})" for corner in corners) for axis in "xy")
+    triangles = f"""transform(sequence(2, size(ring) - 2),
+        i -> struct({turn(*corners)} / 2 AS area, ({sum_x}) / 3 AS x, ({sum_y}) / 3 AS y))"""
+    ring_moments = f"""aggregate({triangles}, {zero},
+        (m, t) -> struct(m.area + t.area AS area, m.x + t.area * t.x AS x, m.y + t.area * t.y AS y),
+        m -> struct(m.area, m.x, m.y, IF(ring_no = 0, 1, -1) * sign(m.area) AS sign))"""
+    return f"""aggregate(transform({rings}, (ring, ring_no) -> {ring_moments}), {zero},
+        (m, r) -> struct(m.area + r.sign * r.area AS area, m.x + r.sign * r.x AS x, m.y + r.sign * r.y AS y),
+        m -> struct(m.area, {origin}.x + try_divide(m.x, m.area) AS x, {origin}.y + try_divide(m.y, m.area) AS y))"""
 
 
 def bounds(points: str) -> list[str]:
@@ -62,27 +59,35 @@ def without_repeats(points: str) -> str:
 def ring_contains(ring: str, x: str, y: str) -> str:
     """Whether a point off the ring lies inside it: a ray from the point crosses an odd number of edges."""
     a = f"{ring}[i - 1]"
-    return f"""size(filter({ring}, (b, i) -> i > 0 AND ({a}.y > {y}) != (b.y > {y})
-        AND {x} - b.x < try_divide(({y} - b.y) * ({a}.x - b.x), {a}.y - b.y))) % 2 = 1"""
+    spans_height = f"({a}.y > {y}) != (b.y > {y})"
+    is_to_the_right = f"{x} - b.x < try_divide(({y} - b.y) * ({a}.x - b.x), {a}.y - b.y)"
+    return f"size(filter({ring}, (b, i) -> i > 0 AND {spans_height} AND {is_to_the_right})) % 2 = 1"
+
+
+def ring_is_near(ring: str, x: str, y: str, tolerance: float) -> str:
+    """Whether some edge of the ring comes within `tolerance` of a point."""
+    a = f"{ring}[i - 1]"
+    spans_height = f"least({a}.y, b.y) - {tolerance} <= {y} AND {y} <= greatest({a}.y, b.y) + {tolerance}"
+    is_near = f"{edge_distance(x, y, a, 'b')} <= {tolerance}"
+    return f"size(filter({ring}, (b, i) -> i > 0 AND {spans_height} AND {is_near})) > 0"
 
 
 def polygon_covers(rings: str, x: str, y: str, tolerance: float) -> str:
     """Whether a point lies in a polygon, outside its holes, or within `tolerance` of its border."""
+    in_shell = ring_contains(f"{rings}[0]", x, y)
     in_hole = f"exists(slice({rings}, 2, size({rings})), hole -> {ring_contains('hole', x, y)})"
-    gap = segment_distance(x, y, "ring[i - 1].x", "ring[i - 1].y", "b.x", "b.y")
-    level = f"({y} - ring[i - 1].y) * ({y} - b.y) <= 0 OR least(abs({y} - ring[i - 1].y), abs({y} - b.y)) <= {tolerance}"
-    on_border = f"exists({rings}, ring -> size(filter(ring, (b, i) -> i > 0 AND ({level}) AND {gap} <= {tolerance})) > 0)"
-    return f"({ring_contains(f'{rings}[0]', x, y)} AND NOT {in_hole} OR {on_border})"
+    on_border = f"exists({rings}, ring -> {ring_is_near('ring', x, y, tolerance)})"
+    return f"({in_shell} AND NOT {in_hole} OR {on_border})"
 
 
-def share_along(x: str, y: str, x0: str, y0: str, x1: str, y1: str) -> str:
-    """How far along a segment, from 0 to 1, its closest point to (x, y) lies."""
-    dx, dy = f"({x1} - {x0})", f"({y1} - {y0})"
-    projection = f"try_divide(({x} - {x0}) * {dx} + ({y} - {y0}) * {dy}, {dx} * {dx} + {dy} * {dy})"
+def share_along(x: str, y: str, a: str, b: str) -> str:
+    """How far along the edge from `a` to `b`, from 0 to 1, its closest point to (x, y) lies."""
+    dx, dy = f"({b}.x - {a}.x)", f"({b}.y - {a}.y)"
+    projection = f"try_divide(({x} - {a}.x) * {dx} + ({y} - {a}.y) * {dy}, {dx} * {dx} + {dy} * {dy})"
     return f"least(1D, greatest(0D, {projection}))"
 
 
-def segment_distance(x: str, y: str, x0: str, y0: str, x1: str, y1: str) -> str:
-    """The distance from (x, y) to the closest point of a segment."""
-    share = share_along(x, y, x0, y0, x1, y1)
-    return f"hypot({x} - {x0} - {share} * ({x1} - {x0}), {y} - {y0} - {share} * ({y1} - {y0}))"
+def edge_distance(x: str, y: str, a: str, b: str) -> str:
+    """The distance from (x, y) to the closest point of the edge from `a` to `b`."""
+    share = share_along(x, y, a, b)
+    return f"hypot({x} - {a}.x - {share} * ({b}.x - {a}.x), {y} - {a}.y - {share} * ({b}.y - {a}.y))"

@@ -36,6 +36,7 @@ class TransverseMercator:
             return " + ".join(f"{weight}D * {term.format(k=k)}" for k, weight in terms.items())
 
         east_of_origin = "degrees(atan2(sinh(_east), cos(_north)))"
+        latitude = f"_conformal + {series(to_ellipsoid, 'sin({k} * _conformal)')}"
         in_zone = "abs(_eta) < 0.6 AND abs(_xi) < pi() / 2"
         return (
             points.selectExpr(
@@ -52,7 +53,7 @@ class TransverseMercator:
             .selectExpr(
                 *points.columns,
                 f"IF({in_zone}, pmod({self.origin_longitude}D + {east_of_origin} + 180, 360) - 180, NULL) AS longitude",
-                f"IF({in_zone}, degrees(_conformal + {series(to_ellipsoid, 'sin({k} * _conformal)')}), NULL) AS latitude",
+                f"IF({in_zone}, degrees({latitude}), NULL) AS latitude",
             )
         )
 

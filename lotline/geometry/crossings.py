@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.polygons import consecutive, turn
+from lotline.geometry.shapes import POLYGON_KEY
 from lotline.operators.partitioning import skew_join
 
 # A polygon with up to this many points is checked within its own row, without a shuffle.
@@ -11,7 +12,6 @@ MAX_IN_ROW_POINTS = 32
 # How far a coordinate may lie from the decimal it was written as, relative to its size.
 COORDINATE_NOISE = 2e-15
 
-_POLYGON = ["shape_id", "polygon_no"]
 _EDGES = f"flatten(transform(rings, ring -> {consecutive('ring', 'a', 'b')})) AS edges"
 _NOISE = f"{COORDINATE_NOISE} * greatest(-xmin, -ymin, xmax, ymax) AS noise"
 
@@ -22,10 +22,10 @@ def polygon_crossings(polygons: DataFrame) -> DataFrame:
     simple = (
         polygons.where(f"n_points <= {MAX_IN_ROW_POINTS}")
         .selectExpr("*", _EDGES, _NOISE)
-        .selectExpr(*_POLYGON, "pin", f"explode({crossing_pairs})")
+        .selectExpr(*POLYGON_KEY, "pin", f"explode({crossing_pairs})")
     )
     detailed = _crossings_by_cell(polygons.where(f"n_points > {MAX_IN_ROW_POINTS} AND xmin < xmax AND ymin < ymax"))
-    return simple.select(*_POLYGON, "pin").union(detailed.select(*_POLYGON, "pin"))
+    return simple.select(*POLYGON_KEY, "pin").union(detailed.select(*POLYGON_KEY, "pin"))
 
 
 def crossing_shapes(polygons: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _crossings_by_cell(polygons: DataFrame) -> DataFrame:
         .selectExpr("*", "floor(least(y_in, y_out) - 1e-6) AS lowest", "floor(greatest(y_in, y_out) + 1e-6) AS highest")
         .selectExpr("*", "explode(sequence(lowest, highest)) AS cell_y")
     )
-    cell = [*_POLYGON, "cell_x", "cell_y"]
+    cell = [*POLYGON_KEY, "cell_x", "cell_y"]
     first = cells.selectExpr(*cell, "pin", "noise", "edge_no AS i", "edge AS p")
     pairs = skew_join(first, cells.selectExpr(*cell, "edge_no AS j", "edge AS q"), cell)
-    return pairs.where(f"i < j AND {_cross()}").select(*_POLYGON, "pin", "i", "j").distinct()
+    return pairs.where(f"i < j AND {_cross()}").select(*POLYGON_KEY, "pin", "i", "j").distinct()

@@ -54,5 +54,6 @@ def _merge_piles(piled: DataFrame) -> DataFrame:
     for _ in range(math.ceil(math.log(tallest, MERGE_FAN_IN))):
         members = grouped.selectExpr("*", f"struct(spot, group_no DIV {MERGE_FAN_IN} AS group_no) AS members")
         unions = trace_outlines(region_trapezoids(members, "members"), "members")
-        grouped = materialize(with_measures(unions.selectExpr("members.*", "explode(shape) AS rings"))).where(has_area())
+        merged = unions.selectExpr("members.*", "explode(shape) AS rings")
+        grouped = materialize(with_measures(merged)).where(has_area())
     return grouped.drop("group_no")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.points import is_usable, six_decimals
+from lotline.functions.points import MAX_COORDINATE, is_usable, six_decimals
 from lotline.functions.text import unless_blank
 from lotline.geometry.proximity import TIE_MARGIN, RadiusSearch
 from lotline.operators.components import with_components
@@ -20,14 +20,18 @@ def nearest_addresses(centroids: DataFrame, addresses: DataFrame, radius: float
     centroids = materialize(centroids.select("pin", *POINT))
     addresses = materialize(addresses.where(is_usable()))
     newest = materialize(addresses.groupBy(*POINT).agg(F.max("object_id").alias("object_id")))
-    places = spread(centroids.select(*POINT).where("greatest(abs(x), abs(y)) < 1e12").distinct(), *POINT)
+    in_reach = centroids.where(f"greatest(abs(x), abs(y)) <= {MAX_COORDINATE + radius}D")
+    places = spread(in_reach.select(*POINT).distinct(), *POINT)
     nearest = (
         RadiusSearch(newest, radius + TIE_MARGIN)
         .nearest_candidates(places)
         .withColumn("distance", six_decimals(F.col("distance")))
         .where(f"distance <= {radius}")
         .groupBy(*POINT)
-        .agg(F.expr("max(struct(-distance, near.object_id)).object_id AS object_id"), F.expr("min(distance) AS distance"))
+        .agg(
+            F.expr("max(struct(-distance, near.object_id)).object_id AS object_id"),
+            F.expr("min(distance) AS distance"),
+        )
     )
     named = skew_join(nearest, addresses.select("object_id", "lookup_key"), "object_id")
     return skew_join(centroids, named, POINT, "left").select("pin", "object_id", "lookup_key", "distance")
@@ -45,7 +49,11 @@ def distinct_places(located: DataFrame) -> DataFrame:
 
 
 def nearby_permits(located: DataFrame, radius: float = 300) -> DataFrame:
-    """For each of the `located_points`, how many others lie within `radius`, and the nearest of them."""
+    """For each of the `located_points`, how many others lie within `radius`, and the nearest of them.
+
+    The search runs over distinct places. Only the first permit of each place needs a nearest
+    neighbour found for it; for the others there, it is that first permit.
+    """
     places = distinct_places(located)
     search = RadiusSearch(places, radius)
     counts = search.weights_within(places.select(*POINT)).groupBy(*POINT).agg(F.expr("sum(weight) - 1 AS n_nearby"))
@@ -56,7 +64,8 @@ def nearby_permits(located: DataFrame, radius: float = 300) -> DataFrame:
     )
     members = skew_join(located, places, POINT)
     same_place = members.where("base_id != first_id").selectExpr(*POINT, "0D AS distance", "base_id")
-    nearest_to_first = elsewhere.union(same_place).groupBy(*POINT).agg(F.expr("min(struct(distance, base_id)) AS other"))
+    others = elsewhere.union(same_place)
+    nearest_to_first = others.groupBy(*POINT).agg(F.expr("min(struct(distance, base_id)) AS other"))
     return skew_join(members, counts.join(nearest_to_first, POINT, "left"), POINT).selectExpr(
         "base_id",
         "n_nearby",

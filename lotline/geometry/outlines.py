@@ -1,168 +1,114 @@
 """From trapezoids back to polygons.
 
-Spark cancels the borders between trapezoids and decides how the remaining segments follow each
-other. Only walking along those links is left to Python: first within map tiles, then across tiles
-for the few paths that did not close.
+The borders between trapezoids cancel, the remaining segments are linked at their corners, the links
+are followed into rings, and each hole is given to its shell.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.polygons import bounds, ring_contains, signed_area
 from lotline.geometry.grid import points_in_boxes
+from lotline.geometry.paths import join_pieces
 from lotline.geometry.sweep import X_COLUMNS, Y_COLUMNS
 from lotline.operators.partitioning import spread
-from lotline.session import ship_with_tasks
 from lotline.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
 # Computed corners are kept to this many parts of a map unit, so that equal corners compare equal.
 CORNER_GRID = 1e8
-# A point this close to the line between its neighbours is left over from cutting, not a corner.
-STRAIGHT = 3e-8
-# Paths are first walked within tiles of this size.
+# Links are followed within tiles of this size first. Only the paths that leave a tile meet afterwards.
 WALK_TILE = 8192
 
 
 def trace_outlines(trapezoids: DataFrame, key: str) -> DataFrame:
     """For each `key`, the `shape` that its trapezoids cover: simple rings, each shell followed by its holes."""
-    corners = _corners(_boundary(trapezoids, key), key)
-    tiled = corners.selectExpr("*", *(f"floor(piece.x[0] / {WALK_TILE}) AS tile_x", f"floor(piece.y[0] / {WALK_TILE}) AS tile_y"))
-    paths = materialize(_walk(spread(tiled, key, "tile_x", "tile_y"), key, "tile_x", "tile_y"))
-    crossing_tiles = _walk(paths.where("piece.head IS NOT NULL"), key)
-    rings = (
-        paths.where("piece.head IS NULL")
-        .union(crossing_tiles)
-        .selectExpr(key, "zip_with(piece.x, piece.y, (x, y) -> struct(x AS x, y AS y)) AS ring")
-        .selectExpr("*", f"{signed_area('ring')} AS area")
+    corners = _link_at_corners(_border_segments(trapezoids, key), key)
+    tiled = corners.selectExpr("*", f"array(floor(point.x / {WALK_TILE}), floor(point.y / {WALK_TILE})) AS tile")
+    paths = materialize(_follow_links(spread(tiled, key, "tile"), key, "tile"))
+    closed_in_tile = paths.where("piece.head IS NULL")
+    closed_across_tiles = _follow_links(paths.where("piece.head IS NOT NULL"), key)
+    rings = closed_in_tile.union(closed_across_tiles).selectExpr(
+        key, "transform(piece.points, p -> struct(p.x, p.y)) AS ring", f"{signed_area('piece.points')} AS area"
     )
-    return _nest(materialize(rings), key)
+    return _nest_holes(materialize(rings), key)
 
 
-def _boundary(trapezoids: DataFrame, key: str) -> DataFrame:
-    """The segments `a` to `b` of the region's border, which has the region on its left.
+def _border_segments(trapezoids: DataFrame, key: str) -> DataFrame:
+    """The segments from `a` to `b` that have the region on their left, each with an `id`.
 
     Every trapezoid is walked anticlockwise. Along any one line, walks in opposite directions cancel.
     """
-    snapped = trapezoids.withColumns(
-        {name: F.expr(f"rint({name} * {CORNER_GRID}D) / {CORNER_GRID}D + 0D") for name in X_COLUMNS + Y_COLUMNS}
-    ).where("x0 < x1")
-    around = [f"struct({x} AS x, {y} AS y)" for x, y in (("x0", "low0"), ("x1", "low1"), ("x1", "high1"), ("x0", "high0"))]
-    sides = ", ".join(f"{a}, {b}" for a, b in zip(around, around[1:] + around[:1]))
-    line = """CASE WHEN a.x = b.x THEN array(a.x, NULL) WHEN a.y = b.y THEN array(NULL, a.y)
-                   WHEN a < b THEN array(a.x, a.y, b.x, b.y) ELSE array(b.x, b.y, a.x, a.y) END"""
+    on_grid = {name: F.expr(f"rint({name} * {CORNER_GRID}D) / {CORNER_GRID}D") for name in X_COLUMNS + Y_COLUMNS}
+    sides = (
+        trapezoids.withColumns(on_grid)
+        .where("x0 < x1")
+        .selectExpr(
+            key,
+            "struct(x0 AS x, low0 AS y) AS sw",
+            "struct(x1 AS x, low1 AS y) AS se",
+            "struct(x1 AS x, high1 AS y) AS ne",
+            "struct(x0 AS x, high0 AS y) AS nw",
+        )
+        .selectExpr(key, "stack(4, sw, se, se, ne, ne, nw, nw, sw) AS (a, b)")
+    )
+    line = """CASE WHEN a.x = b.x THEN xxhash64('x', a.x)
+                   WHEN a.y = b.y THEN xxhash64('y', a.y)
+                   ELSE xxhash64(least(a, b), greatest(a, b)) END"""
     along = f"OVER (PARTITION BY {key}, line ORDER BY point)"
     return (
-        snapped.selectExpr(key, f"stack(4, {sides}) AS (a, b)")
-        .selectExpr(key, f"{line} AS line", "stack(2, a, 1, b, -1) AS (point, change)")
+        sides.selectExpr(key, f"{line} AS line", "stack(2, a, 1, b, -1) AS (point, change)")
         .groupBy(key, "line", "point")
         .agg(F.sum("change").alias("change"))
         .where("change != 0")
-        .selectExpr(key, "point", f"lead(point) {along} AS following", f"sum(change) {along} AS flow")
+        .selectExpr(key, "point", f"lead(point) {along} AS next_point", f"sum(change) {along} AS flow")
         .where("flow != 0")
-        .selectExpr(key, "IF(flow > 0, point, following) AS a", "IF(flow > 0, following, point) AS b", "flow")
-        .selectExpr(key, "a", "b", "explode(sequence(1, abs(flow))) AS copy")
+        .selectExpr("*", "IF(flow > 0, point, next_point) AS a", "IF(flow > 0, next_point, point) AS b")
+        .selectExpr("*", "explode(sequence(1, abs(flow))) AS copy")
+        .selectExpr(key, "a", "b", "xxhash64(a, b, copy) AS id")
     )
 
 
-def _corners(segments: DataFrame, key: str) -> DataFrame:
-    """One `piece` of path per corner: the point, the segment that arrives (`head`) and the one that leaves (`tail`).
+def _link_at_corners(segments: DataFrame, key: str) -> DataFrame:
+    """One `piece` per corner: its `point`, with the segment that arrives as head and the one that leaves as tail.
 
-    Where several corners meet, segments are paired by angle so that no two paths cross.
+    At a junction, each leaving segment is paired with the next arriving one by angle, so no paths cross.
     """
-    ends = segments.selectExpr(key, "xxhash64(a, b, copy) AS id", "stack(2, a, b, true, b, a, false) AS (point, other, leaves)")
+    ends = segments.selectExpr(key, "id", "stack(2, a, b, true, b, a, false) AS (point, other, leaves)")
     spoke = "struct(atan2(other.y - point.y, other.x - point.x) AS angle, id)"
     fans = ends.groupBy(key, "point").agg(
         F.expr(f"sort_array(collect_list(IF(leaves, {spoke}, NULL))) AS leaving"),
         F.expr(f"sort_array(collect_list(IF(leaves, NULL, {spoke}))) AS arriving"),
     )
     next_arrival = "arriving[(i + int(arriving[0].angle < leaving[0].angle)) % size(arriving)]"
+    points = "array(struct(point.x, point.y, size(leaving) > 1 AS is_junction))"
     return fans.selectExpr("*", "posexplode(leaving) AS (i, leaver)").selectExpr(
-        key,
-        f"""struct({next_arrival}.id AS head, leaver.id AS tail, array(point.x) AS x, array(point.y) AS y,
-                   array(size(leaving) > 1) AS shared) AS piece""",
+        key, "point", f"struct({next_arrival}.id AS head, leaver.id AS tail, {points} AS points) AS piece"
     )
 
 
-def _walk(pieces: DataFrame, key: str, *tile: str) -> DataFrame:
-    grouped = pieces.groupBy(key, *tile).agg(F.expr("sort_array(collect_list(piece)) AS pieces"))
-    return grouped.select(key, F.explode(_joined_pieces("pieces")).alias("piece"))
-
-
-def _joined_pieces(pieces: str) -> Column:
-    @F.arrow_udf("array<struct<head bigint, tail bigint, x array<double>, y array<double>, shared array<boolean>>>")
-    def join_pieces(groups: pa.Array) -> pa.Array:
-        numbers, flags = pa.list_(pa.float64()), pa.list_(pa.bool_())
-        piece = pa.struct({"head": pa.int64(), "tail": pa.int64(), "x": numbers, "y": numbers, "shared": flags})
-        return pa.array([list(_follow(group.as_py())) for group in groups], pa.list_(piece))
-
-    return join_pieces(pieces)
-
-
-def _follow(pieces: list[dict]) -> Iterator[tuple]:
-    """Join pieces tail to head. Paths that close come back as rings, which have no head or tail."""
-    unused = {piece["head"]: piece for piece in pieces}
-    tails = {piece["tail"] for piece in pieces}
-    for head in sorted(unused, key=tails.__contains__):
-        points, tail = [], head
-        while piece := unused.pop(tail, None):
-            points += zip(piece["x"], piece["y"], piece["shared"])
-            tail = piece["tail"]
-        if tail != head:
-            yield (head, tail, *zip(*points))
-        else:
-            rings = (_straightened(loop) for loop in _simple_loops(points))
-            yield from ((None, None, *zip(*ring)) for ring in rings if len(ring) > 3)
-
-
-def _simple_loops(walk: list[tuple]) -> Iterator[list[tuple]]:
-    """Split a closed walk wherever it returns to a point, as it does where a hole touches its shell."""
-    path: dict[tuple, None] = {}
-    for point in walk + walk[:1]:
-        if point in path:
-            loop = [path.popitem()[0]]
-            while loop[-1] != point:
-                loop.append(path.popitem()[0])
-            yield loop[::-1]
-        path[point] = None
-
-
-def _straightened(loop: list[tuple]) -> list[tuple]:
-    """A closed ring from the loop's lowest point, without the unshared points inside straight runs."""
-    start = loop.index(min(loop))
-    ring: list[tuple] = []
-    for point in loop[start:] + loop[: start + 1]:
-        while len(ring) > 1 and not ring[-1][2] and _lies_between(ring[-2], ring[-1], point):
-            ring.pop()
-        ring.append(point)
-    return ring
-
-
-def _lies_between(before: tuple, point: tuple, after: tuple) -> bool:
-    inward, onward = (complex(q[0] - p[0], q[1] - p[1]) for p, q in ((before, point), (point, after)))
-    bend = onward * inward.conjugate()
-    return bend.real > 0 and abs(bend.imag) <= STRAIGHT * abs(inward + onward)
-
-
-def _nest(rings: DataFrame, key: str) -> DataFrame:
-    """Give each hole, a clockwise ring, to the smallest shell around it. A ring's first edge identifies it."""
-    named = rings.selectExpr("*", "slice(ring, 1, 2) AS name")
-    shells = named.where("area > 0").selectExpr(key, "name", "ring AS shell", "area", *bounds("ring"))
+def _follow_links(pieces: DataFrame, key: str, *tile: str) -> DataFrame:
+    grouped = pieces.groupBy(key, *tile).agg(F.collect_list("piece").alias("pieces"))
+    return grouped.select(key, F.explode(join_pieces("pieces")).alias("piece"))
+
+
+def _nest_holes(rings: DataFrame, key: str) -> DataFrame:
+    """Give each hole, a clockwise ring, to the smallest shell around the middle of its first edge."""
+    shells = rings.where("area > 0").selectExpr(
+        key, "slice(ring, 1, 2) AS first_edge", "ring AS shell", "area", *bounds("ring")
+    )
     holes = rings.where("area < 0").selectExpr(
-        key, "ring AS hole", *(f"(ring[0].{axis} + ring[1].{axis}) / 2 AS {axis}" for axis in "xy")
+        key, "ring AS hole", "(ring[0].x + ring[1].x) / 2 AS x", "(ring[0].y + ring[1].y) / 2 AS y"
     )
     holes_of_shell = (
         points_in_boxes(holes, shells, by=[key])
         .where(ring_contains("shell", "x", "y"))
         .groupBy(key, "hole")
-        .agg(F.min_by("name", "area").alias("name"))
-        .groupBy(key, "name")
+        .agg(F.expr("min_by(first_edge, area) AS first_edge"))
+        .groupBy(key, "first_edge")
         .agg(F.expr("sort_array(collect_list(hole)) AS holes"))
     )
-    polygon = "concat(array(shell), coalesce(holes, array()))"
-    nested = shells.join(holes_of_shell, [key, "name"], "left")
-    return nested.groupBy(key).agg(F.expr(f"sort_array(collect_list({polygon})) AS shape"))
+    return (
+        shells.join(holes_of_shell, [key, "first_edge"], "left")
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(concat(array(shell), coalesce(holes, array())))) AS shape"))
+    )

@@ -9,7 +9,7 @@ from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.grid import overlapping_boxes, points_in_boxes
 from lotline.geometry.shapes import BOUNDS
 from lotline.geometry.sweep import TRAPEZOID_AREA, region_trapezoids
-from lotline.operators.partitioning import first_row, skew_join, spread_few_files
+from lotline.operators.partitioning import first_row, rows_matching, skew_join, spread_few_files
 from lotline.sources.scratch import materialize
 
 # How close to a parcel counts as on it: for a mapped point, and for a centroid given to six decimals.
@@ -18,7 +18,10 @@ CENTROID_TOLERANCE = 1e-5
 
 
 def points_on_parcels(points: DataFrame, ground: DataFrame, tolerance: float = BORDER_TOLERANCE) -> DataFrame:
-    """The distinct rows of `points` with each `pin` that they lie on. Points that name a `pin` are tested against it only."""
+    """The distinct rows of `points`, each with every `pin` that it lies on.
+
+    If the points already name a `pin`, they are tested against that parcel only.
+    """
     boxes = ground.select("pin", "rings", *BOUNDS)
     candidates = points_in_boxes(points, boxes, tolerance, by=["pin"] if "pin" in points.columns else [])
     return candidates.where(polygon_covers("rings", "x", "y", tolerance)).drop("rings", *BOUNDS).distinct()
@@ -31,6 +34,14 @@ def sites_in_parcels(sites: DataFrame, ground: DataFrame) -> DataFrame:
     return skew_join(links, links.groupBy("object_id").agg(F.count("*").alias("n_parcels")), "object_id")
 
 
+def parcels_at_addresses(permits: DataFrame, addresses: DataFrame, ground: DataFrame) -> DataFrame:
+    """The permits whose address point lies on some parcel, with `n_parcels` and, if that is 1, its `pin`."""
+    points = rows_matching(addresses.where(is_usable()), permits, "lookup_key").select("lookup_key", "x", "y")
+    parcels = points_on_parcels(points, ground).groupBy("lookup_key")
+    parcels = parcels.agg(F.expr("count(*) AS n_parcels"), F.expr("IF(count(*) = 1, min(pin), NULL) AS pin"))
+    return skew_join(permits, parcels, "lookup_key")
+
+
 def address_offsets(permits: DataFrame, addresses: DataFrame, centroids: DataFrame) -> DataFrame:
     """The permits that both lookups know, with `pin`, the address point and its `distance` from the centroid."""
     centres = centroids.selectExpr("pin", "x AS centre_x", "y AS centre_y")

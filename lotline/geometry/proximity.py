@@ -90,31 +90,31 @@ class RadiusSearch:
         self, places: DataFrame, to_open: Callable[[DataFrame], DataFrame]
     ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
         """Level by level, the places joined to the points and to the crowded cells in their reach."""
-        visits = _block_of_cells(places.selectExpr("*", *self._cell_of("", 1)), places.columns, "{} - 1", 3)
+        visits = places.selectExpr("*", *self._cell_of("", 1))
+        for cell in _CELL:
+            visits = visits.withColumn(cell, F.expr(f"explode(sequence({cell} - 1, {cell} + 1))"))
         for level in self._levels:
-            points = skew_join(visits, level.points, _CELL).withColumn("distance", distance("x", "y", "near.x", "near.y"))
-            points = points.where(f"distance <= {self._radius}")
+            points = (
+                skew_join(visits, level.points, _CELL)
+                .withColumn("distance", distance("x", "y", "near.x", "near.y"))
+                .where(f"distance <= {self._radius}")
+            )
             if level.crowded is None:
                 yield points, None
                 return
-            closest = [f"least(greatest({axis}, {axis}min), {axis}max)" for axis in "xy"]
-            farthest = [f"IF({axis} - {axis}min > {axis}max - {axis}, {axis}min, {axis}max)" for axis in "xy"]
-            cells = (
-                skew_join(visits, level.crowded, _CELL)
-                .withColumns({"closest": distance("x", "y", *closest), "farthest": distance("x", "y", *farthest)})
-                .where(f"closest <= {self._radius}")
-            )
+            cells = _with_box_distances(skew_join(visits, level.crowded, _CELL)).where(f"closest <= {self._radius}")
             yield points, cells
-            opened = materialize(to_open(cells).select(*places.columns, *_CELL))
-            visits = _block_of_cells(opened, places.columns, f"{{}} * {SPLIT}", SPLIT)
+            visits = materialize(to_open(cells).select(*places.columns, *_CELL))
+            for cell in _CELL:
+                smaller_cells = f"sequence({cell} * {SPLIT}, {cell} * {SPLIT} + {SPLIT - 1})"
+                visits = visits.withColumn(cell, F.expr(f"explode({smaller_cells})"))
 
     def _cell_of(self, prefix: str, scale: int) -> list[str]:
         return [f"floor({prefix}{axis} / {self._radius} * {scale}) AS cell_{axis}" for axis in "xy"]
 
 
-def _block_of_cells(rows: DataFrame, columns: list[str], first: str, side: int) -> DataFrame:
-    """Replace each row's cell by a square of cells. `first` is a template that gives its lowest index."""
-    for cell, other in (_CELL, _CELL[::-1]):
-        start = first.format(cell)
-        rows = rows.selectExpr(*columns, other, f"explode(sequence({start}, {start} + {side - 1})) AS {cell}")
-    return rows
+def _with_box_distances(rows: DataFrame) -> DataFrame:
+    """Add how far the `closest` and the `farthest` point of a bounding box lie from (x, y)."""
+    closest = [f"least(greatest({axis}, {axis}min), {axis}max)" for axis in "xy"]
+    farthest = [f"IF({axis} - {axis}min > {axis}max - {axis}, {axis}min, {axis}max)" for axis in "xy"]
+    return rows.withColumns({"closest": distance("x", "y", *closest), "farthest": distance("x", "y", *farthest)})

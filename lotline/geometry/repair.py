@@ -1,21 +1,18 @@
 """Repairing broken parcel outlines, so that more parcels get a trustworthy centroid."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.polygons import bounds
 from lotline.functions.wkt import multipolygon_wkt, polygon_wkt, salvage_wkt
 from lotline.geometry.crossings import polygon_crossings
 from lotline.geometry.outlines import trace_outlines
-from lotline.geometry.shapes import parse_shapes, split_polygons
+from lotline.geometry.shapes import POLYGON_KEY, parse_shapes, split_polygons, with_measures
 from lotline.geometry.slivers import close_slivers
 from lotline.geometry.sweep import on_map, sweep, tile_grids
 from lotline.sources.scratch import materialize
 
 SLIVER_TOLERANCE = 0.1
 
-_POLYGON = ["shape_id", "polygon_no"]
-
 
 def repair_shapes(shapes: DataFrame, sliver_tolerance: float = SLIVER_TOLERANCE) -> DataFrame:
     """The `parcel_shape` table with repaired `wkt`, plus `status_before`, `status` and `repairs`.
@@ -26,52 +23,45 @@ def repair_shapes(shapes: DataFrame, sliver_tolerance: float = SLIVER_TOLERANCE)
     - `snapped`: corners were moved or added to close slivers against a neighbour.
     - `untangled`: crossing rings were rebuilt as the simple polygons that they enclose.
     """
-    parsed = parse_shapes(shapes).withColumnRenamed("status", "status_before")
-    salvaged = F.when(F.col("status_before") == "malformed", salvage_wkt("wkt"))
-    readable = materialize(
-        parsed.withColumn("shape", F.coalesce("shape", salvaged)).selectExpr(
-            "*", "IF(shape IS NULL, status_before, 'ok') AS status"
-        )
-    )
-    polygons = materialize(split_polygons(readable.where("shape IS NOT NULL")))
-    snapped = _with_new_rings(polygons, close_slivers(polygons, sliver_tolerance))
-    changes = (
-        snapped.join(_untangle(snapped), _POLYGON, "left")
-        .where("snapped OR parts IS NOT NULL")
-        .groupBy("shape_id")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(polygon_no, coalesce(parts, array(rings))))) AS replaced"),
-            F.expr("any(snapped) AS snapped"),
-            F.expr("count(parts) > 0 AS untangled"),
-        )
-    )
-    repairs = "IF(status != status_before, 'salvaged', NULL), IF(snapped, 'snapped', NULL), IF(untangled, 'untangled', NULL)"
-    rebuilt = readable.join(changes, "shape_id", "left").selectExpr(
-        "*",
-        "flatten(transform(shape, (rings, i) -> coalesce(try_element_at(replaced, i), array(rings)))) AS repaired",
-        f"concat_ws(',', {repairs}) AS repairs",
-    )
-    return rebuilt.select("shape_id", "pin", _repaired_text().alias("wkt"), "status_before", "status", "repairs")
+    salvaged = materialize(_salvage(parse_shapes(shapes)))
+    polygons = materialize(split_polygons(salvaged.where("status = 'ok'")))
+    snapped = materialize(with_measures(close_slivers(polygons, sliver_tolerance)))
+    untouched = polygons.join(snapped, POLYGON_KEY, "left_anti")
+    untangled = _untangle(untouched.unionByName(snapped, allowMissingColumns=True))
+    return _rewrite_text(salvaged, snapped.select(*POLYGON_KEY, "rings").join(untangled, POLYGON_KEY, "full"))
 
 
-def _with_new_rings(polygons: DataFrame, new_rings: DataFrame) -> DataFrame:
-    merged = polygons.join(new_rings.withColumnRenamed("rings", "new_rings"), _POLYGON, "left").selectExpr(
-        *_POLYGON, "pin", "coalesce(new_rings, rings) AS rings", "new_rings IS NOT NULL AS snapped"
+def _salvage(parsed: DataFrame) -> DataFrame:
+    return (
+        parsed.withColumn("shape", F.when(F.col("status") == "malformed", salvage_wkt("wkt")).otherwise(F.col("shape")))
+        .withColumnRenamed("status", "status_before")
+        .selectExpr("*", "IF(shape IS NULL, status_before, 'ok') AS status")
     )
-    return materialize(merged.selectExpr("*", "size(rings) AS n_rings", "size(flatten(rings)) AS n_points", *bounds("flatten(rings)")))
 
 
 def _untangle(polygons: DataFrame) -> DataFrame:
     """For each polygon with crossing edges, the simple polygons that it encloses, as `parts`."""
-    tangled = polygons.join(polygon_crossings(polygons), _POLYGON, "left_semi")
-    tangled = materialize(tangled.withColumn("polygon", F.struct(*_POLYGON)))
+    tangled = polygons.join(polygon_crossings(polygons), POLYGON_KEY, "left_semi")
+    tangled = materialize(tangled.withColumn("polygon", F.struct(*POLYGON_KEY)))
     trapezoids = on_map(sweep(tangled, tile_grids(tangled, "polygon"), "polygon", even_odd=True))
     return trace_outlines(trapezoids, "polygon").selectExpr("polygon.*", "shape AS parts")
 
 
-def _repaired_text() -> Column:
-    return (
+def _rewrite_text(shapes: DataFrame, changed_polygons: DataFrame) -> DataFrame:
+    """Put snapped `rings` or untangled `parts` in place of their polygons, and write repaired shapes as text."""
+    changes = changed_polygons.groupBy("shape_id").agg(
+        F.expr("map_from_entries(collect_list(struct(polygon_no, coalesce(parts, array(rings))))) AS replacements"),
+        F.expr("IF(count(rings) > 0, 'snapped', NULL) AS snapped"),
+        F.expr("IF(count(parts) > 0, 'untangled', NULL) AS untangled"),
+    )
+    rebuilt = shapes.join(changes, "shape_id", "left").selectExpr(
+        "*",
+        "flatten(transform(shape, (rings, i) -> coalesce(try_element_at(replacements, i), array(rings)))) AS repaired",
+        "concat_ws(',', IF(status != status_before, 'salvaged', NULL), snapped, untangled) AS repairs",
+    )
+    text = (
         F.when(F.col("repairs") == "", F.col("wkt"))
         .when(F.size("repaired") == 1, polygon_wkt("repaired[0]"))
         .otherwise(multipolygon_wkt("repaired"))
     )
+    return rebuilt.select("shape_id", "pin", text.alias("wkt"), "status_before", "status", "repairs")

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.polygons import bounds, polygon_moments
+from lotline.functions.polygons import area_and_centroid, bounds
 from lotline.functions.wkt import is_unreadable, parse_wkt, wkt_status
 from lotline.operators.partitioning import rows_matching, spread_few_files
 from lotline.sources.scratch import materialize
 
+POLYGON_KEY = ["shape_id", "polygon_no"]
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 
 # A polygon thinner than this on average is a line that floating-point noise has given an area.
@@ -56,9 +57,9 @@ def split_polygons(parsed: DataFrame) -> DataFrame:
 
 def with_measures(polygons: DataFrame) -> DataFrame:
     """Add the size, bounding box, area and centroid of the polygon in the column `rings`."""
-    measured = polygons.selectExpr("*", "flatten(rings) AS points", f"{polygon_moments('rings')} AS moments")
+    measured = polygons.selectExpr("*", "flatten(rings) AS points", f"{area_and_centroid('rings')} AS mass")
     sizes = ["array_size(rings) AS n_rings", "array_size(points) AS n_points"]
-    return measured.selectExpr(*polygons.columns, *sizes, *bounds("points"), "moments.*")
+    return measured.selectExpr(*polygons.columns, *sizes, *bounds("points"), "mass.*")
 
 
 def load_polygons(shapes: DataFrame) -> DataFrame:

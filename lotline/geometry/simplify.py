@@ -21,23 +21,24 @@ def simplify_shapes(parsed: DataFrame, tolerance: float = 1) -> DataFrame:
     """`shape_id, wkt, n_points_before, n_points_after` of every readable shape.
 
     Each ring keeps its first and last point and at least four in all, and every dropped point lies
-    within `tolerance` of the edge that replaces it. A shape that loses nothing keeps its text.
+    within `tolerance` of the edge that replaces it.
     """
-    long_rings = F.expr(f"transform(flatten(shape), ring -> IF(size(ring) < {MIN_RING_POINTS}, NULL, concat(ring.x, ring.y)))")
-    ring_no = "size(flatten(slice(shape, 1, i))) + j"
-    thinned = f"""transform(shape, (rings, i) -> transform(rings, (ring, j) ->
-        coalesce(transform(kept[{ring_no}], k -> ring[k]), ring)))"""
-    text = (
-        F.when(F.expr("n_points_after = n_points_before"), F.col("wkt"))
-        .when(is_multipolygon("wkt"), multipolygon_wkt("thinned"))
-        .otherwise(polygon_wkt("thinned[0]"))
+    long_rings = F.expr(
+        f"transform(flatten(shape), ring -> IF(size(ring) < {MIN_RING_POINTS}, NULL, concat(ring.x, ring.y)))"
     )
+    thinned = """transform(shape, (rings, i) -> transform(rings, (ring, j) ->
+        coalesce(transform(kept[size(flatten(slice(shape, 1, i))) + j], k -> ring[k]), ring)))"""
+    text = F.when(is_multipolygon("wkt"), multipolygon_wkt("thinned")).otherwise(polygon_wkt("thinned[0]"))
     return (
         parsed.where("shape IS NOT NULL")
         .withColumn("kept", _kept_points(long_rings, tolerance))
-        .selectExpr("*", f"{thinned} AS thinned", "size(flatten(flatten(shape))) AS n_points_before")
-        .selectExpr("*", "size(flatten(flatten(thinned))) AS n_points_after")
-        .select("shape_id", text.alias("wkt"), "n_points_before", "n_points_after")
+        .withColumn("thinned", F.expr(thinned))
+        .select(
+            "shape_id",
+            text.alias("wkt"),
+            F.expr("size(flatten(flatten(shape))) AS n_points_before"),
+            F.expr("size(flatten(flatten(thinned))) AS n_points_after"),
+        )
     )
 
 
@@ -52,7 +53,8 @@ def _kept_points(rings: Column, tolerance: float) -> Column:
 
     @F.arrow_udf("array<array<int>>")
     def kept_points(shapes: pa.Array) -> pa.Array:
-        return pa.array([[of_ring(ring) for ring in shape] for shape in shapes.to_pylist()], pa.list_(pa.list_(pa.int32())))
+        kept = [[of_ring(ring) for ring in shape] for shape in shapes.to_pylist()]
+        return pa.array(kept, pa.list_(pa.list_(pa.int32())))
 
     return kept_points(rings)
 

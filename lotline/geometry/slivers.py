@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.polygons import segment_distance, share_along, turn
+from lotline.functions.polygons import bounds, edge_distance, share_along, turn
 from lotline.geometry.grid import points_in_boxes
-from lotline.geometry.shapes import MIN_THICKNESS, has_area, polygon_rings, ring_edges
+from lotline.geometry.shapes import MIN_THICKNESS, POLYGON_KEY, has_area, polygon_rings, ring_edges
 from lotline.operators.partitioning import first_row, skew_join
 from lotline.sources.scratch import materialize
 
-_POLYGON = ["shape_id", "polygon_no"]
-
 
 def close_slivers(polygons: DataFrame, tolerance: float) -> DataFrame:
     """`shape_id, polygon_no, rings` of the polygons that must change to meet their neighbours exactly.
@@ -20,50 +18,51 @@ def close_slivers(polygons: DataFrame, tolerance: float) -> DataFrame:
     No border moves farther than `tolerance`.
     """
     rings = polygon_rings(polygons.where("pin IS NOT NULL").where(has_area()))
-    edges = materialize(ring_edges(rings).select(*_POLYGON, "pin", "ring_no", "edge_no", "a", "b"))
+    edges = materialize(ring_edges(rings).select(*POLYGON_KEY, "pin", "ring_no", "edge_no", "a", "b"))
     misses = _near_misses(edges, tolerance)
-    moves = materialize(_corner_moves(misses))
-    final_corners = skew_join(misses.where("near_end IS NULL"), moves, "corner", "left_anti")
-    insertions = first_row(final_corners, [*_POLYGON, "corner"], ["gap", "ring_no", "edge_no"]).selectExpr(
-        *_POLYGON, "struct(ring_no, edge_no, share, corner) AS insertion"
-    )
-    moved = skew_join(edges.withColumnRenamed("a", "corner"), moves, "corner").selectExpr(
-        *_POLYGON, "struct(corner, target) AS move"
-    )
-    changes = (
-        insertions.unionByName(moved, allowMissingColumns=True)
-        .groupBy(*_POLYGON)
-        .agg(F.expr("sort_array(collect_list(insertion)) AS insertions"), F.expr("collect_list(move) AS moves"))
-    )
-    own_point = "coalesce(get(filter(moves, m -> m.corner = point), 0).target, point)"
-    added_points = "filter(insertions, n -> n.ring_no = i AND n.edge_no = j).corner"
-    rings = f"transform(rings, (ring, i) -> flatten(transform(ring, (point, j) -> concat(array({own_point}), {added_points}))))"
-    return polygons.join(changes, _POLYGON).selectExpr(*_POLYGON, f"{rings} AS rings")
+    moves = materialize(_corner_moves(misses.where("near_end IS NOT NULL")))
+    beside_edge = skew_join(misses.where("near_end IS NULL"), moves, "corner", "left_anti")
+    inserted = first_row(beside_edge, [*POLYGON_KEY, "corner"], ["gap", "ring_no", "edge_no"])
+    moved = skew_join(edges.withColumnRenamed("a", "corner"), moves, "corner")
+    return _rewrite_rings(polygons, moved, inserted)
 
 
 def _near_misses(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Each edge with the other parcels' corners that come close to it, and the end of the edge they are near."""
+    """Each edge with the other parcels' corners that just miss it, and the `near_end` they just miss, if any."""
     corners = edges.groupBy("a.x", "a.y").agg(F.min("pin").alias("first_pin"), F.max("pin").alias("last_pin"))
-    boxes = edges.selectExpr(
-        "*", *(f"{pick}(a.{axis}, b.{axis}) AS {axis}{end}" for pick, end in (("least", "min"), ("greatest", "max")) for axis in "xy")
-    )
-    beside = materialize(
+    boxes = edges.selectExpr("*", *bounds("array(a, b)"))
+    roughly_near = materialize(
         points_in_boxes(corners.selectExpr("*", "struct(x, y) AS corner"), boxes, tolerance)
         .where("corner != a AND corner != b AND (pin != first_pin OR pin != last_pin)")
         .where(f"abs({turn('a', 'b', 'corner')}) <= {tolerance} * (xmax - xmin + ymax - ymin)")
     )
-    segment = ("x", "y", "a.x", "a.y", "b.x", "b.y")
-    near_end = " ".join(f"WHEN hypot(x - {end}.x, y - {end}.y) <= {tolerance} THEN {end}" for end in "ab")
-    return beside.selectExpr(
-        "*", f"{share_along(*segment)} AS share", f"{segment_distance(*segment)} AS gap", f"CASE {near_end} END AS near_end"
-    ).where(f"near_end IS NOT NULL OR gap BETWEEN {MIN_THICKNESS} AND {tolerance}")
+    measured = roughly_near.selectExpr(
+        "*",
+        f"{share_along('x', 'y', 'a', 'b')} AS share",
+        f"{edge_distance('x', 'y', 'a', 'b')} AS gap",
+        f"""CASE WHEN hypot(x - a.x, y - a.y) <= {tolerance} THEN a
+                 WHEN hypot(x - b.x, y - b.y) <= {tolerance} THEN b END AS near_end""",
+    )
+    return measured.where(f"near_end IS NOT NULL OR gap BETWEEN {MIN_THICKNESS} AND {tolerance}")
 
 
 def _corner_moves(misses: DataFrame) -> DataFrame:
     """`corner, target`. A target never moves itself, so moves cannot add up along a chain of corners."""
-    wishes = (
-        misses.where("near_end IS NOT NULL")
-        .groupBy(F.expr("greatest(corner, near_end) AS corner"))
-        .agg(F.expr("min(least(corner, near_end)) AS target"))
-    )
+    wishes = misses.groupBy(F.expr("greatest(corner, near_end) AS corner"))
+    wishes = wishes.agg(F.expr("min(least(corner, near_end)) AS target"))
     return skew_join(wishes, wishes.selectExpr("corner AS target"), "target", "left_anti")
+
+
+def _rewrite_rings(polygons: DataFrame, moved: DataFrame, inserted: DataFrame) -> DataFrame:
+    moves = moved.selectExpr(*POLYGON_KEY, "struct(corner, target) AS move")
+    insertions = inserted.selectExpr(*POLYGON_KEY, "struct(ring_no, edge_no, share, corner) AS insertion")
+    changes = (
+        moves.unionByName(insertions, allowMissingColumns=True)
+        .groupBy(*POLYGON_KEY)
+        .agg(F.expr("collect_list(move) AS moves"), F.expr("sort_array(collect_list(insertion)) AS insertions"))
+    )
+    new_points = """concat(array(coalesce(get(filter(moves, m -> m.corner = point), 0).target, point)),
+                           filter(insertions, n -> n.ring_no = i AND n.edge_no = j).corner)"""
+    return polygons.join(changes, POLYGON_KEY).selectExpr(
+        *POLYGON_KEY, f"transform(rings, (ring, i) -> flatten(transform(ring, (point, j) -> {new_points}))) AS rings"
+    )

@@ -23,8 +23,10 @@ Y_COLUMNS = ("low0", "low1", "high0", "high1")
 TRAPEZOID_AREA = "(x1 - x0) * (high0 - low0 + (high1 - low1)) / 2"
 
 # A tile is about this many edges wide and this many polygons high, for the group's typical polygon.
-TILE_EDGES = 32
-TILE_POLYGONS = 4
+TILE_EDGES = 16
+TILE_POLYGONS = 2
+# Within a tile, edges are first sorted into runs of this many slabs, so that no slab scans them all.
+RUN_SLABS = 32
 
 # Pieces that are closer than this merge, and pieces that are thinner are noise.
 MERGE_GAP = 1e-7
@@ -127,12 +129,20 @@ def _cut_at_corners(tiles: DataFrame) -> DataFrame:
         return between("e.y0", "e.y1", f"(({x} - e.x0) / (e.x1 - e.x0))")
 
     cuts = "transform(concat(edges.x0, edges.x1), x -> least(greatest(x, west), east))"
-    lines = f"""sort_array(transform(filter(edges, e -> e.x0 <= s.x0 AND e.x1 >= s.x1),
+    lines = f"""sort_array(transform(filter(run_edges, e -> e.x0 <= s.x0 AND e.x1 >= s.x1),
         e -> struct({height("s.x0")} AS y0, {height("s.x1")} AS y1, e.opens AS opens)))"""
-    slabs = f"""transform({consecutive("cuts", "x0", "x1")},
+    runs = f"""transform(
+        transform(sequence(1, size(cuts) - 1, {RUN_SLABS}), first -> slice(cuts, first, {RUN_SLABS + 1})),
+        run -> struct(run AS run_cuts,
+                      filter(edges, e -> e.x1 > run[0] AND e.x0 < element_at(run, -1)) AS run_edges))"""
+    slabs = f"""transform({consecutive("run_cuts", "x0", "x1")},
         s -> struct(s.x0 AS slab_x0, s.x1 AS slab_x1, {lines} AS lines))"""
-    with_cuts = tiles.selectExpr("*", f"sort_array(array_distinct({cuts})) AS cuts")
-    return with_cuts.selectExpr("*", f"inline({slabs})").where("size(lines) > 0")
+    return (
+        tiles.selectExpr("*", f"sort_array(array_distinct({cuts})) AS cuts")
+        .selectExpr("*", f"inline({runs})")
+        .selectExpr("*", f"inline({slabs})")
+        .where("size(lines) > 0")
+    )
 
 
 def _cut_at_crossings(slabs: DataFrame) -> DataFrame:

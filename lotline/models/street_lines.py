@@ -16,17 +16,23 @@ def fit_street_sides(anchors: DataFrame, min_numbers: int = 5, max_offset: float
     lies more than `max_offset` from its fitted place.
     """
     anchors = materialize(anchors)
-    sides = (
-        anchors.groupBy("side")
-        .agg(F.expr("min(object_id) AS side_id"), F.expr("count(*) AS n_anchors"), F.expr("count(DISTINCT number) AS n"))
-        .where(f"n >= {min_numbers:d}")
+    sides = anchors.groupBy("side").agg(
+        F.min("object_id").alias("side_id"),
+        F.count("*").alias("n_anchors"),
+        F.count_distinct("number").alias("n_numbers"),
     )
-    kept = materialize(skew_join(anchors, sides, "side").drop("side", "n"))
+    kept = materialize(skew_join(anchors, sides.where(F.col("n_numbers") >= min_numbers), "side").drop("side"))
     points = kept.selectExpr("*", "stack(2, 'x', x, 'y', y) AS (axis, value)").selectExpr(
-        "struct(side_id, axis) AS series", "n_anchors AS n_points", "object_id AS point_id", "number AS position", "value"
+        "struct(side_id, axis) AS series",
+        "n_anchors AS n_points",
+        "object_id AS point_id",
+        "number AS position",
+        "value",
     )
-    lines = fit_lines(points).groupBy("series.side_id")
-    lines = lines.agg(*(F.expr(f"max(IF(series.axis = '{axis}', struct(slope, intercept), NULL)) AS line_{axis}") for axis in "xy"))
+    line_of_axis = [
+        F.expr(f"max(IF(series.axis = '{axis}', struct(slope, intercept), NULL)) AS line_{axis}") for axis in "xy"
+    ]
+    lines = fit_lines(points).groupBy("series.side_id").agg(*line_of_axis)
     return (
         skew_join(kept, lines, "side_id")
         .selectExpr("*", *(f"line_{axis}.intercept + line_{axis}.slope * number AS fitted_{axis}" for axis in "xy"))

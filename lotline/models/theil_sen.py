@@ -72,7 +72,10 @@ def _searched_slopes(points: DataFrame, block_points: int) -> DataFrame:
         brackets = materialize(
             trials.join(_count_slopes_below(block_pairs, trials), ["series", "trial"])
             .groupBy("series", "rank")
-            .agg(F.expr("max(IF(n_below <= rank, trial, low)) AS low"), F.expr("min(IF(n_below > rank, trial, high)) AS high"))
+            .agg(
+                F.expr("max(IF(n_below <= rank, trial, low)) AS low"),
+                F.expr("min(IF(n_below > rank, trial, high)) AS high"),
+            )
         )
     return brackets.groupBy("series").agg(F.expr("avg((low + high) / 2) AS slope"))
 
@@ -88,7 +91,7 @@ def _widest_brackets(points: DataFrame) -> DataFrame:
             F.expr("max(most) - min(least) + 1 AS high"),
             F.expr("max(position) - min(position) AS reach"),
         )
-        .selectExpr("series", "explode(array((n_slopes - 1) DIV 2, n_slopes DIV 2)) AS rank", "-high AS low", "high", "reach")
+        .selectExpr("*", "-high AS low", "explode(array((n_slopes - 1) DIV 2, n_slopes DIV 2)) AS rank")
     )
 
 
@@ -136,12 +139,14 @@ def slopes_below(points: np.ndarray, slope: float) -> int:
 
 
 def _with_intercept(points: DataFrame, slopes: DataFrame) -> DataFrame:
-    """An exact median holds every distinct value. Clamping to a narrow band around it first leaves few."""
-    residuals = skew_join(points, slopes, "series").selectExpr("series", "slope", "value - slope * position AS residual")
-    summary = residuals.groupBy("series").agg(F.expr("percentile_approx(residual, array(0.4999, 0.5001), 100000) AS band"))
+    """An exact median keeps every distinct value in memory, so those outside a narrow band are lumped together."""
+    residuals = skew_join(points, slopes, "series").selectExpr("*", "value - slope * position AS residual")
+    band = F.percentile_approx("residual", [0.4999, 0.5001], 100_000)
     return (
-        skew_join(residuals, summary, "series")
-        .groupBy("series", "slope", F.expr("IF(residual BETWEEN band[0] AND band[1], residual, NULL)"), F.expr("residual > band[1]"))
+        skew_join(residuals, residuals.groupBy("series").agg(band.alias("band")), "series")
+        .selectExpr("*", "residual > band[1] AS above")
+        .selectExpr("*", "IF(residual BETWEEN band[0] AND band[1], residual, NULL) AS inside")
+        .groupBy("series", "slope", "above", "inside")
         .agg(F.expr("min(residual) AS residual"), F.expr("count(*) AS n"))
         .groupBy("series", "slope")
         .agg(F.expr("percentile(residual, 0.5, n) AS intercept"))

@@ -2,13 +2,15 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.geometry.neighbourhoods import POINT, distinct_places
 
 # Training data is laid out in partitions of about this many places.
 PLACES_PER_PARTITION = 100_000
+# Centres are settled once moving them to their zones' means would save less than this share of the cost.
+SETTLED_GAIN = 0.005
 
 Centre = tuple[float, float]
 
@@ -21,39 +23,59 @@ def work_zones(located: DataFrame, n_zones: int = 12, seed: int = 0) -> DataFram
     places = distinct_places(located)
     n_places = places.count()
     if n_places <= n_zones:
-        centres = [tuple(place) for place in places.select(*POINT).collect()]
+        centres = [(place.x, place.y) for place in places.head(n_zones)]
     else:
-        centres = _fill_empty_zones(places, _k_means(places, n_places, n_zones, seed), n_zones)
-    zoned = located.withColumn("zone", _nearest(sorted(centres) or [(0.0, 0.0)]))
-    return zoned.select("base_id", "zone.zone_no", "zone.centre_x", "zone.centre_y")
+        centres = _settle(places, _k_means(places, n_places, n_zones, seed), n_zones)
+    return _with_zone(located, centres or [(0.0, 0.0)]).select("base_id", "zone_no", "centre_x", "centre_y")
 
 
 def _k_means(places: DataFrame, n_places: int, n_zones: int, seed: int) -> list[Centre]:
     """Seeding samples rows by position, so their layout is made to depend on nothing but their values."""
     laid_out = places.repartition(n_places // PLACES_PER_PARTITION + 2, *POINT).sortWithinPartitions(*POINT)
     vectors = VectorAssembler(inputCols=POINT, outputCol="features").transform(laid_out)
-    model = KMeans(k=n_zones, weightCol="weight", seed=seed, initSteps=3, maxIter=100, tol=1.0).fit(vectors)
-    return [(round(float(x), 3), round(float(y), 3)) for x, y in model.clusterCenters()]
+    model = KMeans(k=n_zones, weightCol="weight", seed=seed, initSteps=3, maxIter=10).fit(vectors)
+    return [_repeatable(x, y) for x, y in model.clusterCenters()]
 
 
-def _fill_empty_zones(places: DataFrame, centres: list[Centre], n_zones: int) -> list[Centre]:
-    """Replace centres that k-means left without a point by the places farthest from any centre."""
+def _settle(places: DataFrame, centres: list[Centre], n_zones: int) -> list[Centre]:
+    """Go on until the centres have settled and each has a point, neither of which k-means promises.
+
+    A centre without a point is replaced by the place that lies farthest from its own.
+    """
     while True:
         zones = (
-            places.withColumn("zone", _nearest(sorted(centres)))
-            .groupBy("zone.centre_x", "zone.centre_y")
-            .agg(F.expr("max(struct(zone.gap, x, y)) AS farthest"))
+            _with_zone(places, centres)
+            .groupBy("centre_x", "centre_y")
+            .agg(
+                F.expr("sum(weight) AS weight"),
+                F.expr("sum(weight * gap * gap) AS cost"),
+                F.expr("sum(weight * (x - centre_x)) / sum(weight) AS shift_x"),
+                F.expr("sum(weight * (y - centre_y)) / sum(weight) AS shift_y"),
+                F.expr("max(struct(gap, x, y)) AS farthest"),
+            )
             .collect()
         )
-        centres = [(zone.centre_x, zone.centre_y) for zone in zones]
-        if len(centres) == n_zones:
+        if len(zones) < n_zones:
+            farthest = max(zone.farthest for zone in zones)
+            centres = [(farthest.x, farthest.y), *((zone.centre_x, zone.centre_y) for zone in zones)]
+            continue
+        means = [_repeatable(zone.centre_x + zone.shift_x, zone.centre_y + zone.shift_y) for zone in zones]
+        gain = sum(zone.weight * (zone.shift_x**2 + zone.shift_y**2) for zone in zones)
+        noise = 1e-11 * sum(zone.weight for zone in zones)
+        if gain <= max(SETTLED_GAIN * sum(zone.cost for zone in zones), noise):
             return centres
-        centres.append(max(zone.farthest for zone in zones)[1:])
+        centres = means
+
+
+def _repeatable(x: float, y: float) -> Centre:
+    """Six decimals hide the order in which a mean was summed."""
+    return round(float(x), 6), round(float(y), 6)
 
 
-def _nearest(centres: list[Centre]) -> Column:
-    options = (
+def _with_zone(points: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add `zone_no`, `centre_x` and `centre_y` of the nearest centre, and the `gap` to it."""
+    options = ", ".join(
         f"struct(hypot(x - ({x}D), y - ({y}D)) AS gap, {number} AS zone_no, {x}D AS centre_x, {y}D AS centre_y)"
-        for number, (x, y) in enumerate(centres, start=1)
+        for number, (x, y) in enumerate(sorted(centres), start=1)
     )
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    return points.selectExpr("*", f"array_min(array({options})) AS zone").select(*points.columns, "zone.*")

@@ -49,7 +49,11 @@ def key_collisions(sites: DataFrame) -> DataFrame:
     )
     return (
         addresses.groupBy("lookup_key")
-        .agg(F.expr("count(*) AS n_addresses"), F.expr("sum(n_sites) AS n_sites"), F.expr("max(winner_id) AS winner_id"))
+        .agg(
+            F.expr("count(*) AS n_addresses"),
+            F.expr("sum(n_sites) AS n_sites"),
+            F.expr("max(winner_id) AS winner_id"),
+        )
         .where("n_addresses > 1")
     )
 

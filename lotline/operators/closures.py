@@ -35,7 +35,11 @@ def closed_projects(awaited: DataFrame, finals: DataFrame) -> DataFrame:
     return (
         skew_join(awaited, finals.selectExpr("*", "true AS passed"), "permit_no", "left")
         .groupBy("base_id")
-        .agg(F.expr("count(*) AS n_numbers"), F.expr("max(passed_at) AS closed_at"), F.expr("count(passed) AS n_passed"))
+        .agg(
+            F.expr("count(*) AS n_numbers"),
+            F.expr("max(passed_at) AS closed_at"),
+            F.expr("count(passed) AS n_passed"),
+        )
         .where("n_passed = n_numbers")
         .drop("n_passed")
     )

@@ -38,7 +38,8 @@ def _component_labels(links: DataFrame) -> DataFrame:
     node_type = links.dtypes[0][1]
     steps = []
     for step in count():
-        ordered = links.toDF("a", "b").where("a != b").distinct().repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+        links = links.toDF("a", "b").where("a != b").distinct()
+        ordered = links.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
         contracted = ordered.mapInPandas(partial(_contract, step), f"node {node_type}, root {node_type}")
         roots = materialize(contracted.groupBy("node").agg(F.expr("sort_array(collect_set(root)) AS roots")))
         steps.append(roots.selectExpr("node", "roots[0] AS root"))

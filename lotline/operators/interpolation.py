@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotline.functions.addresses import house_number
 from lotline.functions.points import is_usable
 from lotline.functions.text import is_blank, trimmed
-from lotline.operators.addresses import address_points, unmatched_permits
+from lotline.operators.addresses import address_points
 from lotline.operators.partitioning import skew_join
 from lotline.operators.recovery import SITE_TO_PERMIT_NAMES
 from lotline.sources.scratch import materialize
@@ -23,8 +23,8 @@ def street_anchors(sites: DataFrame) -> DataFrame:
 
 
 def interpolate_house_numbers(permits: DataFrame, sites: DataFrame) -> DataFrame:
-    """A point for each unmatched permit that has a lower and a higher anchor on its side of the street."""
-    requests = materialize(_on_street_side(unmatched_permits(permits, sites), "base_id"))
+    """A point for each permit that has a lower and a higher anchor on its side of the street."""
+    requests = materialize(_on_street_side(permits, "base_id"))
     anchors = street_anchors(sites).selectExpr("side", "number", "struct(number, object_id, x, y) AS anchor")
     numbers = (
         anchors.unionByName(requests.drop("base_id"), allowMissingColumns=True)

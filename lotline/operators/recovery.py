@@ -1,13 +1,12 @@
 """Second chances for permits whose address or parcel number misses the exact lookup."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.addresses import DIRECTIONS, standard_direction, standard_street, standard_text
-from lotline.functions.keys import site_key
+from lotline.functions.keys import permit_key, site_key
 from lotline.functions.points import is_usable
 from lotline.functions.text import bare, is_blank
-from lotline.operators.addresses import unmatched_permits
 from lotline.operators.partitioning import skew_join
 from lotline.sources.scratch import materialize
 
@@ -22,6 +21,13 @@ STANDARD_FORMS = {
     "city": standard_text,
 }
 
+# An address on one line, with single spaces. The street takes as few words as it can, but at least one.
+_DIRECTION = "|".join(DIRECTIONS.values())
+_UNIT_MARK = "(?:APT |#)"
+_UNIT = f"{_UNIT_MARK}[^ ]*"
+_ONE_LINE = rf"(?s)\A([0-9]+) (?:({_DIRECTION}) (?!{_UNIT}\z))?(.+?)(?: ({_DIRECTION}))?(?: ({_UNIT}))?\z"
+_ONE_LINE_PARTS = ("addr_number", "pre_dir", "street", "post_dir", "unit")
+
 
 def standardize(addresses: DataFrame) -> DataFrame:
     """Bring the address of permits or sites, except for the zip, into standard form under the permit's names."""
@@ -30,7 +36,7 @@ def standardize(addresses: DataFrame) -> DataFrame:
 
 
 def standardized_matches(permits: DataFrame, sites: DataFrame) -> DataFrame:
-    """The newest site whose address equals an unmatched permit's once both are in standard form."""
+    """The newest site whose address equals a permit's once both are in standard form."""
     address = list(STANDARD_FORMS)
     candidates = (
         standardize(sites.where(is_blank("unit") & is_usable()))
@@ -42,13 +48,13 @@ def standardized_matches(permits: DataFrame, sites: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_candidates"),
         )
     )
-    typed = standardize(unmatched_permits(permits, sites)).select("base_id", *address)
+    typed = standardize(permits).select("base_id", *address)
     complete = materialize(typed).where("addr_number != '' AND street != ''")
     return skew_join(complete, materialize(candidates), address).drop(*address)
 
 
 def unit_fallback(permits: DataFrame, sites: DataFrame) -> DataFrame:
-    """For unmatched permits at a building that the map lists only by unit, the mean point of its units."""
+    """For permits at a building that the map lists only by unit, the mean point of its units."""
     buildings = (
         sites.where(~is_blank("unit") & is_usable())
         .groupBy(site_key(with_unit=False), F.trim("unit"))
@@ -56,8 +62,7 @@ def unit_fallback(permits: DataFrame, sites: DataFrame) -> DataFrame:
         .groupBy("lookup_key")
         .agg(F.expr("count(*) AS n_units"), F.expr("avg(x) AS x"), F.expr("avg(y) AS y"))
     )
-    unmatched = unmatched_permits(permits, sites).select("base_id", "lookup_key")
-    return skew_join(unmatched, buildings, "lookup_key").drop("lookup_key")
+    return skew_join(permits.select("base_id", permit_key()), buildings, "lookup_key").drop("lookup_key")
 
 
 def repair_parcel_numbers(permits: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -81,29 +86,15 @@ def split_one_line_addresses(permits: DataFrame) -> DataFrame:
     Adds `unit` and `was_split`, and leaves other rows as they are. A part is only split off while
     at least one word remains for the street.
     """
-    directions = ", ".join(f"'{direction}'" for direction in DIRECTIONS.values())
-    last, size = "try_element_at(words, -1)", "size(words)"
-    rules = [
-        ("unit", f"{size} > 2 AND try_element_at(words, -2) = 'APT'", last, f"slice(words, 1, {size} - 2)"),
-        ("unit", f"{size} > 1 AND {last} LIKE '#%'", f"substring({last}, 2)", f"slice(words, 1, {size} - 1)"),
-        ("first_direction", f"{size} > 1 AND get(words, 0) IN ({directions})", "get(words, 0)", f"slice(words, 2, {size})"),
-        ("last_direction", f"{size} > 1 AND {last} IN ({directions})", last, f"slice(words, 1, {size} - 1)"),
-    ]
     was_split = is_blank("addr_number") & F.expr(r"(street RLIKE r'\A *+[0-9]++ ++[^ ]') IS TRUE")
-    rows = permits.withColumn("was_split", was_split).withColumns(
-        {"words": F.expr(r"IF(was_split, regexp_extract_all(ltrim(street), ' ([^ ]+)'), array())")}
-        | {part: F.expr("string(NULL)") for part, *_ in rules}
+    line = F.trim(F.regexp_replace("street", " +", " "))
+
+    def part(name: str) -> Column:
+        found = F.regexp_extract(line, _ONE_LINE, _ONE_LINE_PARTS.index(name) + 1)
+        return F.when(F.col("was_split"), F.nullif(found, F.lit(""))).otherwise(F.col(name))
+
+    return (
+        permits.withColumns({"was_split": was_split, "unit": F.lit(None).cast("string")})
+        .withColumns({name: part(name) for name in _ONE_LINE_PARTS})
+        .withColumn("unit", F.regexp_replace("unit", f"^{_UNIT_MARK}", ""))
     )
-    for part, test, value, rest in rules:
-        applies = f"{part} IS NULL AND {test}"
-        rows = rows.withColumns(
-            {part: F.expr(f"IF({applies}, {value}, {part})"), "words": F.expr(f"IF({applies}, {rest}, words)")}
-        )
-    parts = {
-        "addr_number": "substring_index(ltrim(street), ' ', 1)",
-        "pre_dir": "first_direction",
-        "street": "array_join(words, ' ')",
-        "post_dir": "last_direction",
-    }
-    split = rows.withColumns({name: F.expr(f"IF(was_split, {part}, {name})") for name, part in parts.items()})
-    return split.drop("words", "first_direction", "last_direction")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.text import is_blank
-from lotline.operators.addresses import address_points, unmatched_permits
+from lotline.operators.addresses import address_points
 from lotline.operators.partitioning import skew_join, top_rows
 from lotline.sources.scratch import materialize
 
@@ -52,17 +52,14 @@ def _deletion_variants(name: str, max_edits: int) -> Column:
 
 
 def spelling_suggestions(permits: DataFrame, sites: DataFrame, max_edits: int = 2, best: int = 3) -> DataFrame:
-    """For each unmatched permit, the `best` mapped addresses with its number and city and a similar street."""
+    """For each permit, the `best` mapped addresses with its number and city and a similar street."""
     block = ["house", "community"]
     request = [*block, "typed_street"]
-    typed = materialize(
-        unmatched_permits(permits, sites)
-        .selectExpr("base_id", "addr_number AS house", "city AS community", "street AS typed_street")
-        .dropna()
-    )
+    typed = permits.selectExpr("base_id", "addr_number AS house", "city AS community", "street AS typed_street")
+    typed = materialize(typed.dropna())
     buildings = address_points(sites, *block, "street", "unit").where(is_blank("unit"))
     newest = top_rows(buildings, [*block, "street"], [F.desc("object_id")], best, "rank")
-    mapped = materialize(newest.select(*block, "street", "object_id"))
+    mapped = materialize(newest.select(*block, "street", "object_id", "x", "y"))
     candidates = skew_join(close_spellings(typed, mapped, block, max_edits), mapped, [*block, "street"])
     ranked = top_rows(candidates, request, ["edit_distance", F.desc("object_id")], best, "suggestion_no")
-    return skew_join(typed, ranked, request).select("base_id", "suggestion_no", "object_id", "street", "edit_distance")
+    return skew_join(typed, ranked, request).drop(*request)

@@ -1,7 +1,6 @@
 """The backlog alert. It only queues mail in the outbox; sending is somebody else's job."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +44,7 @@ def check_backlog(
     Returns `run_at, slot, backlog, due, queued` for each of the given check times. Only the first
     due check of a slot queues mail, and repeating a check never does.
     """
-    records = replace(PermitRecords.read(spark, input_dir), base_permit=Outputs(spark, output_dir).permits().read())
+    records = PermitRecords.read(spark, input_dir).with_permits(Outputs(spark, output_dir).permits().read())
     backlog = pending_permits(records, rules).count()
     checks = spark.range(1).select(
         F.lit(recipient).alias("recipient"),

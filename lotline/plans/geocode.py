@@ -1,12 +1,16 @@
 """The geocoding run over folders of Parquet tables, and the reports that go with it."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.geometry.centroids import parcel_centroids
+from lotline.geometry.ground import load_ground
 from lotline.operators.eligibility import PENDING_COLUMNS, with_lookup_key
-from lotline.operators.locations import apply_changes, change_set, resolve_locations
+from lotline.operators.locations import apply_changes, change_set, is_located, resolve_locations
+from lotline.operators.partitioning import rows_matching, skew_join
+from lotline.operators.proposals import propose_locations
+from lotline.operators.recovery import repair_parcel_numbers
 from lotline.operators.rejects import permit_rejects
 from lotline.operators.run_reports import unresolved_permits
 from lotline.plans.lookups import Geocoding, Lookups
@@ -41,7 +45,7 @@ def run_geocoding(
     with errors.logging_failure(), scratch_scope(spark):
         records = PermitRecords.read(spark, input_dir)
         if from_published:
-            records = replace(records, base_permit=permits.read().select(*BASE_PERMIT.columns))
+            records = records.with_permits(permits.read())
         geocoding = Geocoding.of_pending(records, MapLayers.read(spark, input_dir), rules).stored()
         errors.record(geocoding.rejects)
         return permits.replace(apply_changes(records.base_permit, geocoding.changes, run_at).drop("updated"))
@@ -79,3 +83,17 @@ def publish_unresolved_report(
         geocoding = Geocoding.of_pending(PermitRecords.read(spark, input_dir), layers, rules)
         report = unresolved_permits(geocoding.resolved, layers.address_site, geocoding.polygons)
         return Outputs(spark, output_dir).table("unresolved").replace(report)
+
+
+def publish_proposals(
+    spark: SparkSession, input_dir: str, output_dir: str, rules: EligibilityRules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish `proposals`: a best guess at the location of each permit that a run cannot locate."""
+    with scratch_scope(spark):
+        records, layers = PermitRecords.read(spark, input_dir), MapLayers.read(spark, input_dir)
+        unresolved = Geocoding.of_pending(records, layers, rules).resolved.where(~is_located())
+        permits = materialize(records.base_permit.join(unresolved, "base_id", "left_semi"))
+        guesses = materialize(repair_parcel_numbers(permits, layers.parcel_shape))
+        centroids = parcel_centroids(load_ground(rows_matching(layers.parcel_shape, guesses, "pin")))
+        proposals = propose_locations(permits, layers.address_site, skew_join(guesses, centroids, "pin"))
+        return Outputs(spark, output_dir).table("proposals").replace(proposals)

@@ -51,7 +51,7 @@ def load_parcel_shapes(shapes: DataFrame, output_dir: str) -> DataFrame:
     outputs = Outputs(shapes.sparkSession, output_dir)
     with scratch_scope(outputs.spark):
         parsed = materialize(parse_shapes(shapes))
-        outputs.shape_quarantine().replace(quarantined_shapes(parsed))
+        outputs.keyed("shape_quarantine").replace(quarantined_shapes(parsed))
         outputs.table("parcel_geometry").replace(parsed.where("status = 'ok'").select("shape_id", "pin", "shape"))
         return outputs.table("shape_report").replace(describe_shapes(parsed))
 

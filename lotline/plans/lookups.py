@@ -1,6 +1,7 @@
 """The two lookup tables that locate a permit, and a geocoding built on them."""
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -26,14 +27,14 @@ class Lookups:
     ground: DataFrame
 
     @classmethod
-    def of_map(cls, layers: MapLayers) -> "Lookups":
+    def of_map(cls, layers: MapLayers) -> Self:
         """Lookups for the whole map."""
         polygons = load_polygons(layers.parcel_shape)
         ground = parcel_ground(polygons)
         return cls(address_points(layers.address_site), parcel_centroids(ground), polygons, ground)
 
     @classmethod
-    def for_permits(cls, layers: MapLayers, permits: DataFrame) -> "Lookups":
+    def for_permits(cls, layers: MapLayers, permits: DataFrame) -> Self:
         """Lookups for only the addresses and parcels that a stored table of permits asks for."""
         sites, shapes = requested_sites(layers.address_site, permits), requested_shapes(layers.parcel_shape, permits)
         return cls.of_map(MapLayers(sites, shapes))
@@ -47,13 +48,13 @@ class Geocoding:
     polygons: DataFrame
 
     @classmethod
-    def of_pending(cls, records: PermitRecords, layers: MapLayers, rules: EligibilityRules = DEFAULT_RULES) -> "Geocoding":
+    def of_pending(cls, records: PermitRecords, layers: MapLayers, rules: EligibilityRules = DEFAULT_RULES) -> Self:
         """Locate all pending permits. They keep their `city`, for reports."""
         pending = materialize(pending_permits(records, rules).select(*PENDING_COLUMNS, "city"))
         lookups = Lookups.for_permits(layers, pending)
         return cls(resolve_locations(pending, lookups.addresses, lookups.centroids), lookups.polygons)
 
-    def stored(self) -> "Geocoding":
+    def stored(self) -> Self:
         """The same geocoding computed once, for callers that use it more than once."""
         return replace(self, resolved=materialize(self.resolved))
 

@@ -28,5 +28,5 @@ def merge_site_feed(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     sites, feed = read_tables(spark, input_dir, ADDRESS_SITE, SITE_EDIT)
     with scratch_scope(spark):
         checked = materialize(edits.check_site_edits(feed))
-        outputs.site_edit_quarantine().upsert(edits.quarantined_site_edits(checked))
+        outputs.keyed("site_edit_quarantine").upsert(edits.quarantined_site_edits(checked))
         return outputs.table(ADDRESS_SITE.name).replace(edits.merge_site_changes(sites, edits.site_changes(checked)))

@@ -15,6 +15,22 @@ from lotline.sources.tables import SourceError
 
 APPLICATION = "geocoder"
 
+# The tables that jobs upsert into, with their keys.
+TABLE_KEYS = {
+    "address_points": ["lookup_key"],
+    "base_permit": ["base_id"],
+    "closures": ["base_id"],
+    "edit_bursts": ["base_id", "first_at"],
+    "edit_locations": ["base_id"],
+    "edit_slots": ["base_id", "slot"],
+    "first_finals": ["permit_no"],
+    "parcel_centroids": ["pin"],
+    "parcel_polygons": ["shape_id", "polygon_no"],
+    "shape_quarantine": ["shape_id"],
+    "site_edit_quarantine": ["edit_id"],
+    "site_states": ["object_id"],
+}
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -31,21 +47,13 @@ class Outputs:
         """A table that is replaced or appended to."""
         return PublishedTable(self.spark, f"{self.folder}/{name}")
 
-    def keyed(self, name: str, *key: str) -> KeyedTable:
+    def keyed(self, name: str) -> KeyedTable:
         """A table that is also upserted into."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", key)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", TABLE_KEYS[name])
 
     def permits(self) -> KeyedTable:
         """The permit table with its stored locations."""
-        return self.keyed("base_permit", "base_id")
-
-    def shape_quarantine(self) -> KeyedTable:
-        """The parcel shapes whose text could not be read."""
-        return self.keyed("shape_quarantine", "shape_id")
-
-    def site_edit_quarantine(self) -> KeyedTable:
-        """The invalid edits of the address layer."""
-        return self.keyed("site_edit_quarantine", "edit_id")
+        return self.keyed("base_permit")
 
     def errors(self, run_at: datetime) -> "RunErrors":
         """One run's share of the error table."""

@@ -1,6 +1,5 @@
 """The geocoding run, its variants and the reports on its outcome."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +50,8 @@ def geocode_resume_after_stop(spark: SparkSession, input_dir: str) -> DataFrame:
 
     resumed = ResumableRun(spark, input_dir, output_dir, RUN_AT)
     permits = resumed.finish().select("base_id", "x", "y", *STORED_INPUTS)
-    saves = resumed.saved_permits().groupBy("base_id").agg(F.expr("count(*) AS times_saved"), F.expr("max(pass_no) AS pass_no"))
+    saved = resumed.saved_permits()
+    saves = saved.groupBy("base_id").agg(F.count("*").alias("times_saved"), F.max("pass_no").alias("pass_no"))
     return permits.join(saves, "base_id", "left").fillna(0, "times_saved")
 
 
@@ -97,6 +97,11 @@ def unresolved_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return geocode.publish_unresolved_report(spark, input_dir, scratch_path(spark))
 
 
+def unresolved_proposals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A best guess at the location of each permit that a run cannot locate, and how it was found."""
+    return geocode.publish_proposals(spark, input_dir, scratch_path(spark))
+
+
 def backlog_alert(spark: SparkSession, input_dir: str) -> DataFrame:
     """Four backlog checks on the day of a run, and which of them queued a mail."""
     output_dir = scratch_path(spark)
@@ -124,7 +129,7 @@ def permit_map_export(spark: SparkSession, input_dir: str) -> DataFrame:
     """The open, located permits after a run, exported as JSON lines by map tile and read back."""
     output_dir = scratch_path(spark)
     permits = geocode.run_geocoding(spark, input_dir, output_dir, RUN_AT)
-    records = replace(PermitRecords.read(spark, input_dir), base_permit=permits)
+    records = PermitRecords.read(spark, input_dir).with_permits(permits)
     return export_permit_tiles(open_permits(records), output_dir)
 
 

@@ -45,8 +45,8 @@ def pending_batch(spark: SparkSession, input_dir: str) -> DataFrame:
 def requested_parcels(spark: SparkSession, input_dir: str) -> DataFrame:
     """The parcels that pending permits name, with how many permits ask and how many shapes the map has."""
     demand = pending_permits(spark, input_dir).groupBy("parcel_no").agg(F.count("*").alias("n_permits"))
-    supply = read_table(spark, input_dir, PARCEL_SHAPE).groupBy(F.expr("pin AS parcel_no")).count()
-    return demand.join(supply, "parcel_no", "left").selectExpr("parcel_no", "n_permits", "coalesce(count, 0) AS n_shapes")
+    supply = read_table(spark, input_dir, PARCEL_SHAPE).groupBy("pin").count().toDF("parcel_no", "n_shapes")
+    return demand.join(supply, "parcel_no", "left").fillna(0, "n_shapes")
 
 
 def permit_skip_reasons(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.functions.points import is_usable
 from lotline.functions.projection import FLORIDA_EAST_FEET
+from lotline.functions.text import is_blank
 from lotline.geometry import neighbourhoods, overlay
 from lotline.geometry.ground import load_ground
-from lotline.operators.eligibility import open_permits, with_lookup_key, with_open_flag
+from lotline.operators.addresses import address_points
+from lotline.operators.eligibility import PENDING_COLUMNS, open_permits, with_lookup_key, with_open_flag
 from lotline.operators.estimates import offset_quantiles
+from lotline.operators.partitioning import skew_join
 from lotline.plans.lookups import Lookups
 from lotline.sources.schemas import BASE_PERMIT
+from lotline.sources.scratch import materialize
 from lotline.sources.tables import MapLayers, PermitRecords, read_table
 
 
@@ -23,7 +27,21 @@ def address_parcel_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each permit's address point lies on the parcel that the permit names."""
     permits = with_lookup_key(read_table(spark, input_dir, BASE_PERMIT))
     lookups = Lookups.of_map(MapLayers.read(spark, input_dir))
-    return overlay.with_on_parcel(overlay.address_offsets(permits, lookups.addresses, lookups.centroids), lookups.ground)
+    offsets = overlay.address_offsets(permits, lookups.addresses, lookups.centroids)
+    return overlay.with_on_parcel(offsets, lookups.ground)
+
+
+def parcel_from_address(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The parcel under the address of each permit whose own parcel number is blank or unknown.
+
+    A run skips permits without a parcel number even when their address is on the map.
+    """
+    layers = MapLayers.read(spark, input_dir)
+    known = layers.parcel_shape.where(~is_blank("pin")).selectExpr("pin AS parcel_no").distinct()
+    permits = with_lookup_key(read_table(spark, input_dir, BASE_PERMIT)).select(*PENDING_COLUMNS)
+    lacking = materialize(skew_join(permits, known, "parcel_no", "left_anti"))
+    found = overlay.parcels_at_addresses(lacking, address_points(layers.address_site), load_ground(layers.parcel_shape))
+    return found.select("base_id", "parcel_no", "n_parcels", "pin")
 
 
 def approx_offset_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT base_id, city, zip,
-           regexp_extract(trim(regexp_replace(street, ' +', ' ', 'g'), ' '), '(?s)^([0-9]+) (.+)$', ['number', 'rest']) AS line
+           regexp_extract(trim(regexp_replace(street, ' +', ' ', 'g'), ' '),
+                          '(?s)^([0-9]+) (.+)$', ['number', 'rest']) AS line
     FROM base_permit
     WHERE coalesce(trim(addr_number, ' '), '') = ''
 ), without_unit AS (
@@ -8,7 +9,8 @@ WITH lines AS (
     FROM lines
     WHERE line.number <> ''
 ), without_directions AS (
-    SELECT *, regexp_extract(u.rest, '(?s)^(?:([NS][EW]?|[EW]) )?(.+?)(?: ([NS][EW]?|[EW]))?$', ['pre', 'name', 'post']) AS d
+    SELECT *, regexp_extract(u.rest, '(?s)^(?:([NS][EW]?|[EW]) )?(.+?)(?: ([NS][EW]?|[EW]))?$',
+                             ['pre', 'name', 'post']) AS d
     FROM without_unit
 )
 SELECT base_id, line.number AS addr_number, nullif(d.pre, '') AS pre_dir, d.name AS street,

@@ -22,7 +22,7 @@ def stream_edit_locations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each edited permit lies according to its latest edit."""
     outputs, archive = _prepare(spark, input_dir, schemas.PERMIT_EDIT)
     replay(archive, lambda feed: permits.start_edit_locations(spark, feed, input_dir, outputs.folder))
-    located = outputs.keyed("edit_locations", "base_id").read()
+    located = outputs.keyed("edit_locations").read()
     return located.select("base_id", "edit_id", "parcel_no", "lookup_key", "x", "y", "source", "rejected")
 
 
@@ -37,28 +37,28 @@ def stream_edit_bursts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The quick successions of edits to one permit."""
     outputs, archive = _prepare(spark, input_dir, schemas.PERMIT_EDIT)
     replay(archive, lambda feed: permits.start_edit_bursts(spark, feed, outputs.folder))
-    return outputs.keyed("edit_bursts", "base_id", "first_at").read()
+    return outputs.keyed("edit_bursts").read()
 
 
 def stream_permit_closures(spark: SparkSession, input_dir: str) -> DataFrame:
     """The projects that the inspection results close, and when."""
     outputs, archive = _prepare(spark, input_dir, schemas.INSPECTION)
     replay(archive, lambda feed: inspections.start_closures(spark, feed, input_dir, outputs.folder))
-    return outputs.keyed("closures", "base_id").read()
+    return outputs.keyed("closures").read()
 
 
 def stream_address_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """The address lookup table after the map office's change feed."""
     outputs, archive = _prepare(spark, input_dir, schemas.SITE_EDIT)
     replay(archive, lambda feed: map_layers.start_address_points(spark, feed, input_dir, outputs.folder))
-    return outputs.keyed("address_points", "lookup_key").read()
+    return outputs.keyed("address_points").read()
 
 
 def stream_parcel_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The parcel lookup table, built up as the shapes arrive."""
     outputs, archive = _prepare(spark, input_dir, schemas.PARCEL_SHAPE)
     replay(archive, lambda feed: map_layers.start_parcel_centroids(spark, feed, outputs.folder))
-    return outputs.keyed("parcel_centroids", "pin").read().select("pin", "x", "y", "n_shapes")
+    return outputs.keyed("parcel_centroids").read().select("pin", "x", "y", "n_shapes")
 
 
 def stream_backlog_alerts(spark: SparkSession, input_dir: str) -> DataFrame:

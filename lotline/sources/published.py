@@ -61,8 +61,8 @@ class Publication:
         return [self.folder_of(part) for part in self.parts]
 
     def publish(self, parts: Sequence[str], **notes: Any) -> None:
-        """Make these completely written parts the next version. Other notes carry over."""
-        manifest = {"parts": list(parts), "notes": self.notes | notes}
+        """Make these completely written parts the next version."""
+        manifest = {"parts": list(parts), "notes": notes}
         self._versions.create_text(_manifest_name(self.version + 1), json.dumps(manifest))
         self.version, self.parts, self.notes = self.version + 1, manifest["parts"], manifest["notes"]
 
@@ -93,8 +93,8 @@ class PublishedTable(Publication):
         return part
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Publish the rows as the whole table, and return them as read back."""
-        self.publish([self.stage(rows)], schema=rows.schema.jsonValue(), **notes)
+        """Publish the rows as the whole table, with only the given notes, and return them as read back."""
+        self.publish([self.stage(rows)], **notes | {"schema": rows.schema.jsonValue()})
         return self.read()
 
     def create_if_missing(self, build: Callable[[], DataFrame]) -> DataFrame:
@@ -103,7 +103,7 @@ class PublishedTable(Publication):
 
     def append(self, rows: DataFrame) -> None:
         """Publish the rows in addition to those already there."""
-        self.publish([*self.parts, self.stage(rows)], schema=rows.schema.jsonValue())
+        self.publish([*self.parts, self.stage(rows)], **self.notes | {"schema": rows.schema.jsonValue()})
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self.notes["schema"])
@@ -146,11 +146,11 @@ class KeyedTable(PublishedTable):
         full, *upserts = *self.parts, part
         if len(upserts) > self._max_upserts:
             upserts = [self.stage(self._newest([self.folder_of(upsert) for upsert in upserts]))]
-        self.publish([full, *upserts], **notes)
+        self.publish([full, *upserts], **self.notes | notes)
 
     def compact(self) -> None:
         """Rewrite the table as a single part, so that reads are plain scans again."""
-        self.replace(self.read())
+        self.replace(self.read(), **self.notes)
 
     def _read_folders(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self._schema().add(REMOVED, "boolean")).parquet(*folders)

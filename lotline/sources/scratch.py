@@ -34,7 +34,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends. Also works as a decorator."""
+    """Remove the scratch tables made inside the block when it ends."""
     folder = TemporaryFolder(spark, _shared_root(spark))
     token = _scope.set(folder)
     try:

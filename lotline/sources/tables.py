@@ -1,13 +1,14 @@
 """Typed reads of an input folder, which holds one `<table>.parquet` file or folder per table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.session import map_concurrently
-from lotline.sources.schemas import MAP_TABLES, PERMIT_TABLES, TableSchema
+from lotline.sources.schemas import BASE_PERMIT, MAP_TABLES, PERMIT_TABLES, TableSchema
 
 
 class SourceError(Exception):
@@ -60,10 +61,14 @@ class PermitRecords:
     inspection_type: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "PermitRecords":
+    def read(cls, spark: SparkSession, folder: str) -> Self:
         """Read the tables from an input folder."""
         return cls(*read_tables(spark, folder, *PERMIT_TABLES))
 
+    def with_permits(self, permits: DataFrame) -> Self:
+        """The same records around another edition of the permit table, such as a published one."""
+        return replace(self, base_permit=permits.select(*BASE_PERMIT.columns))
+
 
 @dataclass(frozen=True)
 class MapLayers:
@@ -73,6 +78,6 @@ class MapLayers:
     parcel_shape: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "MapLayers":
+    def read(cls, spark: SparkSession, folder: str) -> Self:
         """Read the tables from an input folder."""
         return cls(*read_tables(spark, folder, *MAP_TABLES))

@@ -26,12 +26,13 @@ def start_closures(
     awaited = outputs.table("awaited_numbers").create_if_missing(
         lambda: awaited_numbers(*read_tables(spark, input_dir, BASE_PERMIT, MASTER_PERMIT, ASSOC_PERMIT), rules)
     )
-    passed = passed_final_inspections(feed.read(spark, INSPECTION), read_table(spark, input_dir, INSPECTION_TYPE), rules)
+    types = read_table(spark, input_dir, INSPECTION_TYPE)
+    passed = passed_final_inspections(feed.read(spark, INSPECTION), types, rules)
 
     def close_projects(new_finals: DataFrame, _batch_no: int) -> None:
-        finals = outputs.keyed("first_finals", "permit_no")
+        finals = outputs.keyed("first_finals")
         finals.upsert(new_finals)
         concerned = rows_matching(awaited, rows_matching(awaited, new_finals, "permit_no"), "base_id")
-        outputs.keyed("closures", "base_id").upsert(closed_projects(concerned, finals.read()))
+        outputs.keyed("closures").upsert(closed_projects(concerned, finals.read()))
 
     return feed.start(passed.groupBy("permit_no").agg(F.min("inspected_at").alias("passed_at")), close_projects)

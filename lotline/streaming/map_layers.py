@@ -27,14 +27,14 @@ def start_address_points(spark: SparkSession, feed: Feed, input_dir: str, output
     outputs = Outputs(spark, output_dir)
     state = ["object_id", site_key(), "x", "y"]
     unedited = [F.expr("CAST(NULL AS TIMESTAMP_NTZ) AS edited_at"), F.expr("CAST(NULL AS BIGINT) AS edit_id")]
-    sites = outputs.keyed("site_states", "object_id").create_if_missing(
+    sites = outputs.keyed("site_states").create_if_missing(
         lambda: read_table(spark, input_dir, ADDRESS_SITE).select(*state, *unedited)
     )
-    outputs.keyed("address_points", "lookup_key").create_if_missing(lambda: newest_points(sites.dropna(subset="lookup_key")))
+    outputs.keyed("address_points").create_if_missing(lambda: newest_points(sites.dropna(subset="lookup_key")))
 
     def apply_edits(checked: DataFrame, _batch_no: int) -> None:
-        outputs.site_edit_quarantine().upsert(quarantined_site_edits(checked))
-        states = outputs.keyed("site_states", "object_id")
+        outputs.keyed("site_edit_quarantine").upsert(quarantined_site_edits(checked))
+        states = outputs.keyed("site_states")
         stored = states.read()
         edited = site_changes(checked).withColumn("lookup_key", F.when(~F.col("deleted"), site_key()))
         versions = materialize(edited.select(*stored.columns).union(rows_matching(stored, checked, "object_id")))
@@ -43,7 +43,7 @@ def start_address_points(spark: SparkSession, feed: Feed, input_dir: str, output
         keys = versions.select("lookup_key").dropna().distinct()
         points = keys.join(newest_points(rows_matching(current, versions, "lookup_key")), "lookup_key", "left")
         # Sites come last: until they are saved, a replay still finds the keys that they used to have.
-        outputs.keyed("address_points", "lookup_key").upsert(points, remove_where="object_id IS NULL")
+        outputs.keyed("address_points").upsert(points, remove_where="object_id IS NULL")
         states.upsert(winners)
 
     return feed.start(check_site_edits(feed.read(spark, SITE_EDIT)), apply_edits)
@@ -59,11 +59,11 @@ def start_parcel_centroids(spark: SparkSession, feed: Feed, output_dir: str) ->
 
     def add_shapes(shapes: DataFrame, _batch_no: int) -> None:
         parsed = materialize(parse_shapes(shapes.distinct()))
-        outputs.shape_quarantine().upsert(quarantined_shapes(parsed))
+        outputs.keyed("shape_quarantine").upsert(quarantined_shapes(parsed))
         added = parsed.where("status = 'ok' AND pin IS NOT NULL")
-        polygons = outputs.keyed("parcel_polygons", "shape_id", "polygon_no")
+        polygons = outputs.keyed("parcel_polygons")
         polygons.upsert(split_polygons(added))
         touched = materialize(rows_matching(polygons.read(), added, "pin"))
-        outputs.keyed("parcel_centroids", "pin").upsert(parcel_areas(touched))
+        outputs.keyed("parcel_centroids").upsert(parcel_areas(touched))
 
     return feed.start(feed.read(spark, PARCEL_SHAPE), add_shapes)

@@ -1,6 +1,5 @@
 """Streaming jobs on the clerks' `permit_edit` feed."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ def start_geocoding(
 
     def geocode(touched: DataFrame, _batch_no: int) -> None:
         stamp, permits = run_at or datetime.now(), outputs.permits()
-        records = records_of(replace(PermitRecords.read(spark, input_dir), base_permit=permits.read()), touched)
+        records = records_of(PermitRecords.read(spark, input_dir).with_permits(permits.read()), touched)
         geocoding = Geocoding.of_pending(records, MapLayers.read(spark, input_dir), rules).stored()
         outputs.errors(stamp).record(geocoding.rejects)
         permits.upsert(changed_permits(records.base_permit, geocoding.changes, stamp))
@@ -68,7 +67,7 @@ def start_edit_locations(spark: SparkSession, feed: Feed, input_dir: str, output
     def locate(edits: DataFrame, _batch_no: int) -> None:
         wanted_centroids = rows_matching(centroids, edits.withColumnRenamed("parcel_no", "pin"), "pin")
         located = resolve_locations(edits, rows_matching(addresses, edits, "lookup_key"), wanted_centroids)
-        outputs.keyed("edit_locations", "base_id").upsert(located)
+        outputs.keyed("edit_locations").upsert(located)
 
     return feed.start(winners, locate)
 
@@ -98,7 +97,8 @@ def start_daily_match_rates(spark: SparkSession, feed: Feed, input_dir: str, out
             return
         flagged = edits
         for key, lookup in known.items():
-            flagged = skew_join(flagged, rows_matching(lookup, edits, key).selectExpr(key, f"true AS known_{key}"), key, "left")
+            found = rows_matching(lookup, edits, key).selectExpr(key, f"true AS known_{key}")
+            flagged = skew_join(flagged, found, key, "left")
         counts = flagged.selectExpr(
             "to_date(edited_at) AS edit_day", *(f"IF({test}, 1L, 0L) AS {name}" for name, test in counted.items())
         )
@@ -119,7 +119,7 @@ def start_edit_bursts(spark: SparkSession, feed: Feed, output_dir: str) -> Strea
     outputs = Outputs(spark, output_dir)
 
     def rebuild(changed_slots: DataFrame, _batch_no: int) -> None:
-        slots, table = outputs.keyed("edit_slots", "base_id", "slot"), outputs.keyed("edit_bursts", "base_id", "first_at")
+        slots, table = outputs.keyed("edit_slots"), outputs.keyed("edit_bursts")
         slots.upsert(changed_slots)
         bursts = edit_bursts(rows_matching(slots.read(), changed_slots, "base_id"))
         if table.exists:

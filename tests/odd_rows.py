@@ -34,14 +34,8 @@ def write_odd_input(folder: Path, seed: int = 0) -> str:
     return write_input(
         folder,
         base_permit=[draw.stored_permit(base_id) for base_id in range(-5, 145)],
-        master_permit=draw.with_repeats(
-            {"base_id": draw.project(), "issue_date": pick(DATES), "co_date": draw.closing(), "void_date": draw.closing()}
-            for _ in range(150)
-        ),
-        assoc_permit=draw.with_repeats(
-            {"base_id": draw.project(), "permit_no": pick(PERMIT_NUMBERS), "issue_date": pick(DATES), "void_date": draw.closing()}
-            for _ in range(150)
-        ),
+        master_permit=draw.with_repeats(draw.lifetime() | {"co_date": draw.closing()} for _ in range(150)),
+        assoc_permit=draw.with_repeats(draw.lifetime() | {"permit_no": pick(PERMIT_NUMBERS)} for _ in range(150)),
         inspection=draw.with_repeats(draw.inspection(number) for number in range(300)),
         inspection_type=[
             {"code": code, "is_final": is_final, "kind": kind}
@@ -72,13 +66,19 @@ class _Draw(random.Random):
     def closing(self) -> datetime | None:
         return self.choice(DATES) if self.random() < 0.2 else None
 
+    def lifetime(self) -> dict:
+        return {"base_id": self.project(), "issue_date": self.choice(DATES), "void_date": self.closing()}
+
+    def one_of_each(self, values: dict[str, list]) -> dict:
+        return {name: self.choice(options) for name, options in values.items()}
+
     def coordinate(self) -> float | None:
         return self.choice(ODD_COORDINATES) if self.random() < 0.15 else 50.0 * self.randrange(-8, 12)
 
     def address(self) -> dict:
         values = {"addr_number": NUMBERS, "pre_dir": DIRECTIONS, "street": STREETS, "post_dir": DIRECTIONS}
         values |= {"city": CITIES, "zip": ZIPS, "parcel_no": [*PINS, "p 2", "P1", "P-99"]}
-        return {name: self.choice(options) for name, options in values.items()}
+        return self.one_of_each(values)
 
     def stored_permit(self, base_id: int) -> dict:
         address = self.address()
@@ -94,12 +94,12 @@ class _Draw(random.Random):
     def site(self) -> dict:
         values = {"house": NUMBERS, "unit": [None] * 8 + [" ", "N", "B", "B "], "pre_dir": DIRECTIONS}
         values |= {"street": STREETS[:18], "suffix_dir": DIRECTIONS[:15], "community": CITIES, "zip": ZIPS}
-        return {name: self.choice(options) for name, options in values.items()} | {axis: self.coordinate() for axis in "xy"}
+        return self.one_of_each(values) | {axis: self.coordinate() for axis in "xy"}
 
     def inspection(self, number: int) -> dict:
         values = {"request_id": [number, None], "permit_no": [*PERMIT_NUMBERS, "Z"], "code": CODES}
         values |= {"result": ["A", "P", "D", "a", "P ", None], "inspected_at": DATES}
-        return {name: self.choice(options) for name, options in values.items()}
+        return self.one_of_each(values)
 
     def shape(self) -> str | None:
         x, y = (100 * self.randrange(-4, 5) for _ in "xy")
@@ -119,7 +119,7 @@ class _Draw(random.Random):
         return {"edited_at": edited_at, "received_at": edited_at + timedelta(minutes=self.choice([0, 60, 61]))}
 
     def site_edit(self, number: int) -> dict:
-        site = {name: value for name, value in self.site().items() if not isinstance(value, float) or math.isfinite(value)}
+        site = {name: value for name, value in self.site().items() if value not in (math.nan, math.inf)}
         return {
             "edit_id": number,
             "object_id": self.randrange(80, 130),
@@ -140,4 +140,4 @@ class _Draw(random.Random):
     def failure(self) -> dict:
         values = {"application": ["app", "App", "", None], "error_source": ["db", None], "query_text": ["q", " ", None]}
         values |= {"error_message": ["row 1 of 22", "row 333 of 4", "٣", None], "logged_at": DATES[2:]}
-        return {name: self.choice(options) for name, options in values.items()}
+        return self.one_of_each(values)

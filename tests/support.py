@@ -29,7 +29,8 @@ _ARROW_TYPES = {
 
 def arrow_table(table: TableSchema, rows: Iterable[dict]) -> pa.Table:
     """Columns that a row leaves out are NULL."""
-    return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark: SparkSession, table: TableSchema, rows: Iterable[dict]) -> DataFrame:
@@ -104,9 +105,13 @@ def sql_result(folder: str, name: str) -> pa.Table:
         return connection.sql(statement(name)).to_arrow_table()
 
 
+def sql_column(folder: str, name: str, column: str) -> list:
+    return sorted(sql_result(folder, name)[column].to_pylist())
+
+
 def assert_matches_sql(rows: DataFrame, folder: str, name: str) -> None:
     expected, actual = sql_result(folder, name), rows.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
 
 

@@ -16,9 +16,9 @@ def test_chains_hubs_and_loners(spark, settings, name, in_many_tasks):
     chain, hub, circle, loners = nodes[:1500], nodes[1500:2500], sorted(nodes[2500:2990]), nodes[2990:]
     links = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), *pairwise(circle * 2), (loners[0], None)]
     a, b = zip(*links)
-    rows = with_components(spark.createDataFrame(pa.table({"node": nodes})), "node", spark.createDataFrame(pa.table({"a": a, "b": b})))
+    rows, graph = (spark.createDataFrame(pa.table(columns)) for columns in ({"node": nodes}, {"a": a, "b": b}))
 
-    component = by_key(rows, "node", "component")
+    component = by_key(with_components(rows, "node", graph), "node", "component")
     for members in (chain, hub, circle, *([loner] for loner in loners)):
         (label,) = {component[node] for node in members}
         assert label in members

@@ -55,7 +55,8 @@ def records_of_projects(spark, folder, projects, inspections=INSPECTIONS) -> Per
 
 
 def test_pending_cases(spark, tmp_path):
-    pending = by_key(pending_permits(records_of_projects(spark, tmp_path, list(CASES.values()))), "base_id", "parcel_no")
+    records = records_of_projects(spark, tmp_path, list(CASES.values()))
+    pending = by_key(pending_permits(records), "base_id", "parcel_no")
     found = {name: base_id in pending for base_id, name in enumerate(CASES)}
     assert found == {name: expected for name, (_, _, expected) in CASES.items()}
 
@@ -68,10 +69,10 @@ def test_summary_equals_the_pairs_for_every_combination_of_rows(spark, tmp_path)
     projects = list(product(row_sets(RECENT), row_sets(datetime(2020, 1, 1))))
     expected = {}
     for base_id, (masters, assocs) in enumerate(projects):
-        pairs = [pair for pair in product(masters or [{}], assocs or [{}]) if not any(row.get("void_date") for row in pair)]
-        latest = max((master.get("issue_date") or assoc.get("issue_date") or OLD for master, assoc in pairs), default=OLD)
-        if latest > OLD:
-            expected[base_id] = latest
+        for master, assoc in product(masters or [{}], assocs or [{}]):
+            issued = master.get("issue_date") or assoc.get("issue_date") or OLD
+            if issued > expected.get(base_id, OLD) and not (master.get("void_date") or assoc.get("void_date")):
+                expected[base_id] = issued
     assert by_key(open_permits(records_of_projects(spark, tmp_path, projects)), "base_id", "issued_at") == expected
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,13 @@ from lotline.operators.run_reports import stratified_sample
 from lotline.queries import geocoding, places, upkeep
 from tests.support import sql_result, tuples
 
+JOIN_KEYS = {
+    "inspection": ["permit_no"],
+    "assoc_permit": ["base_id"],
+    "parcel_shape": ["pin"],
+    "base_permit": ["parcel_no", "lookup_key"],
+}
+
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def folder(request) -> str:
@@ -47,15 +55,16 @@ def test_offset_quantiles(spark, folder):
 
 def test_heavy_keys(spark, folder):
     found = tuples(upkeep.heavy_join_keys(spark, folder))
-    names = ["inspection.permit_no", "assoc_permit.base_id", "parcel_shape.pin", "base_permit.parcel_no", "base_permit.lookup_key"]
-    for name in names:
-        table, column = name.split(".")
-        rows = sql_result(folder, "keyed_permits") if table == "base_permit" else pq.read_table(f"{folder}/{table}.parquet")
-        counts = Counter(map(str, rows[column].drop_null().to_pylist()))
-        reported = {value: (estimate, total) for key_name, value, estimate, total in found if key_name == name}
-        assert reported.keys() >= {value for value, n in counts.items() if n >= 0.008 * len(rows)}
-        for value, (estimate, total) in reported.items():
-            assert total == len(rows) and counts[value] >= 0.007 * total and abs(estimate - counts[value]) <= 0.001 * total
+    tables = {name: pq.read_table(f"{folder}/{name}.parquet") for name in JOIN_KEYS}
+    tables["base_permit"] = sql_result(folder, "keyed_permits")
+    for table, rows in tables.items():
+        for column in JOIN_KEYS[table]:
+            counts = Counter(map(str, rows[column].drop_null().to_pylist()))
+            reported = {row[1]: row[2:] for row in found if row[0] == f"{table}.{column}"}
+            assert reported.keys() >= {value for value, n in counts.items() if n >= 0.008 * len(rows)}
+            for value, (estimate, total) in reported.items():
+                assert total == len(rows) and counts[value] >= 0.007 * total
+                assert abs(estimate - counts[value]) <= 0.001 * total
 
 
 def test_sample_draws_five_from_each_stratum(spark, folder):
@@ -70,7 +79,9 @@ def test_sample_draws_five_from_each_stratum(spark, folder):
 
 
 def test_sample_is_even_and_depends_on_the_seed_but_not_on_row_order(spark):
-    resolved = spark.range(40_000).selectExpr("id AS base_id", "string(id DIV 100) AS city", "'address' AS source", "1 AS x")
+    columns = ["id AS base_id", "string(id DIV 100) AS city", "'address' AS source", "1 AS x"]
+    resolved = spark.range(40_000).selectExpr(*columns)
     drawn = tuples(stratified_sample(resolved))
-    assert sum(row[3] % 100 + 0.5 for row in drawn) / 100 / len(drawn) == pytest.approx(0.5, abs=1 / math.sqrt(len(drawn)))
+    mean_rank = fmean((row[3] % 100 + 0.5) / 100 for row in drawn)
+    assert mean_rank == pytest.approx(0.5, abs=1 / math.sqrt(len(drawn)))
     assert tuples(stratified_sample(resolved.repartition(5))) == drawn != tuples(stratified_sample(resolved, seed=1))

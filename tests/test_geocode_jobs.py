@@ -28,8 +28,9 @@ def outputs(spark, tmp_path) -> Outputs:
 
 
 def test_rerun_touches_only_what_edits_made_stale(spark, tmp_path, outputs):
-    first = by_key(run_geocoding(spark, write_town(tmp_path / "a"), outputs.folder, RUN_AT), "base_id", "x", "geocoded_at")
-    assert first == {1: (10, RUN_AT), 2: (102, RUN_AT), 3: (None, None), 4: (None, None), 5: (None, None), 6: (10, RUN_AT)}
+    published = run_geocoding(spark, write_town(tmp_path / "a"), outputs.folder, RUN_AT)
+    first = by_key(published, "base_id", "x", "geocoded_at")
+    assert first == {1: (10, RUN_AT), 2: (102, RUN_AT), 6: (10, RUN_AT)} | dict.fromkeys((3, 4, 5), (None, None))
 
     edits = [permit_edit(1, 1, RUN_AT, addr_number="14"), permit_edit(2, 6, RUN_AT, street="NOWHERE", parcel_no="P9")]
     edited = write_town(tmp_path / "b", permit_edit=edits, address_site=[site(9, 50.0, 60.0, house="14")])

@@ -40,7 +40,12 @@ def test_resolution(spark, points, centroid, location, is_saved):
 
 @pytest.mark.parametrize(
     ("point", "reason"),
-    [((10, None), "missing_y"), ((3e9, 1), "out_of_range"), ((1, 2**31 - 0.5), "out_of_range"), ((math.nan, 1), "out_of_range")],
+    [
+        ((10, None), "missing_y"),
+        ((3e9, 1), "out_of_range"),
+        ((1, 2**31 - 0.5), "out_of_range"),
+        ((math.nan, 1), "out_of_range"),
+    ],
 )
 def test_unstorable_points_are_rejected_without_fallback(spark, point, reason):
     resolved = resolve(spark, [point], (7, 8))

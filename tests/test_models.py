@@ -13,33 +13,48 @@ from lotline.geometry.neighbourhoods import located_points
 from lotline.models.theil_sen import fit_lines, slopes_below
 from lotline.models.zip_areas import predict_zips
 from lotline.models.zones import work_zones
-from lotline.queries import predictions
+from lotline.queries.predictions import (
+    address_match_model,
+    address_miss_model,
+    inspection_zones,
+    zip_from_location_model,
+)
 from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT
-from tests.support import by_key, frame, permit, records, site, sql_result, tuples
+from lotline.sources.tables import read_table
+from tests.support import by_key, frame, permit, records, site, sql_column, tuples
 
 
 def test_proposed_sites_match_held_out_corrections(spark, data_root):
     folder = str(data_root / "sf0.1")
-    rows = records(predictions.address_match_model(spark, folder))
-    assert sorted(row["base_id"] for row in rows) == sorted(sql_result(folder, "unmatched_permits")["base_id"].to_pylist())
-    assert {row["predicted_id"] for row in rows} <= {None, *sql_result(folder, "address_points")["object_id"].to_pylist()}
-    assert all(row["confidence"] is None if row["predicted_id"] is None else 0 <= row["confidence"] <= 1 for row in rows)
+    rows = records(address_match_model(spark, folder))
+    assert sorted(row["base_id"] for row in rows) == sql_column(folder, "unmatched_permits", "base_id")
+
+    proposals = [row for row in rows if row["predicted_id"] is not None]
+    assert {row["predicted_id"] for row in proposals} <= set(sql_column(folder, "address_points", "object_id"))
+    assert all(0 <= row["confidence"] <= 1 for row in proposals)
+    assert sum(row["confidence"] is not None for row in rows) == len(proposals)
+
     tested = [row for row in rows if row["held_out"] and row["label_id"] is not None]
-    assert len(tested) >= 100 and fmean(row["predicted_id"] == row["label_id"] for row in tested) >= 0.75
+    assert len(tested) >= 100
+    assert fmean(row["predicted_id"] == row["label_id"] for row in tested) >= 0.75
 
 
 def test_miss_probabilities_rank_and_add_up_on_held_out_permits(spark, sample_dir):
-    rows = records(predictions.address_miss_model(spark, sample_dir))
-    unmatched = set(sql_result(sample_dir, "unmatched_permits")["base_id"].to_pylist())
-    assert all(row["missed"] == (row["base_id"] in unmatched) and row["held_out"] == (row["base_id"] % 5 == 0) for row in rows)
-    misses, hits = (np.array([r["miss_probability"] for r in rows if r["held_out"] and r["missed"] == label]) for label in (True, False))
-    assert (np.sign(misses[:, None] - hits).mean() + 1) / 2 >= 0.75
-    assert np.concatenate([misses, hits]).mean() == pytest.approx(len(misses) / (len(misses) + len(hits)), abs=0.06)
+    rows = address_miss_model(spark, sample_dir).toArrow().to_pandas()
+    assert sorted(rows.base_id[rows.missed]) == sql_column(sample_dir, "unmatched_permits", "base_id")
+    assert rows.held_out.equals(rows.base_id % 5 == 0)
+
+    tested = rows[rows.held_out]
+    misses, hits = tested.miss_probability[tested.missed].values, tested.miss_probability[~tested.missed].values
+    area_under_curve = (np.sign(misses[:, None] - hits).mean() + 1) / 2
+    assert area_under_curve >= 0.75
+    assert tested.miss_probability.mean() == pytest.approx(tested.missed.mean(), abs=0.06)
 
 
 def test_zips_are_right_for_held_out_sites(spark, sample_dir):
-    tested = records(predictions.zip_from_location_model(spark, sample_dir).where("held_out AND known_zip IS NOT NULL"))
-    assert len(tested) >= 100 and fmean(row["predicted_zip"] == row["known_zip"] for row in tested) >= 0.9
+    tested = records(zip_from_location_model(spark, sample_dir).where("held_out AND known_zip IS NOT NULL"))
+    assert len(tested) >= 100
+    assert fmean(row["predicted_zip"] == row["known_zip"] for row in tested) >= 0.9
 
 
 def test_zips_come_only_from_training_sites_however_far(spark):
@@ -49,29 +64,47 @@ def test_zips_come_only_from_training_sites_however_far(spark):
     assert tuples(predict_zips(with_training), "predicted_zip") == [("32001",)] * 3
 
 
-@pytest.mark.parametrize("model", ["address_match_model", "address_miss_model", "zip_from_location_model", "inspection_zones"])
+@pytest.mark.parametrize("model", [address_match_model, address_miss_model, zip_from_location_model, inspection_zones])
 def test_models_repeat_themselves_on_odd_rows_under_any_partitioning(spark, settings, odd_dir, model):
-    first = tuples(getattr(predictions, model)(spark, odd_dir))
+    first = tuples(model(spark, odd_dir))
     settings({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": False})
-    assert first and tuples(getattr(predictions, model)(spark, odd_dir)) == first
+    assert first and tuples(model(spark, odd_dir)) == first
 
 
-def test_zones_are_compact_and_settled(spark, sample_dir):
-    stored = {row["base_id"]: complex(row["x"] or 0, row["y"] or 0) for row in sql_result(sample_dir, "keyed_permits").to_pylist()}
-    rows = tuples(predictions.inspection_zones(spark, sample_dir))
-    assert [row[0] for row in rows] == sorted(sql_result(sample_dir, "nearby_open_permits")["base_id"].to_pylist())
-    points, centres = np.array([stored[row[0]] for row in rows]), np.array([complex(*row[2:]) for row in rows])
-    assert {row[1] for row in rows} == set(range(1, 13)) and len({row[1:] for row in rows}) == 12
+def assert_good_zones(permits, zones) -> None:
+    """Twelve zones, each permit in its nearest, far more compact than one zone, and with settled centres."""
+    rows = zones.join(permits, "base_id").toArrow().to_pandas()
+    points, centres = (rows.x + 1j * rows.y).values, (rows.centre_x + 1j * rows.centre_y).values
+    assert sorted(zone_no for zone_no, _ in set(zip(rows.zone_no, centres))) == list(range(1, 13))
     assert abs(points - centres) == pytest.approx(abs(points[:, None] - np.unique(centres)).min(axis=1))
     cost = (abs(points - centres) ** 2).sum()
     assert cost <= len(points) * points.var() / 5
-    assert sum((centres == centre).sum() * points[centres == centre].var() for centre in np.unique(centres)) >= 0.98 * cost
+    members = [points[centres == centre] for centre in np.unique(centres)]
+    assert sum(len(zone) * zone.var() for zone in members) >= 0.98 * cost
+
+
+def test_sample_zones(spark, sample_dir):
+    zones = inspection_zones(spark, sample_dir)
+    assert sorted(by_key(zones, "base_id", "zone_no")) == sql_column(sample_dir, "nearby_open_permits", "base_id")
+    assert_good_zones(read_table(spark, sample_dir, BASE_PERMIT), zones)
+
+
+@pytest.mark.parametrize(
+    "points",
+    [
+        pytest.param([(5.0**power, 0.0) for power in range(13)] * 3, id="one place more than zones"),
+        pytest.param([(1 + x / 100, y / 100) for x in range(30) for y in range(30)], id="all within one map unit"),
+        pytest.param([(1.0 + x, 0.0) for x in range(500)] + [(1.9e9, 0.0)], id="one far outlier"),
+    ],
+)
+def test_zones_of_awkward_layouts(spark, points):
+    permits = frame(spark, BASE_PERMIT, [permit(base_id, x=x, y=y) for base_id, (x, y) in enumerate(points)])
+    assert_good_zones(permits, work_zones(located_points(permits)))
 
 
-@pytest.mark.parametrize("n_places", [1, 12, 13])
-def test_no_zone_is_empty(spark, n_places):
-    permits = frame(spark, BASE_PERMIT, [permit(i, x=5.0 ** (i % n_places), y=0.0) for i in range(40)])
-    assert {zone for (zone,) in tuples(work_zones(located_points(permits)), "zone_no")} == set(range(1, min(n_places, 12) + 1))
+def test_few_places_get_a_zone_each(spark):
+    permits = frame(spark, BASE_PERMIT, [permit(base_id, x=x, y=0.0) for base_id, x in enumerate([7.0, 3.0, 7.0])])
+    assert tuples(work_zones(located_points(permits))) == [(0, 2, 7, 0), (1, 1, 3, 0), (2, 2, 7, 0)]
 
 
 def noisy_line(seed: int, n: int) -> list[tuple[int, float]]:
@@ -92,7 +125,7 @@ def test_counting_slopes_equals_listing_them(n):
 
 
 def test_long_series_get_the_same_line_as_short_ones(spark):
-    series = {"short": noisy_line(1, 9), "odd": noisy_line(2, 151), "even": noisy_line(3, 40), "flat": [(p, 7.0) for p in range(30)]}
+    series = {f"{n} points": noisy_line(n, n) for n in (9, 40, 151)} | {"flat": [(p, 7.0) for p in range(30)]}
     rows = [
         {"series": name, "n_points": len(points), "point_id": i, "position": position, "value": value}
         for name, points in series.items()
@@ -102,4 +135,5 @@ def test_long_series_get_the_same_line_as_short_ones(spark):
     found = by_key(lines, "series", "slope", "intercept")
     for name, points in series.items():
         slope = median(slopes_of(points))
-        assert found[name] == pytest.approx((slope, median(value - slope * p for p, value in points)), rel=0, abs=1e-6), name
+        intercept = median(value - slope * position for position, value in points)
+        assert found[name] == pytest.approx((slope, intercept), rel=0, abs=1e-6), name

@@ -18,7 +18,8 @@ UTM_18_ON_CLARKE = TransverseMercator(-75, 0, 0.9996, 500_000, 0, 1, 6378206.4,
 )
 def test_published_examples(spark, projection, point, degrees, precision):
     points = spark.sql(f"SELECT {point[0]}D AS x, {point[1]}D AS y")
-    assert tuples(projection.with_degrees(points), "longitude", "latitude") == [pytest.approx(degrees, rel=0, abs=precision)]
+    (found,) = tuples(projection.with_degrees(points), "longitude", "latitude")
+    assert found == pytest.approx(degrees, rel=0, abs=precision)
 
 
 def test_points_far_outside_the_zone_get_no_position(spark):

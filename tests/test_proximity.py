@@ -72,7 +72,8 @@ def test_nearest_addresses(spark, town):
     points, _ = town
     centres = [(x + 50, y) for x, y in scattered(4, 30)] + [(1e300, 0.0)]
     addresses = point_table(spark, points, object_id=range(len(points)), lookup_key=map(str, range(len(points))))
-    found = by_key(nearest_addresses(point_table(spark, centres, pin=range(len(centres))), addresses), "pin", "object_id")
+    centroids = point_table(spark, centres, pin=range(len(centres)))
+    found = by_key(nearest_addresses(centroids, addresses), "pin", "object_id")
     for pin, centre in enumerate(centres):
         distance, newest = min((round(math.dist(centre, point), 6), -i) for i, point in enumerate(points))
         assert found[pin] == (-newest if distance <= 500 else None)

@@ -58,10 +58,11 @@ def rings_of(wkt: str) -> list[list[complex]]:
 def test_load_sorts_texts_by_status(spark, tmp_path):
     report = load_parcel_shapes(shape_frame(spark, {"P": list(STATUSES)}), str(tmp_path))
     assert dict(zip(STATUSES, (status for _, status in tuples(report, "shape_id", "status")))) == STATUSES
-    assert tuples(report.where("status = 'ok'"), "n_polygons", "n_rings", "n_points", "ymax") == [(1, 1, 4, 1), (2, 3, 15, 4)]
+    readable = report.where("status = 'ok'")
+    assert tuples(readable, "n_polygons", "n_rings", "n_points", "ymax") == [(1, 1, 4, 1), (2, 3, 15, 4)]
     outputs = Outputs(spark, str(tmp_path))
     unreadable = {wkt: status for wkt, status in STATUSES.items() if status in ("unsupported", "malformed")}
-    assert by_key(outputs.shape_quarantine().read(), "wkt", "reason") == unreadable
+    assert by_key(outputs.keyed("shape_quarantine").read(), "wkt", "reason") == unreadable
     assert outputs.table("parcel_geometry").read().count() == 2
 
 
@@ -78,9 +79,10 @@ def test_crossings_equal_an_exact_count_of_all_pairs(spark):
     def cross(p, q) -> bool:
         return side(*p, q[0]) * side(*p, q[1]) < 0 and side(*q, p[0]) * side(*q, p[1]) < 0
 
+    lattice = [(500_000 + Fraction(x, 10), 2_000_000 + Fraction(y, 10)) for x in range(9) for y in range(9)]
     draw, texts, expected = random.Random(1), {}, {}
     for number, size in enumerate([4, 5, 6, 8, 20, 60] * 5):
-        rings = [[(500_000 + Fraction(draw.randrange(9), 10), 2_000_000 + Fraction(draw.randrange(9), 10)) for _ in range(n)] for n in (size, 3)]
+        rings = [draw.choices(lattice, k=size), draw.choices(lattice, k=3)]
         edges = [edge for points in rings for edge in pairwise([*points, points[0]])]
         texts[str(number)] = [polygon(*(ring(*((float(x), float(y)) for x, y in points)) for points in rings))]
         if count := sum(cross(p, q) for p, q in combinations(edges, 2)):
@@ -116,7 +118,8 @@ def test_thinning_finds_the_line_through_a_zigzag():
 
 def test_thinned_shapes_keep_their_structure(spark, sample_dir):
     wavy = ring(*((x / 2, math.sin(x / 50)) for x in range(400)), (200, 90), (0, 90))
-    extra = frame(spark, PARCEL_SHAPE, [{"shape_id": -1, "wkt": f"MULTIPOLYGON (({SQUARE}, {SQUARE}), ({SQUARE}, {wavy}))"}])
+    nested = f"MULTIPOLYGON (({SQUARE}, {SQUARE}), ({SQUARE}, {wavy}))"
+    extra = frame(spark, PARCEL_SHAPE, [{"shape_id": -1, "wkt": nested}])
     originals = read_table(spark, sample_dir, PARCEL_SHAPE).union(extra)
     texts = by_key(parse_shapes(originals).where("status = 'ok'"), "shape_id", "wkt")
     thinned = records(parcels.simplified_shapes(spark, sample_dir).union(simplify_shapes(parse_shapes(extra))))
@@ -136,7 +139,7 @@ def test_repairs(spark, geometry):
         "sound": (polygon(box(100, 0, 104, 4)), "", 16),
         "unclosed": ("POLYGON ((200 0, 204 0, 204 4, 200 4))", "salvaged", 16),
         "cut in a number": ("POLYGON ((300 0, 304 0, 304 40, 300 4", "salvaged", 80),
-        "cut in a hole": (f"MULTIPOLYGON (({box(400, 0, 404, 4)}), ({box(410, 0, 414, 4)}, (411 1, 412", "salvaged", 32),
+        "cut in a hole": (f"MULTIPOLYGON (({SQUARE}), ({box(410, 0, 414, 4)}, (411 1, 412", "salvaged", 32),
         "with heights": ("POLYGON Z ( (500 0 9, 504 0 9, 504 4 9, 500 0 9) )", "salvaged", 8),
         "bow tie": (polygon(ring((600, 0), (604, 4), (604, 0), (600, 4))), "untangled", 8),
         "open bow tie": ("POLYGON ((700 0, 704 4, 704 0, 700 4))", "salvaged,untangled", 8),
@@ -150,7 +153,8 @@ def test_repairs(spark, geometry):
     found = by_key(repaired, "pin", "wkt", "repairs", "status")
     for pin, (_, repairs, area) in cases.items():
         outline = geometry.read(found[pin][0])
-        assert (*found[pin][1:], outline.isValid(), outline.getArea()) == (repairs, "ok", True, pytest.approx(area)), pin
+        assert found[pin][1:] == (repairs, "ok"), pin
+        assert outline.isValid() and outline.getArea() == pytest.approx(area), pin
     assert all(found[pin][:2] == (wkt, "") for pin, (wkt,) in hopeless.items())
 
 

@@ -102,15 +102,16 @@ def test_snapshot_with_a_broken_key_is_not_published(spark, tmp_path, tables, pr
 
 def test_csv_keeps_every_value(spark, tmp_path):
     # Text made up to trip a CSV parser.
-    texts = [None, "", " ", "\t", "%N", "%0A", "%", '"', '""', '"a"', ",", "\\", '\\"', "\r", "\r\n", "\0", "\N{BYTE ORDER MARK}", "#", "007"]
-    texts += ["\N{LINE SEPARATOR}\x85\x1a", " x ", "é" * 100_000]
+    texts = [None, "", " ", "\t", "%N", "%0A", "%", '"', '""', '"a"', ",", "\\", '\\"', "\r", "\r\n", "#", "007"]
+    texts += ["\0", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}\x85\x1a", " x ", "é" * 100_000]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, math.inf, -math.inf, math.nan]
     times = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1, 1, 1), datetime(1582, 10, 10), datetime.max]
     values = [{"street": text, "geocoded_address": text} for text in texts]
     values += [{"x": number} for number in numbers] + [{"geocoded_at": time} for time in times]
     permits = frame(spark, BASE_PERMIT, [permit(base_id, **fields) for base_id, fields in enumerate(values)])
     write_csv(permits, str(tmp_path / "csv"))
-    assert repr(tuples(load_csv(spark, str(tmp_path / "csv"), str(tmp_path / "out"), BASE_PERMIT))) == repr(tuples(permits))
+    loaded = load_csv(spark, str(tmp_path / "csv"), str(tmp_path / "out"), BASE_PERMIT)
+    assert repr(tuples(loaded)) == repr(tuples(permits))
 
 
 def test_csv_lines_that_do_not_fit_are_quarantined(spark, tmp_path):

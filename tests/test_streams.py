@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from lotline.plans.outputs import Outputs
 from lotline.sources import schemas
 from lotline.streaming import alerts, inspections, map_layers, permits
 from lotline.streaming.feeds import Feed
-from tests.support import RECENT, RUN_AT, arrow_table, box, permit_edit, polygon, site, tuples
+from tests.support import RUN_AT, arrow_table, box, permit_edit, polygon, site, tuples
 from tests.town import write_town
 
 
@@ -75,7 +76,7 @@ def test_late_edit_does_not_overwrite_a_newer_location(job, outputs):
     deliver = job(permits.start_edit_locations, schemas.PERMIT_EDIT)
     deliver(permit_edit(1, 1, minute(5)), permit_edit(2, 2, minute(5)))
     deliver(permit_edit(3, 1, minute(4), street="ELM"), permit_edit(4, 2, minute(5), street="ELM", parcel_no=None))
-    located = outputs.keyed("edit_locations", "base_id").read()
+    located = outputs.keyed("edit_locations").read()
     assert tuples(located, "base_id", "edit_id", "x", "source") == [(1, 1, 10, "address"), (2, 4, 0, "none")]
 
 
@@ -89,9 +90,10 @@ def test_daily_counts_take_each_edit_once(job, outputs):
 
 def test_late_edit_joins_two_bursts(spark, tmp_path, outputs):
     def bursts() -> list[tuple]:
-        return tuples(outputs.keyed("edit_bursts", "base_id", "first_at").read(), "first_at", "n_edits", "last_edit_id")
+        return tuples(outputs.keyed("edit_bursts").read(), "first_at", "n_edits", "last_edit_id")
 
-    deliver = deliveries(tmp_path, schemas.PERMIT_EDIT, lambda feed: permits.start_edit_bursts(spark, feed, outputs.folder))
+    start = partial(permits.start_edit_bursts, spark, output_dir=outputs.folder)
+    deliver = deliveries(tmp_path, schemas.PERMIT_EDIT, start)
     deliver(permit_edit(1, 1, minute(0)), permit_edit(2, 1, minute(20)))
     assert bursts() == [(minute(0), 1, 1), (minute(20), 1, 2)]
     deliver(permit_edit(3, 1, minute(10)), permit_edit(1, 1, minute(0)))
@@ -104,26 +106,28 @@ def test_address_points_follow_deletes_and_renumbering(job, outputs):
         return change | {"payload": json.dumps(site(object_id, **fields)), "received_at": minute(at)}
 
     def points() -> list[tuple]:
-        return tuples(outputs.keyed("address_points", "lookup_key").read(), "lookup_key", "object_id")
+        return tuples(outputs.keyed("address_points").read(), "lookup_key", "object_id")
 
     deliver = job(map_layers.start_address_points, schemas.SITE_EDIT, address_site=[site(1), site(2)])
     deliver(edit(1, 2, 5, "delete"), edit(2, 1, 9, "upsert", x="east"))
     assert points() == [("12-OAK-TOWN32001", 1)]
     deliver(edit(3, 2, 4, "upsert"), edit(4, 1, 6, "upsert", house="14"), edit(2, 1, 9, "upsert", x="east"))
     assert points() == [("14-OAK-TOWN32001", 1)]
-    assert tuples(outputs.site_edit_quarantine().read(), "edit_id", "reason") == [(2, "bad_coordinate")]
+    assert tuples(outputs.keyed("site_edit_quarantine").read(), "edit_id", "reason") == [(2, "bad_coordinate")]
 
 
 def test_later_shape_fills_an_earlier_hole(spark, tmp_path, outputs):
     def centroids() -> list[tuple]:
-        return tuples(outputs.keyed("parcel_centroids", "pin").read(), "x", "y", "n_shapes")
+        return tuples(outputs.keyed("parcel_centroids").read(), "x", "y", "n_shapes")
 
-    deliver = deliveries(tmp_path, schemas.PARCEL_SHAPE, lambda feed: map_layers.start_parcel_centroids(spark, feed, outputs.folder))
+    start = partial(map_layers.start_parcel_centroids, spark, output_dir=outputs.folder)
+    deliver = deliveries(tmp_path, schemas.PARCEL_SHAPE, start)
     deliver({"shape_id": 1, "pin": "P", "wkt": polygon(box(10, 10, 20, 20), box(11, 11, 15, 16))})
     assert centroids() == [(15.5, 15.375, 1)]
-    deliver({"shape_id": 2, "pin": "P", "wkt": polygon(box(10, 10, 16, 17))}, {"shape_id": 3, "pin": "P", "wkt": "POINT (1 2)"})
+    patch = {"shape_id": 2, "pin": "P", "wkt": polygon(box(10, 10, 16, 17))}
+    deliver(patch, {"shape_id": 3, "pin": "P", "wkt": "POINT (1 2)"})
     assert centroids() == [(15, 15, 2)]
-    assert tuples(outputs.shape_quarantine().read(), "shape_id", "reason") == [(3, "unsupported")]
+    assert tuples(outputs.keyed("shape_quarantine").read(), "shape_id", "reason") == [(3, "unsupported")]
 
 
 def test_project_closes_with_its_last_awaited_number(job, outputs):
@@ -131,9 +135,9 @@ def test_project_closes_with_its_last_awaited_number(job, outputs):
         return {"permit_no": permit_no, "code": "F", "result": "A", "inspected_at": minute(at)}
 
     def closures() -> list[tuple]:
-        return tuples(outputs.keyed("closures", "base_id").read())
+        return tuples(outputs.keyed("closures").read())
 
-    assocs = [{"base_id": i, "permit_no": n, "issue_date": RECENT} for i, n in ((1, "A"), (1, "B"), (2, "A"), (2, None))]
+    assocs = [{"base_id": i, "permit_no": n} for i, n in ((1, "A"), (1, "B"), (2, "A"), (2, None))]
     types = [{"code": "F", "is_final": 1, "kind": 2}]
     deliver = job(inspections.start_closures, schemas.INSPECTION, assoc_permit=assocs, inspection_type=types)
     deliver(final("A", 9))
