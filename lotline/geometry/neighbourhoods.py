@@ -9,7 +9,7 @@ from lotline.functions.points import MAX_COORDINATE, is_usable, six_decimals
 from lotline.functions.text import unless_blank
 from lotline.geometry.proximity import TIE_MARGIN, RadiusSearch
 from lotline.operators.components import with_components
-from lotline.operators.partitioning import skew_join, spread
+from lotline.operators.partitioning import skew_join
 from lotline.sources.scratch import materialize
 
 POINT = ["x", "y"]
@@ -21,7 +21,7 @@ def nearest_addresses(centroids: DataFrame, addresses: DataFrame, radius: float
     addresses = materialize(addresses.where(is_usable()))
     newest = materialize(addresses.groupBy(*POINT).agg(F.max("object_id").alias("object_id")))
     in_reach = centroids.where(f"greatest(abs(x), abs(y)) <= {MAX_COORDINATE + radius}D")
-    places = spread(in_reach.select(*POINT).distinct(), *POINT)
+    places = in_reach.select(*POINT).distinct()
     nearest = (
         RadiusSearch(newest, radius + TIE_MARGIN)
         .nearest_candidates(places)

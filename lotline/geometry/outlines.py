@@ -37,6 +37,7 @@ def _border_segments(trapezoids: DataFrame, key: str) -> DataFrame:
     """The segments from `a` to `b` that have the region on their left, each with an `id`.
 
     Every trapezoid is walked anticlockwise. Along any one line, walks in opposite directions cancel.
+    Straight runs stay cut at every corner, since another stretch of border may touch them there.
     """
     on_grid = {name: F.expr(f"rint({name} * {CORNER_GRID}D) / {CORNER_GRID}D") for name in X_COLUMNS + Y_COLUMNS}
     sides = (
@@ -59,7 +60,6 @@ def _border_segments(trapezoids: DataFrame, key: str) -> DataFrame:
         sides.selectExpr(key, f"{line} AS line", "stack(2, a, 1, b, -1) AS (point, change)")
         .groupBy(key, "line", "point")
         .agg(F.sum("change").alias("change"))
-        .where("change != 0")
         .selectExpr(key, "point", f"lead(point) {along} AS next_point", f"sum(change) {along} AS flow")
         .where("flow != 0")
         .selectExpr("*", "IF(flow > 0, point, next_point) AS a", "IF(flow > 0, next_point, point) AS b")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.points import distance
-from lotline.operators.partitioning import skew_join, union_all
+from lotline.operators.partitioning import skew_join, spread, spread_few_files, union_all
 from lotline.sources.scratch import materialize
 
 # A cell with more points than this is cut into SPLIT by SPLIT smaller ones, down to MIN_CELL map units.
-MAX_CELL_POINTS = 512
+MAX_CELL_POINTS = 200
 SPLIT = 4
 MIN_CELL = 1e-3
 # Distances this close together may count as a tie, so neither rules the other out.
@@ -21,93 +21,98 @@ _CELL = ["cell_x", "cell_y"]
 
 
 @dataclass(frozen=True)
-class _Level:
-    """One grid: the `points` that lie in its ordinary cells, and one summary row per `crowded` cell, if any."""
+class _Grid:
+    """The `points` of the dense areas on one grid, and one summary row for each of its `cells`."""
 
     points: DataFrame
-    crowded: DataFrame | None
+    cells: DataFrame
 
 
 class RadiusSearch:
     """Finds the points near given places by joining on grid cells as wide as the radius.
 
-    A place is compared point by point only with cells of bounded size. A crowded cell is judged by
-    its bounding box, and its smaller cells are opened only if that does not settle the matter.
+    A place is compared point by point only with cells of bounded size. Crowded cells are divided
+    into ever finer grids. There, each cell is judged by its bounding box and opened only if that
+    does not settle the matter.
 
     `points` must be a stored table of distinct `x`, `y`. Places are distinct `x`, `y` too, and may
     have other columns, which pass through.
     """
 
     def __init__(self, points: DataFrame, radius: float, max_cell_points: int = MAX_CELL_POINTS):
-        self._radius = radius
-        self._levels = list(self._subdivide(points, max_cell_points))
+        self._radius, self._max_cell_points = radius, max_cell_points
+        weight = "weight" if "weight" in points.columns else "1L AS weight"
+        grid = self._grid(points.selectExpr("struct(*) AS near", weight), scale=1)
+        crowded = grid.cells.where("crowded")
+        self._sparse_points, self._dense_grids = grid.points, []
+        if not crowded.isEmpty():
+            crowded = materialize(crowded)
+            self._sparse_points = skew_join(grid.points, crowded, _CELL, "left_anti")
+            self._dense_grids = list(self._ever_finer(_Grid(grid.points, crowded)))
 
     def weights_within(self, places: DataFrame) -> DataFrame:
         """Rows of a place, a point `near` it and a `weight`; each place's weights add up to all within the radius.
 
-        Points weigh what their `weight` column says, or else 1. A crowded cell that is wholly in
-        reach, and whose points are all within the radius of each other, comes as one row.
+        Points weigh what their `weight` column says, or else 1. In a dense area, a cell that is
+        wholly in reach, and whose points are all within the radius of each other, comes as one row.
         """
-        taken_whole = f"farthest <= {self._radius} AND hypot(xmax - xmin, ymax - ymin) < {self._radius}"
-        found = []
-        for points, cells in self._descend(places, lambda cells: cells.where(f"NOT ({taken_whole})")):
-            found += [points] if cells is None else [points, cells.where(taken_whole)]
+        taken_whole = F.expr(f"farthest <= {self._radius} AND hypot(xmax - xmin, ymax - ymin) < {self._radius}")
+        points, cells = self._search(places, lambda cells: cells.where(~taken_whole))
+        found = [*points, *(rows.where(taken_whole) for rows in cells)]
         return union_all(rows.select(*places.columns, "near", "weight") for rows in found)
 
     def nearest_candidates(self, places: DataFrame) -> DataFrame:
         """Rows of a place, a point `near` it and their `distance`, among them each place's two nearest with ties."""
 
         def might_hold_nearest(cells: DataFrame) -> DataFrame:
-            bounded = cells.selectExpr("*", "min(farthest) OVER (PARTITION BY x, y) AS bound")
-            return bounded.where(f"closest <= bound + {TIE_MARGIN}")
-
-        found = self._descend(places, might_hold_nearest)
-        return union_all(points.select(*places.columns, "near", "distance") for points, _ in found)
+            bound = f"min(IF(n_points > 1, farthest, {self._radius})) OVER (PARTITION BY x, y)"
+            return cells.selectExpr("*", f"{bound} AS bound").where(f"closest <= bound + {TIE_MARGIN}")
 
-    def _subdivide(self, points: DataFrame, max_cell_points: int) -> Iterator[_Level]:
-        weight = "weight" if "weight" in points.columns else "1L AS weight"
-        points, scale = points.selectExpr("struct(*) AS near", weight), 1
-        while True:
-            placed = points.selectExpr("near", "weight", *self._cell_of("near.", scale))
-            crowded = (
-                placed.groupBy(*_CELL)
-                .agg(
-                    F.expr("count(*) AS n_points"),
-                    F.expr("sum(weight) AS weight"),
-                    F.expr("min(near) AS near"),
-                    *(F.expr(f"{end}(near.{axis}) AS {axis}{end}") for end in ("min", "max") for axis in "xy"),
-                )
-                .where(f"n_points > {max_cell_points}")
-            )
-            if self._radius / scale < MIN_CELL or crowded.isEmpty():
-                yield _Level(placed, None)
-                return
-            crowded = materialize(crowded)
-            yield _Level(skew_join(placed, crowded, _CELL, "left_anti"), crowded)
-            points, scale = materialize(skew_join(placed, crowded, _CELL, "left_semi")), scale * SPLIT
+        points, _ = self._search(places, might_hold_nearest)
+        return union_all(rows.select(*places.columns, "near", "distance") for rows in points)
 
-    def _descend(
+    def _search(
         self, places: DataFrame, to_open: Callable[[DataFrame], DataFrame]
-    ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
-        """Level by level, the places joined to the points and to the crowded cells in their reach."""
-        visits = places.selectExpr("*", *self._cell_of("", 1))
+    ) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The places joined to the points in their reach, and to the cells in their reach on each dense grid."""
+        visits = spread_few_files(places, "x", "y").selectExpr("*", *self._cell_of("", scale=1))
         for cell in _CELL:
             visits = visits.withColumn(cell, F.expr(f"explode(sequence({cell} - 1, {cell} + 1))"))
-        for level in self._levels:
-            points = (
-                skew_join(visits, level.points, _CELL)
-                .withColumn("distance", distance("x", "y", "near.x", "near.y"))
-                .where(f"distance <= {self._radius}")
-            )
-            if level.crowded is None:
-                yield points, None
-                return
-            cells = _with_box_distances(skew_join(visits, level.crowded, _CELL)).where(f"closest <= {self._radius}")
-            yield points, cells
-            visits = materialize(to_open(cells).select(*places.columns, *_CELL))
+        points, cells = [self._in_reach(visits, self._sparse_points)], []
+        for grid in self._dense_grids:
+            cells.append(_with_box_distances(skew_join(visits, grid.cells, _CELL)).where(f"closest <= {self._radius}"))
+            opened = materialize(spread(to_open(cells[-1]).select(*places.columns, *_CELL, "crowded"), "x", "y"))
+            points.append(self._in_reach(opened.where("NOT crowded"), grid.points))
+            visits = opened.where("crowded").drop("crowded")
             for cell in _CELL:
                 smaller_cells = f"sequence({cell} * {SPLIT}, {cell} * {SPLIT} + {SPLIT - 1})"
                 visits = visits.withColumn(cell, F.expr(f"explode({smaller_cells})"))
+        return points, cells
+
+    def _in_reach(self, visits: DataFrame, points: DataFrame) -> DataFrame:
+        pairs = skew_join(visits, spread_few_files(points, *_CELL), _CELL)
+        return pairs.withColumn("distance", distance("x", "y", "near.x", "near.y")).where(f"distance <= {self._radius}")
+
+    def _ever_finer(self, grid: _Grid) -> Iterator[_Grid]:
+        yield grid
+        scale = 1
+        while not (crowded := grid.cells.where("crowded")).isEmpty():
+            scale *= SPLIT
+            finer = self._grid(materialize(skew_join(grid.points, crowded, _CELL, "left_semi")), scale)
+            grid = _Grid(finer.points, materialize(finer.cells))
+            yield grid
+
+    def _grid(self, points: DataFrame, scale: int) -> _Grid:
+        """The points on a grid with `scale` cells to the radius."""
+        placed = points.selectExpr("near", "weight", *self._cell_of("near.", scale))
+        cells = placed.groupBy(*_CELL).agg(
+            F.expr("count(*) AS n_points"),
+            F.expr(f"count(*) > {self._max_cell_points} AND {self._radius / scale > MIN_CELL} AS crowded"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("min(near) AS near"),
+            *(F.expr(f"{end}(near.{axis}) AS {axis}{end}") for end in ("min", "max") for axis in "xy"),
+        )
+        return _Grid(placed, cells)
 
     def _cell_of(self, prefix: str, scale: int) -> list[str]:
         return [f"floor({prefix}{axis} / {self._radius} * {scale}) AS cell_{axis}" for axis in "xy"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.ground import load_ground
 from lotline.operators.eligibility import PENDING_COLUMNS, with_lookup_key
-from lotline.operators.locations import apply_changes, change_set, is_located, resolve_locations
+from lotline.operators.locations import apply_changes, change_set, changed_permits, is_located, resolve_locations
 from lotline.operators.partitioning import rows_matching, skew_join
 from lotline.operators.proposals import propose_locations
 from lotline.operators.recovery import repair_parcel_numbers
@@ -37,7 +37,8 @@ def run_geocoding(
     Args:
         run_at: the local time to stamp on located permits and errors; now by default.
         rules: the cutoff year and the other rules of eligibility.
-        from_published: start from the permit table in `output_dir` instead of the one in `input_dir`.
+        from_published: start from the permit table in `output_dir` instead of the one in `input_dir`,
+            and write only the rows that change.
     """
     run_at = run_at or datetime.now()
     outputs = Outputs(spark, output_dir)
@@ -48,7 +49,11 @@ def run_geocoding(
             records = records.with_permits(permits.read())
         geocoding = Geocoding.of_pending(records, MapLayers.read(spark, input_dir), rules).stored()
         errors.record(geocoding.rejects)
-        return permits.replace(apply_changes(records.base_permit, geocoding.changes, run_at).drop("updated"))
+        if from_published:
+            permits.upsert(changed_permits(records.base_permit, geocoding.changes, run_at))
+        else:
+            permits.replace(apply_changes(records.base_permit, geocoding.changes, run_at).drop("updated"))
+    return permits.read()
 
 
 def run_backfill(spark: SparkSession, input_dir: str, output_dir: str, run_at: datetime | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators import edits
+from lotline.operators.partitioning import rows_matching
 from lotline.plans.outputs import Outputs
 from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, PERMIT_EDIT, SITE_EDIT
 from lotline.sources.scratch import materialize, scratch_scope
@@ -12,11 +13,16 @@ from lotline.sources.tables import read_table, read_tables
 def merge_permit_feed(spark: SparkSession, input_dir: str, output_dir: str, from_published: bool = False) -> DataFrame:
     """Upsert the whole `permit_edit` feed into the permit table, publish it and return it as read back.
 
-    With `from_published`, the edits go into the table in `output_dir` instead of the one in `input_dir`.
+    With `from_published`, the edits go into the table in `output_dir` instead of the one in
+    `input_dir`, and only the edited rows are written.
     """
-    table = Outputs(spark, output_dir).permits()
-    permits = table.read().select(*BASE_PERMIT.columns) if from_published else read_table(spark, input_dir, BASE_PERMIT)
-    return table.replace(edits.merge_permit_edits(permits, read_table(spark, input_dir, PERMIT_EDIT)))
+    permits, feed = Outputs(spark, output_dir).permits(), read_table(spark, input_dir, PERMIT_EDIT)
+    if from_published:
+        edited = rows_matching(permits.read().select(*BASE_PERMIT.columns), feed, "base_id")
+        permits.upsert(edits.merge_permit_edits(edited, feed))
+    else:
+        permits.replace(edits.merge_permit_edits(read_table(spark, input_dir, BASE_PERMIT), feed))
+    return permits.read()
 
 
 def merge_site_feed(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ class ResumableRun:
 
     def publish(self, pass_no: int, part: str) -> None:
         """Make a staged pass visible and record it as done, in one step."""
-        self._permits.publish_upsert(part, passes=self._permits.notes["passes"] | {str(pass_no): part})
+        self._permits.add_part(part, passes=self._permits.notes["passes"] | {str(pass_no): part})
 
     def finish(self) -> DataFrame:
         """Do all remaining passes and return the permit table as read back."""

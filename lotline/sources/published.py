@@ -20,6 +20,7 @@ from lotline.sources.files import Folder
 
 # Marks the rows of an upsert that delete their key.
 REMOVED = "_removed"
+MAX_ADDITIONS = 16
 
 
 class Publication:
@@ -79,12 +80,18 @@ class Publication:
 
 
 class PublishedTable(Publication):
-    """A Parquet table that is replaced or appended to in one step."""
+    """A Parquet table that is replaced or appended to in one step.
+
+    When more than `max_additions` parts have been added to the first, they are folded into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_additions: int = MAX_ADDITIONS):
+        super().__init__(spark, path)
+        self._max_additions = max_additions
 
     def read(self) -> DataFrame:
         """The rows of this version."""
-        folders = self.folders()
-        return self.spark.read.schema(self._schema()).parquet(*folders)
+        return self._combined(self.folders())
 
     def stage(self, rows: DataFrame) -> str:
         """Write the rows as a part that nobody sees yet, and return its name."""
@@ -103,7 +110,21 @@ class PublishedTable(Publication):
 
     def append(self, rows: DataFrame) -> None:
         """Publish the rows in addition to those already there."""
-        self.publish([*self.parts, self.stage(rows)], **self.notes | {"schema": rows.schema.jsonValue()})
+        self.add_part(self.stage(rows), schema=rows.schema.jsonValue())
+
+    def add_part(self, part: str, **notes: Any) -> None:
+        """Publish a staged part after the existing ones. Notes that are not given carry over."""
+        first, *additions = *self.parts, part
+        if len(additions) > self._max_additions:
+            additions = [self.stage(self._combined([self.folder_of(addition) for addition in additions]))]
+        self.publish([first, *additions], **self.notes | notes)
+
+    def compact(self) -> None:
+        """Rewrite the table as a single part."""
+        self.replace(self.read(), **self.notes)
+
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema()).parquet(*folders)
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self.notes["schema"])
@@ -115,10 +136,9 @@ class KeyedTable(PublishedTable):
     The first part holds the full table and each later part one upsert; reads merge them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_upserts: int = 16):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_additions: int = MAX_ADDITIONS):
+        super().__init__(spark, path, max_additions)
         self.key = list(key)
-        self._max_upserts = max_upserts
 
     def read(self) -> DataFrame:
         """The newest row of every key that has not been removed."""
@@ -126,7 +146,7 @@ class KeyedTable(PublishedTable):
         rows = self._read_folders(full)
         if upserts:
             untouched = rows.join(self._read_folders(*upserts), self.key, "left_anti")
-            rows = self._newest(upserts).unionByName(untouched)
+            rows = self._combined(upserts).unionByName(untouched)
         return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
 
     def read_part(self, part: str) -> DataFrame:
@@ -139,23 +159,13 @@ class KeyedTable(PublishedTable):
         No key may come twice or be NULL.
         """
         part = self.stage(rows.withColumn(REMOVED, F.expr(remove_where)))
-        self.publish_upsert(part, schema=rows.schema.jsonValue())
-
-    def publish_upsert(self, part: str, **notes: Any) -> None:
-        """Publish a staged part as an upsert, folding the upserts into one when there are many."""
-        full, *upserts = *self.parts, part
-        if len(upserts) > self._max_upserts:
-            upserts = [self.stage(self._newest([self.folder_of(upsert) for upsert in upserts]))]
-        self.publish([full, *upserts], **self.notes | notes)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single part, so that reads are plain scans again."""
-        self.replace(self.read(), **self.notes)
+        self.add_part(part, schema=rows.schema.jsonValue())
 
     def _read_folders(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self._schema().add(REMOVED, "boolean")).parquet(*folders)
 
-    def _newest(self, folders: Sequence[str]) -> DataFrame:
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        """The newest row of each key in a series of upserts, removals included."""
         if len(folders) == 1:
             return self._read_folders(*folders)
         aged = [self._read_folders(folder).withColumn("_age", F.lit(-i)) for i, folder in enumerate(folders)]

@@ -11,8 +11,9 @@ from lotline.geometry.ground import load_ground
 from lotline.operators.addresses import address_points
 from lotline.operators.bursts import edit_bursts, edit_slots
 from lotline.operators.eligibility import records_of, with_lookup_key
+from lotline.operators.entry_quality import daily_totals, edit_tallies
 from lotline.operators.locations import changed_permits, resolve_locations
-from lotline.operators.partitioning import rows_matching, skew_join
+from lotline.operators.partitioning import rows_matching
 from lotline.plans.lookups import Geocoding
 from lotline.plans.outputs import Outputs
 from lotline.rules import DEFAULT_RULES, EligibilityRules
@@ -31,8 +32,9 @@ def start_geocoding(
 ) -> StreamingQuery:
     """Geocode permits as they are touched, and upsert them into the published permit table.
 
-    Only the feed's `base_id` is used. Each batch judges its permits by the tables as they are then,
-    so order does not matter, and a replay finds nothing stale. `run_at` defaults to each batch's time.
+    Only the feed's `base_id` is used, so files of new master or associated permits can go into it
+    too. Each batch judges its permits by the tables as they are then, so order does not matter and
+    a replay finds nothing stale. `run_at` defaults to each batch's time.
     """
     outputs = Outputs(spark, output_dir)
     outputs.permits().create_if_missing(lambda: read_table(spark, input_dir, BASE_PERMIT))
@@ -82,32 +84,15 @@ def start_daily_match_rates(spark: SparkSession, feed: Feed, input_dir: str, out
     pins = outputs.table("pin_lookup").create_if_missing(
         lambda: read_table(spark, input_dir, PARCEL_SHAPE).selectExpr("pin AS parcel_no").distinct()
     )
-    known = {"lookup_key": _address_lookup(outputs, input_dir), "parcel_no": pins}
-    counted = {
-        "n_edits": "true",
-        "n_address_known": "known_lookup_key",
-        "n_parcel_known": "known_parcel_no",
-        "n_neither": "known_lookup_key IS NULL AND known_parcel_no IS NULL",
-        "n_late": "received_at > edited_at + INTERVAL 1 HOUR",
-    }
+    addresses = _address_lookup(outputs, input_dir)
 
     def add_up(edits: DataFrame, batch_no: int) -> None:
         table = outputs.table("daily_match_rates")
-        if table.notes.get("batch_no") == batch_no:
-            return
-        flagged = edits
-        for key, lookup in known.items():
-            found = rows_matching(lookup, edits, key).selectExpr(key, f"true AS known_{key}")
-            flagged = skew_join(flagged, found, key, "left")
-        counts = flagged.selectExpr(
-            "to_date(edited_at) AS edit_day", *(f"IF({test}, 1L, 0L) AS {name}" for name, test in counted.items())
-        )
-        if table.exists:
-            counts = counts.unionByName(table.read())
-        table.replace(counts.groupBy("edit_day").agg(*(F.sum(name).alias(name) for name in counted)), batch_no=batch_no)
+        if table.notes.get("batch_no") != batch_no:
+            tallies = edit_tallies(edits, addresses, pins)
+            table.replace(daily_totals(tallies.union(table.read()) if table.exists else tallies), batch_no=batch_no)
 
-    edits = with_lookup_key(feed.read(spark, PERMIT_EDIT)).select("edit_id", *known, "edited_at", "received_at")
-    return feed.start(edits.dropDuplicates(["edit_id"]), add_up)
+    return feed.start(feed.read(spark, PERMIT_EDIT).dropDuplicates(["edit_id"]), add_up)
 
 
 def start_edit_bursts(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:

@@ -52,8 +52,16 @@ def test_second_writer_cannot_overwrite_the_first(spark, tmp_path):
     assert PublishedTable(spark, tmp_path).read().count() == 1
 
 
+def test_many_appends_keep_all_rows_in_few_parts(spark, tmp_path):
+    table = PublishedTable(spark, tmp_path, max_additions=2)
+    for _ in range(6):
+        table.append(spark.range(2))
+        assert len(table.parts) <= 3
+    assert tuples(table.read()) == [(0,)] * 6 + [(1,)] * 6
+
+
 def test_upserts_survive_folding_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["id"], max_upserts=2)
+    table = KeyedTable(spark, tmp_path, ["id"], max_additions=2)
     table.replace(spark.range(4).selectExpr("id", "0 AS step"))
     expected = dict.fromkeys(range(4), 0)
     for step, removed in enumerate([1, 2, 4, 5], start=1):
