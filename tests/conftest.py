@@ -10,8 +10,12 @@ from tests.odd_rows import write_odd_input
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving time shows up any local time that is taken for an instant.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
+    settings = {
+        "spark.driver.memory": "3g",
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving time shows up any local time that is taken for an instant.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

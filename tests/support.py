@@ -110,7 +110,10 @@ def sql_column(folder: str, name: str, column: str) -> list:
 
 
 def assert_matches_sql(rows: DataFrame, folder: str, name: str) -> None:
-    expected, actual = sql_result(folder, name), rows.toArrow()
+    assert_same_table(rows.toArrow(), sql_result(folder, name))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
 
