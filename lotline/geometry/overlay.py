@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.points import distance, is_usable
+from lotline.functions.points import distance, is_usable, six_decimals
 from lotline.functions.polygons import polygon_covers
 from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.grid import overlapping_boxes, points_in_boxes
@@ -51,7 +51,7 @@ def address_offsets(permits: DataFrame, addresses: DataFrame, centroids: DataFra
 
 
 def with_on_parcel(offsets: DataFrame, ground: DataFrame) -> DataFrame:
-    """Add to `address_offsets` whether the address point lies `on_parcel`. Shared addresses are tested once."""
+    """`base_id, object_id, pin, distance, on_parcel` from `address_offsets`. Shared addresses are tested once."""
     place = ["pin", "object_id"]
     offsets = materialize(offsets.select("base_id", *place, "x", "y", "distance"))
     hits = points_on_parcels(offsets.select(*place, "x", "y").distinct(), ground).selectExpr(*place, "true AS hit")
@@ -87,7 +87,7 @@ def parcel_overlaps(ground: DataFrame, min_area: float = 1) -> DataFrame:
         _shared_areas(overlapping_boxes(boxes, "pin"))
         .groupBy("pin_a", "pin_b")
         .agg(F.sum("area").alias("overlap_area"))
-        .where(f"overlap_area > {min_area}")
+        .where(six_decimals(F.col("overlap_area")) > min_area)
     )
     areas = trapezoids.groupBy("pin").agg(F.expr(f"sum({TRAPEZOID_AREA})"))
     for side in "ab":

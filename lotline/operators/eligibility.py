@@ -1,7 +1,5 @@
 """Which building projects are still open, and which of those need locating."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from lotline.functions.keys import permit_key
 from lotline.functions.text import is_blank
 from lotline.operators.partitioning import rows_matching, skew_join
 from lotline.rules import DEFAULT_RULES, EligibilityRules
+from lotline.sources.scratch import materialize
 from lotline.sources.tables import PermitRecords
 
 PENDING_COLUMNS = ("base_id", "parcel_no", "lookup_key")
@@ -122,9 +121,8 @@ def first_batch(pending: DataFrame, size: int = 1000) -> DataFrame:
 
 def records_of(records: PermitRecords, projects: DataFrame) -> PermitRecords:
     """Narrow all tables to some `base_id` values, so that a small batch shuffles only its own rows."""
-    base, masters, assocs = (
-        rows_matching(table, projects, "base_id")
-        for table in (records.base_permit, records.master_permit, records.assoc_permit)
-    )
+    base = materialize(rows_matching(records.base_permit, projects, "base_id"))
+    masters = rows_matching(records.master_permit, projects, "base_id")
+    assocs = materialize(rows_matching(records.assoc_permit, projects, "base_id"))
     inspections = rows_matching(records.inspection, assocs, "permit_no")
-    return replace(records, base_permit=base, master_permit=masters, assoc_permit=assocs, inspection=inspections)
+    return PermitRecords(base, masters, assocs, inspections, records.inspection_type)

@@ -1,6 +1,6 @@
 """Placing house numbers that are not on the map between their mapped neighbours."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotline.functions.addresses import house_number
@@ -50,19 +50,21 @@ def _on_street_side(addresses: DataFrame, *columns: str) -> DataFrame:
 
 def _with_neighbours(numbers: DataFrame) -> DataFrame:
     """The closest anchor strictly below and above each number: in its stretch, or else in another one."""
-
-    def neighbours(partition: str, order: str, highest: str, lowest: str) -> tuple[str, str]:
-        window = f"OVER (PARTITION BY {partition} ORDER BY {order} %s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        return f"max({highest}) {window % 'ASC'}", f"min({lowest}) {window % 'DESC'}"
-
     numbers = numbers.selectExpr("*", f"number DIV {STRETCH} AS stretch")
-    before, after = neighbours("side", "stretch", "highest", "lowest")
+    on_side, in_stretch = Window.partitionBy("side"), Window.partitionBy("side", "stretch")
     stretches = (
         numbers.groupBy("side", "stretch")
-        .agg(F.expr("min(anchor) AS lowest"), F.expr("max(anchor) AS highest"))
-        .selectExpr("side", "stretch", f"{before} AS before", f"{after} AS after")
+        .agg(F.min("anchor").alias("lowest"), F.max("anchor").alias("highest"))
+        .withColumn("before", F.max("highest").over(_earlier_rows(on_side, F.asc("stretch"))))
+        .withColumn("after", F.min("lowest").over(_earlier_rows(on_side, F.desc("stretch"))))
     )
-    lower, upper = neighbours("side, stretch", "number", "anchor", "anchor")
-    return numbers.join(stretches, ["side", "stretch"]).selectExpr(
-        "side", "number", f"coalesce({lower}, before) AS lower", f"coalesce({upper}, after) AS upper"
+    return numbers.join(stretches, ["side", "stretch"]).select(
+        "side",
+        "number",
+        F.coalesce(F.max("anchor").over(_earlier_rows(in_stretch, F.asc("number"))), "before").alias("lower"),
+        F.coalesce(F.min("anchor").over(_earlier_rows(in_stretch, F.desc("number"))), "after").alias("upper"),
     )
+
+
+def _earlier_rows(partition: WindowSpec, order: Column) -> WindowSpec:
+    return partition.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

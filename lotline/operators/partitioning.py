@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotline.sources.files import file_size
+
+SMALL_FILE = 128 * 1024 * 1024
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -14,16 +18,19 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     downstream relies on the join's partitioning. A lookup table that was just aggregated by the key
     breaks the first condition, and a later grouping by the key the second. Also joining on a hash
     of the key gives the join a partitioning of its own, and lets its sort compare integers instead
-    of long texts. The key columns must have the same types on both sides.
+    of long texts.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if mismatched := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"equal values of different types hash differently: {', '.join(mismatched)}")
     key_hash = F.xxhash64(*keys)
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs in `wanted`. If few keys are wanted, `rows` is scanned but not shuffled."""
+    """The rows whose `key` occurs in `wanted`. If that is a small stored table, `rows` is not shuffled."""
     return skew_join(rows, wanted.select(key).distinct(), key, "left_semi").select(*rows.columns)
 
 
@@ -51,9 +58,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_few_files(rows: DataFrame, *keys: str) -> DataFrame:
-    """`spread`, but only if the rows come from too few files to keep every core busy."""
-    is_narrow = 0 < len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
-    return spread(rows, *keys) if is_narrow else rows
+    """`spread`, but only if the rows come from too few files to keep every core busy, too small to be split."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    are_few = 0 < len(files) < spark.sparkContext.defaultParallelism
+    return spread(rows, *keys) if are_few and all(file_size(spark, file) < SMALL_FILE for file in files) else rows
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from lotline.operators.partitioning import rows_matching
 from lotline.plans.outputs import Outputs
 from lotline.rules import DEFAULT_RULES, EligibilityRules
 from lotline.sources.schemas import ASSOC_PERMIT, BASE_PERMIT, INSPECTION, INSPECTION_TYPE, MASTER_PERMIT
+from lotline.sources.scratch import materialize
 from lotline.sources.tables import read_table, read_tables
 from lotline.streaming.feeds import Feed
 
@@ -32,7 +33,8 @@ def start_closures(
     def close_projects(new_finals: DataFrame, _batch_no: int) -> None:
         finals = outputs.keyed("first_finals")
         finals.upsert(new_finals)
-        concerned = rows_matching(awaited, rows_matching(awaited, new_finals, "permit_no"), "base_id")
-        outputs.keyed("closures").upsert(closed_projects(concerned, finals.read()))
+        projects = materialize(rows_matching(awaited, new_finals, "permit_no"))
+        numbers = materialize(rows_matching(awaited, projects, "base_id"))
+        outputs.keyed("closures").upsert(closed_projects(numbers, rows_matching(finals.read(), numbers, "permit_no")))
 
     return feed.start(passed.groupBy("permit_no").agg(F.min("inspected_at").alias("passed_at")), close_projects)

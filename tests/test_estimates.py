@@ -7,9 +7,11 @@ from statistics import fmean
 import pyarrow.parquet as pq
 import pytest
 
+from lotline.operators.estimates import distinct_lookups
 from lotline.operators.run_reports import stratified_sample
 from lotline.queries import geocoding, places, upkeep
-from tests.support import sql_result, tuples
+from lotline.sources.schemas import BASE_PERMIT
+from tests.support import frame, permit, sql_result, tuples
 
 JOIN_KEYS = {
     "inspection": ["permit_no"],
@@ -41,6 +43,12 @@ def test_distinct_lookups(spark, folder):
         assert estimates == pytest.approx([len({row["lookup_key"] for row in rows}), len(parcels)], rel=0.05, abs=3)
 
 
+@pytest.mark.parametrize("n_permits", [0, 1])
+def test_no_values_are_estimated_as_zero(spark, n_permits):
+    permits = frame(spark, BASE_PERMIT, [permit(1, parcel_no=" ")] * n_permits)
+    assert {row[2:] for row in tuples(distinct_lookups(permits))} == {(n_permits, n_permits, 0)}
+
+
 def test_offset_quantiles(spark, folder):
     city, distances = cities(folder), defaultdict(list)
     for row in sql_result(folder, "address_parcel_agreement").sort_by("distance").to_pylist():

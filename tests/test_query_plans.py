@@ -1,5 +1,6 @@
 """What the physical plans must look like for the jobs to scale."""
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,11 @@ def test_hot_key_is_split_even_between_two_groupings_by_it(spark, settings):
     assert "skew=true" in plan_of(totals)
 
 
+def test_join_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="id"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_winning_edits_are_picked_before_the_shuffle(spark, sample_dir):
     plan = plan_of(winning_edits(read_table(spark, sample_dir, PERMIT_EDIT), "base_id"))
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
