@@ -1,6 +1,7 @@
 """The command line. Run `python -m lotline --help` for the commands."""
 
 import argparse
+import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -48,6 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option in options.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lotline").setLevel(logging.INFO)
     args.handler(build_session(), args)
 
 

@@ -7,12 +7,15 @@ county-sized outline therefore costs no more rows than a house lot does.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotline.geometry.shapes import BOUNDS
 from lotline.operators.partitioning import skew_join
+from lotline.sources.scratch import materialize
 
 FINEST_CELL = 4
 CELL_GROWTH = 8
+MAX_CELL_BOXES = 256
 
 _CELL = ["cell_size", "cell_x", "cell_y"]
 
@@ -34,23 +37,41 @@ def overlapping_boxes(boxes: DataFrame, owner: str) -> DataFrame:
     """The pairs of rows, as structs `a` and `b`, whose boxes overlap and whose `owner` differs. Each comes once.
 
     A pair meets on the grid of its larger box, in the cell that holds the lower left corner of the
-    overlap. `boxes` should be a stored table.
+    overlap. A crowded cell is cut further into vertical strips as wide as its mean box, which keeps
+    the thousands of narrow boxes of a detailed outline apart. `boxes` should be a stored table.
     """
-    sized = _with_cell_size(boxes, 0).selectExpr(*BOUNDS, f"struct({', '.join(boxes.columns)}) AS row", "cell_size")
-    larger = _in_cells(sized, 0).selectExpr(*_CELL, "row AS b")
-    promoted = (
+    sized = _with_cell_size(boxes, 0).selectExpr(*BOUNDS, f"struct({', '.join(boxes.columns)}) AS box", "cell_size")
+    on_coarser_grids = (
         sized.withColumnRenamed("cell_size", "own_size")
         .selectExpr("*", f"explode({_sizes_in_use(sized)}) AS cell_size")
         .where("cell_size >= own_size")
     )
-    smaller = _in_cells(promoted, 0).selectExpr(*_CELL, "own_size", "row AS a")
-    meet = " AND ".join(
-        f"""a.{axis}min < b.{axis}max AND b.{axis}min < a.{axis}max
-            AND floor(greatest(a.{axis}min, b.{axis}min) / cell_size) = cell_{axis}"""
-        for axis in "xy"
+    smaller, larger = _in_cells(on_coarser_grids, 0), _in_cells(sized, 0)
+    crowded = materialize(
+        smaller.groupBy(*_CELL)
+        .agg(F.count("*").alias("n_boxes"), F.expr("least(ceil(cell_size / avg(xmax - xmin)), count(*)) AS n_strips"))
+        .where(f"n_boxes > {MAX_CELL_BOXES}")
+        .drop("n_boxes")
     )
+    pairs = skew_join(
+        _in_strips(smaller, crowded).selectExpr(*_CELL, "strip", "n_strips", "own_size", "box AS a"),
+        _in_strips(larger, crowded).selectExpr(*_CELL, "strip", "box AS b"),
+        [*_CELL, "strip"],
+    )
+    overlap = "a.xmin < b.xmax AND b.xmin < a.xmax AND a.ymin < b.ymax AND b.ymin < a.ymax"
     once = f"IF(own_size = cell_size, a.{owner} < b.{owner}, a.{owner} != b.{owner})"
-    return skew_join(smaller, larger, _CELL).where(f"{meet} AND {once}").select("a", "b")
+    x, y = "greatest(a.xmin, b.xmin)", "greatest(a.ymin, b.ymin)"
+    here = f"floor({x} / cell_size) = cell_x AND floor({y} / cell_size) = cell_y AND {_strip_of(x)} = strip"
+    return pairs.where(f"{overlap} AND {once} AND {here}").select("a", "b")
+
+
+def _in_strips(in_cells: DataFrame, crowded: DataFrame) -> DataFrame:
+    cut = skew_join(in_cells, crowded, _CELL, "left").fillna(1, "n_strips")
+    return cut.selectExpr("*", f"explode(sequence({_strip_of('xmin')}, {_strip_of('xmax')})) AS strip")
+
+
+def _strip_of(x: str) -> str:
+    return f"least(greatest(floor(({x} / cell_size - cell_x) * n_strips), 0), n_strips - 1)"
 
 
 def _with_cell_size(boxes: DataFrame, margin: float) -> DataFrame:

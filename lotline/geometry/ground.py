@@ -32,18 +32,23 @@ def parcel_ground(polygons: DataFrame) -> DataFrame:
     Tiling cannot split an outline that was drawn thousands of times over, and all those edges cross
     one another. Merging a few at a time discards the hidden ones early and keeps every task small.
     """
+    loose, piled = split_off_piles(polygons.drop("shape_id", "status", "polygon_no"))
+    if piled is None:
+        return loose
+    merged = _merge_piles(piled.select("spot", "rings").distinct())
+    return materialize(loose.unionByName(merged.withColumn("pin", F.col("spot.pin")).drop("spot")))
+
+
+def split_off_piles(polygons: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Of the polygons with a pin and an area: those outside piles, and those in piles, if any, with their `spot`."""
     size = "pow(2, ceil(log2(greatest(xmax - xmin, ymax - ymin))))"
-    ground = polygons.where("pin IS NOT NULL").where(has_area()).drop("shape_id", "status", "polygon_no")
-    placed = ground.selectExpr(
-        "*", f"struct(pin, {size} AS size, floor(xmin / {size}) AS x, floor(ymin / {size}) AS y) AS spot"
-    )
+    spot = f"struct(pin, {size} AS size, floor(xmin / {size}) AS x, floor(ymin / {size}) AS y) AS spot"
+    placed = polygons.where("pin IS NOT NULL").where(has_area()).selectExpr("*", spot)
     piles = placed.groupBy("spot").count().where(f"count > {MAX_PILE}")
     if piles.isEmpty():
-        return ground
+        return placed.drop("spot"), None
     piles = materialize(piles)
-    merged = _merge_piles(skew_join(placed, piles, "spot", "left_semi").select("spot", "rings").distinct())
-    rest = skew_join(placed, piles, "spot", "left_anti")
-    return materialize(rest.unionByName(merged.selectExpr("*", "spot.pin")).drop("spot"))
+    return skew_join(placed, piles, "spot", "left_anti").drop("spot"), skew_join(placed, piles, "spot", "left_semi")
 
 
 def _merge_piles(piled: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ MIN_RING_POINTS = 9
 # If recursive splitting keeps more than this share of a long ring, the shortest solution is searched for.
 GOOD_ENOUGH_SHARE = 0.1
 LONG_RING_POINTS = 100
+# Rings are thinned in stretches of this many points, which bounds the quadratic worst case of both methods.
+STRETCH_POINTS = 4096
 
 
 def simplify_shapes(parsed: DataFrame, tolerance: float = 1) -> DataFrame:
@@ -61,6 +63,14 @@ def _kept_points(rings: Column, tolerance: float) -> Column:
 
 def thin_ring(points: np.ndarray, tolerance: float) -> list[int]:
     """The positions to keep of a closed ring whose points are complex numbers."""
+    kept = [0]
+    for start in range(0, len(points) - 1, STRETCH_POINTS):
+        stretch = points[start : start + STRETCH_POINTS + 1]
+        kept += [start + position for position in _thin_stretch(stretch, tolerance)[1:]]
+    return kept
+
+
+def _thin_stretch(points: np.ndarray, tolerance: float) -> list[int]:
     kept = _split_recursively(points, tolerance)
     if len(points) > LONG_RING_POINTS and len(kept) > GOOD_ENOUGH_SHARE * len(points):
         shortest = _fewest_points(points, tolerance)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lotline.functions.polygons import bounds, edge_distance, share_along, turn
 from lotline.geometry.grid import points_in_boxes
-from lotline.geometry.shapes import MIN_THICKNESS, POLYGON_KEY, has_area, polygon_rings, ring_edges
+from lotline.geometry.ground import split_off_piles
+from lotline.geometry.shapes import MIN_THICKNESS, POLYGON_KEY, polygon_rings, ring_edges
 from lotline.operators.partitioning import first_row, skew_join
 from lotline.sources.scratch import materialize
 
@@ -15,10 +16,11 @@ def close_slivers(polygons: DataFrame, tolerance: float) -> DataFrame:
 
     Corners of different parcels within `tolerance` of each other move onto the lowest of them. A
     corner that lies just beside the middle of another parcel's edge is inserted into that edge.
-    No border moves farther than `tolerance`.
+    No border moves farther than `tolerance`. The outlines in a pile contradict one another, so none
+    of them counts as a border.
     """
-    rings = polygon_rings(polygons.where("pin IS NOT NULL").where(has_area()))
-    edges = materialize(ring_edges(rings).select(*POLYGON_KEY, "pin", "ring_no", "edge_no", "a", "b"))
+    borders, _ = split_off_piles(polygons)
+    edges = materialize(ring_edges(polygon_rings(borders)).select(*POLYGON_KEY, "pin", "ring_no", "edge_no", "a", "b"))
     misses = _near_misses(edges, tolerance)
     moves = materialize(_corner_moves(misses.where("near_end IS NOT NULL")))
     beside_edge = skew_join(misses.where("near_end IS NULL"), moves, "corner", "left_anti")

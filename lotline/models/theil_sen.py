@@ -26,16 +26,13 @@ BLOCK_POINTS = 100_000
 FAN_OUT = 16
 FIT_PRECISION = 1e-7
 
-# A block of points travels to Python as one array: all positions, then all values.
-_PACKED = "concat(collect_list(double(position)), collect_list(value)) AS points"
-
 
 def fit_lines(points: DataFrame, max_listed: int = MAX_LISTED_POINTS, block_points: int = BLOCK_POINTS) -> DataFrame:
     """`series, slope, intercept` from a stored table of `series`, `n_points`, `point_id`, `position` and `value`.
 
     Positions are integers, and each series has at least two different ones.
     """
-    short = points.where(f"n_points <= {max_listed:d}").groupBy("series").agg(F.expr(_PACKED))
+    short = _packed(points.where(f"n_points <= {max_listed:d}"), "series")
     lines = short.select("series", F.inline(_listed_line("points")))
     long = points.where(f"n_points > {max_listed:d}")
     if long.isEmpty():
@@ -43,6 +40,12 @@ def fit_lines(points: DataFrame, max_listed: int = MAX_LISTED_POINTS, block_poin
     return lines.unionByName(_with_intercept(long, _searched_slopes(long, block_points)))
 
 
+def _packed(points: DataFrame, *block: Column | str) -> DataFrame:
+    """One row per block, whose array `points` holds all its positions and then all its values."""
+    blocks = points.groupBy(*block).agg(F.expr("collect_list(struct(double(position) AS position, value)) AS points"))
+    return blocks.withColumn("points", F.concat("points.position", "points.value"))
+
+
 def _listed_line(points: str) -> Column:
     def fit(packed: np.ndarray) -> list[dict[str, float]]:
         positions, values = packed.reshape(2, -1)
@@ -60,7 +63,7 @@ def _listed_line(points: str) -> Column:
 def _searched_slopes(points: DataFrame, block_points: int) -> DataFrame:
     """Close in on the one or two middle slopes by counting how many slopes lie below trial values."""
     block = F.expr(f"pmod(xxhash64(point_id), ceil(n_points / {block_points:d})) AS block")
-    blocks = materialize(points.groupBy("series", block).agg(F.expr(_PACKED)))
+    blocks = materialize(_packed(points, "series", block))
     others = blocks.toDF("series", "other_block", "other_points")
     block_pairs = skew_join(blocks, others, "series").where("block <= other_block")
 

@@ -42,7 +42,8 @@ def predict_zips(sites: DataFrame) -> DataFrame:
 def _vote(places: DataFrame, training: DataFrame, sizes: tuple[float, ...]) -> DataFrame:
     """`x, y, predicted_zip` of the places that share a cell with a training site.
 
-    A vote is the cell's smoothed odds of being right, as an integer so that its sum is exact.
+    A vote is the cell's smoothed log-odds of being right. Votes are summed as decimals, so their
+    order cannot decide a tie.
     """
     cells = ", ".join(
         f"{level}, floor((x - ({_GRID_ORIGIN}D)) / {size}D), floor((y - ({_GRID_ORIGIN}D)) / {size}D)"
@@ -57,13 +58,13 @@ def _vote(places: DataFrame, training: DataFrame, sizes: tuple[float, ...]) -> D
         .groupBy(*cell)
         .agg(
             F.expr("max(struct(count, known_zip)).known_zip AS zip"),
-            F.expr("bigint(1000 * (max(count) + 1) / (sum(count) - max(count) + 1)) - 900 AS vote"),
+            F.expr("ln((max(count) + 1) / (sum(count) - max(count) + 1)) AS vote"),
         )
     )
     return (
         skew_join(places.selectExpr("x", "y", in_cells), votes, cell)
         .groupBy("x", "y", "zip")
-        .agg(F.expr("sum(greatest(vote, 1)) AS vote"))
+        .agg(F.expr("sum(CAST(vote AS DECIMAL(9, 6))) AS vote"))
         .groupBy("x", "y")
         .agg(F.expr("max(struct(vote, zip)).zip AS predicted_zip"))
     )

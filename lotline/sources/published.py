@@ -6,6 +6,7 @@ the last version intact and a job may read the table that it is about to replace
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from lotline.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 # Marks the rows of an upsert that delete their key.
 REMOVED = "_removed"
 MAX_ADDITIONS = 16
@@ -66,6 +69,7 @@ class Publication:
         manifest = {"parts": list(parts), "notes": notes}
         self._versions.create_text(_manifest_name(self.version + 1), json.dumps(manifest))
         self.version, self.parts, self.notes = self.version + 1, manifest["parts"], manifest["notes"]
+        logger.info("published version %d of %s", self.version, self.path)
 
     def _newest_version(self) -> int:
         """Versions are numbered without gaps, so a few probes replace a listing of the whole history."""

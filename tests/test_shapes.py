@@ -14,7 +14,7 @@ from lotline.geometry.crossings import crossing_shapes
 from lotline.geometry.ground import parcel_ground
 from lotline.geometry.repair import repair_shapes
 from lotline.geometry.shapes import load_polygons, parse_shapes
-from lotline.geometry.simplify import simplify_shapes, thin_ring
+from lotline.geometry.simplify import STRETCH_POINTS, simplify_shapes, thin_ring
 from lotline.plans.loads import load_parcel_shapes
 from lotline.plans.outputs import Outputs
 from lotline.queries import parcels
@@ -116,6 +116,14 @@ def test_thinning_finds_the_line_through_a_zigzag():
     assert len(kept) <= 10
 
 
+@pytest.mark.parametrize("n_points", [STRETCH_POINTS + 1, 2 * STRETCH_POINTS + 2])
+def test_very_long_rings_are_thinned_to_their_end(n_points):
+    points = np.append(500 * np.exp(1j * np.linspace(0, math.tau, n_points)[:-1]), 500)
+    kept = thin_ring(points, 1)
+    assert_within_tolerance(list(points), kept)
+    assert kept == sorted(set(kept)) and len(kept) < 100
+
+
 def test_thinned_shapes_keep_their_structure(spark, sample_dir):
     wavy = ring(*((x / 2, math.sin(x / 50)) for x in range(400)), (200, 90), (0, 90))
     nested = f"MULTIPOLYGON (({SQUARE}, {SQUARE}), ({SQUARE}, {wavy}))"
