@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.geometry.shapes import BOUNDS
-from lotline.operators.partitioning import skew_join
+from lotline.operators.partitioning import never_broadcast, skew_join
 from lotline.sources.scratch import materialize
 
 FINEST_CELL = 4
@@ -67,7 +67,8 @@ def overlapping_boxes(boxes: DataFrame, owner: str) -> DataFrame:
 
 def _in_strips(in_cells: DataFrame, crowded: DataFrame) -> DataFrame:
     cut = skew_join(in_cells, crowded, _CELL, "left").fillna(1, "n_strips")
-    return cut.selectExpr("*", f"explode(sequence({_strip_of('xmin')}, {_strip_of('xmax')})) AS strip")
+    strips = f"sequence({_strip_of('xmin')}, {_strip_of('xmax')})"
+    return never_broadcast(cut.selectExpr("*", f"explode({strips}) AS strip"))
 
 
 def _strip_of(x: str) -> str:

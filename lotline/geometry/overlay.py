@@ -9,7 +9,7 @@ from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.grid import overlapping_boxes, points_in_boxes
 from lotline.geometry.shapes import BOUNDS
 from lotline.geometry.sweep import TRAPEZOID_AREA, region_trapezoids
-from lotline.operators.partitioning import first_row, rows_matching, skew_join, spread_few_files
+from lotline.operators.partitioning import first_row, rows_matching, skew_join, spread_if_small
 from lotline.sources.scratch import materialize
 
 # How close to a parcel counts as on it: for a mapped point, and for a centroid given to six decimals.
@@ -29,7 +29,7 @@ def points_on_parcels(points: DataFrame, ground: DataFrame, tolerance: float = B
 
 def sites_in_parcels(sites: DataFrame, ground: DataFrame) -> DataFrame:
     """`object_id, pin` for every parcel that a site lies on, with the site's number of parcels."""
-    points = spread_few_files(sites.where(is_usable()).select("object_id", "x", "y"), "object_id")
+    points = spread_if_small(sites.where(is_usable()).select("object_id", "x", "y"), "object_id")
     links = materialize(points_on_parcels(points, ground).select("object_id", "pin"))
     return skew_join(links, links.groupBy("object_id").agg(F.count("*").alias("n_parcels")), "object_id")
 

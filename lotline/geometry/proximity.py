@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.points import distance
-from lotline.operators.partitioning import skew_join, spread, spread_few_files, union_all
+from lotline.operators.partitioning import never_broadcast, skew_join, union_all
 from lotline.sources.scratch import materialize
 
 # A cell with more points than this is cut into SPLIT by SPLIT smaller ones, down to MIN_CELL map units.
@@ -75,13 +75,14 @@ class RadiusSearch:
         self, places: DataFrame, to_open: Callable[[DataFrame], DataFrame]
     ) -> tuple[list[DataFrame], list[DataFrame]]:
         """The places joined to the points in their reach, and to the cells in their reach on each dense grid."""
-        visits = spread_few_files(places, "x", "y").selectExpr("*", *self._cell_of("", scale=1))
+        visits = places.selectExpr("*", *self._cell_of("", scale=1))
         for cell in _CELL:
             visits = visits.withColumn(cell, F.expr(f"explode(sequence({cell} - 1, {cell} + 1))"))
         points, cells = [self._in_reach(visits, self._sparse_points)], []
         for grid in self._dense_grids:
-            cells.append(_with_box_distances(skew_join(visits, grid.cells, _CELL)).where(f"closest <= {self._radius}"))
-            opened = materialize(spread(to_open(cells[-1]).select(*places.columns, *_CELL, "crowded"), "x", "y"))
+            visited = skew_join(never_broadcast(visits), grid.cells, _CELL)
+            cells.append(_with_box_distances(visited).where(f"closest <= {self._radius}"))
+            opened = materialize(to_open(cells[-1]).select(*places.columns, *_CELL, "crowded"))
             points.append(self._in_reach(opened.where("NOT crowded"), grid.points))
             visits = opened.where("crowded").drop("crowded")
             for cell in _CELL:
@@ -90,7 +91,7 @@ class RadiusSearch:
         return points, cells
 
     def _in_reach(self, visits: DataFrame, points: DataFrame) -> DataFrame:
-        pairs = skew_join(visits, spread_few_files(points, *_CELL), _CELL)
+        pairs = skew_join(never_broadcast(visits), points, _CELL)
         return pairs.withColumn("distance", distance("x", "y", "near.x", "near.y")).where(f"distance <= {self._radius}")
 
     def _ever_finer(self, grid: _Grid) -> Iterator[_Grid]:

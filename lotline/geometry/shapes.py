@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.polygons import area_and_centroid, bounds
 from lotline.functions.wkt import is_unreadable, parse_wkt, wkt_status
-from lotline.operators.partitioning import rows_matching, spread_few_files
+from lotline.operators.partitioning import rows_matching, spread_if_small
 from lotline.sources.scratch import materialize
 
 POLYGON_KEY = ["shape_id", "polygon_no"]
@@ -23,7 +23,7 @@ def requested_shapes(shapes: DataFrame, permits: DataFrame) -> DataFrame:
 def parse_shapes(shapes: DataFrame) -> DataFrame:
     """Add the `shape` that the column `wkt` describes, and its `status`. No text makes this fail."""
     # A generator keeps the optimizer from copying the parser into every filter on its result.
-    parsed = spread_few_files(shapes, "shape_id").select("*", F.explode(F.array(parse_wkt("wkt"))).alias("shape"))
+    parsed = spread_if_small(shapes, "shape_id").select("*", F.explode(F.array(parse_wkt("wkt"))).alias("shape"))
     return parsed.withColumn("status", wkt_status("wkt", "shape"))
 
 

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.sources.files import file_size
-
-SMALL_FILE = 128 * 1024 * 1024
+# How much compressed input is worth a task of its own in a costly step, and how much a scan leaves in one task.
+COSTLY_TASK_BYTES = 128 * 1024
+SCAN_TASK_BYTES = 128 * 1024 * 1024
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +29,11 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join shuffle. Spark sizes exploded rows as they were before, so it might broadcast them."""
+    return rows.hint("merge")
+
+
 def rows_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `wanted`. If that is a small stored table, `rows` is not shuffled."""
     return skew_join(rows, wanted.select(key).distinct(), key, "left_semi").select(*rows.columns)
@@ -48,20 +53,28 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by the keys into the session's full number of partitions.
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by the keys into many small partitions, up to the session's number of shuffle partitions.
 
     For steps that cost far more than their input's size suggests: adaptive execution would pack
     those into a few tasks, but leaves an explicit partition count alone.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(most, 2 + _input_bytes(rows) // COSTLY_TASK_BYTES), *keys)
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """`spread`, unless the input is large enough for its scan to keep the cluster busy anyway.
+
+    It goes by a hash of the keys, as Spark would skip a shuffle by keys that the rows were just grouped by.
+    """
+    return spread(rows, F.xxhash64(*keys)) if _input_bytes(rows) < SCAN_TASK_BYTES else rows
 
 
-def spread_few_files(rows: DataFrame, *keys: str) -> DataFrame:
-    """`spread`, but only if the rows come from too few files to keep every core busy, too small to be split."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    are_few = 0 < len(files) < spark.sparkContext.defaultParallelism
-    return spread(rows, *keys) if are_few and all(file_size(spark, file) < SMALL_FILE for file in files) else rows
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows come from. A table of unknown size counts as huge."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.text import is_blank
 from lotline.operators.addresses import address_points
-from lotline.operators.partitioning import skew_join, spread_few_files, top_rows
+from lotline.operators.partitioning import never_broadcast, skew_join, spread_if_small, top_rows
 from lotline.sources.scratch import materialize
 
 # A typed name is compared with every mapped name of its block only up to this many.
@@ -27,12 +27,12 @@ def close_spellings(typed: DataFrame, mapped: DataFrame, block: Sequence[str], m
 
     def with_variants(names: DataFrame, name: str) -> DataFrame:
         variants = F.when(F.col("crowded"), _deletion_variants(name, max_edits)).otherwise(F.array(F.lit("")))
-        flagged = spread_few_files(skew_join(names, blocks, block), *block, name)
+        flagged = spread_if_small(skew_join(names, blocks, block), *block, name)
         return flagged.select(*block, name, F.explode(variants).alias("variant"))
 
     requests = with_variants(typed.select(*block, "typed_street").distinct(), "typed_street")
     return (
-        skew_join(requests, with_variants(streets, "street"), [*block, "variant"])
+        skew_join(never_broadcast(requests), with_variants(streets, "street"), [*block, "variant"])
         .where(f"abs(length(typed_street) - length(street)) <= {max_edits:d}")
         .select(*block, "typed_street", "street", F.levenshtein("typed_street", "street").alias("edit_distance"))
         .where(f"edit_distance <= {max_edits:d}")

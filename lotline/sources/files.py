@@ -5,12 +5,6 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of the file with this URI."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
-
-
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
