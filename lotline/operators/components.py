@@ -60,10 +60,10 @@ def _contract(step: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         ends, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
         by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(step)), kind="stable")
         ends, nodes = np.argsort(by_priority)[ends], nodes[by_priority]
-        yield pd.DataFrame({"node": nodes, "root": nodes[_lowest_connected(ends[::2], ends[1::2], len(nodes))]})
+        yield pd.DataFrame({"node": nodes, "root": nodes[lowest_connected(ends[::2], ends[1::2], len(nodes))]})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     """For each node from 0 to `n_nodes`, the lowest node that it is connected with."""
     parent = np.arange(n_nodes)
     while (parent[a] != parent[b]).any():

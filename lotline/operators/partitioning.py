@@ -34,6 +34,11 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether the stored tables behind the rows are within the session's limit for broadcasts."""
+    return _input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def rows_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `wanted`. If that is a small stored table, `rows` is not shuffled."""
     return skew_join(rows, wanted.select(key).distinct(), key, "left_semi").select(*rows.columns)
