@@ -1,39 +1,38 @@
 """Thinning detailed outlines for display."""
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.polygons import edge_distance
 from lotline.functions.wkt import is_multipolygon, multipolygon_wkt, polygon_wkt
 from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Shorter rings are left alone and never reach Python.
-MIN_RING_POINTS = 9
-# If recursive splitting keeps more than this share of a long ring, the shortest solution is searched for.
-GOOD_ENOUGH_SHARE = 0.1
-LONG_RING_POINTS = 100
-# Rings are thinned in stretches of this many points, which bounds the quadratic worst case of both methods.
-STRETCH_POINTS = 4096
+# A ring needs this many edges to enclose anything.
+MIN_EDGES = 3
 
 
 def simplify_shapes(parsed: DataFrame, tolerance: float = 1) -> DataFrame:
     """`shape_id, wkt, n_points_before, n_points_after` of every readable shape.
 
-    Each ring keeps its first and last point and at least four in all, and every dropped point lies
-    within `tolerance` of the edge that replaces it.
+    Every ring keeps the fewest points that leave each dropped one within `tolerance` of the edge that
+    replaces it. Its first and last point stay, and at least four in all.
     """
-    long_rings = F.expr(
-        f"transform(flatten(shape), ring -> IF(size(ring) < {MIN_RING_POINTS}, NULL, concat(ring.x, ring.y)))"
-    )
+    # Triangles, and quadrilaterals without a flat corner, have nothing to lose and need not go to Python.
+    gaps = (edge_distance(f"ring[{i}].x", f"ring[{i}].y", f"ring[{i - 1}]", f"ring[{i + 1}]") for i in (1, 2, 3))
+    may_shrink = f"IF(size(ring) = 5, least({', '.join(gaps)}) <= {tolerance}D, size(ring) > 5)"
+    rings = F.expr(f"transform(flatten(shape), ring -> IF({may_shrink}, concat(ring.x, ring.y), NULL))")
     thinned = """transform(shape, (rings, i) -> transform(rings, (ring, j) ->
         coalesce(transform(kept[size(flatten(slice(shape, 1, i))) + j], k -> ring[k]), ring)))"""
     text = F.when(is_multipolygon("wkt"), multipolygon_wkt("thinned")).otherwise(polygon_wkt("thinned[0]"))
     return (
         parsed.where("shape IS NOT NULL")
-        .withColumn("kept", _kept_points(long_rings, tolerance))
+        .withColumn("kept", _kept_points(rings, tolerance))
         .withColumn("thinned", F.expr(thinned))
         .select(
             "shape_id",
@@ -62,60 +61,44 @@ def _kept_points(rings: Column, tolerance: float) -> Column:
 
 
 def thin_ring(points: np.ndarray, tolerance: float) -> list[int]:
-    """The positions to keep of a closed ring whose points are complex numbers."""
-    kept = [0]
-    for start in range(0, len(points) - 1, STRETCH_POINTS):
-        stretch = points[start : start + STRETCH_POINTS + 1]
-        kept += [start + position for position in _thin_stretch(stretch, tolerance)[1:]]
-    return kept
-
-
-def _thin_stretch(points: np.ndarray, tolerance: float) -> list[int]:
-    kept = _split_recursively(points, tolerance)
-    if len(points) > LONG_RING_POINTS and len(kept) > GOOD_ENOUGH_SHARE * len(points):
-        shortest = _fewest_points(points, tolerance)
-        return shortest if 4 <= len(shortest) < len(kept) else kept
-    return kept
-
-
-def _split_recursively(points: np.ndarray, tolerance: float) -> list[int]:
-    """Douglas and Peucker (1973): split each edge at its farthest point until all are close enough."""
-    kept, spans = [0, len(points) - 1], [(0, len(points) - 1)]
-    while spans:
-        start, end = spans.pop(0)
-        inner, edge = points[start + 1 : end] - points[start], points[end] - points[start]
-        gaps = abs(inner - edge * np.clip((inner / edge).real, 0, 1)) if edge else abs(inner)
-        if len(gaps) and (gaps.max() > tolerance or len(kept) < 4):
-            farthest = start + 1 + int(gaps.argmax())
-            kept.append(farthest)
-            spans += [(start, farthest), (farthest, end)]
-    return sorted(kept)
-
-
-def _fewest_points(points: np.ndarray, tolerance: float) -> list[int]:
-    """Imai and Iri (1988): the shortest path over the edges that stay close to all points they skip."""
-    ahead = [_rays_that_fit(points[i + 1 :] - points[i], tolerance) for i in range(len(points) - 1)]
-    steps, previous = np.zeros(len(points), int), [0] * len(points)
+    """The positions to keep of a closed ring whose points are complex numbers.
+
+    This is the shortest path of at least `MIN_EDGES` over the edges that stay close to all points they
+    skip (Imai and Iri, 1988). An edge does so if the rays from both of its ends do (Chan and Chin, 1996).
+    The time grows with the number of points times the number that one edge can skip.
+    """
+
+    @lru_cache(maxsize=4096)
+    def ahead(start: int) -> np.ndarray:
+        return _rays_that_fit(points[start], points[start + 1 :], tolerance)
+
+    # Row k describes the shortest path of at least k edges to each point.
+    n_edges = np.full((MIN_EDGES + 1, len(points)), np.inf)
+    previous = np.zeros(n_edges.shape, int)
+    n_edges[0, 0] = 0
     for end in range(1, len(points)):
-        starts = end - 1 - np.flatnonzero(_rays_that_fit(points[end - 1 :: -1] - points[end], tolerance))
-        by_steps = starts[np.argsort(steps[starts], kind="stable")].tolist()
-        previous[end] = next(start for start in by_steps if ahead[start][end - start - 1 : end - start].any())
-        steps[end] = steps[previous[end]] + 1
+        starts = end - 1 - np.flatnonzero(_rays_that_fit(points[end], points[end - 1 :: -1], tolerance))
+        for k in range(1, MIN_EDGES + 1):
+            by_length = starts[np.argsort(n_edges[k - 1, starts], kind="stable")]
+            previous[k, end] = next(start for start in by_length if ahead(start)[end - start - 1 : end - start].any())
+            n_edges[k, end] = n_edges[k - 1, previous[k, end]] + 1
+        n_edges[0, end], previous[0, end] = n_edges[1, end], previous[1, end]
+
     kept = [len(points) - 1]
     while kept[-1]:
-        kept.append(previous[kept[-1]])
+        kept.append(int(previous[max(MIN_EDGES + 1 - len(kept), 0), kept[-1]]))
     return kept[::-1]
 
 
-def _rays_that_fit(offsets: np.ndarray, tolerance: float) -> np.ndarray:
-    """Whether the ray to each offset passes close to all earlier ones; cut off after the last that does.
-
-    An edge fits if the rays from both of its ends do (Chan and Chin, 1996).
-    """
+def _rays_that_fit(origin: complex, targets: np.ndarray, tolerance: float, look_ahead: int = 256) -> np.ndarray:
+    """Whether the ray to each target passes close to all earlier ones; cut off after the last that does."""
+    offsets = targets[:look_ahead] - origin
     reach = abs(offsets)
     far = reach > tolerance
     angles = np.angle(offsets * np.conj(offsets[far.argmax()]))
     leeway = np.where(far, np.arcsin(tolerance / np.maximum(reach, tolerance)), np.inf)
-    fits = (np.maximum.accumulate(angles - leeway) <= angles) & (angles <= np.minimum.accumulate(angles + leeway))
-    fits &= (reach > 0) | ~np.logical_or.accumulate(far)
+    lowest, highest = np.maximum.accumulate(angles - leeway), np.minimum.accumulate(angles + leeway)
+    if look_ahead < len(targets) and lowest[-1] <= highest[-1]:
+        return _rays_that_fit(origin, targets, tolerance, 4 * look_ahead)
+    fits = (lowest <= angles) & (angles <= highest) & ((reach > 0) | ~np.logical_or.accumulate(far))
     return fits[: np.flatnonzero(fits)[-1] + 1].copy()
