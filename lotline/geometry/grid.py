@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.geometry.shapes import BOUNDS
+from lotline.operators.pairing import block_join
 from lotline.operators.partitioning import never_broadcast, skew_join
 from lotline.sources.scratch import materialize
 
@@ -23,14 +24,14 @@ _CELL = ["cell_size", "cell_x", "cell_y"]
 def points_in_boxes(points: DataFrame, boxes: DataFrame, margin: float = 0, by: Sequence[str] = ()) -> DataFrame:
     """Join points (`x`, `y`) to the boxes (`xmin` to `ymax`) that hold them, give or take `margin`.
 
-    The columns in `by` must be equal too. `boxes` is scanned twice, so it should be a stored table.
+    The columns in `by` must be equal too. Both inputs are scanned repeatedly, so they should be stored tables.
     """
     sized = _with_cell_size(boxes, margin)
     probes = points.selectExpr("*", f"explode({_sizes_in_use(sized)}) AS cell_size").selectExpr(
         "*", "floor(x / cell_size) AS cell_x", "floor(y / cell_size) AS cell_y"
     )
     inside = " AND ".join(f"{axis} BETWEEN {axis}min - {margin}D AND {axis}max + {margin}D" for axis in "xy")
-    return skew_join(probes, _in_cells(sized, margin), [*by, *_CELL]).where(inside).drop(*_CELL)
+    return block_join(probes, _in_cells(sized, margin), [*by, *_CELL]).where(inside).drop(*_CELL)
 
 
 def overlapping_boxes(boxes: DataFrame, owner: str) -> DataFrame:
@@ -53,7 +54,7 @@ def overlapping_boxes(boxes: DataFrame, owner: str) -> DataFrame:
         .where(f"n_boxes > {MAX_CELL_BOXES}")
         .drop("n_boxes")
     )
-    pairs = skew_join(
+    pairs = block_join(
         _in_strips(smaller, crowded).selectExpr(*_CELL, "strip", "n_strips", "own_size", "box AS a"),
         _in_strips(larger, crowded).selectExpr(*_CELL, "strip", "box AS b"),
         [*_CELL, "strip"],

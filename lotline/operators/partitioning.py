@@ -36,7 +36,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 def may_broadcast(rows: DataFrame) -> bool:
     """Whether the stored tables behind the rows are within the session's limit for broadcasts."""
-    return _input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -65,7 +65,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     those into a few tasks, but leaves an explicit partition count alone.
     """
     most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(most, 2 + _input_bytes(rows) // COSTLY_TASK_BYTES), *keys)
+    return rows.repartition(min(most, 2 + input_bytes(rows) // COSTLY_TASK_BYTES), *keys)
 
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
@@ -73,10 +73,10 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
 
     It goes by a hash of the keys, as Spark would skip a shuffle by keys that the rows were just grouped by.
     """
-    return spread(rows, F.xxhash64(*keys)) if _input_bytes(rows) < SCAN_TASK_BYTES else rows
+    return spread(rows, F.xxhash64(*keys)) if input_bytes(rows) < SCAN_TASK_BYTES else rows
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that the rows come from. A table of unknown size counts as huge."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))

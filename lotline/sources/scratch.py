@@ -32,6 +32,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """`materialize`, but None if there are no rows, so that the caller need not even plan what would follow."""
+    stored = materialize(rows)
+    return None if stored.isEmpty() else stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends."""

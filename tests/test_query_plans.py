@@ -11,6 +11,7 @@ from lotline.operators.addresses import address_points
 from lotline.operators.edits import winning_edits
 from lotline.operators.eligibility import pending_permits
 from lotline.operators.locations import apply_changes, change_set, resolve_locations
+from lotline.operators.pairing import block_join
 from lotline.operators.partitioning import skew_join
 from lotline.sources.schemas import PERMIT_EDIT
 from lotline.sources.tables import MapLayers, PermitRecords, read_table
@@ -53,6 +54,13 @@ def test_hot_key_is_split_even_between_two_groupings_by_it(spark, settings):
     assert "skew=true" in plan_of(totals)
 
 
+def test_the_pairs_of_a_crowded_key_are_shared_among_all_tasks(spark):
+    rows = spark.range(2000).selectExpr("IF(id < 1500, 0, id) AS key", "id")
+    pairs = block_join(rows, rows.withColumnRenamed("id", "other"), ["key"])
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1500**2 + 500 and len(sizes) == 8 and max(sizes) < sum(sizes) / 4
+
+
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="id"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
