@@ -56,28 +56,10 @@ def without_repeats(points: str) -> str:
     return f"filter({points}, (point, place) -> place = 0 OR point != {points}[place - 1])"
 
 
-def ring_contains(ring: str, x: str, y: str) -> str:
-    """Whether a point off the ring lies inside it: a ray from the point crosses an odd number of edges."""
-    a = f"{ring}[i - 1]"
-    spans_height = f"({a}.y > {y}) != (b.y > {y})"
-    is_to_the_right = f"{x} - b.x < try_divide(({y} - b.y) * ({a}.x - b.x), {a}.y - b.y)"
-    return f"size(filter({ring}, (b, i) -> i > 0 AND {spans_height} AND {is_to_the_right})) % 2 = 1"
-
-
-def ring_is_near(ring: str, x: str, y: str, tolerance: float) -> str:
-    """Whether some edge of the ring comes within `tolerance` of a point."""
-    a = f"{ring}[i - 1]"
-    spans_height = f"least({a}.y, b.y) - {tolerance} <= {y} AND {y} <= greatest({a}.y, b.y) + {tolerance}"
-    is_near = f"{edge_distance(x, y, a, 'b')} <= {tolerance}"
-    return f"size(filter({ring}, (b, i) -> i > 0 AND {spans_height} AND {is_near})) > 0"
-
-
-def polygon_covers(rings: str, x: str, y: str, tolerance: float) -> str:
-    """Whether a point lies in a polygon, outside its holes, or within `tolerance` of its border."""
-    in_shell = ring_contains(f"{rings}[0]", x, y)
-    in_hole = f"exists(slice({rings}, 2, size({rings})), hole -> {ring_contains('hole', x, y)})"
-    on_border = f"exists({rings}, ring -> {ring_is_near('ring', x, y, tolerance)})"
-    return f"({in_shell} AND NOT {in_hole} OR {on_border})"
+def any_boxes_overlap(boxes: str) -> str:
+    """Whether two of an array of structs with the fields of `bounds` share an area. Compares all pairs."""
+    overlap = " AND ".join(f"p.{axis}min < q.{axis}max AND q.{axis}min < p.{axis}max" for axis in "xy")
+    return f"size(filter({boxes}, (p, i) -> exists(slice({boxes}, 1, i), q -> {overlap}))) > 0"
 
 
 def share_along(x: str, y: str, a: str, b: str) -> str:

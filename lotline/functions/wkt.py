@@ -82,8 +82,17 @@ def multipolygon_wkt(shape: str) -> Column:
     return F.expr(f"'MULTIPOLYGON ' || {_listed(shape, 'part', _polygon_text('part'))}")
 
 
+def ring_wkt(ring: str) -> Column:
+    """One ring's points in brackets."""
+    return F.expr(_ring_text(ring))
+
+
 def _polygon_text(rings: str) -> str:
-    return _listed(rings, "points", _listed("points", "p", "p.x || ' ' || p.y"))
+    return _listed(rings, "points", _ring_text("points"))
+
+
+def _ring_text(ring: str) -> str:
+    return _listed(ring, "p", "p.x || ' ' || p.y")
 
 
 def _listed(items: str, item: str, text: str) -> str:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from lotline.functions.points import distance
 from lotline.geometry.shapes import has_area, polygon_rings, ring_edges
+from lotline.geometry.stacks import find_stacks, one_per_stack, pairs_of_pins
 from lotline.operators.components import with_components
+from lotline.operators.pairing import block_join
 from lotline.operators.partitioning import skew_join
 from lotline.sources.scratch import materialize
 
@@ -17,13 +19,15 @@ _EDGE = ["x0", "y0", "x1", "y1"]
 
 def parcel_neighbours(polygons: DataFrame) -> DataFrame:
     """`pin_a, pin_b, n_edges, shared_length` for the parcels with edges between exactly the same points."""
-    edges = _boundary_edges(polygons).distinct()
-    return (
-        skew_join(edges.withColumnRenamed("pin", "pin_a"), edges.withColumnRenamed("pin", "pin_b"), _EDGE)
-        .where("pin_a < pin_b")
+    stacks = find_stacks(polygons)
+    edges = materialize(_boundary_edges(one_per_stack(polygons, stacks)).distinct())
+    shared = (
+        block_join(edges.withColumnRenamed("pin", "pin_a"), edges.withColumnRenamed("pin", "pin_b"), _EDGE)
+        .where("pin_a <= pin_b")
         .groupBy("pin_a", "pin_b")
         .agg(F.count("*").alias("n_edges"), F.sum(distance(*_EDGE)).alias("shared_length"))
     )
+    return pairs_of_pins(shared, stacks)
 
 
 def parcel_blocks(polygons: DataFrame, road_pin: str = ROAD_PIN) -> DataFrame:

@@ -3,34 +3,53 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.geometry.ground import parcel_ground
-from lotline.geometry.sweep import needs_union, sweep, tile_grids
+from lotline.functions.polygons import any_boxes_overlap
+from lotline.geometry.ground import parcel_ground, without_overlapping_holes
+from lotline.geometry.shapes import BOUNDS, MAX_COMPARED
+from lotline.geometry.sweep import sweep, tile_grids
+from lotline.operators.partitioning import skew_join, top_rows
+from lotline.sources.scratch import materialize, materialize_if_any
 
 
 def parcel_centroids(ground: DataFrame) -> DataFrame:
+    """`parcel_measures` with centroids to six decimals, so that the order of summation cannot tip a tie."""
+    return parcel_measures(ground).selectExpr("pin", "round(x, 6) AS x", "round(y, 6) AS y", "union_area")
+
+
+def parcel_measures(ground: DataFrame) -> DataFrame:
     """`pin, x, y, union_area` of every parcel that has ground.
 
-    Overlap counts once and holes are subtracted unless another polygon fills them. A parcel with
-    a single polygon, as most have, keeps that polygon's measures and its points are not read again.
-    Centroids have six decimals, so that the order of summation cannot tip a tie at half a unit.
+    Overlap counts once and holes are subtracted unless another polygon fills them. Most parcels are a
+    few polygons that repeat each other or lie apart. Their stored measures are just added up, and only
+    the other parcels are swept.
     """
-    single = (
-        ground.groupBy("pin")
-        .agg(needs_union(), *(F.max(name).alias(name) for name in ("x", "y", "area")))
-        .where("NOT needs_union")
-        .drop("needs_union")
-    )
-    merged = _measure(sweep(ground, tile_grids(ground, "pin").where("needs_union"), "pin"))
-    return single.unionByName(merged).selectExpr(
-        "pin", "round(x, 6) AS x", "round(y, 6) AS y", "area AS union_area"
-    )
+    pieces = ground.select("pin", F.struct("outline_hash", *BOUNDS, "area", "x", "y").alias("piece"))
+    some = top_rows(pieces, ["pin"], ["piece.outline_hash"], MAX_COMPARED + 1, "rank")
+    parcels = some.groupBy("pin").agg(F.expr("sort_array(collect_set(piece)) AS pieces"), F.expr("count(*) AS n_seen"))
+
+    def total(term: str) -> str:
+        return f"aggregate(pieces, 0D, (so_far, piece) -> so_far + {term})"
+
+    def centre(axis: str) -> str:
+        first = f"pieces[0].{axis}"
+        return f"{first} + {total(f'piece.area * (piece.{axis} - {first})')} / {total('piece.area')} AS {axis}"
+
+    may_overlap = f"n_seen > {MAX_COMPARED} OR {any_boxes_overlap('pieces')} AS may_overlap"
+    summed = parcels.selectExpr("pin", *map(centre, "xy"), f"{total('piece.area')} AS area", may_overlap)
+    summed = materialize(summed.join(tile_grids(ground, "pin").where("n_polygons > 1"), "pin", "left"))
+    measured, entangled = summed.where("NOT may_overlap").select("pin", "x", "y", "area"), summed.where("may_overlap")
+    if not entangled.isEmpty():
+        measured = measured.unionByName(_measure(sweep(ground, entangled, "pin")))
+    return measured.withColumnRenamed("area", "union_area")
 
 
 def parcel_areas(polygons: DataFrame) -> DataFrame:
     """`parcel_centroids` with `n_shapes`, the readable shapes, and `summed_area`, which counts overlap repeatedly."""
-    pieces = polygons.where("status = 'ok'").groupBy("pin")
-    totals = pieces.agg(F.expr("count_if(polygon_no = 0) AS n_shapes"), F.expr("sum(area) AS summed_area"))
-    return parcel_centroids(parcel_ground(polygons)).join(totals, "pin")
+    readable = polygons.where("status = 'ok' AND pin IS NOT NULL")
+    plain = without_overlapping_holes(readable)
+    counts = readable.groupBy("pin").agg(F.expr("count_if(polygon_no = 0) AS n_shapes"))
+    sums = plain.groupBy("pin").agg(F.expr("sum(area) AS summed_area"))
+    return parcel_centroids(parcel_ground(plain)).join(counts, "pin").join(sums, "pin")
 
 
 def _measure(trapezoids: DataFrame) -> DataFrame:

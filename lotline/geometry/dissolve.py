@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.polygons import without_repeats
-from lotline.functions.wkt import multipolygon_wkt
-from lotline.geometry.outlines import trace_outlines
+from lotline.functions.wkt import multipolygon_wkt, ring_wkt
+from lotline.geometry.outlines import trace_rings
 from lotline.geometry.sweep import TRAPEZOID_AREA, on_map, sweep, tile_grids
 from lotline.operators.partitioning import skew_join
 from lotline.sources.scratch import materialize
@@ -13,17 +13,28 @@ from lotline.sources.scratch import materialize
 
 def dissolve_parcels(ground: DataFrame) -> DataFrame:
     """`pin, wkt, n_polygons, n_holes, union_area`: each parcel's region as one clean MULTIPOLYGON."""
-    grids = materialize(tile_grids(ground, "pin").where("needs_union"))
-    single = skew_join(ground, grids, "pin", "left_anti").selectExpr(
-        "pin", f"array(transform(rings, ring -> {without_repeats('ring')})) AS shape", "area AS union_area"
+    grids = materialize(tile_grids(ground, "pin").where("n_polygons > 1 OR n_rings > 2"))
+    single = skew_join(ground, grids.select("pin"), "pin", "left_anti").select(
+        "pin",
+        multipolygon_wkt(f"array(transform(rings, ring -> {without_repeats('ring')}))").alias("wkt"),
+        F.expr("1 AS n_polygons"),
+        F.expr("n_rings - 1 AS n_holes"),
+        F.expr("area AS union_area"),
     )
     trapezoids = materialize(sweep(ground, grids, "pin"))
     areas = trapezoids.groupBy("pin").agg(F.expr(f"sum({TRAPEZOID_AREA}) AS union_area"))
-    merged = trace_outlines(on_map(trapezoids), "pin").join(areas, "pin")
-    return single.unionByName(merged).select(
-        "pin",
-        multipolygon_wkt("shape").alias("wkt"),
-        F.expr("size(shape) AS n_polygons"),
-        F.expr("size(flatten(shape)) - size(shape) AS n_holes"),
-        "union_area",
+    return single.unionByName(_as_text(trace_rings(on_map(trapezoids), "pin")).join(areas, "pin"))
+
+
+def _as_text(rings: DataFrame) -> DataFrame:
+    """Every ring is written where it is. A whole parcel comes together only to have those texts concatenated."""
+    written = rings.select("pin", "shell", F.struct("is_hole", ring_wkt("ring").alias("text")).alias("ring"))
+    polygons = written.groupBy("pin", "shell").agg(
+        F.expr("'(' || array_join(sort_array(collect_list(ring)).text, ', ') || ')' AS text"),
+        F.expr("count_if(ring.is_hole) AS n_holes"),
+    )
+    return polygons.groupBy("pin").agg(
+        F.expr("'MULTIPOLYGON (' || array_join(sort_array(collect_list(text)), ', ') || ')' AS wkt"),
+        F.expr("int(count(*)) AS n_polygons"),
+        F.expr("int(sum(n_holes)) AS n_holes"),
     )

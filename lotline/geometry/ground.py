@@ -1,7 +1,7 @@
 """A parcel's *ground*: polygons whose union is its region, and of which only a few lie on any one spot.
 
 The operators on regions take this table. Its columns are those of the polygon table without the
-ones that name a shape.
+ones that name a shape. No two holes of one of its polygons overlap.
 """
 
 import math
@@ -13,13 +13,15 @@ from lotline.geometry.outlines import trace_outlines
 from lotline.geometry.shapes import has_area, load_polygons, with_measures
 from lotline.geometry.sweep import region_trapezoids
 from lotline.operators.partitioning import skew_join
-from lotline.sources.scratch import materialize
+from lotline.sources.scratch import materialize, materialize_if_any
 
 # More polygons of one parcel and of similar size than this, on one spot, are a pile.
 MAX_PILE = 24
 # A pile is merged in groups of about this many polygons, then groups of groups, and so on.
 MERGE_FAN_IN = 6
 
+_SHAPE_COLUMNS = ("shape_id", "status", "polygon_no")
+
 
 def load_ground(shapes: DataFrame) -> DataFrame:
     """The ground of all parcels in a `parcel_shape` table."""
@@ -32,23 +34,41 @@ def parcel_ground(polygons: DataFrame) -> DataFrame:
     Tiling cannot split an outline that was drawn thousands of times over, and all those edges cross
     one another. Merging a few at a time discards the hidden ones early and keeps every task small.
     """
-    loose, piled = split_off_piles(polygons.drop("shape_id", "status", "polygon_no"))
-    if piled is None:
-        return loose
-    merged = _merge_piles(piled.select("spot", "rings").distinct())
-    return materialize(loose.unionByName(merged.withColumn("pin", F.col("spot.pin")).drop("spot")))
+    owned = polygons.where("pin IS NOT NULL")
+    spots = _on_spots(owned).groupBy("spot").agg(F.expr(f"count(*) > {MAX_PILE} OR any(holes_may_overlap) AS is_hard"))
+    if spots.where("is_hard").isEmpty():
+        return _on_spots(owned).drop("spot")
+
+    placed = _on_spots(without_overlapping_holes(owned))
+    piles = materialize_if_any(placed.groupBy("spot").count().where(f"count > {MAX_PILE}"))
+    if piles is None:
+        return placed.drop("spot")
+    merged = _merge_piles(skew_join(placed, piles, "spot", "left_semi").select("spot", "rings").distinct())
+    loose = skew_join(placed, piles, "spot", "left_anti")
+    return materialize(loose.unionByName(merged.withColumn("pin", F.col("spot.pin"))).drop("spot"))
+
+
+def without_overlapping_holes(polygons: DataFrame) -> DataFrame:
+    """Replace each polygon of a stored table whose holes may overlap by plain pieces that cover just its ground.
+
+    Ground in two holes would otherwise be subtracted twice, from the polygon and from any that fills them.
+    """
+    doubtful = polygons.where("holes_may_overlap AND xmin < xmax AND ymin < ymax")
+    doubtful = materialize_if_any(doubtful.withColumn("polygon", F.struct("pin", *_SHAPE_COLUMNS)))
+    plain = polygons.where("NOT holes_may_overlap")
+    if doubtful is None:
+        return plain
+    corners = ("x0", "low0"), ("x1", "low1"), ("x1", "high1"), ("x0", "high0"), ("x0", "low0")
+    ring = f"array({', '.join(f'struct({x} AS x, {y} AS y)' for x, y in corners)})"
+    pieces = region_trapezoids(doubtful, "polygon").selectExpr("polygon.*", f"array({ring}) AS rings")
+    return plain.unionByName(materialize(with_measures(materialize(pieces))))
 
 
-def split_off_piles(polygons: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Of the polygons with a pin and an area: those outside piles, and those in piles, if any, with their `spot`."""
+def _on_spots(polygons: DataFrame) -> DataFrame:
+    """The polygons that may have an area, each with the `spot` that it shares with those of similar size and place."""
     size = "pow(2, ceil(log2(greatest(xmax - xmin, ymax - ymin))))"
     spot = f"struct(pin, {size} AS size, floor(xmin / {size}) AS x, floor(ymin / {size}) AS y) AS spot"
-    placed = polygons.where("pin IS NOT NULL").where(has_area()).selectExpr("*", spot)
-    piles = placed.groupBy("spot").count().where(f"count > {MAX_PILE}")
-    if piles.isEmpty():
-        return placed.drop("spot"), None
-    piles = materialize(piles)
-    return skew_join(placed, piles, "spot", "left_anti").drop("spot"), skew_join(placed, piles, "spot", "left_semi")
+    return polygons.where(has_area() | F.col("holes_may_overlap")).drop(*_SHAPE_COLUMNS).selectExpr("*", spot)
 
 
 def _merge_piles(piled: DataFrame) -> DataFrame:

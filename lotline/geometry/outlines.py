@@ -7,30 +7,44 @@ are followed into rings, and each hole is given to its shell.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.polygons import bounds, ring_contains, signed_area
-from lotline.geometry.grid import points_in_boxes
+from lotline.functions.polygons import bounds, signed_area
+from lotline.geometry.containment import covered_points
 from lotline.geometry.paths import join_pieces
 from lotline.geometry.sweep import X_COLUMNS, Y_COLUMNS
-from lotline.operators.partitioning import spread
+from lotline.operators.partitioning import spread, union_all
 from lotline.sources.scratch import materialize
 
 # Computed corners are kept to this many parts of a map unit, so that equal corners compare equal.
 CORNER_GRID = 1e8
-# Links are followed within tiles of this size first. Only the paths that leave a tile meet afterwards.
+# Links are followed within tiles of this size first, and the paths still open then in ever larger tiles.
 WALK_TILE = 8192
+WALK_GROWTH = 8
 
 
 def trace_outlines(trapezoids: DataFrame, key: str) -> DataFrame:
     """For each `key`, the `shape` that its trapezoids cover: simple rings, each shell followed by its holes."""
+    rings = F.expr("sort_array(collect_list(struct(is_hole, ring))).ring AS rings")
+    polygons = trace_rings(trapezoids, key).groupBy(key, "shell").agg(rings)
+    return polygons.groupBy(key).agg(F.expr("sort_array(collect_list(rings)) AS shape"))
+
+
+def trace_rings(trapezoids: DataFrame, key: str) -> DataFrame:
+    """One row per `ring` of `trace_outlines`, with `is_hole` and a value `shell` that one polygon's rings share.
+
+    A task follows only the paths that cross the borders of smaller tiles within its own.
+    """
     corners = _link_at_corners(_border_segments(trapezoids, key), key)
-    tiled = corners.selectExpr("*", f"array(floor(point.x / {WALK_TILE}), floor(point.y / {WALK_TILE})) AS tile")
-    paths = materialize(_follow_links(spread(tiled, key, "tile"), key, "tile"))
-    closed_in_tile = paths.where("piece.head IS NULL")
-    closed_across_tiles = _follow_links(paths.where("piece.head IS NOT NULL"), key)
-    rings = closed_in_tile.union(closed_across_tiles).selectExpr(
+    pieces = corners.selectExpr("*", f"array(floor(point.x / {WALK_TILE}), floor(point.y / {WALK_TILE})) AS tile")
+    closed = []
+    while not closed or not pieces.isEmpty():
+        paths = materialize(_follow_links(spread(pieces, key, "tile"), key))
+        closed.append(paths.where("piece.head IS NULL"))
+        larger_tile = F.expr(f"transform(tile, place -> place DIV {WALK_GROWTH})")
+        pieces = paths.where("piece.head IS NOT NULL").withColumn("tile", larger_tile)
+    rings = union_all(closed).selectExpr(
         key, "transform(piece.points, p -> struct(p.x, p.y)) AS ring", f"{signed_area('piece.points')} AS area"
     )
-    return _nest_holes(materialize(rings), key)
+    return _with_shells(materialize(rings), key)
 
 
 def _border_segments(trapezoids: DataFrame, key: str) -> DataFrame:
@@ -86,29 +100,22 @@ def _link_at_corners(segments: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _follow_links(pieces: DataFrame, key: str, *tile: str) -> DataFrame:
-    grouped = pieces.groupBy(key, *tile).agg(F.collect_list("piece").alias("pieces"))
-    return grouped.select(key, F.explode(join_pieces("pieces")).alias("piece"))
+def _follow_links(pieces: DataFrame, key: str) -> DataFrame:
+    grouped = pieces.groupBy(key, "tile").agg(F.collect_list("piece").alias("pieces"))
+    return grouped.select(key, "tile", F.explode(join_pieces("pieces")).alias("piece"))
 
 
-def _nest_holes(rings: DataFrame, key: str) -> DataFrame:
+def _with_shells(rings: DataFrame, key: str) -> DataFrame:
     """Give each hole, a clockwise ring, to the smallest shell around the middle of its first edge."""
     shells = rings.where("area > 0").selectExpr(
-        key, "slice(ring, 1, 2) AS first_edge", "ring AS shell", "area", *bounds("ring")
+        key, "struct(area, ring[0] AS first, ring[1] AS second) AS shell", "false AS is_hole", "ring"
     )
     holes = rings.where("area < 0").selectExpr(
-        key, "ring AS hole", "(ring[0].x + ring[1].x) / 2 AS x", "(ring[0].y + ring[1].y) / 2 AS y"
-    )
-    holes_of_shell = (
-        points_in_boxes(holes, shells, by=[key])
-        .where(ring_contains("shell", "x", "y"))
-        .groupBy(key, "hole")
-        .agg(F.expr("min_by(first_edge, area) AS first_edge"))
-        .groupBy(key, "first_edge")
-        .agg(F.expr("sort_array(collect_list(hole)) AS holes"))
-    )
-    return (
-        shells.join(holes_of_shell, [key, "first_edge"], "left")
-        .groupBy(key)
-        .agg(F.expr("sort_array(collect_list(concat(array(shell), coalesce(holes, array())))) AS shape"))
+        key, "true AS is_hole", "ring", "(ring[0].x + ring[1].x) / 2 AS x", "(ring[0].y + ring[1].y) / 2 AS y"
     )
+    if holes.isEmpty():
+        return shells
+    outlines = shells.selectExpr(key, "shell", "array(ring) AS rings", *bounds("ring"))
+    around = covered_points(holes, outlines, [key, "shell"], by=[key])
+    smallest = around.groupBy(key, "x", "y").agg(F.min("shell").alias("shell"))
+    return shells.unionByName(holes.join(smallest, [key, "x", "y"]).drop("x", "y"))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.points import distance, is_usable, six_decimals
-from lotline.functions.polygons import polygon_covers
 from lotline.geometry.centroids import parcel_centroids
-from lotline.geometry.grid import overlapping_boxes, points_in_boxes
-from lotline.geometry.shapes import BOUNDS
+from lotline.geometry.containment import covered_points
+from lotline.geometry.grid import overlapping_boxes
+from lotline.geometry.stacks import find_stacks, one_per_stack, pairs_of_pins
 from lotline.geometry.sweep import TRAPEZOID_AREA, region_trapezoids
-from lotline.operators.partitioning import first_row, rows_matching, skew_join, spread_if_small
+from lotline.operators.pairing import block_join
+from lotline.operators.partitioning import first_row, rows_matching, skew_join
 from lotline.sources.scratch import materialize
 
 # How close to a parcel counts as on it: for a mapped point, and for a centroid given to six decimals.
@@ -22,14 +23,15 @@ def points_on_parcels(points: DataFrame, ground: DataFrame, tolerance: float = B
 
     If the points already name a `pin`, they are tested against that parcel only.
     """
-    boxes = ground.select("pin", "rings", *BOUNDS)
-    candidates = points_in_boxes(points, boxes, tolerance, by=["pin"] if "pin" in points.columns else [])
-    return candidates.where(polygon_covers("rings", "x", "y", tolerance)).drop("rings", *BOUNDS).distinct()
+    by = ["pin"] if "pin" in points.columns else []
+    points = materialize(points.distinct())
+    hits = covered_points(points, ground, ["pin", "outline_hash"], tolerance, by).drop("outline_hash").distinct()
+    return block_join(points, materialize(hits), [*by, "x", "y"])
 
 
 def sites_in_parcels(sites: DataFrame, ground: DataFrame) -> DataFrame:
     """`object_id, pin` for every parcel that a site lies on, with the site's number of parcels."""
-    points = spread_if_small(sites.where(is_usable()).select("object_id", "x", "y"), "object_id")
+    points = sites.where(is_usable()).select("object_id", "x", "y")
     links = materialize(points_on_parcels(points, ground).select("object_id", "pin"))
     return skew_join(links, links.groupBy("object_id").agg(F.count("*").alias("n_parcels")), "object_id")
 
@@ -79,17 +81,18 @@ def interior_points(ground: DataFrame) -> DataFrame:
 
 def parcel_overlaps(ground: DataFrame, min_area: float = 1) -> DataFrame:
     """The pairs of parcels that share more than `min_area`, with the share of each that this is."""
-    trapezoids = materialize(region_trapezoids(ground, "pin"))
+    stacks = find_stacks(ground)
+    trapezoids = materialize(region_trapezoids(materialize(one_per_stack(ground, stacks)), "pin"))
     boxes = trapezoids.selectExpr(
         "*", "x0 AS xmin", "least(low0, low1) AS ymin", "x1 AS xmax", "greatest(high0, high1) AS ymax"
     ).drop("x0", "x1")
-    overlaps = (
-        _shared_areas(overlapping_boxes(boxes, "pin"))
-        .groupBy("pin_a", "pin_b")
-        .agg(F.sum("area").alias("overlap_area"))
-        .where(six_decimals(F.col("overlap_area")) > min_area)
-    )
-    areas = trapezoids.groupBy("pin").agg(F.expr(f"sum({TRAPEZOID_AREA})"))
+    own_areas = trapezoids.selectExpr("pin AS pin_a", "pin AS pin_b", f"{TRAPEZOID_AREA} AS area")
+    shared = _shared_areas(overlapping_boxes(boxes, "pin")).union(own_areas).groupBy("pin_a", "pin_b")
+    shared = materialize(shared.agg(F.sum("area").alias("overlap_area")))
+    overlaps = pairs_of_pins(shared.where(six_decimals(F.col("overlap_area")) > min_area), stacks)
+
+    stack_areas = shared.where("pin_a = pin_b").selectExpr("pin_a AS stack", "overlap_area")
+    areas = skew_join(stacks, stack_areas, "stack").select("pin", "overlap_area")
     for side in "ab":
         overlaps = skew_join(overlaps, areas.toDF(f"pin_{side}", f"area_{side}"), f"pin_{side}")
     return overlaps.selectExpr(

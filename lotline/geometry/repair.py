@@ -43,7 +43,7 @@ def _untangle(polygons: DataFrame) -> DataFrame:
     """For each polygon with crossing edges, the simple polygons that it encloses, as `parts`."""
     tangled = polygons.join(polygon_crossings(polygons), POLYGON_KEY, "left_semi")
     tangled = materialize(tangled.withColumn("polygon", F.struct(*POLYGON_KEY)))
-    trapezoids = on_map(sweep(tangled, tile_grids(tangled, "polygon"), "polygon", even_odd=True))
+    trapezoids = on_map(sweep(tangled, materialize(tile_grids(tangled, "polygon")), "polygon", even_odd=True))
     return trace_outlines(trapezoids, "polygon").selectExpr("polygon.*", "shape AS parts")
 
 

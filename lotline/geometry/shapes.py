@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.polygons import area_and_centroid, bounds
+from lotline.functions.polygons import any_boxes_overlap, area_and_centroid, bounds
 from lotline.functions.wkt import is_unreadable, parse_wkt, wkt_status
 from lotline.operators.partitioning import rows_matching, spread_if_small
 from lotline.sources.scratch import materialize
@@ -13,6 +13,8 @@ BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 
 # A polygon thinner than this on average is a line that floating-point noise has given an area.
 MIN_THICKNESS = 1e-8
+# More boxes than this are not compared pair by pair, but treated as if some of them overlapped.
+MAX_COMPARED = 16
 
 
 def requested_shapes(shapes: DataFrame, permits: DataFrame) -> DataFrame:
@@ -56,10 +58,18 @@ def split_polygons(parsed: DataFrame) -> DataFrame:
 
 
 def with_measures(polygons: DataFrame) -> DataFrame:
-    """Add the size, bounding box, area and centroid of the polygon in the column `rings`."""
-    measured = polygons.selectExpr("*", "flatten(rings) AS points", f"{area_and_centroid('rings')} AS mass")
+    """Add the `outline_hash`, size, bounding box, area and centroid of the polygon in the column `rings`.
+
+    Area and centroid subtract every hole in full, so they cannot be trusted where `holes_may_overlap`.
+    """
+    hole_boxes = f"transform(slice(rings, 2, size(rings)), hole -> struct({', '.join(bounds('hole'))}))"
+    measured = polygons.selectExpr(
+        "*", "flatten(rings) AS points", f"{hole_boxes} AS holes", f"{area_and_centroid('rings')} AS mass"
+    )
     sizes = ["array_size(rings) AS n_rings", "array_size(points) AS n_points"]
-    return measured.selectExpr(*polygons.columns, *sizes, *bounds("points"), "mass.*")
+    doubt = f"(size(holes) > {MAX_COMPARED} OR {any_boxes_overlap('holes')}) IS TRUE AS holes_may_overlap"
+    identity = "xxhash64(rings) AS outline_hash"
+    return measured.selectExpr(*polygons.columns, identity, *sizes, *bounds("points"), "mass.*", doubt)
 
 
 def load_polygons(shapes: DataFrame) -> DataFrame:

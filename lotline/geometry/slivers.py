@@ -1,58 +1,95 @@
-"""Closing the thin gaps and overlaps between neighbouring parcels."""
+"""Closing the thin gaps and overlaps between neighbouring parcels.
+
+The work is done on distinct corners and edges, and the outcome is joined back to every polygon that
+has them, so an outline costs the same however often it was drawn.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.polygons import bounds, edge_distance, share_along, turn
+from lotline.functions.polygons import bounds, edge_distance, share_along
 from lotline.geometry.grid import points_in_boxes
-from lotline.geometry.ground import split_off_piles
-from lotline.geometry.shapes import MIN_THICKNESS, POLYGON_KEY, polygon_rings, ring_edges
+from lotline.geometry.shapes import MIN_THICKNESS, POLYGON_KEY, has_area, polygon_rings, ring_edges
+from lotline.operators.pairing import block_join
 from lotline.operators.partitioning import first_row, skew_join
 from lotline.sources.scratch import materialize
 
+# Corners are sorted into cells of which this many span the tolerance. Above the root of 2, a cell's
+# corners are all within reach of each other; up to 2, reach ends two cells away.
+CELLS_PER_TOLERANCE = 1.5
+
+_PINS = ("min(first_pin) AS first_pin", "max(last_pin) AS last_pin")
+_OF_SEVERAL_PARCELS = "least(first_pin, other.first_pin) < greatest(last_pin, other.last_pin)"
+
 
 def close_slivers(polygons: DataFrame, tolerance: float) -> DataFrame:
     """`shape_id, polygon_no, rings` of the polygons that must change to meet their neighbours exactly.
 
-    Corners of different parcels within `tolerance` of each other move onto the lowest of them. A
-    corner that lies just beside the middle of another parcel's edge is inserted into that edge.
-    No border moves farther than `tolerance`. The outlines in a pile contradict one another, so none
-    of them counts as a border.
+    Corners of different parcels that lie close together move onto the most central of them, the lowest
+    on a tie. A corner that then lies just beside the middle of another parcel's edge is inserted into
+    that edge. Neither step moves a border farther than `tolerance`.
     """
-    borders, _ = split_off_piles(polygons)
-    edges = materialize(ring_edges(polygon_rings(borders)).select(*POLYGON_KEY, "pin", "ring_no", "edge_no", "a", "b"))
-    misses = _near_misses(edges, tolerance)
-    moves = materialize(_corner_moves(misses.where("near_end IS NOT NULL")))
-    beside_edge = skew_join(misses.where("near_end IS NULL"), moves, "corner", "left_anti")
-    inserted = first_row(beside_edge, [*POLYGON_KEY, "corner"], ["gap", "ring_no", "edge_no"])
-    moved = skew_join(edges.withColumnRenamed("a", "corner"), moves, "corner")
-    return _rewrite_rings(polygons, moved, inserted)
+    borders = polygons.where(F.col("pin").isNotNull() & (has_area() | F.col("holes_may_overlap")))
+    edges = ring_edges(polygon_rings(borders)).selectExpr(
+        *POLYGON_KEY, "ring_no", "edge_no", "a", "b", "pin AS first_pin", "pin AS last_pin"
+    )
+    edges = materialize(edges)
+    moves = materialize(_corner_moves(materialize(_with_pins(edges, "a AS corner")), tolerance))
 
+    snapped = edges.withColumn("corner", F.col("a"))
+    for end in "ab":
+        snapped = skew_join(snapped, moves.toDF(end, "target"), end, "left")
+        snapped = snapped.withColumn(end, F.coalesce("target", end)).drop("target")
+    snapped = materialize(snapped)
+    beside = block_join(snapped.drop("corner"), materialize(_near_misses(snapped, tolerance)), ["a", "b"])
+    inserted = first_row(beside, [*POLYGON_KEY, "corner"], ["gap", "ring_no", "edge_no"])
+    return _rewrite_rings(polygons, snapped.where("a != corner").withColumnRenamed("a", "target"), inserted)
+
+
+def _with_pins(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct keys, each with the range of the pins that have it."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, _PINS))
 
-def _near_misses(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Each edge with the other parcels' corners that just miss it, and the `near_end` they just miss, if any."""
-    corners = edges.groupBy("a.x", "a.y").agg(F.min("pin").alias("first_pin"), F.max("pin").alias("last_pin"))
-    boxes = edges.selectExpr("*", *bounds("array(a, b)"))
-    roughly_near = materialize(
-        points_in_boxes(corners.selectExpr("*", "struct(x, y) AS corner"), boxes, tolerance)
-        .where("corner != a AND corner != b AND (pin != first_pin OR pin != last_pin)")
-        .where(f"abs({turn('a', 'b', 'corner')}) <= {tolerance} * (xmax - xmin + ymax - ymin)")
-    )
-    measured = roughly_near.selectExpr(
-        "*",
-        f"{share_along('x', 'y', 'a', 'b')} AS share",
-        f"{edge_distance('x', 'y', 'a', 'b')} AS gap",
-        f"""CASE WHEN hypot(x - a.x, y - a.y) <= {tolerance} THEN a
-                 WHEN hypot(x - b.x, y - b.y) <= {tolerance} THEN b END AS near_end""",
-    )
-    return measured.where(f"near_end IS NOT NULL OR gap BETWEEN {MIN_THICKNESS} AND {tolerance}")
 
+def _corner_moves(corners: DataFrame, tolerance: float) -> DataFrame:
+    """`corner, target`. A target never moves itself, so moves cannot add up along a chain of corners.
 
-def _corner_moves(misses: DataFrame) -> DataFrame:
-    """`corner, target`. A target never moves itself, so moves cannot add up along a chain of corners."""
-    wishes = misses.groupBy(F.expr("greatest(corner, near_end) AS corner"))
-    wishes = wishes.agg(F.expr("min(least(corner, near_end)) AS target"))
-    return skew_join(wishes, wishes.selectExpr("corner AS target"), "target", "left_anti")
+    Only the lowest corner of each small cell, its *leader*, can be a target. A corner therefore has at
+    most 25 to choose from, however many others crowd around it.
+    """
+    cell = [f"floor(corner.{axis} * {CELLS_PER_TOLERANCE / tolerance}D) AS cell_{axis}" for axis in "xy"]
+
+    def within_reach(rows: DataFrame, others: DataFrame) -> DataFrame:
+        around = others.selectExpr("struct(*) AS other", *cell)
+        for axis in "xy":
+            around = around.withColumn(f"cell_{axis}", F.expr(f"explode(sequence(cell_{axis} - 2, cell_{axis} + 2))"))
+        pairs = skew_join(rows.selectExpr("*", *cell), around, ["cell_x", "cell_y"])
+        gap = "hypot(corner.x - other.corner.x, corner.y - other.corner.y)"
+        return pairs.where(f"{gap} <= {tolerance}D AND (corner = other.corner OR {_OF_SEVERAL_PARCELS})")
+
+    leaders = corners.groupBy(*map(F.expr, cell)).agg(F.min("corner").alias("corner"), *map(F.expr, _PINS))
+    leaders = materialize(leaders.select(*corners.columns))
+    ranked = within_reach(leaders, leaders).groupBy(*corners.columns).count()
+    contested = ranked.where("count > 1 OR first_pin < last_pin")
+    ranked = materialize(contested.selectExpr(*corners.columns, "struct(-count AS remoteness, corner) AS rank"))
+    contests = within_reach(ranked, ranked).groupBy(*ranked.columns).agg(F.min("other.rank").alias("best"))
+    targets = materialize(contests.where("rank = best"))
+
+    movable = skew_join(corners, targets.select("corner"), "corner", "left_anti")
+    return within_reach(movable, targets).groupBy("corner").agg(F.expr("min(other.rank).corner AS target"))
+
+
+def _near_misses(edges: DataFrame, tolerance: float) -> DataFrame:
+    """Each distinct edge with the other parcels' corners that just miss it away from its ends."""
+    corners = _with_pins(edges, "a AS corner").selectExpr("corner", "corner.*", "struct(first_pin, last_pin) AS other")
+    boxes = _with_pins(edges.where("a != b"), "a", "b").selectExpr("*", *bounds("array(a, b)"))
+    clear_of_ends = f"least(hypot(x - a.x, y - a.y), hypot(x - b.x, y - b.y)) > {tolerance}D"
+    return (
+        points_in_boxes(materialize(corners), materialize(boxes), tolerance)
+        .where(f"{_OF_SEVERAL_PARCELS} AND {clear_of_ends}")
+        .selectExpr("a", "b", "corner", f"{share_along(*'xyab')} AS share", f"{edge_distance(*'xyab')} AS gap")
+        .where(f"gap BETWEEN {MIN_THICKNESS} AND {tolerance}D")
+    )
 
 
 def _rewrite_rings(polygons: DataFrame, moved: DataFrame, inserted: DataFrame) -> DataFrame:

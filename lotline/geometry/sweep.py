@@ -11,12 +11,13 @@ stretches are covered. Near-coincident edges may be sorted either way, but that
 sliver between them, which makes the method safe in floating point.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.polygons import between, consecutive, signed_area
 from lotline.geometry.shapes import polygon_rings, ring_edges
 from lotline.operators.partitioning import skew_join, spread
+from lotline.sources.scratch import materialize, materialize_if_any
 
 X_COLUMNS = ("x0", "x1")
 Y_COLUMNS = ("low0", "low1", "high0", "high1")
@@ -25,6 +26,8 @@ TRAPEZOID_AREA = "(x1 - x0) * (high0 - low0 + (high1 - low1)) / 2"
 # A tile is about this many edges wide and this many polygons high, for the group's typical polygon.
 TILE_EDGES = 16
 TILE_POLYGONS = 2
+# A tile with more edges than this is cut into smaller ones, if its polygons are small enough to gain from that.
+MAX_TILE_EDGES = 4096
 # Within a tile, edges are first sorted into runs of this many slabs, so that no slab scans them all.
 RUN_SLABS = 32
 
@@ -32,48 +35,71 @@ RUN_SLABS = 32
 MERGE_GAP = 1e-7
 MIN_HEIGHT = 1e-9
 
-
-def needs_union() -> Column:
-    """An aggregate over the polygon table: whether a group has several polygons or holes, which may overlap."""
-    return F.expr("count(*) > 1 OR max(n_rings) > 2").alias("needs_union")
+_BORDERS = ("west", "east", "south", "north")
 
 
 def tile_grids(polygons: DataFrame, key: str) -> DataFrame:
-    """For each group of the polygon table: `needs_union`, and the origin and tile size of its grid.
+    """Each group's `n_polygons`, `n_rings` and `n_points`, and its grid's origin and tile size.
 
     Tiles follow the root mean square size of the group's own polygons. Whatever the mix of sizes,
     the number of (edge, tile) pairs then stays proportional to the number of edges.
     """
-
-    def tile_size(extent: str) -> str:
-        return f"pow(2, ceil(log2(sqrt(sum(n_points * pow({extent}, 2)) / sum(n_points)))))"
-
     return polygons.groupBy(key).agg(
-        needs_union(),
+        F.expr("count(*) AS n_polygons"),
+        F.expr("sum(n_rings) AS n_rings"),
+        F.expr("sum(n_points) AS n_points"),
         F.expr("min(xmin) AS origin_x"),
         F.expr("min(ymin) AS origin_y"),
-        F.expr(f"{tile_size(f'{TILE_EDGES} * (xmax - xmin) / n_points')} AS tile_width"),
-        F.expr(f"{tile_size(f'{TILE_POLYGONS} * (ymax - ymin)')} AS tile_height"),
+        F.expr(f"{_tile_size(f'{TILE_EDGES} * (xmax - xmin) / n_points', 'n_points')} AS tile_width"),
+        F.expr(f"{_tile_size(f'{TILE_POLYGONS} * (ymax - ymin)', 'n_points')} AS tile_height"),
     )
 
 
 def sweep(polygons: DataFrame, grids: DataFrame, key: str, even_odd: bool = False) -> DataFrame:
-    """The trapezoids of every group that has a row in `grids`.
+    """The trapezoids of every group that has a row in `grids`, some stored rows of `tile_grids`.
 
     They are given relative to the group's `origin_x` and `origin_y`, which keeps sums over them
     precise; see `on_map`. With `even_odd`, every edge switches between inside and outside, which
     gives a meaning to rings that cross.
     """
-    placed = skew_join(polygons.select(key, "rings", "ymin", "ymax"), grids.drop("needs_union"), key).distinct()
+    edges = tiled_edges(polygons, grids, key)
     tiles = (
-        spread(_tile_edges(placed), key, "west", "south")
-        .groupBy(key, "origin_x", "origin_y", "west", "east", "south", "north")
+        spread(edges, key, "west", "south")
+        .groupBy(key, "origin_x", "origin_y", *_BORDERS)
         .agg(F.expr("collect_list(struct(x0, y0, x1, y1, opens)) AS edges"))
     )
     stretches = _covered_stretches(_cut_at_crossings(_cut_at_corners(tiles)), even_odd)
     return stretches.select(key, "origin_x", "origin_y", *X_COLUMNS, *Y_COLUMNS)
 
 
+def tiled_edges(polygons: DataFrame, grids: DataFrame, key: str) -> DataFrame:
+    """Each edge in every tile of its columns that its polygon reaches, with that tile's four borders.
+
+    Tiles above and below an edge receive it too, so that each can tell on its own what is covered. A
+    crowded tile, as lots beside a huge polygon make, is tiled again to suit what lies in it.
+    """
+    layout = grids.select(key, "origin_x", "origin_y", "tile_width", "tile_height")
+    placed = skew_join(polygons.select(key, "rings", "ymin", "ymax"), layout, key).distinct()
+    edges = _in_tiles(_directed_edges(placed, key))
+    if grids.where(f"n_points > {MAX_TILE_EDGES}").isEmpty():
+        return edges
+
+    tile, size = [key, *_BORDERS], ["tile_width", "tile_height"]
+    width = _tile_size(f"{TILE_EDGES // 4} * (least(x1, east) - greatest(x0, west))")
+    height = _tile_size(f"{TILE_POLYGONS} * (least(top, north) - greatest(bottom, south))")
+    while True:
+        edges = materialize(edges)
+        contents = edges.groupBy(*tile, *size).agg(
+            F.expr("count(*) AS n_edges"), F.expr(f"{width} AS width"), F.expr(f"{height} AS height")
+        )
+        crowded = contents.where(f"n_edges > {MAX_TILE_EDGES} AND (width < tile_width OR height < tile_height)")
+        crowded = materialize_if_any(crowded.select(*tile, "width", "height"))
+        if crowded is None:
+            return edges
+        finer = {name: F.least(name, name.removeprefix("tile_")) for name in size}
+        edges = _in_tiles(skew_join(edges, crowded, tile, "left").withColumns(finer).select(*edges.columns))
+
+
 def on_map(trapezoids: DataFrame) -> DataFrame:
     """Shift the result of `sweep` back to map coordinates, dropping slabs too thin to have a width there."""
     shifted = {name: F.expr(f"origin_x + {name}") for name in X_COLUMNS}
@@ -83,37 +109,49 @@ def on_map(trapezoids: DataFrame) -> DataFrame:
 
 def region_trapezoids(polygons: DataFrame, key: str) -> DataFrame:
     """The trapezoids of every group of a stored table of polygons, in map coordinates."""
-    return on_map(sweep(polygons, tile_grids(polygons, key), key))
+    return on_map(sweep(polygons, materialize(tile_grids(polygons, key)), key))
+
 
+def _tile_size(extent: str, weight: str = "1") -> str:
+    """The root mean square of the extents, rounded up to a power of two so that finer tiles nest in coarser ones."""
+    return f"pow(2, ceil(log2(sqrt(sum({weight} * pow({extent}, 2)) / sum({weight})))))"
 
-def _tile_edges(polygons: DataFrame) -> DataFrame:
-    """Each edge, from left to right, in every tile of its columns that its polygon reaches.
 
-    An edge `opens` if its polygon lies above it. Tiles above and below an edge receive it too, so
-    that each tile can tell on its own what is covered. Vertical edges carry no information.
+def _directed_edges(polygons: DataFrame, key: str) -> DataFrame:
+    """Each edge from left to right, with its polygon's `bottom` and `top`, in a tile that has no borders yet.
+
+    An edge `opens` if its polygon lies above it. Vertical edges carry no information.
     """
     rings = polygon_rings(polygons).selectExpr("*", f"({signed_area('ring')} > 0) = (ring_no = 0) AS filled_on_left")
-    edges = (
-        ring_edges(rings)
-        .selectExpr(
-            "*",
-            "least(a, b).x - origin_x AS x0",
-            "least(a, b).y - origin_y AS y0",
-            "greatest(a, b).x - origin_x AS x1",
-            "greatest(a, b).y - origin_y AS y1",
-            "(a.x < b.x) = filled_on_left AS opens",
-        )
-        .where("x0 < x1")
+    edges = ring_edges(rings).selectExpr(
+        key,
+        "origin_x",
+        "origin_y",
+        "tile_width",
+        "tile_height",
+        "least(a, b).x - origin_x AS x0",
+        "least(a, b).y - origin_y AS y0",
+        "greatest(a, b).x - origin_x AS x1",
+        "greatest(a, b).y - origin_y AS y1",
+        "(a.x < b.x) = filled_on_left AS opens",
+        "ymin - origin_y AS bottom",
+        "ymax - origin_y AS top",
+        *(f"double(NULL) AS {border}" for border in _BORDERS),
     )
+    return edges.where("x0 < x1")
+
+
+def _in_tiles(edges: DataFrame) -> DataFrame:
+    """Deal each edge out to the tiles of `tile_width` and `tile_height` within its present tile."""
 
     def tiles_between(low: str, high: str, size: str) -> str:
-        return f"explode(sequence(floor(({low}) / {size}), ceil(({high}) / {size}) - 1))"
+        return f"explode(sequence(floor({low} / {size}), ceil({high} / {size}) - 1))"
 
     return (
-        edges.selectExpr("*", f"{tiles_between('x0', 'x1', 'tile_width')} AS tile_x")
-        .selectExpr("*", f"{tiles_between('ymin - origin_y', 'ymax - origin_y', 'tile_height')} AS tile_y")
+        edges.selectExpr("*", f"{tiles_between('greatest(x0, west)', 'least(x1, east)', 'tile_width')} AS tile_x")
+        .selectExpr("*", f"{tiles_between('greatest(bottom, south)', 'least(top, north)', 'tile_height')} AS tile_y")
         .selectExpr(
-            "*",
+            *(name for name in edges.columns if name not in _BORDERS),
             "tile_x * tile_width AS west",
             "(tile_x + 1) * tile_width AS east",
             "tile_y * tile_height AS south",
