@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.times import local_time
-from lotline.sources.published import KeyedTable, Publication, PublishedTable
-from lotline.sources.tables import SourceError
-
-APPLICATION = "geocoder"
+from lotline.rules import APPLICATION
+from lotline.sources.keyed import KeyedTable
+from lotline.sources.published import Publication, PublishedTable
+from lotline.sources.schemas import BASE_PERMIT
+from lotline.sources.scratch import materialize_if_any
+from lotline.sources.tables import PermitRecords, SourceError, read_table
 
 # The tables that jobs upsert into, with their keys.
 TABLE_KEYS = {
@@ -23,14 +25,21 @@ TABLE_KEYS = {
     "edit_bursts": ["base_id", "first_at"],
     "edit_locations": ["base_id"],
     "edit_slots": ["base_id", "slot"],
+    "edit_tallies": ["edit_day", "edit_id"],
     "first_finals": ["permit_no"],
+    "lookups/addresses": ["lookup_key"],
+    "lookups/centroids": ["pin"],
+    "lookups/open_projects": ["base_id"],
+    "lookups/unreadable_shapes": ["pin", "shape_id"],
     "parcel_centroids": ["pin"],
-    "parcel_polygons": ["shape_id", "polygon_no"],
+    "parcel_polygons": ["pin", "shape_id", "polygon_no"],
     "shape_quarantine": ["shape_id"],
     "site_edit_quarantine": ["edit_id"],
     "site_states": ["object_id"],
 }
 
+_REJECT = ["source", "record_key", "reason"]
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -55,6 +64,21 @@ class Outputs:
         """The permit table with its stored locations."""
         return self.keyed("base_permit")
 
+    def continues_published(self, from_published: bool | None) -> bool:
+        """Whether a job starts from the published permit table: as it was told, or else if there is one."""
+        return self.permits().exists if from_published is None else from_published
+
+    def starting_permits(self, input_dir: str, from_published: bool | None = None) -> DataFrame:
+        """The permit table that a job starts from: the published one, or that in `input_dir`."""
+        if self.continues_published(from_published):
+            return self.permits().read().select(*BASE_PERMIT.columns)
+        return read_table(self.spark, input_dir, BASE_PERMIT)
+
+    def starting_records(self, input_dir: str, from_published: bool | None = None) -> PermitRecords:
+        """The permit office's tables in `input_dir`, around the `starting_permits`."""
+        records = PermitRecords.read(self.spark, input_dir)
+        return records.with_permits(self.permits().read()) if self.continues_published(from_published) else records
+
     def errors(self, run_at: datetime) -> "RunErrors":
         """One run's share of the error table."""
         return RunErrors(self, run_at)
@@ -76,15 +100,22 @@ class RunErrors:
 
     def record(self, rejects: DataFrame, detail: str | None = None) -> None:
         """Append the `source, record_key, reason` rows that an earlier try of this run has not logged already."""
+        if self.outputs.table("errors").exists:
+            rejects = rejects.join(self.read(), _REJECT, "left_anti")
+        self._append(rejects, detail)
+
+    def record_new(self, rejects: DataFrame) -> None:
+        """Append the rows that no run has logged. For streams, whose replays come under a new time."""
         table = self.outputs.table("errors")
-        if table.exists:
-            rejects = rejects.join(self.read(), ["source", "record_key", "reason"], "left_anti")
-        table.append(
+        unlogged = materialize_if_any(rejects.join(table.read(), _REJECT, "left_anti") if table.exists else rejects)
+        if unlogged is not None:
+            self._append(unlogged)
+
+    def _append(self, rejects: DataFrame, detail: str | None = None) -> None:
+        self.outputs.table("errors").append(
             rejects.select(
                 F.lit(APPLICATION).alias("application"),
-                "source",
-                "record_key",
-                "reason",
+                *_REJECT,
                 local_time(self.run_at).alias("run_at"),
                 F.lit(detail).cast("string").alias("detail"),
             )

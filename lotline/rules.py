@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+# The name under which the jobs sign their rows in the error tables.
+APPLICATION = "geocoder"
+
 
 @dataclass(frozen=True)
 class EligibilityRules:

@@ -17,6 +17,16 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._entry(name))
 
+    def size(self) -> int:
+        """The bytes in all its files."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def edition(self) -> str:
+        """A mark that changes when files are added or removed, or when the folder, or a single file, is replaced."""
+        path = self._hadoop_path(self.path)
+        contents, status = self._fs.getContentSummary(path), self._fs.getFileStatus(path)
+        return f"{contents.getFileCount()}:{contents.getLength()}:{status.getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
@@ -36,7 +46,11 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Move a file or folder within this folder, never replacing anything."""
+        """Move a file or folder within this folder, unless the new name is taken.
+
+        HDFS refuses a taken name in the same step. Local disks and object stores do not, so on those two
+        writers that race for one name can both succeed: run only one writer per table there.
+        """
         target = self._entry(new_name)
         if self._fs.exists(target):
             raise FileExistsError(f"{self.path}/{new_name}")

@@ -9,20 +9,16 @@ import json
 import logging
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotline.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
-# Marks the rows of an upsert that delete their key.
-REMOVED = "_removed"
 MAX_ADDITIONS = 16
 
 
@@ -30,7 +26,7 @@ class Publication:
     """A versioned list of folders, with notes that are published along with them.
 
     An instance sees the version that was newest when it was made, plus what it publishes itself.
-    Publishing over another writer's newer version raises `FileExistsError`.
+    Publishing over another writer's newer version raises `FileExistsError`, within the limits of `Folder.rename`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -86,7 +82,9 @@ class Publication:
 class PublishedTable(Publication):
     """A Parquet table that is replaced or appended to in one step.
 
-    When more than `max_additions` parts have been added to the first, they are folded into one.
+    When more than `max_additions` parts have been added to the first, the newest are folded into one,
+    back to the oldest part that they have outgrown together. A row is thus rewritten only a few times,
+    and the whole table only when the additions are as large as it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_additions: int = MAX_ADDITIONS):
@@ -118,14 +116,28 @@ class PublishedTable(Publication):
 
     def add_part(self, part: str, **notes: Any) -> None:
         """Publish a staged part after the existing ones. Notes that are not given carry over."""
-        first, *additions = *self.parts, part
-        if len(additions) > self._max_additions:
-            additions = [self.stage(self._combined([self.folder_of(addition) for addition in additions]))]
-        self.publish([first, *additions], **self.notes | notes)
+        parts, notes = [*self.parts, part], self.notes | notes
+        if len(parts) <= self._max_additions + 1:
+            self.publish(parts, **notes)
+            return
+        folders = [self.folder_of(name) for name in parts]
+        sizes = [Folder(self.spark, folder).size() for folder in folders]
+        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
+        if first == 0:
+            self._rewrite(folders, notes)
+        else:
+            self.publish([*parts[:first], self.stage(self._combined(folders[first:]))], **notes)
+
+    def add_notes(self, **notes: Any) -> None:
+        """Publish the same rows with these notes in addition to the others."""
+        self.publish(self.parts, **self.notes | notes)
 
     def compact(self) -> None:
         """Rewrite the table as a single part."""
-        self.replace(self.read(), **self.notes)
+        self._rewrite(self.folders(), self.notes)
+
+    def _rewrite(self, folders: Sequence[str], notes: dict[str, Any]) -> None:
+        self.replace(self._combined(folders), **notes)
 
     def _combined(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(*folders)
@@ -134,48 +146,5 @@ class PublishedTable(Publication):
         return StructType.fromJson(self.notes["schema"])
 
 
-class KeyedTable(PublishedTable):
-    """A table with one row per key, in which changing some rows costs only writing those rows.
-
-    The first part holds the full table and each later part one upsert; reads merge them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_additions: int = MAX_ADDITIONS):
-        super().__init__(spark, path, max_additions)
-        self.key = list(key)
-
-    def read(self) -> DataFrame:
-        """The newest row of every key that has not been removed."""
-        full, *upserts = self.folders()
-        rows = self._read_folders(full)
-        if upserts:
-            untouched = rows.join(self._read_folders(*upserts), self.key, "left_anti")
-            rows = self._combined(upserts).unionByName(untouched)
-        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
-
-    def read_part(self, part: str) -> DataFrame:
-        """The rows of one part, whether or not later ones have replaced them."""
-        return self._read_folders(self.folder_of(part)).drop(REMOVED)
-
-    def upsert(self, rows: DataFrame, remove_where: str = "false") -> None:
-        """Insert or replace the rows; those that meet `remove_where` delete their key instead.
-
-        No key may come twice or be NULL.
-        """
-        part = self.stage(rows.withColumn(REMOVED, F.expr(remove_where)))
-        self.add_part(part, schema=rows.schema.jsonValue())
-
-    def _read_folders(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self._schema().add(REMOVED, "boolean")).parquet(*folders)
-
-    def _combined(self, folders: Sequence[str]) -> DataFrame:
-        """The newest row of each key in a series of upserts, removals included."""
-        if len(folders) == 1:
-            return self._read_folders(*folders)
-        aged = [self._read_folders(folder).withColumn("_age", F.lit(-i)) for i, folder in enumerate(folders)]
-        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-        return reduce(DataFrame.union, aged).withColumn("_age", rank).where("_age = 1").drop("_age")
-
-
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

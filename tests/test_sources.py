@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,7 +12,8 @@ from pyspark.errors import SparkRuntimeException
 from lotline.plans.loads import load_csv, load_snapshot
 from lotline.plans.outputs import Outputs
 from lotline.sources.delimited import write_csv
-from lotline.sources.published import KeyedTable, Publication, PublishedTable
+from lotline.sources.keyed import KeyedTable
+from lotline.sources.published import Publication, PublishedTable
 from lotline.sources.schemas import BASE_PERMIT, INSPECTION_TYPE, MAP_TABLES, PERMIT_TABLES
 from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.tables import SourceError, read_table, table_path
@@ -74,6 +76,19 @@ def test_upserts_survive_folding_and_compaction(spark, tmp_path):
     assert (tuples(table.read()), len(table.parts)) == (sorted(expected.items()), 1)
 
 
+def test_small_upserts_leave_a_large_table_alone_and_lookups_skip_its_files(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], max_additions=2)
+    table.replace_in_buckets(materialize(spark.range(50_000).selectExpr("id", "0 AS step")))
+    full = table.parts[0]
+    for step in range(1, 4):
+        table.upsert(spark.range(step, step + 1).selectExpr("id", f"{step} AS step"))
+    assert table.parts[0] == full and len(table.parts) == 2
+    for key, step in ((2, 2), (77, 0)):
+        found = table.look_up(spark.range(key, key + 1))
+        assert tuples(found) == [(key, step)]
+        assert re.search(r"PartitionFilters: \[[^]]*key_bucket#\d+ = ", found._jdf.queryExecution().toString())
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         file = Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
