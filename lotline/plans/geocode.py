@@ -1,4 +1,8 @@
-"""The geocoding run over folders of Parquet tables, and the reports that go with it."""
+"""The geocoding run over folders of Parquet tables, and the reports that go with it.
+
+Every job starts from the permit table that is published in `output_dir` if there is one, so that none
+undoes another's work. `from_published=False` starts over from the table in `input_dir` instead.
+"""
 
 from datetime import datetime
 
@@ -16,9 +20,8 @@ from lotline.operators.run_reports import unresolved_permits
 from lotline.plans.lookups import Geocoding, Lookups
 from lotline.plans.outputs import Outputs
 from lotline.rules import DEFAULT_RULES, EligibilityRules
-from lotline.sources.schemas import BASE_PERMIT
 from lotline.sources.scratch import materialize, scratch_scope
-from lotline.sources.tables import MapLayers, PermitRecords, read_table
+from lotline.sources.tables import MapLayers
 
 
 def run_geocoding(
@@ -27,7 +30,7 @@ def run_geocoding(
     output_dir: str,
     run_at: datetime | None = None,
     rules: EligibilityRules = DEFAULT_RULES,
-    from_published: bool = False,
+    from_published: bool | None = None,
 ) -> DataFrame:
     """Locate all pending permits, publish the updated permit table and return it as read back.
 
@@ -37,32 +40,35 @@ def run_geocoding(
     Args:
         run_at: the local time to stamp on located permits and errors; now by default.
         rules: the cutoff year and the other rules of eligibility.
-        from_published: start from the permit table in `output_dir` instead of the one in `input_dir`,
-            and write only the rows that change.
+        from_published: whether to start from the published table, and write only the rows that change.
     """
     run_at = run_at or datetime.now()
     outputs = Outputs(spark, output_dir)
     permits, errors = outputs.permits(), outputs.errors(run_at)
     with errors.logging_failure(), scratch_scope(spark):
-        records = PermitRecords.read(spark, input_dir)
-        if from_published:
-            records = records.with_permits(permits.read())
+        records = outputs.starting_records(input_dir, from_published)
         geocoding = Geocoding.of_pending(records, MapLayers.read(spark, input_dir), rules).stored()
         errors.record(geocoding.rejects)
-        if from_published:
+        if outputs.continues_published(from_published):
             permits.upsert(changed_permits(records.base_permit, geocoding.changes, run_at))
         else:
             permits.replace(apply_changes(records.base_permit, geocoding.changes, run_at).drop("updated"))
     return permits.read()
 
 
-def run_backfill(spark: SparkSession, input_dir: str, output_dir: str, run_at: datetime | None = None) -> DataFrame:
+def run_backfill(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_at: datetime | None = None,
+    from_published: bool | None = None,
+) -> DataFrame:
     """Locate every permit afresh, also closed and current ones, and publish the table with a flag `updated`."""
     run_at = run_at or datetime.now()
     outputs = Outputs(spark, output_dir)
     errors = outputs.errors(run_at)
     with errors.logging_failure(), scratch_scope(spark):
-        base = read_table(spark, input_dir, BASE_PERMIT)
+        base = outputs.starting_permits(input_dir, from_published)
         lookups = Lookups.of_map(MapLayers.read(spark, input_dir))
         everything = with_lookup_key(base).select(*PENDING_COLUMNS)
         resolved = materialize(resolve_locations(everything, lookups.addresses, lookups.centroids))
@@ -71,34 +77,49 @@ def run_backfill(spark: SparkSession, input_dir: str, output_dir: str, run_at: d
 
 
 def stage_change_set(
-    spark: SparkSession, input_dir: str, output_dir: str, rules: EligibilityRules = DEFAULT_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rules: EligibilityRules = DEFAULT_RULES,
+    from_published: bool | None = None,
 ) -> DataFrame:
     """A dry run: publish what a run would write back as the table `change_set`, and change nothing else."""
+    outputs = Outputs(spark, output_dir)
     with scratch_scope(spark):
-        geocoding = Geocoding.of_pending(PermitRecords.read(spark, input_dir), MapLayers.read(spark, input_dir), rules)
-        return Outputs(spark, output_dir).table("change_set").replace(geocoding.changes)
+        records, layers = outputs.starting_records(input_dir, from_published), MapLayers.read(spark, input_dir)
+        return outputs.table("change_set").replace(Geocoding.of_pending(records, layers, rules).changes)
 
 
 def publish_unresolved_report(
-    spark: SparkSession, input_dir: str, output_dir: str, rules: EligibilityRules = DEFAULT_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rules: EligibilityRules = DEFAULT_RULES,
+    from_published: bool | None = None,
 ) -> DataFrame:
     """Publish the clerks' work list, `unresolved`: the permits that a run cannot locate, and why."""
+    outputs = Outputs(spark, output_dir)
     with scratch_scope(spark):
-        layers = MapLayers.read(spark, input_dir)
-        geocoding = Geocoding.of_pending(PermitRecords.read(spark, input_dir), layers, rules)
+        records, layers = outputs.starting_records(input_dir, from_published), MapLayers.read(spark, input_dir)
+        geocoding = Geocoding.of_pending(records, layers, rules)
         report = unresolved_permits(geocoding.resolved, layers.address_site, geocoding.polygons)
-        return Outputs(spark, output_dir).table("unresolved").replace(report)
+        return outputs.table("unresolved").replace(report)
 
 
 def publish_proposals(
-    spark: SparkSession, input_dir: str, output_dir: str, rules: EligibilityRules = DEFAULT_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rules: EligibilityRules = DEFAULT_RULES,
+    from_published: bool | None = None,
 ) -> DataFrame:
     """Publish `proposals`: a best guess at the location of each permit that a run cannot locate."""
+    outputs = Outputs(spark, output_dir)
     with scratch_scope(spark):
-        records, layers = PermitRecords.read(spark, input_dir), MapLayers.read(spark, input_dir)
+        records, layers = outputs.starting_records(input_dir, from_published), MapLayers.read(spark, input_dir)
         unresolved = Geocoding.of_pending(records, layers, rules).resolved.where(~is_located())
         permits = materialize(records.base_permit.join(unresolved, "base_id", "left_semi"))
         guesses = materialize(repair_parcel_numbers(permits, layers.parcel_shape))
         centroids = parcel_centroids(load_ground(rows_matching(layers.parcel_shape, guesses, "pin")))
         proposals = propose_locations(permits, layers.address_site, skew_join(guesses, centroids, "pin"))
-        return Outputs(spark, output_dir).table("proposals").replace(proposals)
+        return outputs.table("proposals").replace(proposals)

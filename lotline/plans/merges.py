@@ -10,14 +10,17 @@ from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.tables import read_table, read_tables
 
 
-def merge_permit_feed(spark: SparkSession, input_dir: str, output_dir: str, from_published: bool = False) -> DataFrame:
+def merge_permit_feed(
+    spark: SparkSession, input_dir: str, output_dir: str, from_published: bool | None = None
+) -> DataFrame:
     """Upsert the whole `permit_edit` feed into the permit table, publish it and return it as read back.
 
-    With `from_published`, the edits go into the table in `output_dir` instead of the one in
-    `input_dir`, and only the edited rows are written.
+    If a table is published in `output_dir`, the edits go into that one and only the edited rows are
+    written. `from_published=False` starts over from the table in `input_dir`.
     """
-    permits, feed = Outputs(spark, output_dir).permits(), read_table(spark, input_dir, PERMIT_EDIT)
-    if from_published:
+    outputs = Outputs(spark, output_dir)
+    permits, feed = outputs.permits(), read_table(spark, input_dir, PERMIT_EDIT)
+    if outputs.continues_published(from_published):
         edited = rows_matching(permits.read().select(*BASE_PERMIT.columns), feed, "base_id")
         permits.upsert(edits.merge_permit_edits(edited, feed))
     else:

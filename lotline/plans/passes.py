@@ -12,7 +12,6 @@ from lotline.operators.rejects import permit_rejects, shape_rejects
 from lotline.plans.lookups import Lookups
 from lotline.plans.outputs import Outputs
 from lotline.rules import DEFAULT_RULES, EligibilityRules
-from lotline.sources.schemas import BASE_PERMIT
 from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.tables import MapLayers, PermitRecords
 
@@ -24,6 +23,8 @@ class ResumableRun:
     Each pass is then one upsert into the permit table. The same manifest publishes the upsert and
     records the pass as done, so no stop can lose a pass or save one twice. Passes follow the plan
     rather than what is still pending, so permits that cannot be located hold nothing up.
+
+    The run starts from the published permit table if there is one, and planning changes none of its rows.
     """
 
     def __init__(
@@ -41,7 +42,8 @@ class ResumableRun:
         self._permits = self._outputs.permits()
         if self._permits.notes.get("run_at") != run_at.isoformat():
             with self._outputs.errors(run_at).logging_failure(), scratch_scope(spark):
-                self._make_plan(PermitRecords.read(spark, input_dir), MapLayers.read(spark, input_dir), rules, n_passes)
+                records, layers = self._outputs.starting_records(input_dir), MapLayers.read(spark, input_dir)
+                self._make_plan(records, layers, rules, n_passes)
 
     @property
     def remaining_passes(self) -> list[int]:
@@ -59,9 +61,11 @@ class ResumableRun:
             pending = pending.where(F.col("base_id") <= borders[pass_no - 1])
         addresses, centroids = (self._plan.table(name).read() for name in ("addresses", "centroids"))
         with scratch_scope(self._spark):
-            resolved = materialize(resolve_locations(pending.select(*PENDING_COLUMNS), addresses, centroids))
+            resolved = materialize(resolve_locations(pending, addresses, centroids))
             self._outputs.errors(self._run_at).record(permit_rejects(resolved))
-            return self._permits.stage(changed_permits(pending.drop("lookup_key"), change_set(resolved), self._run_at))
+            # The rows as they are now: a permit that was edited since planning keeps its edit, and stays stale.
+            current = self._permits.look_up(resolved)
+            return self._permits.stage(changed_permits(current.drop("updated"), change_set(resolved), self._run_at))
 
     def publish(self, pass_no: int, part: str) -> None:
         """Make a staged pass visible and record it as done, in one step."""
@@ -79,8 +83,7 @@ class ResumableRun:
         return union_all(self._permits.read_part(part).withColumn("pass_no", F.lit(int(n))) for n, part in passes)
 
     def _make_plan(self, records: PermitRecords, layers: MapLayers, rules: EligibilityRules, n_passes: int) -> None:
-        pending = pending_permits(records, rules).select(*BASE_PERMIT.columns, "lookup_key")
-        pending = self._plan.table("pending").replace(pending)
+        pending = self._plan.table("pending").replace(pending_permits(records, rules).select(*PENDING_COLUMNS))
         lookups = Lookups.for_permits(layers, pending)
         self._plan.table("addresses").replace(lookups.addresses)
         self._plan.table("centroids").replace(lookups.centroids)
@@ -88,4 +91,5 @@ class ResumableRun:
         shares = [number / n_passes for number in range(1, n_passes + 1)]
         (last_ids,) = pending.agg(F.percentile_approx("base_id", shares)).first()
         borders = (last_ids or [0] * n_passes)[:-1]
-        self._permits.replace(records.base_permit, run_at=self._run_at.isoformat(), pass_borders=borders, passes={})
+        self._permits.create_if_missing(lambda: records.base_permit)
+        self._permits.add_notes(run_at=self._run_at.isoformat(), pass_borders=borders, passes={})
