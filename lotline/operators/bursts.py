@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.eligibility import with_lookup_key
+from lotline.operators.partitioning import skew_join
+from lotline.sources.scratch import materialize
 
 MAX_PAUSE_MINUTES = 10
 
@@ -47,3 +49,22 @@ def edit_bursts(slots: DataFrame, max_pause: int = MAX_PAUSE_MINUTES) -> DataFra
             "last_edit.lookup_key",
         )
     )
+
+
+def rebuilt_bursts(
+    bursts: DataFrame, slots: DataFrame, changed_slots: DataFrame, max_pause: int = MAX_PAUSE_MINUTES
+) -> DataFrame:
+    """The bursts that the changed slots can affect, built again. Those that are gone have no `last_at`.
+
+    Per permit, only the slots from the first to the last such burst are sorted, not its whole history.
+    """
+    reach = f"INTERVAL {max_pause:d} MINUTES"
+    changes = changed_slots.groupBy("base_id").agg(
+        F.expr(f"min(first_at) - {reach} AS since"), F.expr(f"max(last_edit.edited_at) + {reach} AS until")
+    )
+    affected = materialize(skew_join(bursts, changes, "base_id").where("last_at >= since AND first_at <= until"))
+    ends = changed_slots.selectExpr("base_id", "first_at", "last_edit.edited_at AS last_at")
+    spans = ends.union(affected.select(*ends.columns)).groupBy("base_id")
+    spans = spans.agg(F.expr("min(first_at) AS since"), F.expr("max(last_at) AS until"))
+    within = skew_join(slots, spans, "base_id").where("first_at BETWEEN since AND until")
+    return edit_bursts(within, max_pause).join(affected.select("base_id", "first_at"), ["base_id", "first_at"], "full")

@@ -16,7 +16,7 @@ _COUNTED = {
 
 
 def edit_tallies(edits: DataFrame, addresses: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Each edit as its `edit_day` and a 0 or 1 for every count.
+    """Each edit as its `edit_day`, its `edit_id` and a 0 or 1 for every count.
 
     `addresses` and `parcels` hold each `lookup_key` and each `parcel_no` that the map knows, once.
     """
@@ -24,11 +24,10 @@ def edit_tallies(edits: DataFrame, addresses: DataFrame, parcels: DataFrame) ->
     addresses = rows_matching(addresses, edits, "lookup_key").selectExpr("lookup_key", "true AS address_known")
     parcels = rows_matching(parcels, edits, "parcel_no").selectExpr("parcel_no", "true AS parcel_known")
     flagged = skew_join(skew_join(edits, addresses, "lookup_key", "left"), parcels, "parcel_no", "left")
-    return flagged.selectExpr(
-        "to_date(edited_at) AS edit_day", *(f"IF({test}, 1L, 0L) AS {name}" for name, test in _COUNTED.items())
-    )
+    tallies = (f"IF({test}, 1L, 0L) AS {name}" for name, test in _COUNTED.items())
+    return flagged.selectExpr("to_date(edited_at) AS edit_day", "edit_id", *tallies)
 
 
 def daily_totals(tallies: DataFrame) -> DataFrame:
-    """Add up `edit_tallies`, and any earlier totals among them, per day."""
+    """Add up `edit_tallies` per day."""
     return tallies.groupBy("edit_day").agg(*(F.sum(name).alias(name) for name in _COUNTED))

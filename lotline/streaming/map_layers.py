@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.functions.keys import site_key
-from lotline.geometry.centroids import parcel_areas
+from lotline.geometry.growth import totals_of_gains, with_gains
 from lotline.geometry.shapes import parse_shapes, quarantined_shapes, split_polygons
 from lotline.operators.addresses import newest_points
 from lotline.operators.edits import check_site_edits, quarantined_site_edits, site_changes, winning_edits
@@ -52,18 +52,18 @@ def start_address_points(spark: SparkSession, feed: Feed, input_dir: str, output
 def start_parcel_centroids(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Keep `parcel_centroids` current from a feed of added `parcel_shape` rows.
 
-    Overlap must count once across batches, so the polygons are kept in `parcel_polygons` and each
-    touched parcel is measured again from all of its own.
+    Overlap must count once across batches, so the polygons are kept in `parcel_polygons`, each batch's
+    together with the ground that they gained. Polygons that are already there gain nothing on a replay.
     """
     outputs = Outputs(spark, output_dir)
 
     def add_shapes(shapes: DataFrame, _batch_no: int) -> None:
         parsed = materialize(parse_shapes(shapes.distinct()))
         outputs.keyed("shape_quarantine").upsert(quarantined_shapes(parsed))
-        added = parsed.where("status = 'ok' AND pin IS NOT NULL")
+        arrived = materialize(split_polygons(parsed.where("status = 'ok' AND pin IS NOT NULL")))
         polygons = outputs.keyed("parcel_polygons")
-        polygons.upsert(split_polygons(added))
-        touched = materialize(rows_matching(polygons.read(), added, "pin"))
-        outputs.keyed("parcel_centroids").upsert(parcel_areas(touched))
+        earlier = polygons.look_up(arrived) if polygons.exists else arrived.limit(0)
+        polygons.upsert(with_gains(materialize(arrived.join(earlier, polygons.key, "left_anti")), earlier))
+        outputs.keyed("parcel_centroids").upsert(totals_of_gains(polygons.look_up(arrived)))
 
     return feed.start(feed.read(spark, PARCEL_SHAPE), add_shapes)

@@ -9,16 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.ground import load_ground
 from lotline.operators.addresses import address_points
-from lotline.operators.bursts import edit_bursts, edit_slots
-from lotline.operators.eligibility import records_of, with_lookup_key
+from lotline.operators.bursts import edit_bursts, edit_slots, rebuilt_bursts
+from lotline.operators.eligibility import PENDING_COLUMNS, stale_permits, with_lookup_key
 from lotline.operators.entry_quality import daily_totals, edit_tallies
 from lotline.operators.locations import changed_permits, resolve_locations
 from lotline.operators.partitioning import rows_matching
-from lotline.plans.lookups import Geocoding
 from lotline.plans.outputs import Outputs
+from lotline.plans.standing import StandingLookups
 from lotline.rules import DEFAULT_RULES, EligibilityRules
 from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, PARCEL_SHAPE, PERMIT_EDIT
-from lotline.sources.tables import MapLayers, PermitRecords, read_table
+from lotline.sources.scratch import materialize, materialize_if_any
+from lotline.sources.tables import read_table
 from lotline.streaming.feeds import Feed
 
 
@@ -34,17 +35,22 @@ def start_geocoding(
 
     Only the feed's `base_id` is used, so files of new master or associated permits can go into it
     too. Each batch judges its permits by the tables as they are then, so order does not matter and
-    a replay finds nothing stale. `run_at` defaults to each batch's time.
+    a replay finds nothing stale. A bad row is logged once. `run_at` defaults to each batch's time.
+
+    A batch reads only the buckets of the permit table and of the standing lookups that hold its keys.
+    If none of its permits is stale, it reads nothing else and publishes nothing.
     """
     outputs = Outputs(spark, output_dir)
-    outputs.permits().create_if_missing(lambda: read_table(spark, input_dir, BASE_PERMIT))
+    if not outputs.permits().exists:
+        outputs.permits().replace_in_buckets(read_table(spark, input_dir, BASE_PERMIT))
+    lookups = StandingLookups(outputs, input_dir, rules)
 
     def geocode(touched: DataFrame, _batch_no: int) -> None:
         stamp, permits = run_at or datetime.now(), outputs.permits()
-        records = records_of(PermitRecords.read(spark, input_dir).with_permits(permits.read()), touched)
-        geocoding = Geocoding.of_pending(records, MapLayers.read(spark, input_dir), rules).stored()
-        outputs.errors(stamp).record(geocoding.rejects)
-        permits.upsert(changed_permits(records.base_permit, geocoding.changes, stamp))
+        stale = materialize_if_any(stale_permits(permits.look_up(touched)))
+        if stale is not None and (geocoding := lookups.geocode(stale.select(*PENDING_COLUMNS))):
+            outputs.errors(stamp).record_new(geocoding.rejects)
+            permits.upsert(changed_permits(stale.select(*BASE_PERMIT.columns), geocoding.changes, stamp))
 
     return feed.start(feed.read(spark, PERMIT_EDIT).select("base_id"), geocode)
 
@@ -77,8 +83,8 @@ def start_edit_locations(spark: SparkSession, feed: Feed, input_dir: str, output
 def start_daily_match_rates(spark: SparkSession, feed: Feed, input_dir: str, output_dir: str) -> StreamingQuery:
     """Keep `daily_match_rates`: per day, how many edits name a known address or parcel, and how many came late.
 
-    Spark's state drops redeliveries. Each batch is added to the stored counts, and its number is
-    published with them so that a replay is not added again.
+    Each edit's tallies are stored under its id, and the touched days are totalled from those. Neither a
+    redelivery nor a replay, even from a new checkpoint, can therefore count an edit twice.
     """
     outputs = Outputs(spark, output_dir)
     pins = outputs.table("pin_lookup").create_if_missing(
@@ -86,30 +92,29 @@ def start_daily_match_rates(spark: SparkSession, feed: Feed, input_dir: str, out
     )
     addresses = _address_lookup(outputs, input_dir)
 
-    def add_up(edits: DataFrame, batch_no: int) -> None:
-        table = outputs.table("daily_match_rates")
-        if table.notes.get("batch_no") != batch_no:
-            tallies = edit_tallies(edits, addresses, pins)
-            table.replace(daily_totals(tallies.union(table.read()) if table.exists else tallies), batch_no=batch_no)
+    def add_up(edits: DataFrame, _batch_no: int) -> None:
+        tallies, table = outputs.keyed("edit_tallies"), outputs.table("daily_match_rates")
+        added = materialize(edit_tallies(edits.distinct(), addresses, pins))
+        tallies.upsert(added)
+        totals = daily_totals(tallies.look_up(added))
+        table.replace(totals.union(table.read().join(totals, "edit_day", "left_anti")) if table.exists else totals)
 
-    return feed.start(feed.read(spark, PERMIT_EDIT).dropDuplicates(["edit_id"]), add_up)
+    return feed.start(feed.read(spark, PERMIT_EDIT), add_up)
 
 
 def start_edit_bursts(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Keep `edit_bursts`: one row per quick succession of edits to a permit, open ones included.
 
     A session window could only emit a burst after a watermark had ruled out later arrivals. Here the
-    bursts of each touched permit are rebuilt from its time slots, so a late edit can still join two.
+    bursts around the new edits are rebuilt from their time slots, so a late edit can still join two.
     """
     outputs = Outputs(spark, output_dir)
 
     def rebuild(changed_slots: DataFrame, _batch_no: int) -> None:
         slots, table = outputs.keyed("edit_slots"), outputs.keyed("edit_bursts")
         slots.upsert(changed_slots)
-        bursts = edit_bursts(rows_matching(slots.read(), changed_slots, "base_id"))
-        if table.exists:
-            earlier = rows_matching(table.read().select(*table.key), changed_slots, "base_id")
-            bursts = bursts.join(earlier, table.key, "full")
+        stored = table.look_up(changed_slots) if table.exists else edit_bursts(changed_slots.limit(0))
+        bursts = rebuilt_bursts(stored, slots.look_up(changed_slots), changed_slots)
         table.upsert(bursts, remove_where="last_at IS NULL")
 
     return feed.start(edit_slots(feed.read(spark, PERMIT_EDIT)), rebuild)

@@ -69,7 +69,24 @@ def test_only_touched_permits_are_geocoded(job, outputs):
     deliver(*(permit_edit(base_id, base_id, RUN_AT) for base_id in (1, 1, 5, 99)))
     table = outputs.permits()
     assert tuples(table.read(), "base_id", "x") == [(1, 10), *((base_id, None) for base_id in range(2, 7))]
-    assert [table.read_part(part).count() for part in table.parts[1:]] == [1, 0]
+    assert [table.read_part(part).count() for part in table.parts[1:]] == [1]
+
+
+def test_batches_use_only_the_inputs_that_they_need_and_notice_changed_ones(job, outputs, tmp_path):
+    deliver = job(permits.start_geocoding, schemas.PERMIT_EDIT)
+    deliver(permit_edit(1, 1, RUN_AT), permit_edit(2, 4, RUN_AT))
+    rejects = [("base_permit", "4"), ("parcel_shape", "2")]
+    assert tuples(outputs.table("errors").read(), "source", "record_key") == rejects
+
+    version = outputs.permits().version
+    for table in ("inspection", "address_site", "parcel_shape"):
+        (tmp_path / "in" / f"{table}.parquet").write_text("made unreadable for the test")
+    deliver(permit_edit(3, 1, RUN_AT))
+    assert outputs.permits().version == version
+
+    write_town(tmp_path / "in", address_site=[site(2, 30.0, 40.0, house="18")])
+    deliver(permit_edit(4, 4, RUN_AT))
+    assert tuples(outputs.permits().read().where("x IS NOT NULL"), "base_id", "x") == [(1, 10), (4, 30)]
 
 
 def test_late_edit_does_not_overwrite_a_newer_location(job, outputs):
@@ -80,11 +97,13 @@ def test_late_edit_does_not_overwrite_a_newer_location(job, outputs):
     assert tuples(located, "base_id", "edit_id", "x", "source") == [(1, 1, 10, "address"), (2, 4, 0, "none")]
 
 
-def test_daily_counts_take_each_edit_once(job, outputs):
+def test_daily_counts_take_each_edit_once(spark, job, outputs, tmp_path):
     deliver = job(permits.start_daily_match_rates, schemas.PERMIT_EDIT)
     first = permit_edit(1, 1, minute(0))
     deliver(first, first)
     deliver(first, permit_edit(2, 1, minute(0), received_at=minute(3000), street="ELM", parcel_no=None))
+    anew = Feed(str(tmp_path / "feed"), str(tmp_path / "new checkpoint"))
+    permits.start_daily_match_rates(spark, anew, str(tmp_path / "in"), outputs.folder).awaitTermination()
     assert tuples(outputs.table("daily_match_rates").read()) == [(RUN_AT.date(), 2, 1, 1, 1, 1)]
 
 
@@ -122,11 +141,13 @@ def test_later_shape_fills_an_earlier_hole(spark, tmp_path, outputs):
 
     start = partial(map_layers.start_parcel_centroids, spark, output_dir=outputs.folder)
     deliver = deliveries(tmp_path, schemas.PARCEL_SHAPE, start)
-    deliver({"shape_id": 1, "pin": "P", "wkt": polygon(box(10, 10, 20, 20), box(11, 11, 15, 16))})
+    deliver({"shape_id": 1, "pin": "P", "wkt": polygon(box(10, 10, 20, 20), box(11, 11, 15, 16), box(12, 12, 14, 14))})
     assert centroids() == [(15.5, 15.375, 1)]
     patch = {"shape_id": 2, "pin": "P", "wkt": polygon(box(10, 10, 16, 17))}
     deliver(patch, {"shape_id": 3, "pin": "P", "wkt": "POINT (1 2)"})
     assert centroids() == [(15, 15, 2)]
+    deliver({"shape_id": 4, "pin": "P", "wkt": polygon(box(90_010, 10, 90_020, 20))})
+    assert centroids() == [(45_015, 15, 3)]
     assert tuples(outputs.keyed("shape_quarantine").read(), "shape_id", "reason") == [(3, "unsupported")]
 
 
