@@ -4,10 +4,8 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lotline.functions.times import local_time
-from lotline.operators.alerts import gate_checks, new_messages
+from lotline.operators.alerts import backlog_checks, gate_checks, new_messages
 from lotline.operators.eligibility import pending_permits
 from lotline.plans.outputs import Outputs
 from lotline.rules import DEFAULT_POLICY, DEFAULT_RULES, AlertPolicy, EligibilityRules
@@ -45,13 +43,7 @@ def check_backlog(
     due check of a slot queues mail, and repeating a check never does.
     """
     records = PermitRecords.read(spark, input_dir).with_permits(Outputs(spark, output_dir).permits().read())
-    backlog = pending_permits(records, rules).count()
-    checks = spark.range(1).select(
-        F.lit(recipient).alias("recipient"),
-        F.explode(F.array(*map(local_time, sorted(set(run_at))))).alias("run_at"),
-        F.lit(backlog).cast("bigint").alias("backlog"),
-    )
-    gated = gate_checks(checks, policy)
+    gated = gate_checks(backlog_checks(spark, recipient, run_at, pending_permits(records, rules).count()), policy)
     messages = queue_alerts(open_outbox(spark, input_dir, output_dir), gated, policy)
     is_first_due = "due AND run_at = min(run_at) OVER (PARTITION BY slot, due)"
     return gated.join(messages, ["recipient", "slot"], "left").selectExpr(

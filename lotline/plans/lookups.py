@@ -50,9 +50,13 @@ class Geocoding:
     @classmethod
     def of_pending(cls, records: PermitRecords, layers: MapLayers, rules: EligibilityRules = DEFAULT_RULES) -> Self:
         """Locate all pending permits. They keep their `city`, for reports."""
-        pending = materialize(pending_permits(records, rules).select(*PENDING_COLUMNS, "city"))
-        lookups = Lookups.for_permits(layers, pending)
-        return cls(resolve_locations(pending, lookups.addresses, lookups.centroids), lookups.polygons)
+        return cls.of_permits(materialize(pending_permits(records, rules).select(*PENDING_COLUMNS, "city")), layers)
+
+    @classmethod
+    def of_permits(cls, permits: DataFrame, layers: MapLayers) -> Self:
+        """Locate a stored table of permits that have a `lookup_key`."""
+        lookups = Lookups.for_permits(layers, permits)
+        return cls(resolve_locations(permits, lookups.addresses, lookups.centroids), lookups.polygons)
 
     def stored(self) -> Self:
         """The same geocoding computed once, for callers that use it more than once."""
