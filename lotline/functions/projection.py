@@ -5,8 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-US_FOOT = 1200 / 3937
-
 
 @dataclass(frozen=True)
 class TransverseMercator:
@@ -30,13 +28,12 @@ class TransverseMercator:
         n = self._third_flattening
         radius = self.scale * self.equatorial_radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
         to_sphere = {2: n / 2 - 2 * n**2 / 3 + 37 * n**3 / 96, 4: n**2 / 48 + n**3 / 15, 6: 17 * n**3 / 480}
-        to_ellipsoid = {2: 2 * n - 2 * n**2 / 3 - 2 * n**3, 4: 7 * n**2 / 3 - 8 * n**3 / 5, 6: 56 * n**3 / 15}
 
         def series(terms: dict[int, float], term: str) -> str:
             return " + ".join(f"{weight}D * {term.format(k=k)}" for k, weight in terms.items())
 
         east_of_origin = "degrees(atan2(sinh(_east), cos(_north)))"
-        latitude = f"_conformal + {series(to_ellipsoid, 'sin({k} * _conformal)')}"
+        latitude = f"_conformal + {series(_from_conformal(n), 'sin({k} * _conformal)')}"
         in_zone = "abs(_eta) < 0.6 AND abs(_xi) < pi() / 2"
         return (
             points.selectExpr(
@@ -69,5 +66,64 @@ class TransverseMercator:
         return latitude + sum(weight * math.sin(k * latitude) for k, weight in terms.items())
 
 
-# NAD83 / Florida East in US feet (EPSG:2236).
-FLORIDA_EAST_FEET = TransverseMercator(-81.0, 24 + 20 / 60, 0.999941177, 200000.0, 0.0, US_FOOT)
+@dataclass(frozen=True)
+class LambertConic:
+    """A Lambert conformal conic map with two standard parallels, such as an east-west state plane zone.
+
+    Angles are in degrees, the semi-major axis in metres, and the false easting and northing in map units.
+    The formulas are those of Snyder, "Map Projections: A Working Manual", 1987.
+    """
+
+    semi_major_axis: float
+    inverse_flattening: float
+    parallel_1: float
+    parallel_2: float
+    origin_latitude: float
+    origin_longitude: float
+    false_easting: float
+    false_northing: float
+    metres_per_unit: float = 1.0
+
+    def with_degrees(self, points: DataFrame) -> DataFrame:
+        """Add `longitude` and `latitude` to rows with `x` and `y`; NULL in the gap that the unrolled cone leaves."""
+        cone, n = self._cone, 1 / (2 * self.inverse_flattening - 1)
+        equator = self.semi_major_axis / self.metres_per_unit * self._parallel_radius(self.parallel_1) / cone
+        equator *= math.exp(cone * self._isometric(self.parallel_1))
+        apex_y = self.false_northing + equator * math.exp(-cone * self._isometric(self.origin_latitude))
+        east, south = f"(x - ({self.false_easting}D)) / {equator}D", f"({apex_y}D - y) / {equator}D"
+        latitude = " + ".join(f"{weight}D * sin({k} * _conformal)" for k, weight in _from_conformal(n).items())
+        return points.selectExpr(
+            "*",
+            f"degrees(atan2({east}, {south}) / {cone}D) AS _turn",
+            f"pi() / 2 - 2 * atan(pow(hypot({east}, {south}), {1 / cone}D)) AS _conformal",
+        ).selectExpr(
+            *points.columns,
+            f"IF(abs(_turn) <= 180, pmod({self.origin_longitude}D + _turn + 180, 360) - 180, NULL) AS longitude",
+            f"IF(abs(_turn) <= 180, degrees(_conformal + {latitude}), NULL) AS latitude",
+        )
+
+    @property
+    def _cone(self) -> float:
+        """The angle between two meridians on the map, as a share of that on the globe."""
+        first, second = self.parallel_1, self.parallel_2
+        if first == second:
+            return math.sin(math.radians(first))
+        narrowing = math.log(self._parallel_radius(first) / self._parallel_radius(second))
+        return narrowing / (self._isometric(second) - self._isometric(first))
+
+    @property
+    def _eccentricity(self) -> float:
+        return math.sqrt(2 * self.inverse_flattening - 1) / self.inverse_flattening
+
+    def _parallel_radius(self, latitude: float) -> float:
+        angle = math.radians(latitude)
+        return math.cos(angle) / math.sqrt(1 - (self._eccentricity * math.sin(angle)) ** 2)
+
+    def _isometric(self, latitude: float) -> float:
+        angle = math.radians(latitude)
+        return math.asinh(math.tan(angle)) - self._eccentricity * math.atanh(self._eccentricity * math.sin(angle))
+
+
+def _from_conformal(n: float) -> dict[int, float]:
+    """The weights of sin(k * conformal latitude) that lead to the true latitude, for a third flattening of n."""
+    return {2: 2 * n - 2 * n**2 / 3 - 2 * n**3, 4: 7 * n**2 / 3 - 8 * n**3 / 5, 6: 56 * n**3 / 15}

@@ -6,9 +6,9 @@ from lotline.geometry import adjacency, centroids, crossings, overlay, simplify
 from lotline.geometry.ground import load_ground
 from lotline.geometry.shapes import load_polygons, parse_shapes
 from lotline.plans import loads, map_exports
-from lotline.sources.schemas import PARCEL_SHAPE
+from lotline.sources.schemas import PARCEL_SHAPE, PARCEL_TRACING
 from lotline.sources.scratch import scratch_path
-from lotline.sources.tables import read_table
+from lotline.sources.tables import read_table, read_tables
 
 
 def parcel_shape_load(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,6 +61,12 @@ def parcel_shape_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     return map_exports.publish_repaired_shapes(read_table(spark, input_dir, PARCEL_SHAPE), scratch_path(spark))
 
 
+def traced_parcel_merge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The parcel layer together with the hand-traced outlines that it lacks, all repaired and fitted to each other."""
+    surveyed, traced = read_tables(spark, input_dir, PARCEL_SHAPE, PARCEL_TRACING)
+    return map_exports.publish_repaired_shapes(surveyed.union(traced), scratch_path(spark))
+
+
 def simplified_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The outlines thinned for display, within one map unit of the originals."""
     return simplify.simplify_shapes(parse_shapes(read_table(spark, input_dir, PARCEL_SHAPE)))

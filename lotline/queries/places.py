@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.functions.points import is_usable
-from lotline.functions.projection import FLORIDA_EAST_FEET
+from lotline.functions.projection import LambertConic, TransverseMercator
 from lotline.functions.text import is_blank
 from lotline.geometry import neighbourhoods, overlay
 from lotline.geometry.ground import load_ground
@@ -12,9 +12,9 @@ from lotline.operators.eligibility import PENDING_COLUMNS, open_permits, with_lo
 from lotline.operators.estimates import offset_quantiles
 from lotline.operators.partitioning import skew_join
 from lotline.plans.lookups import Lookups
-from lotline.sources.schemas import BASE_PERMIT
+from lotline.sources.schemas import BASE_PERMIT, MAP_PROJECTION
 from lotline.sources.scratch import materialize
-from lotline.sources.tables import MapLayers, PermitRecords, read_table
+from lotline.sources.tables import MapLayers, PermitRecords, SourceError, read_table
 
 
 def sites_in_parcels(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,14 +57,17 @@ def nearest_address_to_parcel(spark: SparkSession, input_dir: str) -> DataFrame:
     return neighbourhoods.nearest_addresses(lookups.centroids, lookups.addresses)
 
 
-def permit_longitude_latitude(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The located permits with their longitude and latitude.
-
-    The tables do not name their coordinate system. This takes it to be a state plane zone in feet
-    whose range fits the values; pass your own `TransverseMercator` for any other map.
-    """
+def permit_longitude_latitude(
+    spark: SparkSession, input_dir: str, projection: LambertConic | TransverseMercator | None = None
+) -> DataFrame:
+    """The located permits with their longitude and latitude, by default in the system that `map_projection` names."""
+    if projection is None:
+        systems = read_table(spark, input_dir, MAP_PROJECTION).drop("system_id").distinct().take(2)
+        if len(systems) != 1:
+            raise SourceError(MAP_PROJECTION.name, "there must be exactly one coordinate system")
+        projection = LambertConic(**systems[0].asDict())
     located = read_table(spark, input_dir, BASE_PERMIT).where(is_usable()).select("base_id", "x", "y")
-    return FLORIDA_EAST_FEET.with_degrees(located)
+    return projection.with_degrees(located)
 
 
 def permit_density_grid(spark: SparkSession, input_dir: str) -> DataFrame:

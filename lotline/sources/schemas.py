@@ -1,6 +1,6 @@
 """The declared schemas of the input tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 PERMIT_ADDRESS = ("addr_number", "pre_dir", "street", "post_dir", "city", "zip")
 SITE_ADDRESS = ("house", "unit", "pre_dir", "street", "suffix_dir", "community", "zip")
@@ -78,6 +78,15 @@ PARCEL_SHAPE = TableSchema(
     required=("shape_id",),
     unique="shape_id",
 )
+PARCEL_TRACING = replace(PARCEL_SHAPE, name="parcel_tracing")
+MAP_PROJECTION = TableSchema(
+    "map_projection",
+    _typed("bigint", "system_id")
+    | _typed("double", "semi_major_axis", "inverse_flattening", "parallel_1", "parallel_2")
+    | _typed("double", "origin_latitude", "origin_longitude", "false_easting", "false_northing", "metres_per_unit"),
+    required=("system_id",),
+    unique="system_id",
+)
 PERMIT_EDIT = TableSchema(
     "permit_edit",
     _typed("bigint", "edit_id", "base_id")
@@ -110,5 +119,6 @@ ERROR_LOG = TableSchema(
 
 PERMIT_TABLES = (BASE_PERMIT, MASTER_PERMIT, ASSOC_PERMIT, INSPECTION, INSPECTION_TYPE)
 MAP_TABLES = (ADDRESS_SITE, PARCEL_SHAPE)
+MAP_SUPPLEMENTS = (PARCEL_TRACING, MAP_PROJECTION)
 FEED_TABLES = (PERMIT_EDIT, SITE_EDIT, BACKLOG_CHECK)
 LOG_TABLES = (OUTBOX, ERROR_LOG)

@@ -14,9 +14,16 @@ from lotline.queries.sql import statement
 from lotline.sources import schemas
 from lotline.sources.schemas import TableSchema
 
-ALL_TABLES = schemas.PERMIT_TABLES + schemas.MAP_TABLES + schemas.FEED_TABLES + schemas.LOG_TABLES
+ALL_TABLES = (
+    *schemas.PERMIT_TABLES,
+    *schemas.MAP_TABLES,
+    *schemas.MAP_SUPPLEMENTS,
+    *schemas.FEED_TABLES,
+    *schemas.LOG_TABLES,
+)
 RUN_AT = datetime(2025, 1, 1, 7, 10)
 RECENT = datetime(2016, 6, 1)
+COORDINATE_SYSTEM = dict(zip(schemas.MAP_PROJECTION.columns, (1, 6378137, 298.257222101, 30, 40, 20, 10, 0, 0, 1)))
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -38,7 +45,8 @@ def frame(spark: SparkSession, table: TableSchema, rows: Iterable[dict]) -> Data
 
 
 def write_input(folder: Path, **rows: Iterable[dict]) -> str:
-    """An input folder with all tables; those not given are empty."""
+    """An input folder with all tables; those not given are empty, except for the coordinate system."""
+    rows.setdefault("map_projection", [COORDINATE_SYSTEM])
     folder.mkdir(parents=True, exist_ok=True)
     for table in ALL_TABLES:
         pq.write_table(arrow_table(table, rows.pop(table.name, [])), folder / f"{table.name}.parquet")
@@ -98,11 +106,15 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return values
 
 
-def sql_result(folder: str, name: str) -> pa.Table:
+def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
             connection.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def sql_result(folder: str, name: str) -> pa.Table:
+    return run_sql(folder, statement(name))
 
 
 def sql_column(folder: str, name: str, column: str) -> list:

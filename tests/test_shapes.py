@@ -14,11 +14,11 @@ from lotline.geometry.crossings import crossing_shapes
 from lotline.geometry.ground import parcel_ground
 from lotline.geometry.repair import repair_shapes
 from lotline.geometry.shapes import load_polygons, parse_shapes
-from lotline.geometry.simplify import STRETCH_POINTS, simplify_shapes, thin_ring
+from lotline.geometry.simplify import simplify_shapes, thin_ring
 from lotline.plans.loads import load_parcel_shapes
 from lotline.plans.outputs import Outputs
 from lotline.queries import parcels
-from lotline.sources.schemas import PARCEL_SHAPE
+from lotline.sources.schemas import PARCEL_SHAPE, PARCEL_TRACING
 from lotline.sources.tables import read_table
 from tests.support import box, by_key, frame, polygon, records, ring, shapes, tuples
 
@@ -91,13 +91,18 @@ def test_crossings_equal_an_exact_count_of_all_pairs(spark):
     assert by_key(crossing_shapes(load_polygons(shape_frame(spark, texts))), "pin", "n_crossings") == expected
 
 
-def assert_within_tolerance(points: list[complex], kept: list[int]) -> None:
-    assert len(kept) >= 4 and (kept[0], kept[-1]) == (0, len(points) - 1)
+def worst_gap(points: list[complex], kept: list[int]) -> float:
+    gaps = [0.0]
     for start, end in pairwise(kept):
         edge = points[end] - points[start]
-        for point in points[start + 1 : end]:
-            offset = point - points[start]
-            assert abs(offset - edge * min(1, max(0, (offset / edge).real if edge else 0))) <= 1 + 1e-9
+        offsets = (point - points[start] for point in points[start + 1 : end])
+        gaps += [abs(offset - edge * min(1, max(0, (offset / edge).real if edge else 0))) for offset in offsets]
+    return max(gaps)
+
+
+def assert_within_tolerance(points: list[complex], kept: list[int]) -> None:
+    assert len(kept) >= 4 and (kept[0], kept[-1]) == (0, len(points) - 1)
+    assert worst_gap(points, kept) <= 1 + 1e-9
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -116,12 +121,30 @@ def test_thinning_finds_the_line_through_a_zigzag():
     assert len(kept) <= 10
 
 
-@pytest.mark.parametrize("n_points", [STRETCH_POINTS + 1, 2 * STRETCH_POINTS + 2])
-def test_very_long_rings_are_thinned_to_their_end(n_points):
-    points = np.append(500 * np.exp(1j * np.linspace(0, math.tau, n_points)[:-1]), 500)
+def test_a_ring_that_two_edges_could_replace_keeps_just_three():
+    def side(lift: float) -> list[complex]:
+        return [complex(5 * i, lift + 0.9 * (-1) ** i) for i in range(1, 100)]
+
+    points = np.array([0, 1, *side(0.05), 500, *side(-0.05)[::-1], 0])
     kept = thin_ring(points, 1)
     assert_within_tolerance(list(points), kept)
-    assert kept == sorted(set(kept)) and len(kept) < 100
+    assert len(kept) == 4
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_no_choice_of_points_is_smaller(seed):
+    draw = np.random.default_rng(seed)
+    corners = draw.normal(size=(draw.integers(3, 10), 2)) * draw.choice([0.3, 1, 2]) @ [1, 1j]
+    points, last = [*corners, corners[0]], len(corners)
+    choices = ([0, *inner, last] for size in range(2, last) for inner in combinations(range(1, last), size))
+    assert len(thin_ring(np.array(points), 1)) == len(next(kept for kept in choices if worst_gap(points, kept) <= 1))
+
+
+def test_very_long_rings_are_thinned_as_a_whole():
+    points = np.append(500 * np.exp(1j * np.linspace(0, math.tau, 9000)[:-1]), 500)
+    kept = thin_ring(points, 1)
+    assert_within_tolerance(list(points), kept)
+    assert kept == sorted(set(kept)) and len(kept) == 51
 
 
 def test_thinned_shapes_keep_their_structure(spark, sample_dir):
@@ -166,6 +189,36 @@ def test_repairs(spark, geometry):
     assert all(found[pin][:2] == (wkt, "") for pin, (wkt,) in hopeless.items())
 
 
+@pytest.mark.parametrize("jitter", [0, 0.02])
+def test_piles_of_any_height_are_snapped(spark, jitter):
+    draw, by_pin = np.random.default_rng(3), {}
+    for x, height in ((0, 24), (100, 25), (200, 1000)):
+        corners = [(x + 4.05, 0), (x + 8, 0), (x + 8, 4), (x + 4.05, 4)]
+        shaken = (corners + draw.uniform(0, jitter, (height, 4, 2))).tolist()
+        by_pin |= {f"lot {x}": [polygon(box(x, 0, x + 4, 4))], f"pile {x}": [polygon(ring(*one)) for one in shaken]}
+    repaired = records(repair_shapes(shape_frame(spark, by_pin)))
+    for x in (0, 100, 200):
+        (lot,) = (set(rings_of(row["wkt"])[0]) for row in repaired if row["pin"] == f"lot {x}")
+        pile = [row for row in repaired if row["pin"] == f"pile {x}"]
+        assert all(len(lot & set(rings_of(row["wkt"])[0])) == 2 and row["repairs"] == "snapped" for row in pile)
+
+
+def test_traced_outlines_come_out_simple_and_meet_their_neighbours(spark, sample_dir):
+    traced = read_table(spark, sample_dir, PARCEL_TRACING)
+    merged = parcels.traced_parcel_merge(spark, sample_dir).select(*PARCEL_SHAPE.columns)
+    polygons = load_polygons(merged.join(traced, "shape_id", "left_semi"))
+    assert crossing_shapes(polygons).isEmpty()
+
+    def n_corners_beside_a_sliver(table) -> int:
+        corners = table.where("pin IS NOT NULL").selectExpr("pin", "inline(flatten(rings))")
+        pins, x, y = map(np.array, zip(*tuples(corners)))
+        gaps = np.hypot(x[:, None] - x, y[:, None] - y)
+        return ((0 < gaps) & (gaps <= 0.1) & (pins[:, None] != pins)).any(axis=1).sum()
+
+    assert n_corners_beside_a_sliver(load_polygons(traced)) > 500
+    assert n_corners_beside_a_sliver(polygons) == 0
+
+
 def test_repair_gives_more_sample_parcels_a_centroid(spark, sample_dir):
     before = by_key(parcels.parcel_centroids(spark, sample_dir), "pin", "x", "y")
     repaired = parcels.parcel_shape_repair(spark, sample_dir)
