@@ -4,18 +4,17 @@ import argparse
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from lotline.plans import backlog, geocode, loads, merges
-from lotline.plans.database import run_database_geocoding
+from lotline.plans import address_layer, backlog, geocode, loads, merges
+from lotline.plans.database import run_database_geocoding, run_scheduled_geocoding
 from lotline.plans.outputs import Outputs
 from lotline.plans.passes import ResumableRun
 from lotline.queries.catalog import QUERIES
-from lotline.rules import DEFAULT_POLICY, DEFAULT_RULES, EligibilityRules
+from lotline.rules import DEFAULT_POLICY, DEFAULT_RULES, AlertPolicy, EligibilityRules
 from lotline.session import build_session
 from lotline.sources.database import Database
 from lotline.streaming.feeds import Feed
@@ -26,9 +25,12 @@ _OPTIONS = {
     "output": {"required": True, "help": "folder for the published tables"},
     "run-at": {"type": datetime.fromisoformat, "help": "local time of the run, in ISO format (default: now)"},
     "cutoff-year": {"type": int, "default": DEFAULT_RULES.cutoff_year, "help": "only later permits count"},
-    "from-published": {"action": "store_true", "help": "start from the permit table in the output folder"},
+    "from-published": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "start from the permit table in the output folder (default: if there is one)",
+    },
     "passes": {"type": int, "default": 3, "help": "how many passes to plan"},
-    "databases": {"type": Path, "required": True, "help": "TOML file with the tables [permits] and [map]"},
+    "databases": {"type": Path, "required": True, "help": "TOML file with [permits], [map] and [log]"},
     "recipient": {"required": True, "help": "mail address of the desk"},
     "subject": {"default": DEFAULT_POLICY.subject, "help": "subject of the mail"},
     "body": {"default": DEFAULT_POLICY.body, "help": "text of the mail"},
@@ -66,9 +68,13 @@ def _run_in_passes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_in_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Locate all pending permits and update them in their database."""
-    settings = tomllib.loads(args.databases.read_text(encoding="utf-8"))
-    permit_db, map_db = Database(**settings["permits"]), Database(**settings["map"])
-    run_database_geocoding(spark, permit_db, map_db, args.output, args.run_at, _rules(args))
+    run_database_geocoding(spark, *_databases(args, "permits", "map"), args.output, args.run_at, _rules(args))
+
+
+def _run_scheduled(spark: SparkSession, args: argparse.Namespace) -> None:
+    """The same, then count the backlog and queue a mail in the log database, which also gets any failure."""
+    databases, rules = _databases(args, "permits", "map", "log"), _rules(args)
+    print(run_scheduled_geocoding(spark, *databases, args.output, args.recipient, args.run_at, _policy(args), rules))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,24 +85,23 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish only the changes that a run would make."""
-    geocode.stage_change_set(spark, args.input, args.output, _rules(args))
+    geocode.stage_change_set(spark, args.input, args.output, _rules(args), args.from_published)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Locate every permit afresh, open or not."""
-    geocode.run_backfill(spark, args.input, args.output, args.run_at)
+    geocode.run_backfill(spark, args.input, args.output, args.run_at, args.from_published)
 
 
 def _unresolved(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the permits that a run cannot locate, and why."""
-    geocode.publish_unresolved_report(spark, args.input, args.output, _rules(args))
+    geocode.publish_unresolved_report(spark, args.input, args.output, _rules(args), args.from_published)
 
 
 def _alert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the backlog of the published permit table and queue a mail if one is due."""
-    policy = replace(DEFAULT_POLICY, subject=args.subject, body=args.body)
     times = [args.run_at or datetime.now()]
-    backlog.check_backlog(spark, args.input, args.output, times, args.recipient, policy, _rules(args)).show()
+    backlog.check_backlog(spark, args.input, args.output, times, args.recipient, _policy(args), _rules(args)).show()
 
 
 def _merge_edits(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,6 +109,16 @@ def _merge_edits(spark: SparkSession, args: argparse.Namespace) -> None:
     merges.merge_permit_feed(spark, args.input, args.output, args.from_published)
 
 
+def _apply_map_edits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the map office's edits into the address layer and locate the permits that they affect anew."""
+    address_layer.relocate_after_map_edits(spark, args.input, args.output, args.run_at, args.from_published)
+
+
+def _validate_addresses(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the sound address points, and set aside those that are missing, swapped or off the map."""
+    address_layer.validate_address_layer(spark, args.input, args.output)
+
+
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a validated copy of the source tables and print its folder."""
     loads.load_snapshot(spark, args.input, args.output)
@@ -117,6 +132,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*table.folders())
 
 
+def _databases(args: argparse.Namespace, *names: str) -> list[Database]:
+    settings = tomllib.loads(args.databases.read_text(encoding="utf-8"))
+    return [Database(**settings[name]) for name in names]
+
+
+def _policy(args: argparse.Namespace) -> AlertPolicy:
+    return AlertPolicy(subject=args.subject, body=args.body)
+
+
 def _rules(args: argparse.Namespace) -> EligibilityRules:
     return EligibilityRules(cutoff_year=args.cutoff_year)
 
@@ -125,12 +149,15 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "run": (_run, "input output run-at cutoff-year from-published"),
     "run-in-passes": (_run_in_passes, "input output run-at cutoff-year passes"),
     "run-in-database": (_run_in_database, "databases output run-at cutoff-year"),
+    "run-scheduled": (_run_scheduled, "databases output run-at cutoff-year recipient subject body"),
     "stream": (_stream, "input output feed checkpoint interval run-at cutoff-year"),
-    "dry-run": (_dry_run, "input output cutoff-year"),
-    "backfill": (_backfill, "input output run-at"),
-    "unresolved": (_unresolved, "input output cutoff-year"),
+    "dry-run": (_dry_run, "input output cutoff-year from-published"),
+    "backfill": (_backfill, "input output run-at from-published"),
+    "unresolved": (_unresolved, "input output cutoff-year from-published"),
     "alert": (_alert, "input output run-at cutoff-year recipient subject body"),
     "merge-edits": (_merge_edits, "input output from-published"),
+    "apply-map-edits": (_apply_map_edits, "input output run-at from-published"),
+    "validate-addresses": (_validate_addresses, "input output"),
     "snapshot": (_snapshot, "input output"),
     "query": (_query, "name input output"),
 }

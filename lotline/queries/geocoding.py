@@ -5,9 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.geometry.shapes import requested_shapes
 from lotline.operators import map_changes, run_reports
-from lotline.operators.eligibility import PENDING_COLUMNS, open_permits
+from lotline.operators.addresses import requested_sites
+from lotline.operators.eligibility import PENDING_COLUMNS, open_permits, pending_permits
 from lotline.plans import geocode
+from lotline.plans.address_layer import relocate_after_map_edits
 from lotline.plans.backlog import check_backlog
 from lotline.plans.database import load_databases, run_database_geocoding
 from lotline.plans.lookups import Geocoding, Lookups
@@ -16,6 +19,7 @@ from lotline.plans.merges import merge_permit_feed
 from lotline.plans.outputs import Outputs
 from lotline.plans.passes import ResumableRun
 from lotline.sources.database import embedded_database
+from lotline.sources.database_reads import fetch_map, fetch_records
 from lotline.sources.schemas import BASE_PERMIT, STORED_COORDINATES, STORED_INPUTS
 from lotline.sources.scratch import materialize, scratch_path
 from lotline.sources.tables import MapLayers, PermitRecords, read_table
@@ -76,6 +80,27 @@ def geocode_database_update(spark: SparkSession, input_dir: str) -> DataFrame:
         return materialize(permit_db.read(spark, BASE_PERMIT).select("base_id", *STORED_COORDINATES, *STORED_INPUTS))
 
 
+def database_map_fetch(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The sites and outlines that a database run fetches for its pending permits. A trial like the one above."""
+    with embedded_database(spark) as permit_db, embedded_database(spark) as map_db:
+        load_databases(spark, input_dir, permit_db, map_db)
+        pending = materialize(pending_permits(fetch_records(spark, permit_db)).select(*PENDING_COLUMNS))
+        layers = fetch_map(map_db, pending)
+    sites = requested_sites(layers.address_site, pending).selectExpr(
+        "'address_site' AS layer", "object_id AS record_id", "lookup_key AS match_key", "x", "y"
+    )
+    shapes = requested_shapes(layers.parcel_shape, pending).selectExpr(
+        "'parcel_shape' AS layer", "shape_id AS record_id", "pin AS match_key", "wkt"
+    )
+    return sites.unionByName(shapes, allowMissingColumns=True)
+
+
+def geocode_after_map_edits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The permit table after the permits whose address point the map office changed were located anew."""
+    permits = relocate_after_map_edits(spark, input_dir, scratch_path(spark), RERUN_AT)
+    return permits.select("base_id", *STORED_COORDINATES, *STORED_INPUTS, "updated")
+
+
 def geocode_full_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
     """The permit table after every permit, open or not, was located afresh."""
     permits = geocode.run_backfill(spark, input_dir, scratch_path(spark), RUN_AT)

@@ -7,16 +7,30 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotline.cli import main
+from lotline.plans.address_layer import relocate_after_map_edits, validate_address_layer
 from lotline.plans.backlog import check_backlog
-from lotline.plans.geocode import run_geocoding, stage_change_set
+from lotline.plans.geocode import run_backfill, run_geocoding, stage_change_set
 from lotline.plans.map_exports import export_permit_tiles
-from lotline.plans.merges import merge_permit_feed
+from lotline.plans.merges import merge_permit_feed, merge_site_feed
 from lotline.plans.outputs import Outputs
 from lotline.plans.passes import ResumableRun
 from lotline.queries.geocoding import geocode_resume_after_stop
 from lotline.sources.schemas import BASE_PERMIT
 from lotline.sources.tables import SourceError
-from tests.support import RUN_AT, assert_same_rows, by_key, frame, permit, permit_edit, site, sql_result, tuples
+from tests.support import (
+    RUN_AT,
+    assert_same_rows,
+    box,
+    by_key,
+    frame,
+    permit,
+    permit_edit,
+    polygon,
+    shapes,
+    site,
+    sql_result,
+    tuples,
+)
 from tests.town import write_town
 
 LATER = RUN_AT + timedelta(days=1)
@@ -39,6 +53,45 @@ def test_rerun_touches_only_what_edits_made_stale(spark, tmp_path, outputs):
     assert by_key(second, "base_id", "x", "geocoded_at") == first | {1: (50, LATER), 4: (102, LATER)}
 
 
+def test_later_jobs_keep_the_locations_and_edits_that_are_published(spark, tmp_path, outputs):
+    edits = [permit_edit(1, 1, RUN_AT, addr_number="14"), permit_edit(2, 7, RUN_AT)]
+    town = write_town(tmp_path / "in", permit_edit=edits)
+    run_geocoding(spark, town, outputs.folder, RUN_AT)
+    published = tuples(merge_permit_feed(spark, town, outputs.folder))
+    assert tuples(stage_change_set(spark, town, outputs.folder), "base_id", "x") == [(1, 102)]
+
+    ResumableRun(spark, town, outputs.folder, LATER, n_passes=1)
+    assert tuples(outputs.permits().read()) == published
+    meanwhile = write_town(tmp_path / "later", permit_edit=[permit_edit(3, 1, LATER, addr_number="20")])
+    merge_permit_feed(spark, meanwhile, outputs.folder)
+    finished = ResumableRun(spark, town, outputs.folder, LATER).finish()
+    assert by_key(finished, "base_id", "addr_number", "geocoded_address")[1] == ("20", "14-OAK-TOWN32001")
+
+    backfilled = by_key(run_backfill(spark, town, outputs.folder, LATER + timedelta(1)), "base_id", "addr_number", "x")
+    assert (backfilled[1], backfilled[5], backfilled[7]) == (("20", 102), ("12", 10), ("12", 10))
+    assert tuples(outputs.errors(LATER + timedelta(1)).read(), "record_key", "reason") == [("4", "missing_y")]
+
+
+def test_map_edits_relocate_their_permits_also_on_a_retry(spark, tmp_path, outputs):
+    removal = {"edit_id": 1, "object_id": 1, "edit_kind": "delete", "edited_at": RUN_AT, "received_at": RUN_AT}
+    town = write_town(tmp_path / "in", site_edit=[removal, removal | {"edit_id": 2, "edit_kind": "erase"}])
+    merge_site_feed(spark, town, outputs.folder)
+    permits = relocate_after_map_edits(spark, town, outputs.folder, RUN_AT)
+    assert by_key(permits.where("updated"), "base_id", "x") == dict.fromkeys((1, 5, 6), 102)
+    assert tuples(outputs.keyed("site_edit_quarantine").read(), "edit_id", "reason") == [(2, "unknown_kind")]
+
+
+def test_validation_sets_bad_points_aside_and_names_what_they_hide(spark, tmp_path, outputs):
+    points = [(1500.0, 9000.0), (9000.0, 500.0), (1501.0, 9000.0), (None, 1.0), (0.0, 1.0), (1.0, None), (3e9, 1.0)]
+    sites = [site(i, *point, house="12" if i < 2 else str(i)) for i, point in enumerate(points)]
+    draft = shapes({None: [polygon(box(990, 8990, 1000, 9000))]})
+    town = write_town(tmp_path / "in", address_site=sites, parcel_shape=draft)
+    report = tuples(validate_address_layer(spark, town, outputs.folder))
+    assert report[:3] == [(0, "sound", False, 0, None), (1, "swapped", True, 3, 0), (2, "off_map", True, 0, None)]
+    assert [row[1] for row in report[3:]] == ["no_point", "zero_point", "missing_y", "out_of_range"]
+    assert [outputs.table(name).read().count() for name in ("sound_sites", "site_quarantine")] == [1, 6]
+
+
 def test_retry_logs_nothing_twice_and_keeps_earlier_runs(spark, tmp_path, outputs):
     town = write_town(tmp_path / "in")
     for run_at in (RUN_AT, LATER, LATER):
