@@ -12,6 +12,8 @@ from tests.odd_rows import write_odd_input
 def spark():
     settings = {
         "spark.driver.memory": "3g",
+        # Thousands of tiny jobs never repay the optimizing compiler or the concurrent collector.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows up any local time that is taken for an instant.
         "spark.sql.session.timeZone": "America/New_York",
