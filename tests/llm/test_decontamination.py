@@ -1,6 +1,7 @@
 import hashlib
 import re
 from collections import defaultdict
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
@@ -50,10 +51,12 @@ def test_limits_and_odd_rows_in_one_lot_or_several(spark, automaton_words):
         *enumerate(ODD_TEXTS[:4], 5),
     ]
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
-    found = records(benchmark_overlap(with_clashing_columns(documents(spark, rows)), items, automaton_words=automaton_words))
+    odd = with_clashing_columns(documents(spark, rows))
+    found = records(benchmark_overlap(odd, items, automaton_words=automaton_words))
     assert len(found) == len(rows)
     assert_clashing_columns_kept(found)
-    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["item_ids"], r["longest_match"], r["contaminated"]) for r in found} == {
+    overlap = itemgetter("n_words", "n_hit", "item_ids", "longest_match", "contaminated")
+    assert {row["doc_id"]: overlap(row) for row in found} == {
         1: (260, 13, ["10", "9"], 13, True),
         2: (261, 13, ["10", "9"], 13, False),
         3: (12, 0, [], 0, False),
@@ -67,7 +70,8 @@ def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
     long = prose(3, 400)
     texts = {1: ITEM, 2: f"é {long} ({WINDOW}) end", 3: long, 4: None}
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
-    assert by_key(decontaminate(documents(spark, texts), items), "doc_id", "text") == {2: f"é {long} (\n) end", 3: long, 4: None}
+    kept = by_key(decontaminate(documents(spark, texts), items), "doc_id", "text")
+    assert kept == {2: f"é {long} (\n) end", 3: long, 4: None}
     assert by_key(decontaminate(documents(spark, texts), items.limit(0)), "doc_id", "text") == texts
 
 

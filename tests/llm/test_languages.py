@@ -47,8 +47,8 @@ def test_mixed_and_very_long_documents(spark, model, unseen):
         4: about("en", 6000) * 100 + about("es", 9000) * 100,
     }
     mixtures = by_key(identify_languages(documents(spark, texts), model), "doc_id", "mixture")
-    expected = {1: {"de": 0.7, "fr": 0.3}, 2: {"es": 0.5, "en": 0.3, "fr": 0.2}, 3: {"en": 1}, 4: {"es": 0.6, "en": 0.4}}
-    for doc_id, shares in expected.items():
+    expected = [{"de": 0.7, "fr": 0.3}, {"es": 0.5, "en": 0.3, "fr": 0.2}, {"en": 1}, {"es": 0.6, "en": 0.4}]
+    for doc_id, shares in zip(texts, expected):
         assert [part["lang"] for part in mixtures[doc_id]] == list(shares)
         assert [part["share"] for part in mixtures[doc_id]] == pytest.approx(list(shares.values()), abs=0.08)
 

@@ -32,7 +32,10 @@ def test_bands_keep_their_guarantee(similarity):
 
 def test_every_notice_is_found_wherever_it_lies(spark):
     placed = [(notice, before) for notice in NOTICES for before in (0, 1, 2, 3, 63, 127, 200)]
-    texts = {i: f"{prose(i, before)}\n// {notice.text.upper()} {prose(i, i % 3)}" for i, (notice, before) in enumerate(placed)}
+    texts = {
+        i: f"{prose(i, before)}\n// {notice.text.upper()} {prose(i, i % 3)}"
+        for i, (notice, before) in enumerate(placed)
+    }
     matches = find_licenses(documents(spark, texts))
     found = {row[:3]: row[3:] for row in tuples(matches)}
     assert set(found) == {(i, *held) for i, text in texts.items() for held in held_notices(text)}
@@ -55,7 +58,8 @@ def test_containment_is_exact_at_the_threshold_and_odd_rows_hold_nothing(spark):
         *enumerate(ODD_TEXTS, 6),
     ]
     found = find_licenses(with_clashing_columns(documents(spark, rows)), notices)
-    assert tuples(found, "doc_id", "containment", "start_word") == [(None, 1, 0), (1, 0.8, 0), (3, 0.92, 0), (5, 1, 200_000)]
+    expected = [(None, 1, 0), (1, 0.8, 0), (3, 0.92, 0), (5, 1, 200_000)]
+    assert tuples(found, "doc_id", "containment", "start_word") == expected
 
 
 def test_report_matches_a_direct_search(spark, sample_dir):

@@ -16,7 +16,8 @@ def brute_force(texts: dict[int, str]) -> dict[int, str]:
     owners, kept = {}, {}
     for doc_id, text in sorted(texts.items()):
         keyed = [(line, line.strip(string.whitespace).translate(LOWER)) for line in text.split("\n")]
-        kept[doc_id] = "\n".join(line for line, key in keyed if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id)
+        own = [line for line, key in keyed if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id]
+        kept[doc_id] = "\n".join(own)
     return kept
 
 
@@ -46,7 +47,8 @@ def test_keys_and_odd_rows(spark):
 
 
 def test_a_line_that_fills_many_ranges_and_batches_keeps_one_holder(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 700})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 700})
     rng = random.Random(1)
 
     def line() -> str:
@@ -54,6 +56,7 @@ def test_a_line_that_fills_many_ranges_and_batches_keeps_one_holder(spark, setti
 
     texts = {doc_id: "\n".join(line() for _ in range(rng.randint(1, 30))) for doc_id in range(-50, 300)}
     texts[-50] = "\n".join(line() for _ in range(20_000))
+    texts[300] = "\n".join(f"{line()}\nshort" for _ in range(100_000))
     assert by_key(dedup_lines(documents(spark, texts)), "doc_id", "text") == brute_force(texts)
 
 
@@ -73,4 +76,5 @@ def test_bitmaps_hold_runs_and_no_text(spark):
 
 
 def test_report_matches_its_sql(spark, sample_dir):
-    assert_same_table(line_dedup(spark, sample_dir).toArrow(), sql_table(sample_dir, "documents", DEDUPLICATED_LINES_SQL))
+    expected = sql_table(sample_dir, "documents", DEDUPLICATED_LINES_SQL)
+    assert_same_table(line_dedup(spark, sample_dir).toArrow(), expected)

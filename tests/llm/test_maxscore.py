@@ -27,10 +27,12 @@ def test_pruning_loses_no_row_that_reaches_the_threshold(density):
 def test_shards_and_blocks_merge_to_the_exact_answer_despite_ties(spark):
     vectors = np.random.default_rng(2).integers(-2, 3, (1500, 6))
     vectors[::3] = vectors[0]
-    corpus = with_clashing_columns(spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, vector array<long>"))
+    corpus = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, vector array<long>")
+    corpus = with_clashing_columns(corpus)
     expected = []
     for query in range(0, 1500, 50):
-        best = sorted((-score, other) for other, score in enumerate((vectors @ vectors[query]).tolist()) if other != query)
+        scores = (vectors @ vectors[query]).tolist()
+        best = sorted((-score, other) for other, score in enumerate(scores) if other != query)
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best[:4], start=1)]
     assert tuples(top_k(corpus.where("vec_id % 50 = 0"), corpus, 4, shard_rows=500, block_queries=7)) == expected
 

@@ -16,7 +16,8 @@ def keys(spark):
 
 def assert_gapless(rows: list[dict]) -> None:
     sizes = Counter(row["shard"] for row in rows)
-    assert sorted((row["shard"], row["slot"]) for row in rows) == [(s, i) for s in sorted(sizes) for i in range(sizes[s])]
+    places = sorted((row["shard"], row["slot"]) for row in rows)
+    assert places == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
 
 
 def test_shares_follow_the_weights(keys):
@@ -59,7 +60,8 @@ def test_written_shards_hold_every_record(spark, tmp_path):
 def test_report(spark, sample_dir):
     found = records(shard_assignments(spark, sample_dir))
     texts = {row["doc_id"]: row["text"].encode() for row in stored_rows(sample_dir, "documents")}
-    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in found} == {i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()}
+    expected = {doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()}
+    assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in found} == expected
     assert {row["shard"] for row in found} == set(range(16))
     assert all(row["grown_shard"] in (row["shard"], 16) for row in found)
     assert_gapless(found)
