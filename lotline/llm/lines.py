@@ -37,7 +37,7 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFr
     without ASCII white space at its ends and with A-Z in lower case. All lines with a key of at least
     `min_chars` code points go, except in the smallest `doc_id` that holds the key, where all stay.
 
-    `keep` is run-length coded: it lists the `start` and `length` of each run of lines to keep.
+    `keep` is run-length coded: it lists how many lines to keep, then how many to drop, and so on in turn.
 
     Rows that share a `doc_id` count as one document, and `text_hash` tells their texts apart. Rows
     without a `doc_id` take no part: they neither lose lines nor make others lose any.
@@ -51,8 +51,8 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFr
     lines = materialize(hashed.select("doc_id", "text_hash", "found.n_lines", F.inline("found.lines")))
 
     dropped = _later_occurrences(lines).groupBy("doc_id", "text_hash", "n_lines")
-    positions = dropped.agg(F.sort_array(F.collect_set("position")).alias("dropped"))
-    return positions.withColumn("keep", _runs_between(F.col("dropped"), F.col("n_lines"))).drop("dropped")
+    positions = dropped.agg(F.collect_set("position").alias("dropped"))
+    return positions.withColumn("keep", _run_lengths(F.col("dropped"), F.col("n_lines"))).drop("dropped")
 
 
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, with_counts: bool = False) -> DataFrame:
@@ -60,15 +60,17 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, with_counts: bool =
 
     A text without a bitmap, as is one that has changed since, stays exactly as it is, NULL included.
     """
-    bitmap, lines = unused_name(documents, "bitmap"), unused_name(documents, "lines")
+    bitmap = unused_name(documents, "bitmap")
     joined = attach(documents, bitmaps, {"doc_id": F.col("doc_id"), "text_hash": text_hash()}, bitmap)
-    runs, n_lines = F.col(bitmap)["keep"], F.size(lines).cast("long")
-    kept = F.flatten(F.transform(runs, lambda run: F.slice(lines, run["start"] + 1, run["length"])))
-    n_kept = F.aggregate(runs, F.lit(0), lambda total, run: total + run["length"])
-    results = {"text": F.when(runs.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))}
+    runs, lines = F.col(bitmap)["keep"], F.split(whole_text(), "\n")
+    bits = F.flatten(F.transform(runs, lambda length, i: F.array_repeat(i % 2 == 0, length)))
+    kept = F.array_join(F.zip_with(lines, bits, lambda line, is_kept: F.when(is_kept, line)), "\n")
+    results = {"text": F.when(runs.isNull(), F.col("text")).otherwise(kept)}
     if with_counts:
-        results |= {"n_lines": n_lines, "n_dropped": n_lines - F.coalesce(n_kept, n_lines)}
-    return joined.withColumn(lines, F.split(whole_text(), "\n")).withColumns(results).drop(bitmap, lines)
+        n_dropped = F.aggregate(F.filter(runs, lambda _, i: i % 2 == 1), F.lit(0), lambda total, n: total + n)
+        results["n_lines"] = F.coalesce(F.col(bitmap)["n_lines"], F.size(lines)).cast("long")
+        results["n_dropped"] = F.coalesce(n_dropped, F.lit(0)).cast("long")
+    return joined.withColumns(results).drop(bitmap)
 
 
 def _hash_lines(min_chars: int, texts: list[bytes]) -> Iterator[tuple]:
@@ -123,10 +125,8 @@ def _stream_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from last_holders
 
 
-def _runs_between(dropped: Column, n_lines: Column) -> Column:
-    gaps = F.zip_with(
-        F.array_prepend(dropped, -1),
-        F.array_append(dropped, n_lines),
-        lambda before, after: F.struct((before + 1).alias("start"), (after - before - 1).alias("length")),
-    )
-    return F.filter(gaps, lambda run: run["length"] > 0)
+def _run_lengths(dropped: Column, n_lines: Column) -> Column:
+    """A run ends before each dropped line that follows a kept one, and before each kept line after a dropped one."""
+    following = F.transform(dropped, lambda position: position + 1)
+    ends = F.sort_array(F.concat(F.array_except(dropped, following), F.array_except(following, dropped)))
+    return F.zip_with(F.array_prepend(ends, 0), F.array_append(ends, n_lines), lambda start, end: end - start)

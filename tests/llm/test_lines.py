@@ -70,9 +70,7 @@ def test_only_first_holders_at_the_borders_of_a_range_stay_open():
 
 def test_bitmaps_hold_runs_and_no_text(spark):
     texts = {1: "a repeated line", 2: "a\nb\na repeated line\na repeated line\nc"}
-    assert tuples(keep_bitmaps(documents(spark, texts)), "doc_id", "n_lines", "keep") == [
-        (2, 5, [{"start": 0, "length": 2}, {"start": 4, "length": 1}])
-    ]
+    assert tuples(keep_bitmaps(documents(spark, texts)), "doc_id", "n_lines", "keep") == [(2, 5, [2, 2, 1])]
 
 
 def test_report_matches_its_sql(spark, sample_dir):

@@ -80,7 +80,7 @@ def test_estimated_distances_are_those_of_all_pairs():
 
 def test_one_row_of_each_class_stays(spark):
     text = prose(2, 3000)
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (9, text.upper()), (7, prose(3, 50)), (8, None), (6, "")]
+    rows = [(5, text), *[(3, text + " more")] * 2, (9, text.upper()), (7, prose(3, 50)), (8, None), (6, "")]
     kept = records(drop_near_duplicates(with_clashing_columns(documents(spark, [*rows, (None, prose(4, 50))]))))
     assert sorted(row["doc_id"] for row in kept) == [3, 6, 7]
     assert_clashing_columns_kept(kept)
