@@ -19,7 +19,7 @@ MAX_LANGUAGES = 200
 # A document may change its language after every so many letters and word ends.
 SEGMENT_CHARS = 32
 LANGUAGE_PENALTY = 6.0
-MIN_SCORE = 0.3
+MIN_SCORE = 0.5
 # The weight that a language gives to the n-gram frequencies of all languages together.
 SMOOTHING = 0.01
 
@@ -118,10 +118,11 @@ def _predict(model: LanguageModel, penalty: float, texts: list[bytes]) -> list[t
 def _scored_segments(model: LanguageModel, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text that each segment is from, and its log-likelihood under each language.
 
-    Overlapping n-grams count every character several times, which the division takes back.
+    A short rest goes with the segment before it. Overlapping n-grams count every character several
+    times, which the division takes back.
     """
     for grams in hashed_grams(texts):
-        n_segments = -(-grams.sizes // SEGMENT_CHARS)
+        n_segments = np.maximum((grams.sizes + SEGMENT_CHARS // 2) // SEGMENT_CHARS, grams.sizes > 0)
         if not n_segments.any():
             continue
         stretch_starts = np.cumsum(grams.sizes) - grams.sizes

@@ -1,8 +1,8 @@
 """Fitting a mixture of known languages to each of many documents at once.
 
 A document is a row of segments, each written in one language. Expectation-maximisation estimates the
-languages' shares. The set of languages is then grown in order of share for as long as the likelihood
-gains more than a penalty, after Lui, Lau and Baldwin, TACL 2014.
+languages' shares. The set starts with the language that fits best alone, and grows in order of share
+for as long as the likelihood gains more than a penalty, after Lui, Lau and Baldwin, TACL 2014.
 """
 
 import numpy as np
@@ -24,7 +24,8 @@ def infer_mixtures(log_likelihoods: np.ndarray, sizes: np.ndarray, penalty: floa
     likelihoods = np.exp(np.maximum(log_likelihoods - log_likelihoods.max(axis=0), -MAX_EVIDENCE), dtype=np.float64)
     n_languages = len(likelihoods)
     free, _ = _fit(likelihoods, sizes, np.full((n_languages, len(sizes)), 1 / n_languages))
-    ranks = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
+    alone = np.add.reduceat(np.log(likelihoods), np.cumsum(sizes) - sizes, axis=1)
+    ranks = np.argsort(np.argsort(-free - (alone == alone.max(axis=0)), axis=0, kind="stable"), axis=0)
 
     chosen, best = np.zeros_like(free), np.full(len(sizes), -np.inf)
     growing = np.arange(len(sizes))

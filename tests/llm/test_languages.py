@@ -36,6 +36,11 @@ def test_shares_are_recovered_and_a_stray_segment_adds_no_language():
     assert np.count_nonzero(shares) == 3
 
 
+def test_strong_evidence_outweighs_more_segments_with_weak_evidence():
+    log_likelihoods = np.array([[0.0, -2, -2], [-8, 0, 0]])
+    assert infer_mixtures(log_likelihoods, np.array([3]), penalty=6).T.tolist() == [[1, 0]]
+
+
 def test_mixed_and_very_long_documents(spark, model, unseen):
     def about(language: str, n_chars: int) -> str:
         return (f"{unseen[language]} " * (n_chars // 100))[:n_chars] + " "
