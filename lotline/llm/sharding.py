@@ -46,13 +46,13 @@ def shard_of(key: Column | str, weights: Weights) -> Column:
     return F.array_max(F.arrays_zip(bids.alias("bid"), F.array(*numbers).alias("shard")))["shard"]
 
 
-def assign_shards(records: DataFrame, weights: Weights, key: str = "doc_id") -> DataFrame:
+def assign_shards(records: DataFrame, weights: Weights, key: str = "doc_id", record_id: str = "doc_id") -> DataFrame:
     """Add each record's `shard`, and its `slot` there, counted from 0 without gaps in a shuffled but fixed order.
 
-    Records with equal keys, NULL included, share a shard and get consecutive slots. No task holds a
-    whole shard, but the records of one key meet in one.
+    Records with equal keys, NULL included, share a shard. Slots go by a hash of `record_id`, so no task
+    holds a whole shard or all records of a common key. Repeats of one id get consecutive slots.
     """
-    return numbered(records.withColumn("shard", shard_of(key, weights)), "shard", [key], "slot")
+    return numbered(records.withColumn("shard", shard_of(key, weights)), "shard", [record_id], "slot")
 
 
 def moves(records: DataFrame, before: Weights, after: Weights, key: str = "doc_id") -> DataFrame:

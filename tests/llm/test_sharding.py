@@ -50,6 +50,15 @@ def test_slots_are_gapless_and_ignore_the_partitioning(spark, settings):
     assert sorted(records(assign_shards(rows.repartition(5), equal_weights(3))), key=str) == sorted(assigned, key=str)
 
 
+def test_a_common_key_stays_in_one_shard_but_not_in_one_task(keys, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    sourced = keys.selectExpr("doc_id", "IF(doc_id % 3 = 0, 'hot', string(doc_id)) AS source")
+    assigned = assign_shards(sourced, equal_weights(4), key="source").selectExpr("*", "spark_partition_id() AS task")
+    hot = [row for row in records(assigned) if row["source"] == "hot"]
+    assert len({row["shard"] for row in hot}) == 1
+    assert max(Counter(row["task"] for row in hot).values()) < len(hot) / 2
+
+
 def test_written_shards_hold_every_record(spark, tmp_path):
     texts = {doc_id: f"text {doc_id}" for doc_id in range(100)}
     write_shards(documents(spark, texts), equal_weights(2), f"{tmp_path}/out")
