@@ -2,8 +2,12 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the input folder. All
 but the last return documents with the columns that they were given.
+
+As a script, it writes the packed training sequences: `spark-submit corpus_pipeline.py INPUT OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +15,10 @@ from lotline.llm.decontamination import decontaminate
 from lotline.llm.frames import read_corpus_table
 from lotline.llm.languages import keep_identified, train_language_model
 from lotline.llm.lines import dedup_lines
-from lotline.llm.packing import pack_documents
+from lotline.llm.packing import assemble_sequences, pack_documents
 from lotline.llm.queries import WORD_VOCABULARY, is_held_out
 from lotline.llm.simhash import drop_near_duplicates
+from lotline.session import build_session
 from lotline.sources.scratch import materialize
 
 
@@ -60,8 +65,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="token id that fills up a sequence")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.input), args.pad_id).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep `n_chars`, where the documents have it, true to the shortened texts."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
