@@ -44,7 +44,9 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, their checksum and their place in a sequence."""
-    return pack_documents(docs, WORD_VOCABULARY).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(docs, WORD_VOCABULARY).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
