@@ -19,30 +19,39 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Halve a batch until each part is a single row or within `SLICE_BYTES`."""
-    if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-        yield from slices(batch.slice(0, len(batch) // 2))
-        yield from slices(batch.slice(len(batch) // 2))
+def slices(batch: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Halve a batch until each part is a single row or within `max_bytes`."""
+    if len(batch) > 1 and batch.nbytes > max_bytes:
+        yield from slices(batch.slice(0, len(batch) // 2), max_bytes)
+        yield from slices(batch.slice(len(batch) // 2), max_bytes)
     elif len(batch):
         yield batch
 
 
-def computed(compute: Callable[..., Iterable], result_type: str, *columns: Column) -> Column:
-    """A column that Python computes: `compute` takes one list per input column and gives one value per row.
+def computed_in_arrow(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, column: Column, max_bytes: int = SLICE_BYTES
+) -> Column:
+    """A column that Python computes from slices of another.
 
     It is marked nondeterministic only so that Spark never copies it into a filter and runs it twice.
     """
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
-                yield pa.array(list(compute(*(field.to_pylist() for field in part.flatten()))), arrow_type)
+            yield from map(compute, slices(batch, max_bytes))
+
+    return F.arrow_udf(run, result_type).asNondeterministic()(column)
+
+
+def computed(compute: Callable[..., Iterable], result_type: str, *columns: Column) -> Column:
+    """`computed_in_arrow` on plain values: `compute` takes one list per column and gives one value per row."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def on_values(rows: pa.StructArray) -> pa.Array:
+        return pa.array(list(compute(*(field.to_pylist() for field in rows.flatten()))), arrow_type)
 
     arguments = F.struct(*(column.alias(f"argument_{i}") for i, column in enumerate(columns)))
-    return F.arrow_udf(run, spark_type).asNondeterministic()(arguments)
+    return computed_in_arrow(on_values, result_type, arguments)
 
 
 def whole_text(name: str = "text") -> Column:

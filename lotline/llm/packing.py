@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.frames import numbered, unused_name
-from lotline.llm.tokens import ID_BYTES, Vocabulary, token_ids
+from lotline.llm.tokens import ID_BYTES, Vocabulary, token_pieces
 from lotline.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -28,20 +28,18 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, capacity: int =
 def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut each document's ids into pieces of `capacity` and a rest: `doc_id`, `start`, `length`, `ids`, `doc_tokens`.
 
-    `ids` is as `token_ids` gives it, so an empty or NULL text is one piece with the end id. Every row is
+    `ids` is as `token_pieces` gives it, so an empty or NULL text is one piece with the end id. Every row is
     a document of its own, also if its `doc_id` is NULL or repeated. Other columns are left out.
     """
-    tokenized = documents.select("doc_id", token_ids(vocabulary).alias("ids"))
-    tokenized = tokenized.withColumn("doc_tokens", F.expr(f"length(ids) DIV {ID_BYTES}"))
-    pieces = F.transform(
-        F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity)),
-        lambda start: F.struct(
-            start.alias("start"),
-            F.least(F.col("doc_tokens") - start, F.lit(capacity)).alias("length"),
-            F.substring("ids", start * ID_BYTES + 1, capacity * ID_BYTES).alias("ids"),
-        ),
+    tokenized = documents.select("doc_id", token_pieces(vocabulary, capacity).alias("pieces"))
+    counted = tokenized.selectExpr("*", f"aggregate(pieces, 0L, (n, ids) -> n + length(ids)) DIV {ID_BYTES} AS total")
+    return counted.selectExpr("doc_id", "total", "posexplode(pieces) AS (piece_no, ids)").selectExpr(
+        "doc_id",
+        f"piece_no * {capacity:d}L AS start",
+        f"length(ids) DIV {ID_BYTES} AS length",
+        "ids",
+        "total AS doc_tokens",
     )
-    return tokenized.select("doc_id", F.inline(pieces), "doc_tokens")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

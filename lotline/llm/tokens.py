@@ -1,24 +1,28 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from lotline.llm.frames import computed, text_bytes
+from lotline.llm.frames import computed_in_arrow, text_bytes
 
 # Ids are stored as little-endian unsigned 32-bit integers, which data loaders can map straight into memory.
 ID_TYPE = "<u4"
 ID_BYTES = 4
-# A task remembers the ids of this many distinct words, at about 150 bytes each.
-CACHED_WORDS = 600_000
+# A task remembers the ids of this many distinct words, at about 100 bytes each.
+CACHED_WORDS = 1_000_000
+# Words are told apart in this much text at a time.
+TEXT_BYTES_AT_ONCE = 12 << 20
 
-_WORDS_PER_CALL = 200
-_SEPARATOR = "~"
+_WORDS_PER_CALL = 512
+_SEPARATOR = b"~"
 
 
 @dataclass(frozen=True)
@@ -42,51 +46,76 @@ class Vocabulary:
         return Path(self.folder or os.environ["TOKENIZER_DIR"], self.file).read_text(encoding="utf-8")
 
 
-def token_ids(vocabulary: Vocabulary, text: str = "text") -> Column:
-    """The ids of a whole text and then the end id, as bytes of `ID_TYPE`. A NULL text has just the end id."""
-    encoder = _Encoder(vocabulary.definition(), vocabulary.end_id, vocabulary.by_word)
-    return computed(encoder.encode, "binary", text_bytes(text))
+def token_pieces(vocabulary: Vocabulary, piece_tokens: int, text: str = "text") -> Column:
+    """The ids of a whole text and then the end id, cut into an array of pieces of `piece_tokens` and a rest.
+
+    Each piece is the bytes of its ids as `ID_TYPE`. An empty or NULL text has just the end id.
+    """
+    encoder, size = Encoder(vocabulary), piece_tokens * ID_BYTES
+
+    def cut(texts: pa.Array) -> pa.Array:
+        pieces = [[ids[i : i + size] for i in range(0, len(ids), size)] for ids in encoder.encode(texts).to_pylist()]
+        return pa.array(pieces, pa.list_(pa.binary()))
+
+    return computed_in_arrow(cut, "array<binary>", text_bytes(text), TEXT_BYTES_AT_ONCE)
 
 
-class _Encoder:
-    """Each task gets its own copy, which loads the tokenizer when it is first used."""
+class Encoder:
+    """Tokenizes within one task. Each task gets its own copy, which loads the tokenizer when it is first used."""
 
-    def __init__(self, definition: str, end_id: int, by_word: bool):
-        self._definition = definition
-        self._end = _packed([end_id])
-        self._by_word = by_word
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, vocabulary: Vocabulary):
+        self._definition = vocabulary.definition()
+        self._end = np.array(vocabulary.end_id, ID_TYPE).tobytes()
+        self._by_word = vocabulary.by_word
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """For each UTF-8 text, the bytes of its ids and of the end id."""
         if not self._by_word:
-            return [_packed(self._ids(text)) + self._end for text in texts]
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        worded = [text.split() for text in texts]
-        new_words = list(set().union(*worded).difference(self._known))
-        for start in range(0, len(new_words), _WORDS_PER_CALL):
-            words = new_words[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(words, self._encode_words(words)))
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in worded]
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """One call for many words, with a separator after each, unless a word has the separator's id too."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".encode().join([*words, b""])), ID_TYPE)
-        separator = self._ids(_SEPARATOR.encode())
-        ends = (ID_BYTES * np.flatnonzero(ids == separator[0])).tolist() if len(separator) == 1 else []
-        if len(ends) != len(words):
-            return (_packed(self._ids(word)) for word in words)
-        packed = ids.tobytes()
-        return (packed[before + ID_BYTES : end] for before, end in zip([-ID_BYTES, *ends], ends))
-
-    def _ids(self, text: bytes) -> list[int]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
-
-
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+            return pa.array([self._ids(text).tobytes() + self._end for text in texts.to_pylist()], pa.binary())
+        worded = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = worded.values.view(pa.binary()).dictionary_encode()
+        ids = pa.ListArray.from_arrays(worded.offsets, self._look_up(words.dictionary).take(words.indices))
+        return pc.binary_join_element_wise(pc.binary_join(ids, b""), self._end, b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """When the memory is full, the words that came first stay in it, as the common ones are among them."""
+        if len(self._known_words) > CACHED_WORDS:
+            self._known_words = self._known_words[: CACHED_WORDS // 2]
+            self._known_ids = self._known_ids[: CACHED_WORDS // 2]
+        places = pc.index_in(words, self._known_words)
+        new_words = words.filter(places.is_null())
+        new_places = pa.array(len(self._known_words) + np.arange(len(new_words)), places.type)
+        lots = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new_words), _WORDS_PER_CALL))
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_words, lots)])
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        return self._known_ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """One call for many words, with a separator between them, unless a word has the separator's id too."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b" %s " % _SEPARATOR)
+        ids = self._ids(joined[0].as_py())
+        gaps = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else np.empty(0, int)
+        if len(gaps) != len(words) - 1:
+            return pa.array([self._ids(word).tobytes() for word in words.to_pylist()], pa.binary())
+        ends = np.append(gaps, len(ids)) - np.arange(len(words))
+        offsets = (ID_BYTES * np.append(0, ends)).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, gaps))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    @cached_property
+    def _separator(self) -> np.ndarray:
+        return self._ids(_SEPARATOR)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core, so the library's own threads would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer

@@ -3,14 +3,16 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from lotline.llm import tokens
 from lotline.llm.packing import assemble_sequences, fullest_subset, min_slack_patterns, pack_documents, place_pieces
 from lotline.llm.queries import WORD_VOCABULARY, packed_pieces
-from lotline.llm.tokens import Vocabulary, token_ids
+from lotline.llm.tokens import Vocabulary, token_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 from tests.support import by_key, records
 
@@ -18,7 +20,8 @@ COUNTS = st.dictionaries(st.integers(1, 30), st.integers(0, 6), max_size=4)
 
 
 def plain_ids(vocabulary: Vocabulary, texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_str(vocabulary.definition()).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_str(vocabulary.definition())
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, vocabulary.end_id] for encoding in encodings]
 
 
@@ -53,8 +56,16 @@ def test_minimum_slack_beats_taking_the_largest_piece_that_fits():
 def test_ids_are_the_tokenizers_own(spark, vocabulary):
     tricky = ["It's ~ a~b ~~ 12", "x<|endoftext|>y <|ENDOFTEXT|>", "e ́ a b\x1cc  \u0085 ΟΔΟΣ İ", prose(1, 900)]
     texts = [*ODD_TEXTS, *tricky]
-    found = by_key(documents(spark, enumerate(texts)).withColumn("ids", token_ids(vocabulary)), "doc_id", "ids")
-    assert [unpacked(found[i]) for i in range(len(texts))] == plain_ids(vocabulary, texts)
+    found = by_key(documents(spark, enumerate(texts)).withColumn("ids", token_pieces(vocabulary, 7)), "doc_id", "ids")
+    assert [unpacked(b"".join(found[i])) for i in range(len(texts))] == plain_ids(vocabulary, texts)
+
+
+def test_a_full_memory_of_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 100)
+    texts = [prose(seed, 2000, vocabulary=1500) for seed in range(4)]
+    encoder = tokens.Encoder(WORD_VOCABULARY)
+    found = [encoder.encode(pa.array([text.encode()]))[0].as_py() for text in texts]
+    assert list(map(unpacked, found)) == plain_ids(WORD_VOCABULARY, texts)
 
 
 def test_sequences_hold_every_piece_of_odd_rows(spark):
