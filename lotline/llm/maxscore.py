@@ -54,7 +54,7 @@ def top_k(
     n_shards = max(1, ceil(corpus.count() / shard_rows))
     # Large shards prune best, so idle cores get smaller blocks of queries instead of smaller shards.
     n_cores = corpus.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(ceil(queries.count() / block_queries), ceil(n_cores / n_shards))
+    n_blocks = max(ceil(queries.count() / block_queries), ceil(2 * n_cores / n_shards))
 
     def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
         rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
@@ -69,20 +69,49 @@ def top_k(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+class PostingList:
+    """The rows that have one term, in order, and their values.
+
+    A term that most rows have is stored with a value for every row instead, which needs no row numbers.
+    """
+
+    def __init__(self, rows: np.ndarray, values: np.ndarray, n_rows: int):
+        self.lowest, self.highest = values.min(initial=0), values.max(initial=0)
+        self._rows, self._values = rows, values
+        if 2 * len(rows) > n_rows:
+            self._rows, self._values = None, np.zeros(n_rows, np.int64)
+            self._values[rows] = values
+
+    def add_to(self, totals: np.ndarray, weight: int) -> None:
+        """Traverse the list, adding each weighted value to its row's total."""
+        if self._rows is None:
+            totals += weight * self._values
+        else:
+            np.add.at(totals, self._rows, weight * self._values)
+
+    def probe(self, rows: np.ndarray) -> np.ndarray:
+        """The values of just these rows; 0 for those without the term."""
+        if self._rows is None:
+            return self._values[rows]
+        if not len(self._rows):
+            return np.zeros_like(rows)
+        found = self._rows.searchsorted(rows)
+        return self._values.take(found, mode="clip") * (self._rows.take(found, mode="clip") == rows)
+
+
 class Postings:
-    """An inverted index over some vectors: for each term the rows that have it, in order, and their values."""
+    """An inverted index over some vectors, with one `PostingList` per term."""
 
     def __init__(self, vectors: pa.ListArray):
-        rows, values = pc.list_parent_indices(vectors).to_numpy(), vectors.flatten().to_numpy()
+        rows, values = pc.list_parent_indices(vectors).to_numpy(), vectors.flatten().to_numpy().astype(np.int64)
         offsets = vectors.offsets.to_numpy()
         terms = np.arange(offsets[0], offsets[-1]) - offsets[rows]
         present = np.flatnonzero(values)
         by_term = present[np.argsort(terms[present], kind="stable")]
         cuts = np.searchsorted(terms[by_term], np.arange(1, terms.max(initial=0) + 1))
-        self.n_rows = len(vectors)
-        self.rows, self.values = np.split(rows[by_term], cuts), np.split(values[by_term].astype(np.int64), cuts)
-        self.highest = np.array([values.max(initial=0) for values in self.values])
-        self.lowest = np.array([values.min(initial=0) for values in self.values])
+        self._n_rows = len(vectors)
+        self._lists = [PostingList(rows[some], values[some], len(vectors)) for some in np.split(by_term, cuts)]
+        self._extremes = np.array([(postings.lowest, postings.highest) for postings in self._lists])
 
     def reaching(self, query: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows that score at least `threshold`, and their scores.
@@ -91,33 +120,26 @@ class Postings:
         together. The others' postings are traversed. The non-essential ones are then probed, highest
         bound first, only for the rows that can still get there.
         """
-        terms = np.flatnonzero(query[: len(self.rows)])
-        bounds = np.maximum(query[terms] * self.highest[terms], query[terms] * self.lowest[terms])
+        terms = np.flatnonzero(query[: len(self._lists)])
+        bounds = (query[terms, None] * self._extremes[terms]).max(axis=1)
         order = np.argsort(bounds)
         terms = terms[order].tolist()
         reach = [0, *(min(total, SCORE_LIMIT) for total in np.cumsum(bounds[order], dtype=object))]
         n_optional = sum(total < threshold for total in reach[1:])
 
-        totals = np.zeros(self.n_rows, np.int64)
+        totals = np.zeros(self._n_rows, np.int64)
         for term in terms[n_optional:]:
-            np.add.at(totals, self.rows[term], query[term] * self.values[term])
+            self._lists[term].add_to(totals, query[term])
         rows = np.flatnonzero(totals >= threshold - reach[n_optional])
         scores = totals[rows]
         for position in reversed(range(n_optional)):
             if not len(rows):
                 break
-            scores += query[terms[position]] * self._probe(terms[position], rows)
+            scores += query[terms[position]] * self._lists[terms[position]].probe(rows)
             competitive = scores >= threshold - reach[position]
             rows, scores = rows[competitive], scores[competitive]
         return rows, scores
 
-    def _probe(self, term: int, rows: np.ndarray) -> np.ndarray:
-        listed = self.rows[term]
-        if not len(listed):
-            return np.zeros_like(rows)
-        found = listed.searchsorted(rows)
-        return self.values[term].take(found, mode="clip") * (listed.take(found, mode="clip") == rows)
-
 
 def _search_shard(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
     parts = filter(len, (shard.slice(0, _OPENING_ROWS), shard.slice(_OPENING_ROWS)))
