@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.partitioning import never_broadcast, skew_join
+from lotline.operators.partitioning import MAX_TASKS, never_broadcast, shuffle_partitions, skew_join
 from lotline.sources.scratch import materialize_if_any
 
 BLOCK_ROWS = 128
+PAIRS_PER_TASK = 20_000_000
 
 
 def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -25,7 +26,8 @@ def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows:
         return skew_join(left, right, on)
 
     blocks = ["_left_block", "_right_block"]
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (n_block_pairs,) = crowded.selectExpr("sum(_left_block * _right_block)").first()
+    n_tasks = max(shuffle_partitions(left), min(n_block_pairs * block_rows**2 // PAIRS_PER_TASK, MAX_TASKS))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         counted = skew_join(rows, crowded, on, "left").fillna(1, blocks)

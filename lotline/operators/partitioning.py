@@ -6,9 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# How much compressed input is worth a task of its own in a costly step, and how much a scan leaves in one task.
-COSTLY_TASK_BYTES = 128 * 1024
+# How much compressed input one task of a costly step should get, and how much a scan leaves in one task.
+MIN_COSTLY_TASK_BYTES = 128 * 1024
+MAX_COSTLY_TASK_BYTES = 16 * 1024 * 1024
 SCAN_TASK_BYTES = 128 * 1024 * 1024
+MAX_TASKS = 200_000
+
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -59,13 +63,20 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle by the keys into many small partitions, up to the session's number of shuffle partitions.
+    """Shuffle by the keys into many small partitions.
 
     For steps that cost far more than their input's size suggests: adaptive execution would pack
-    those into a few tasks, but leaves an explicit partition count alone.
+    those into a few tasks, but leaves an explicit partition count alone. The count passes the
+    session's number of shuffle partitions only when each would otherwise get too much.
     """
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(most, 2 + input_bytes(rows) // COSTLY_TASK_BYTES), *keys)
+    usual, size = shuffle_partitions(rows), input_bytes(rows)
+    needed = min(size // MAX_COSTLY_TASK_BYTES, MAX_TASKS) if size < _UNKNOWN_SIZE else 0
+    return rows.repartition(max(min(usual, 2 + size // MIN_COSTLY_TASK_BYTES), needed), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session asks for in a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:

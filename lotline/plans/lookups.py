@@ -11,6 +11,7 @@ from lotline.geometry.shapes import load_polygons, requested_shapes
 from lotline.operators.addresses import address_points, requested_sites
 from lotline.operators.eligibility import PENDING_COLUMNS, pending_permits
 from lotline.operators.locations import change_set, resolve_locations
+from lotline.operators.partitioning import may_broadcast
 from lotline.operators.rejects import permit_rejects, shape_rejects
 from lotline.rules import DEFAULT_RULES, EligibilityRules
 from lotline.sources.scratch import materialize
@@ -35,9 +36,12 @@ class Lookups:
 
     @classmethod
     def for_permits(cls, layers: MapLayers, permits: DataFrame) -> Self:
-        """Lookups for only the addresses and parcels that a stored table of permits asks for."""
-        sites, shapes = requested_sites(layers.address_site, permits), requested_shapes(layers.parcel_shape, permits)
-        return cls.of_map(MapLayers(sites, shapes))
+        """Lookups for only the parcels, and at least the addresses, that a stored table of permits asks for.
+
+        Narrowing the sites pays only if it needs no shuffle, since grouping them by address is cheaper than one.
+        """
+        sites = requested_sites(layers.address_site, permits) if may_broadcast(permits) else layers.address_site
+        return cls.of_map(MapLayers(sites, requested_shapes(layers.parcel_shape, permits)))
 
 
 @dataclass(frozen=True)
