@@ -19,7 +19,7 @@ ID_BYTES = 4
 # A task remembers the ids of this many distinct words, at about 100 bytes each.
 CACHED_WORDS = 1_000_000
 # Words are told apart in this much text at a time.
-TEXT_BYTES_AT_ONCE = 12 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 
 _WORDS_PER_CALL = 512
 _SEPARATOR = b"~"
