@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.frames import whole_text
+from lotline.operators.partitioning import shuffle_partitions
 
 # A longer conversation's examples are shared out among tasks in lots of this size.
 EXAMPLES_PER_LOT = 32
@@ -160,5 +161,5 @@ def _in_lots(planned: DataFrame) -> DataFrame:
     firsts = F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_LOT))
     lots = planned.where(is_long).withColumn("first", F.explode(firsts))
     lots = lots.withColumn("ends", F.slice("ends", F.col("first"), EXAMPLES_PER_LOT))
-    n_tasks = int(planned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(planned)
     return planned.where(~is_long).unionByName(lots.repartition(n_tasks, "conv_id", "first").drop("first"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from lotline.operators.partitioning import may_broadcast
+from lotline.operators.partitioning import may_broadcast, shuffle_partitions
 
 # How much of an Arrow batch becomes Python objects at a time. A larger row is worked on alone.
 SLICE_BYTES = 1 << 20
@@ -108,7 +108,7 @@ def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str) ->
     and identity for the sizes. The numbers do not depend on how many stripes there are.
     """
     stripe, before = unused_name(rows, "stripe"), unused_name(rows, "before")
-    stripe_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    stripe_bits = shuffle_partitions(rows).bit_length()
     position = F.xxhash64(*identity)
     striped = rows.withColumn(stripe, F.shiftright(position, 64 - stripe_bits))
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.partitioning import top_rows
+from lotline.operators.partitioning import shuffle_partitions, top_rows
 
 SHARD_ROWS = 1 << 15
 BLOCK_QUERIES = 1 << 13
@@ -50,7 +50,7 @@ def top_k(
     """
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     corpus = corpus.select("vec_id", "vector")
-    n_tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(corpus)
     n_shards = max(1, ceil(corpus.count() / shard_rows))
     # Large shards prune best, so idle cores get smaller blocks of queries instead of smaller shards.
     n_cores = corpus.sparkSession.sparkContext.defaultParallelism
