@@ -61,14 +61,15 @@ class KeyedTable(PublishedTable):
         part = self.stage(rows.withColumn(REMOVED, F.expr(remove_where)))
         self.add_part(part, schema=rows.schema.jsonValue())
 
-    def _rewrite(self, folders: Sequence[str], notes: dict[str, Any]) -> None:
-        self.replace_in_buckets(self._merged(F.lit(True), folders), **notes)
+    def compact(self) -> None:
+        """Rewrite the table as a single part, in buckets."""
+        self.replace_in_buckets(self.read(), **self.notes)
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.hash(self.key[0]), F.lit(n_buckets))
 
-    def _merged(self, in_reach: Column, folders: Sequence[str] = ()) -> DataFrame:
-        full, *upserts = folders or self.folders()
+    def _merged(self, in_reach: Column) -> DataFrame:
+        full, *upserts = self.folders()
         schema = self._schema().add(REMOVED, "boolean").add(_BUCKET, "integer")
         rows = self.spark.read.schema(schema).parquet(full).where(in_reach).drop(_BUCKET)
         if upserts:

@@ -116,17 +116,9 @@ class PublishedTable(Publication):
 
     def add_part(self, part: str, **notes: Any) -> None:
         """Publish a staged part after the existing ones. Notes that are not given carry over."""
-        parts, notes = [*self.parts, part], self.notes | notes
-        if len(parts) <= self._max_additions + 1:
-            self.publish(parts, **notes)
-            return
-        folders = [self.folder_of(name) for name in parts]
-        sizes = [Folder(self.spark, folder).size() for folder in folders]
-        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
-        if first == 0:
-            self._rewrite(folders, notes)
-        else:
-            self.publish([*parts[:first], self.stage(self._combined(folders[first:]))], **notes)
+        self.publish([*self.parts, part], **self.notes | notes)
+        if len(self.parts) > 1 + self._max_additions:
+            self._fold()
 
     def add_notes(self, **notes: Any) -> None:
         """Publish the same rows with these notes in addition to the others."""
@@ -134,10 +126,15 @@ class PublishedTable(Publication):
 
     def compact(self) -> None:
         """Rewrite the table as a single part."""
-        self._rewrite(self.folders(), self.notes)
+        self.replace(self.read(), **self.notes)
 
-    def _rewrite(self, folders: Sequence[str], notes: dict[str, Any]) -> None:
-        self.replace(self._combined(folders), **notes)
+    def _fold(self) -> None:
+        sizes = [Folder(self.spark, folder).size() for folder in self.folders()]
+        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+        if first == 0:
+            self.compact()
+        else:
+            self.publish([*self.parts[:first], self.stage(self._combined(self.folders()[first:]))], **self.notes)
 
     def _combined(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(*folders)
