@@ -10,6 +10,9 @@ from pyspark.sql.types import DataType
 
 from lotline.operators.partitioning import may_broadcast, shuffle_partitions
 
+# How much Spark sends to Python at a time, unless the session says otherwise. Its own default suits short
+# rows, but with texts both sides of every task would hold several copies of 64 MB.
+BATCH_BYTES = 4 << 20
 # How much of an Arrow batch becomes Python objects at a time. A larger row is worked on alone.
 SLICE_BYTES = 1 << 20
 
@@ -19,6 +22,13 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make `BATCH_BYTES` the session's size of an Arrow batch, if none has been chosen."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def slices(batch: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Halve a batch until each part is a single row or within `max_bytes`."""
     if len(batch) > 1 and batch.nbytes > max_bytes:
@@ -35,6 +45,7 @@ def computed_in_arrow(
 
     It is marked nondeterministic only so that Spark never copies it into a filter and runs it twice.
     """
+    limit_batches(SparkSession.active())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

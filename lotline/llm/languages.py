@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.frames import computed, slices, text_bytes, unused_name, with_fields
+from lotline.llm.frames import computed, limit_batches, slices, text_bytes, unused_name, with_fields
 from lotline.llm.mixtures import infer_mixtures
 from lotline.llm.ngrams import BUCKET_BITS, ORDERS, hashed_grams
 
@@ -41,6 +41,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     Tasks add up their counts before the shuffle, so the size of the model depends only on the number
     of languages. A language without any letter in its texts is not learned.
     """
+    limit_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL")
     languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:

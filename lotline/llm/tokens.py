@@ -11,15 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from lotline.llm.frames import computed_in_arrow, text_bytes
+from lotline.llm.frames import BATCH_BYTES, computed_in_arrow, text_bytes
 
 # Ids are stored as little-endian unsigned 32-bit integers, which data loaders can map straight into memory.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 # A task remembers the ids of this many distinct words, at about 100 bytes each.
 CACHED_WORDS = 1_000_000
-# Words are told apart in this much text at a time.
-TEXT_BYTES_AT_ONCE = 4 << 20
+# Words are told apart in this much text at a time, which leaves a batch of the usual size in one piece.
+TEXT_BYTES_AT_ONCE = 2 * BATCH_BYTES
 
 _WORDS_PER_CALL = 512
 _SEPARATOR = b"~"
