@@ -5,17 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotline.functions.wkt import is_unreadable
+from lotline.geometry.shapes import requested_shapes
 from lotline.operators.eligibility import is_recent, project_status
 from lotline.operators.locations import resolve_locations
-from lotline.operators.partitioning import rows_matching
 from lotline.plans.lookups import Geocoding, Lookups
 from lotline.plans.outputs import Outputs
 from lotline.rules import DEFAULT_RULES, EligibilityRules
-from lotline.session import map_concurrently
+from lotline.session import concurrently, map_concurrently
 from lotline.sources.files import Folder
 from lotline.sources.keyed import KeyedTable
 from lotline.sources.schemas import BASE_PERMIT, MAP_TABLES, PERMIT_TABLES, TableSchema
-from lotline.sources.scratch import materialize_if_any
+from lotline.sources.scratch import materialize
 from lotline.sources.tables import MapLayers, PermitRecords, table_path
 
 
@@ -27,15 +27,14 @@ class StandingLookups:
     input_dir: str
     rules: EligibilityRules = DEFAULT_RULES
 
-    def geocode(self, stale: DataFrame) -> Geocoding | None:
-        """Locate those of a stored table of stale permits that are open; None, without using the map, if none is."""
-        pending = materialize_if_any(rows_matching(stale, self._open_projects().look_up(stale), "base_id"))
-        if pending is None:
-            return None
-        keys = pending.selectExpr("lookup_key", "parcel_no AS pin")
-        found = map_concurrently(self.outputs.spark, lambda table: table.look_up(keys), self._map_lookups())
-        addresses, centroids, unreadable_shapes = found
-        return Geocoding(resolve_locations(pending, addresses, centroids), unreadable_shapes).stored()
+    def geocode(self, stale: DataFrame) -> Geocoding:
+        """Locate those of a stored table of stale permits that are open."""
+        spark, keys = self.outputs.spark, stale.withColumnRenamed("parcel_no", "pin")
+        projects, map_lookups = concurrently(spark, self._open_projects, self._map_lookups)
+        found = map_concurrently(spark, lambda table: table.look_up(keys), [projects, *map_lookups])
+        open_projects, addresses, centroids, unreadable_shapes = found
+        resolved = materialize(resolve_locations(stale.join(open_projects, "base_id"), addresses, centroids))
+        return Geocoding(resolved, requested_shapes(unreadable_shapes, resolved))
 
     def _open_projects(self) -> KeyedTable:
         table = self.outputs.keyed("lookups/open_projects")

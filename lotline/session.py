@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every start of a stream would compile all its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The streams accept rows however late, so their state grows with the feed and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,13 +42,18 @@ def map_concurrently(
 ) -> list[Result]:
     """Run one Spark action per item at the same time, so that small jobs share the cluster.
 
-    The jobs stay in the caller's job group. Results keep the order of `items`.
+    The jobs stay in the caller's job group and scratch scope. Results keep the order of `items`.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`map_concurrently` for actions that have nothing in common."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
