@@ -48,9 +48,11 @@ def start_geocoding(
     def geocode(touched: DataFrame, _batch_no: int) -> None:
         stamp, permits = run_at or datetime.now(), outputs.permits()
         stale = materialize_if_any(stale_permits(permits.look_up(touched)))
-        if stale is not None:
-            geocoding = lookups.geocode(stale.select(*PENDING_COLUMNS))
-            outputs.errors(stamp).record_new(geocoding.rejects)
+        if stale is None:
+            return
+        geocoding = lookups.geocode(stale.select(*PENDING_COLUMNS))
+        outputs.errors(stamp).record_new(geocoding.rejects)
+        if not geocoding.changes.isEmpty():
             permits.upsert(changed_permits(stale.select(*BASE_PERMIT.columns), geocoding.changes, stamp))
 
     return feed.start(feed.read(spark, PERMIT_EDIT).select("base_id"), geocode)
