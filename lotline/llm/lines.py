@@ -93,11 +93,11 @@ def _later_occurrences(lines: DataFrame) -> DataFrame:
     """
     order = ("key", "doc_id", "position")
     ranges = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    verdicts = materialize(ranges.mapInArrow(_stream_range, lines.schema))
-    at_borders = verdicts.where("key IS NOT NULL")
+    outcomes = materialize(ranges.mapInArrow(_stream_range, lines.schema))
+    at_borders = outcomes.where("key IS NOT NULL")
     owners = at_borders.groupBy("key").agg(F.min("doc_id").alias("owner"))
     outranked = skew_join(at_borders, owners, "key").where("doc_id > owner").drop("owner")
-    return verdicts.where("key IS NULL").unionByName(outranked)
+    return outcomes.where("key IS NULL").unionByName(outranked)
 
 
 def _stream_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,7 +92,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, how many of its words and which items it shares with the benchmark, and the verdict."""
+    """For each document, which items and how many words it shares with the benchmark, and if those are too many."""
     return benchmark_overlap(_documents(spark, folder), read_corpus_table(spark, folder, "benchmark")).select(
         "doc_id",
         "n_words",

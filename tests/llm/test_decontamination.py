@@ -90,8 +90,8 @@ def test_report_matches_a_table_of_windows(spark, sample_dir):
         places = [(i, i + n) for n in lengths for i in range(len(text) - n + 1) if text[i : i + n] in holders]
         n_hit = len({position for place in places for position in range(*place)})
         names = ",".join(sorted({name for start, end in places for name in holders[text[start:end]]}))
-        verdict = n_hit > 0 and 20 * n_hit >= len(text)
-        expected[row["doc_id"]] = (len(text), n_hit, hashlib.sha256(names.encode()).hexdigest(), verdict)
-    assert any(verdict for *_, verdict in expected.values())
+        is_tainted = n_hit > 0 and 20 * n_hit >= len(text)
+        expected[row["doc_id"]] = (len(text), n_hit, hashlib.sha256(names.encode()).hexdigest(), is_tainted)
+    assert any(is_tainted for *_, is_tainted in expected.values())
     found = benchmark_contamination(spark, sample_dir)
     assert by_key(found, "doc_id", "n_words", "n_hit", "items_sha256", "contaminated") == expected

@@ -64,8 +64,8 @@ def test_only_first_holders_at_the_borders_of_a_range_stay_open():
     rows = [(b"a", 2), (b"a", 3), (b"b", 1), (b"b", 1), (b"b", 4), (b"c", 5), (b"d", 6), (b"d", 6), (b"d", 7)]
     table = pa.table(list(zip(*rows)), names=["key", "doc_id"])
     for size in range(1, len(rows) + 1):
-        verdicts = pa.Table.from_batches(_stream_range(iter(table.to_batches(size)))).sort_by("doc_id").to_pydict()
-        assert verdicts == {"key": [b"a", None, None, b"d", b"d", None], "doc_id": [2, 3, 4, 6, 6, 7]}
+        outcomes = pa.Table.from_batches(_stream_range(iter(table.to_batches(size)))).sort_by("doc_id").to_pydict()
+        assert outcomes == {"key": [b"a", None, None, b"d", b"d", None], "doc_id": [2, 3, 4, 6, 6, 7]}
 
 
 def test_bitmaps_hold_runs_and_no_text(spark):
