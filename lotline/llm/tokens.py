@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from lotline.llm.frames import BATCH_BYTES, computed_in_arrow, text_bytes
@@ -16,7 +16,7 @@ from lotline.llm.frames import BATCH_BYTES, computed_in_arrow, text_bytes
 # Ids are stored as little-endian unsigned 32-bit integers, which data loaders can map straight into memory.
 ID_TYPE = "<u4"
 ID_BYTES = 4
-# A task remembers the ids of this many distinct words, at about 100 bytes each.
+# A Python worker remembers the ids of this many distinct words, at about 100 bytes each.
 CACHED_WORDS = 1_000_000
 # Words are told apart in this much text at a time, which leaves a batch of the usual size in one piece.
 TEXT_BYTES_AT_ONCE = 2 * BATCH_BYTES
@@ -51,9 +51,12 @@ def token_pieces(vocabulary: Vocabulary, piece_tokens: int, text: str = "text")
 
     Each piece is the bytes of its ids as `ID_TYPE`. An empty or NULL text has just the end id.
     """
-    encoder, size = Encoder(vocabulary), piece_tokens * ID_BYTES
+    # A Python worker keeps a broadcast value from task to task, and with it the encoder and the words that it knows.
+    per_worker = SparkSession.active().sparkContext.broadcast({"definition": vocabulary.definition()})
+    size = piece_tokens * ID_BYTES
 
     def cut(texts: pa.Array) -> pa.Array:
+        encoder = per_worker.value.setdefault("encoder", Encoder(vocabulary, per_worker.value["definition"]))
         pieces = [[ids[i : i + size] for i in range(0, len(ids), size)] for ids in encoder.encode(texts).to_pylist()]
         return pa.array(pieces, pa.list_(pa.binary()))
 
@@ -61,10 +64,10 @@ def token_pieces(vocabulary: Vocabulary, piece_tokens: int, text: str = "text")
 
 
 class Encoder:
-    """Tokenizes within one task. Each task gets its own copy, which loads the tokenizer when it is first used."""
+    """Tokenizes batches of texts. It loads the tokenizer when first used; what it remembers changes no result."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._definition = vocabulary.definition()
+    def __init__(self, vocabulary: Vocabulary, definition: str):
+        self._definition = definition
         self._end = np.array(vocabulary.end_id, ID_TYPE).tobytes()
         self._by_word = vocabulary.by_word
         self._known_words = self._known_ids = pa.array([], pa.binary())
@@ -83,13 +86,15 @@ class Encoder:
         if len(self._known_words) > CACHED_WORDS:
             self._known_words = self._known_words[: CACHED_WORDS // 2]
             self._known_ids = self._known_ids[: CACHED_WORDS // 2]
-        places = pc.index_in(words, self._known_words)
-        new_words = words.filter(places.is_null())
-        new_places = pa.array(len(self._known_words) + np.arange(len(new_words)), places.type)
+        matches = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid().to_numpy(zero_copy_only=False))
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
         lots = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new_words), _WORDS_PER_CALL))
         self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_words, lots)])
         self._known_words = pa.concat_arrays([self._known_words, new_words])
-        return self._known_ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+        return self._known_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """One call for many words, with a separator between them, unless a word has the separator's id too."""

@@ -63,7 +63,7 @@ def test_ids_are_the_tokenizers_own(spark, vocabulary):
 def test_a_full_memory_of_words_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 100)
     texts = [prose(seed, 2000, vocabulary=1500) for seed in range(4)]
-    encoder = tokens.Encoder(WORD_VOCABULARY)
+    encoder = tokens.Encoder(WORD_VOCABULARY, WORD_VOCABULARY.definition())
     found = [encoder.encode(pa.array([text.encode()]))[0].as_py() for text in texts]
     assert list(map(unpacked, found)) == plain_ids(WORD_VOCABULARY, texts)
 
