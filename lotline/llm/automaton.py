@@ -1,13 +1,21 @@
 """A generalised suffix automaton over words, which finds passages of many items in one pass over a text."""
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Hashable, Iterable, Iterator, Sequence
-from math import inf
+from itertools import chain, repeat
+
+import numpy as np
 
 Word = Hashable
 
+# Words are numbered from 1, which leaves this for those that no item has.
+_UNKNOWN = 0
+_NEVER = np.iinfo(np.int32).max
+
 
 class SuffixAutomaton:
-    """Accepts every passage of every item, in space linear in the items' total length.
+    """Accepts every passage of every item, in flat arrays of about 70 bytes per word of the items.
 
     A state stands for the passages that end at the same places; they are suffixes of its longest one.
     Its link leads to the state of the next shorter suffix. A *window* is a passage of `window_words`
@@ -15,87 +23,187 @@ class SuffixAutomaton:
     """
 
     def __init__(self, items: Iterable[tuple[str, Sequence[Word]]], window_words: int):
-        self._moves: list[dict[Word, int]] = [{}]
-        self._link = [-1]
-        self._longest = [0]
-        items = [(name, words) for name, words in items if words]
-        for _, words in items:
-            state = 0
-            for word in words:
-                state = self._extend(state, word)
-
-        # For the states that hold windows: the names of the items that have them, by the window's length.
-        self._windows: dict[int, dict[int, set[str]]] = {}
+        self._codes: dict[Word, int] = {}
+        self._names: list[str] = []
+        graph, coded = _Graph(), []
         for name, words in items:
-            self._mark_windows(name, words, min(window_words, len(words)))
+            if words:
+                self._names.append(name)
+                coded.append(array("i", (self._codes.setdefault(word, len(self._codes) + 1) for word in words)))
+                graph.add(coded[-1])
 
-        # For every state: how long a match has to be to end in a window, and the next state up with windows.
-        self._needed, self._marked = [inf] * len(self._link), [0] * len(self._link)
-        for state in sorted(range(1, len(self._link)), key=self._longest.__getitem__):
-            link = self._link[state]
-            self._needed[state] = min([self._needed[link], *self._windows.get(state, ())])
-            self._marked[state] = state if state in self._windows else self._marked[link]
+        self._link, self._longest = graph.link, graph.longest
+        self._moves, self._targets = graph.sorted_moves()
+        self._first_move = _first_of_each_state(self._moves, len(self._link))
+        # The state after a single word. That of an unknown word has no moves.
+        self._opening = np.array([-1, *self._targets[: len(self._codes)]], np.int64)
+        self._window_length = array("i", (min(window_words, len(codes)) for codes in coded))
+        self._index_windows(graph, coded)
 
-    def windows_in(self, words: Iterable[Word]) -> Iterator[tuple[int, int, int, set[str]]]:
-        """Stream a text and yield (end, window length, match length, item names) for each window that occurs.
+    def windows_in(self, words: Sequence[Word]) -> Iterator[tuple[int, int, int, str]]:
+        """Stream a text and yield (end, window length, match length, item name) for each window that occurs.
 
         The match length is that of the longest passage of any item that ends at the same word.
         """
-        moves, link, longest, needed = self._moves, self._link, self._longest, self._needed
-        known = moves[0]
+        codes = np.fromiter(map(self._codes.get, words, repeat(_UNKNOWN)), np.int64, len(words))
+        for start, stop in self._stretches(codes):
+            for end, (state, matched) in enumerate(self._stream(codes[start:stop].tolist()), start + 1):
+                if matched >= self._needed[state]:
+                    yield from ((end, length, matched, name) for length, name in self._ending(state, matched))
+
+    def _stretches(self, codes: np.ndarray) -> Iterable[tuple[int, int]]:
+        """The parts of a text that are long enough for a window, between the places where matching starts afresh.
+
+        It does so between any two words that follow each other in no item, whatever came before them.
+        """
+        if not codes.any():
+            return ()
+        pairs = _paired(self._opening[codes[:-1]], codes[1:])
+        is_fresh = np.concatenate(([True], self._moves.take(self._moves.searchsorted(pairs), mode="clip") != pairs))
+        borders, stretch = np.append(np.flatnonzero(is_fresh), len(codes)), is_fresh.cumsum() - 1
+        so_far = np.arange(1, len(codes) + 1) - borders[stretch]
+        wanted = np.unique(stretch[so_far >= self._shortest_ending[codes]])
+        return zip(borders[wanted].tolist(), borders[wanted + 1].tolist())
+
+    def _stream(self, codes: list[int]) -> Iterator[tuple[int, int]]:
+        """The state and the match length after each word, all of which some item has."""
+        moves, first = memoryview(self._moves), self._first_move
         state = matched = 0
-        for end, word in enumerate(words, start=1):
-            if word not in known:
-                state = matched = 0
-                continue
-            while word not in moves[state]:
-                state = link[state]
-                matched = longest[state]
-            state = moves[state][word]
-            matched += 1
-            if matched >= needed[state]:
-                yield from ((end, length, matched, names) for length, names in self._ending(state) if length <= matched)
-
-    def _ending(self, state: int) -> Iterator[tuple[int, set[str]]]:
+        for code in codes:
+            while True:
+                move, stop = _paired(state, code), first[state + 1]
+                place = bisect_left(moves, move, first[state], stop)
+                if place < stop and moves[place] == move:
+                    break
+                state = self._link[state]
+                matched = self._longest[state]
+            state, matched = self._targets[place], matched + 1
+            yield state, matched
+
+    def _ending(self, state: int, matched: int) -> Iterator[tuple[int, str]]:
+        """The length and the item of each window that a match of this state and length ends in."""
         while state := self._marked[state]:
-            yield from self._windows[state].items()
+            for item in self._window_items[self._first_window[state] : self._first_window[state + 1]]:
+                if self._window_length[item] <= matched:
+                    yield self._window_length[item], self._names[item]
             state = self._link[state]
 
-    def _extend(self, last: int, word: Word) -> int:
+    def _index_windows(self, graph: "_Graph", coded: Sequence[array]) -> None:
+        lengths, n_states = np.asarray(self._window_length), len(self._link)
+        marks = (
+            _paired(state, item)
+            for item, codes in enumerate(coded)
+            for state in graph.passage_states(codes, self._window_length[item])
+        )
+        windows = np.unique(np.fromiter(marks, np.int64))
+        states, items = np.divmod(windows, 1 << 32)
+        self._first_window, self._window_items = _first_of_each_state(windows, n_states), _packed(items)
+
+        # For every word: the length of the shortest window that ends in it.
+        self._shortest_ending = np.full(len(self._opening), _NEVER, np.int32)
+        for codes, length in zip(coded, self._window_length):
+            np.minimum.at(self._shortest_ending, np.asarray(codes[length - 1 :]), length)
+
+        # For every state: how long a match has to be to end in a window, and the nearest state with windows
+        # along its links. Both are handed down over twice as many links in each step.
+        needed, marked = np.full(n_states, _NEVER, np.int32), np.zeros(n_states, np.int32)
+        np.minimum.at(needed, states, lengths[items])
+        marked[states] = states
+        above = np.asarray(self._link).clip(0)
+        while above.any():
+            needed, marked = np.minimum(needed, needed[above]), np.where(marked, marked, marked[above])
+            above = above[above]
+        self._needed, self._marked = _packed(needed), _packed(marked)
+
+
+class _Graph:
+    """The automaton while it grows. Most states have a single move, so only further ones take a dictionary."""
+
+    def __init__(self) -> None:
+        self.link, self.longest = array("i", [-1]), array("i", [0])
+        self._word, self._target = array("i", [_UNKNOWN]), array("i", [0])
+        self._further: dict[int, dict[int, int]] = {}
+
+    def add(self, words: Iterable[int]) -> None:
+        """Accept the passages of one more item."""
+        state = 0
+        for word in words:
+            state = self._extend(state, word)
+
+    def passage_states(self, words: Iterable[int], length: int) -> Iterator[int]:
+        """The state of each passage of `length` words in an item that has been added."""
+        state = 0
+        for end, word in enumerate(words, start=1):
+            state = self._move(state, word)
+            while self.longest[self.link[state]] >= length:
+                state = self.link[state]
+            if end >= length:
+                yield state
+
+    def sorted_moves(self) -> tuple[np.ndarray, array]:
+        """All pairs of a state and a word that have a move, in order, and the states that they lead to."""
+        firsts = ((_paired(state, word), self._target[state]) for state, word in enumerate(self._word) if word)
+        others = ((_paired(state, word), to) for state, moves in self._further.items() for word, to in moves.items())
+        moves, targets = np.fromiter(chain.from_iterable(chain(firsts, others)), np.int64).reshape(-1, 2).T
+        order = np.argsort(moves)
+        return moves[order], _packed(targets[order])
+
+    def _extend(self, last: int, word: int) -> int:
         """The state of the longest passage of `last` followed by the word, added if need be."""
-        if word in self._moves[last]:
+        if self._move(last, word):
             return self._exact_successor(last, word)
-        added = self._add_state({}, 0, self._longest[last] + 1)
-        while last >= 0 and word not in self._moves[last]:
-            self._moves[last][word] = added
-            last = self._link[last]
+        added = self._add_state(0, self.longest[last] + 1)
+        while last >= 0 and not self._move(last, word):
+            self._set_move(last, word, added)
+            last = self.link[last]
         if last >= 0:
-            self._link[added] = self._exact_successor(last, word)
+            self.link[added] = self._exact_successor(last, word)
         return added
 
-    def _exact_successor(self, state: int, word: Word) -> int:
+    def _exact_successor(self, state: int, word: int) -> int:
         """The successor whose longest passage is just one word longer, split off from a longer one if need be."""
-        target = self._moves[state][word]
-        if self._longest[target] == self._longest[state] + 1:
+        target = self._move(state, word)
+        if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self._add_state(dict(self._moves[target]), self._link[target], self._longest[state] + 1)
-        self._link[target] = clone
-        while state >= 0 and self._moves[state].get(word) == target:
-            self._moves[state][word] = clone
-            state = self._link[state]
+        clone = self._add_state(self.link[target], self.longest[state] + 1, self._word[target], self._target[target])
+        if target in self._further:
+            self._further[clone] = dict(self._further[target])
+        self.link[target] = clone
+        while state >= 0 and self._move(state, word) == target:
+            self._set_move(state, word, clone)
+            state = self.link[state]
         return clone
 
-    def _add_state(self, moves: dict[Word, int], link: int, longest: int) -> int:
-        self._moves.append(moves)
-        self._link.append(link)
-        self._longest.append(longest)
-        return len(self._link) - 1
+    def _move(self, state: int, word: int) -> int:
+        """Where the word leads, or 0 if nowhere, as no move leads back to the start."""
+        if self._word[state] == word:
+            return self._target[state]
+        return self._further[state].get(word, 0) if state in self._further else 0
 
-    def _mark_windows(self, name: str, words: Sequence[Word], length: int) -> None:
-        state = 0
-        for end, word in enumerate(words, start=1):
-            state = self._moves[state][word]
-            while self._longest[self._link[state]] >= length:
-                state = self._link[state]
-            if end >= length:
-                self._windows.setdefault(state, {}).setdefault(length, set()).add(name)
+    def _set_move(self, state: int, word: int, target: int) -> None:
+        if self._word[state] in (_UNKNOWN, word):
+            self._word[state], self._target[state] = word, target
+        else:
+            self._further.setdefault(state, {})[word] = target
+
+    def _add_state(self, link: int, longest: int, word: int = _UNKNOWN, target: int = 0) -> int:
+        self.link.append(link)
+        self.longest.append(longest)
+        self._word.append(word)
+        self._target.append(target)
+        return len(self.link) - 1
+
+
+def _paired(state, number):
+    """A state and the number of a word or an item as one integer that sorts by state, for arrays too."""
+    return state << 32 | number
+
+
+def _first_of_each_state(pairs: np.ndarray, n_states: int) -> array:
+    """Where each state's entries begin among sorted pairs, and where the last one's end."""
+    return _packed(pairs.searchsorted(_paired(np.arange(n_states + 1), 0)))
+
+
+def _packed(values: np.ndarray) -> array:
+    """As small as in NumPy, but much faster to read one value at a time."""
+    return array("i", values.astype(np.intc).tobytes())

@@ -15,8 +15,8 @@ from lotline.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 MAX_HIT_PERCENT = 5
-# An automaton takes about 1 kB per word of its items in every Python worker.
-AUTOMATON_WORDS = 200_000
+# An automaton of this many words takes about 150 MB in every Python worker, and 500 MB to build.
+AUTOMATON_WORDS = 2_000_000
 
 # Bytes that belong to words: ASCII letters and digits, and everything outside ASCII.
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
@@ -89,8 +89,9 @@ def _with_overlap(
 ) -> tuple[DataFrame, str]:
     """Add an overlap struct and return its name. The last lot's pass takes in what the earlier ones stored."""
 
-    def overlap(items: list, earlier: Column) -> Column:
-        return computed(partial(_overlaps, SuffixAutomaton(items, window_words)), _OVERLAP, text_bytes(), earlier)
+    def overlap(items: list[tuple[str, bytes]], earlier: Column) -> Column:
+        automaton = SuffixAutomaton(((item_id, _words(text)) for item_id, text in items), window_words)
+        return computed(partial(_overlaps, automaton), _OVERLAP, text_bytes(), earlier)
 
     name = unused_name(documents, "overlap")
     keys = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
@@ -108,17 +109,17 @@ def _with_overlap(
     return documents.withColumn(name, overlap(items, earlier)), name
 
 
-def _item_lots(benchmark: DataFrame, max_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+def _item_lots(benchmark: DataFrame, max_words: int) -> Iterator[list[tuple[str, bytes]]]:
     """At least one lot. A lot exceeds `max_words` only if it is a single item."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), text_bytes())
     lot, n_words = [], 0
     for item_id, text in items.toLocalIterator():
-        words = _words(bytes(text))
-        if lot and n_words + len(words) > max_words:
+        size = max(len(_words(text)), 1)
+        if lot and n_words + size > max_words:
             yield lot
             lot, n_words = [], 0
-        lot.append((item_id, words))
-        n_words += max(len(words), 1)
+        lot.append((item_id, bytes(text)))
+        n_words += size
     yield lot
 
 
@@ -129,13 +130,13 @@ def _words(text: bytes) -> list[bytes]:
 def _overlaps(automaton: SuffixAutomaton, texts: list[bytes], earlier: list[list[dict] | None]) -> Iterator[tuple]:
     for text, found_before in zip(texts, earlier):
         words = _words(text)
-        spans, item_ids, longest = [], set(), 0
-        for end, length, matched, names in automaton.windows_in(words):
-            spans.append((end - length, end))
-            item_ids |= names
+        spans, item_ids, longest = set(), set(), 0
+        for end, length, matched, item_id in automaton.windows_in(words):
+            spans.add((end - length, end))
+            item_ids.add(item_id)
             longest = max(longest, matched)
         for found in found_before or ():
-            spans += [(span["start"], span["end"]) for span in found["spans"]]
+            spans.update((span["start"], span["end"]) for span in found["spans"])
             item_ids.update(found["item_ids"])
             longest = max(longest, found["longest_match"])
         spans = _merged(spans)

@@ -1,5 +1,7 @@
 import hashlib
+import pickle
 import re
+import tracemalloc
 from collections import defaultdict
 from operator import itemgetter
 
@@ -28,15 +30,31 @@ ITEMS = [(10, ITEM), (9, WINDOW), (9, WINDOW), (2, "Café Olé"), (None, "namele
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(st.text("abc", max_size=9), max_size=5), st.text("abcd", max_size=30), st.integers(1, 5))
 def test_the_automaton_finds_every_window_and_longest_match(items, text, window):
-    expected = defaultdict(set)
+    expected = []
     for name, item in enumerate(items):
         length = min(window, len(item))
         for end in range(length, len(text) + 1):
             if item and text[end - length : end] in item:
                 longest = max(n for n in range(end + 1) if any(text[end - n : end] in other for other in items))
-                expected[end, length, longest].add(name)
-    found = SuffixAutomaton(enumerate(items), window).windows_in(text)
-    assert {(end, length, longest): names for end, length, longest, names in found} == expected
+                expected.append((end, length, longest, name))
+    assert sorted(SuffixAutomaton(enumerate(items), window).windows_in(text)) == sorted(expected)
+
+
+def test_the_automaton_takes_under_100_bytes_a_word():
+    items = [(str(name), prose(name, 200, vocabulary=500).split()) for name in range(100)]
+    shipped = pickle.dumps(SuffixAutomaton(items, 13))
+    tracemalloc.start()
+    automaton = pickle.loads(shipped)
+    size, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert size < 100 * 100 * 200
+    assert list(automaton.windows_in(["new", *items[7][1][50:63], "new"])) == [(14, 13, 13, "7")]
+
+
+def test_an_item_of_one_repeated_word_gives_one_window_per_position():
+    words = ["ha"] * 20_000
+    found = SuffixAutomaton([("laugh", words)], 13).windows_in(words)
+    assert list(found) == [(end, 13, end, "laugh") for end in range(13, 20_001)]
 
 
 @pytest.mark.parametrize("automaton_words", [1000, 15])
