@@ -1,13 +1,13 @@
 """Connecting 64-bit fingerprints that differ in few bits, without listing all close pairs.
 
-The first bits of each planned partition route a fingerprint to a *cell*, and a crowded cell is cut into
-*blocks*. A task gets two blocks whose cells are within the partition's threshold. It probes the rest
-of the partition's bits in memory, verifies the candidates and reports only enough links to connect them.
+Each planned partition has a few *routes*. On a route, some of the partition's bits send a fingerprint
+to a *cell*, and a crowded cell is cut into *blocks*. A task gets a cell or two of its blocks. It probes the
+rest of the partition's bits in memory, verifies the candidates and reports only enough links to connect them.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import combinations
+from dataclasses import dataclass
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +16,29 @@ from pyspark.sql import functions as F
 
 from lotline.llm.pigeonhole import Partition, gather_bits, plan_search
 from lotline.operators.components import lowest_connected
-from lotline.operators.partitioning import never_broadcast, skew_join, spread
+from lotline.operators.partitioning import skew_join, spread
 from lotline.sources.scratch import materialize
 
 BLOCK_ROWS = 1 << 15
-MIN_ROUTING_BITS = 5
+MIN_CELL_BITS = 5
 # A task verifies about this many candidates at a time.
 _CANDIDATES_AT_ONCE = 1 << 19
 
 
+@dataclass(frozen=True)
+class Route:
+    """Finds the fingerprints that are equal in all `cell_bits` and differ in at most `threshold` of `probe_bits`."""
+
+    cell_bits: tuple[int, ...]
+    probe_bits: tuple[int, ...]
+    threshold: int
+
+    def cell(self) -> Column:
+        """The `fingerprint` with all other bits cleared."""
+        mask = np.uint64(sum(1 << bit for bit in self.cell_bits)).view(np.int64)
+        return F.col("fingerprint").bitwiseAND(int(mask))
+
+
 def hamming_links(fingerprints: DataFrame, max_distance: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links (`a`, `b`) that connect exactly what chains of pairs within `max_distance` bits connect.
 
@@ -32,60 +46,71 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, block_rows: int =
     A task holds two blocks of about `block_rows` fingerprints at most, and gives fewer links than it has rows.
     """
     n_rows = fingerprints.count()
+    n_cell_bits = max(MIN_CELL_BITS, (n_rows // block_rows).bit_length())
     partitions = plan_search(fingerprints, n_rows, max_distance)
-    routing_bits = min(max(MIN_ROUTING_BITS, (n_rows // block_rows).bit_length()), *(len(p.bits) for p in partitions))
-
-    cells = F.array(*(_gathered(partition.bits[:routing_bits]) for partition in partitions))
-    entries = fingerprints.select("fingerprint", F.posexplode(cells).alias("partition", "cell"))
-    located = skew_join(entries, _neighbours(entries, partitions, routing_bits, block_rows), ["partition", "cell"])
-
-    own = F.struct("cell", F.pmod(F.xxhash64("fingerprint"), F.col("n_blocks")).alias("block"))
-    paired = located.select("fingerprint", "partition", own.alias("own"), F.inline("neighbours"))
-    paired = paired.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    other = F.struct("cell", "block")
-    low, high = F.least("own", other), F.greatest("own", other)
-    tile = {"low_cell": low.cell, "low_block": low.block, "high_cell": high.cell, "high_block": high.block}
-    tiles = paired.withColumns(tile).select("fingerprint", "partition", *tile, (F.col("own") > other).alias("is_high"))
+    routes = [route for partition in partitions for route in covering_routes(partition, n_cell_bits)]
 
     def connect(rows: pa.Table) -> pa.Table:
-        return _connect_tile(partitions, routing_bits, max_distance, rows)
+        return _connect_tile(routes, max_distance, rows)
 
-    return spread(tiles, "partition", *tile).groupBy("partition", *tile).applyInArrow(connect, "a long, b long")
+    tile = ("route", "cell", "low_block", "high_block")
+    tiles = spread(_tiles(fingerprints, routes, block_rows), *tile)
+    return tiles.groupBy(*tile).applyInArrow(connect, "a long, b long")
 
 
-def _gathered(bits: Sequence[int]) -> Column:
-    places = (F.shiftleft(F.getbit("fingerprint", F.lit(bit)).cast("long"), place) for place, bit in enumerate(bits))
-    return reduce(lambda packed, place: packed.bitwiseOR(place), places)
+def covering_routes(partition: Partition, n_cell_bits: int) -> list[Route]:
+    """Routes such that any two fingerprints within the partition's threshold share a cell on at least one.
 
-
-def _neighbours(entries: DataFrame, partitions: Sequence[Partition], routing_bits: int, block_rows: int) -> DataFrame:
-    """Each occupied cell with its `n_blocks`, and likewise the occupied cells within the threshold, itself included."""
-    cells = materialize(entries.groupBy("partition", "cell").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks")))
-    flips = F.array(*(F.lit(_flips(routing_bits, partition.threshold)) for partition in partitions))
-    visits = cells.withColumn("flip", F.explode(flips[F.col("partition")]))
-    visits = visits.selectExpr("partition", "cell ^ flip AS cell", "struct(cell, n_blocks) AS visitor")
-    visitors = visits.groupBy("partition", "cell").agg(F.collect_list("visitor").alias("neighbours"))
-    return materialize(cells.join(never_broadcast(visitors), ["partition", "cell"]))
+    The bits are dealt into pieces. Two such fingerprints differ in at most `threshold` pieces, so each
+    route leaves out another choice of that many. There are just enough pieces to leave `n_cell_bits`.
+    Sending each fingerprint to all cells within the threshold instead would take many more copies.
+    """
+    bits, threshold = partition.bits, partition.threshold
+    width = max(0, min(n_cell_bits, len(bits) - threshold))
+    for n_pieces in count(threshold + 1):
+        choices = [
+            tuple(bit for place, bit in enumerate(bits) if place % n_pieces not in left_out)[:width]
+            for left_out in combinations(range(n_pieces), threshold)
+        ]
+        if all(len(chosen) == width for chosen in choices):
+            break
+    return [Route(chosen, tuple(sorted(set(bits) - set(chosen))), threshold) for chosen in dict.fromkeys(choices)]
+
+
+def _tiles(fingerprints: DataFrame, routes: Sequence[Route], block_rows: int) -> DataFrame:
+    """Each fingerprint once per route, or in a crowded cell once for each block that its own has to meet."""
+    cells = F.array(*(route.cell() for route in routes))
+    entries = fingerprints.select("fingerprint", F.posexplode(cells).alias("route", "cell"))
+    sizes = entries.groupBy("route", "cell").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    crowded = materialize(sizes.where("n_blocks > 2"))
+    located = skew_join(entries, crowded, ["route", "cell"], "left").fillna({"n_blocks": 1})
+
+    own, other = F.pmod(F.xxhash64("fingerprint"), F.col("n_blocks")), F.col("other")
+    return located.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
+        "fingerprint",
+        "route",
+        "cell",
+        F.least(own, other).alias("low_block"),
+        F.greatest(own, other).alias("high_block"),
+        (own > other).alias("is_high"),
+    )
 
 
 def _flips(width: int, most: int) -> np.ndarray:
     """Every mask of `width` bits in which at most `most` are set."""
-    chosen = (bits for count in range(most + 1) for bits in combinations(range(width), count))
+    chosen = (bits for n_set in range(most + 1) for bits in combinations(range(width), n_set))
     return np.array([sum(1 << bit for bit in bits) for bits in chosen], np.int64)
 
 
-def _connect_tile(partitions: Sequence[Partition], routing_bits: int, max_distance: int, tile: pa.Table) -> pa.Table:
+def _connect_tile(routes: Sequence[Route], max_distance: int, tile: pa.Table) -> pa.Table:
     head = tile.slice(0, 1).to_pylist()[0]
-    partition = partitions[head["partition"]]
-    flips_left = partition.threshold - (head["low_cell"] ^ head["high_cell"]).bit_count()
+    route = routes[head["route"]]
     values, is_high = tile["fingerprint"].to_numpy(), tile["is_high"].to_numpy()
-    is_one_block = (head["low_cell"], head["low_block"]) == (head["high_cell"], head["high_block"])
-    indexed, probing = np.flatnonzero(~is_high), np.flatnonzero(is_high | is_one_block)
+    indexed, probing = np.flatnonzero(~is_high), np.flatnonzero(is_high | (head["low_block"] == head["high_block"]))
 
-    other_bits = partition.bits[routing_bits:]
-    keys = gather_bits(values, other_bits)
+    keys = gather_bits(values, route.probe_bits)
     roots = np.arange(len(values))
-    for i, j in _candidates(keys[indexed], keys[probing], _flips(len(other_bits), flips_left)):
+    for i, j in _candidates(keys[indexed], keys[probing], _flips(len(route.probe_bits), route.threshold)):
         a, b = indexed[i], probing[j]
         joins = (np.bitwise_count((values[a] ^ values[b]).view(np.uint64)) <= max_distance) & (roots[a] != roots[b])
         if joins.any():

@@ -1,12 +1,12 @@
 import re
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 import xxhash
 
-from lotline.llm.hamming import hamming_links
-from lotline.llm.pigeonhole import allocate_thresholds, distance_shares, group_bits
+from lotline.llm.hamming import covering_routes, hamming_links
+from lotline.llm.pigeonhole import Partition, allocate_thresholds, distance_shares, group_bits
 from lotline.llm.queries import near_duplicate_classes
 from lotline.llm.simhash import drop_near_duplicates, fingerprint
 from lotline.operators.components import lowest_connected
@@ -40,7 +40,7 @@ def test_fingerprints_of_odd_and_very_long_texts(spark):
     assert {i: value % 2**64 for i, value in found.items()} == {i: plain_fingerprint(t) for i, t in texts.items()}
 
 
-@pytest.mark.parametrize("max_distance, block_rows", [(0, 1000), (4, 40), (7, 1000)])
+@pytest.mark.parametrize("max_distance, block_rows", [(0, 1000), (4, 40), (7, 1000), (10, 40)])
 def test_links_connect_what_all_close_pairs_connect(spark, max_distance, block_rows):
     rng = np.random.default_rng(max_distance)
 
@@ -57,6 +57,20 @@ def test_links_connect_what_all_close_pairs_connect(spark, max_distance, block_r
     assert connected.tolist() == all_pairs_components(values, max_distance).tolist()
 
 
+@pytest.mark.parametrize("threshold, n_cell_bits", [(0, 5), (1, 5), (2, 9), (3, 20), (14, 5)])
+def test_every_difference_within_the_threshold_spares_some_routes_cell(threshold, n_cell_bits):
+    bits = tuple(range(63, 0, -5))
+    routes = covering_routes(Partition(bits, threshold), n_cell_bits)
+    assert all(sorted(route.cell_bits + route.probe_bits) == sorted(bits) for route in routes)
+    for differing in combinations(bits, min(threshold, len(bits))):
+        assert any(set(route.cell_bits).isdisjoint(differing) for route in routes)
+
+
+def test_a_million_cells_take_few_copies_of_a_fingerprint():
+    copies = [len(covering_routes(Partition(tuple(range(32)), threshold), 20)) for threshold in range(3)]
+    assert copies == [1, 3, 15]
+
+
 def test_thresholds_are_the_cheapest_that_miss_nothing():
     costs = np.cumsum(np.random.default_rng(3).random((3, 6)) ** 4, axis=1).tolist()
     valid = (choice for choice in product(range(-1, 5), repeat=3) if sum(choice) == 4 - 3 + 1)
