@@ -42,16 +42,7 @@ def simhash_classes(
     without words are linked like any other. Repeated rows each get a row. A row without a `doc_id`
     links others as usual, and has a NULL `component_id` if it reaches no id at all.
     """
-    prints = materialize(
-        documents.select("doc_id", text_hash().alias("text_hash"), fingerprint(shingle_words).alias("fingerprint"))
-    )
-    # Copies collapse here, before the shuffle, so the search sees each fingerprint once.
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    links = materialize(hamming_links(distinct.select("fingerprint"), max_distance))
-    members = with_components(distinct, "fingerprint", links)
-    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = skew_join(members, smallest, "component").select("fingerprint", "component_id")
-    return skew_join(prints, classes, "fingerprint").select(*prints.columns, "component_id")
+    return _classes(documents, shingle_words, max_distance).drop("component")
 
 
 def drop_near_duplicates(
@@ -59,14 +50,33 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the `simhash_classes`: that with the smallest `doc_id`.
 
-    If several rows of a class have that id, one of them stays. Rows without a `doc_id` are dropped.
+    If several rows of a class have that id, one of them stays, and so does one of a class without any id.
+    Unrelated texts that share a `doc_id` all stay.
     """
-    leaders = simhash_classes(documents, shingle_words, max_distance).where("doc_id = component_id")
-    first = materialize(leaders.groupBy("doc_id").agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("n")))
+    leading = _classes(documents, shingle_words, max_distance).where("doc_id <=> component_id")
+    leaders = leading.groupBy("component", "doc_id").agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("n"))
+    leaders = materialize(leaders.drop("component"))
     keys, kept = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}, unused_name(documents, "kept")
-    rows = attach(documents, first, keys, kept, "inner").drop(kept)
-    # Picking among repeated rows costs another shuffle of the texts, which unique ids do not need.
-    return rows if first.where("n > 1").isEmpty() else rows.dropDuplicates(["doc_id"])
+    rows = attach(documents, leaders, keys, kept, "inner")
+    if not leaders.where("n > 1").isEmpty():
+        # Picking among repeated rows takes another shuffle, which only those rows go through.
+        is_repeated = F.col(kept).n > 1
+        rows = rows.where(~is_repeated).union(rows.where(is_repeated).dropDuplicates([kept]))
+    return rows.drop(kept)
+
+
+def _classes(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """`simhash_classes` with a `component`, which tells classes apart even where their ids are NULL or equal."""
+    prints = materialize(
+        documents.select("doc_id", text_hash().alias("text_hash"), fingerprint(shingle_words).alias("fingerprint"))
+    )
+    # Copies collapse here, before the shuffle, so the search sees each fingerprint once.
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    links = materialize(hamming_links(distinct.select("fingerprint"), max_distance))
+    members = with_components(distinct, "fingerprint", links)
+    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    classes = skew_join(members, smallest, "component").drop("doc_id")
+    return skew_join(prints, classes, "fingerprint").select(*prints.columns, "component_id", "component")
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> Iterator[int]:

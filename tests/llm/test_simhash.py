@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -95,11 +96,17 @@ def test_estimated_distances_are_those_of_all_pairs():
 def test_one_row_of_each_class_stays(spark):
     text = prose(2, 3000)
     rows = [(5, text), *[(3, text + " more")] * 2, (9, text.upper()), (7, prose(3, 50)), (8, None), (6, "")]
-    kept = records(drop_near_duplicates(with_clashing_columns(documents(spark, [*rows, (None, prose(4, 50))]))))
+    kept = records(drop_near_duplicates(with_clashing_columns(documents(spark, [*rows, (None, text)]))))
     assert sorted(row["doc_id"] for row in kept) == [3, 6, 7]
     assert_clashing_columns_kept(kept)
 
 
+def test_no_text_is_lost_for_a_missing_or_shared_id(spark):
+    rows = [(1, prose(1, 50)), (1, prose(2, 50)), (None, prose(3, 50)), (None, prose(4, 50))]
+    kept = records(drop_near_duplicates(documents(spark, [*rows, rows[0], rows[-1]])))
+    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(rows)
+
+
 def test_report_matches_all_pairs(spark, sample_dir):
     rows = sorted((row["doc_id"], plain_fingerprint(row["text"])) for row in stored_rows(sample_dir, "documents"))
     roots = all_pairs_components(np.array([value for _, value in rows], np.uint64), 4)
