@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from lotline.operators.partitioning import may_broadcast, shuffle_partitions
+from lotline.operators.partitioning import input_bytes, may_broadcast, shuffle_partitions
 
 # How much Spark sends to Python at a time, unless the session says otherwise. Its own default suits short
 # rows, but with texts both sides of every task would hold several copies of 64 MB.
 BATCH_BYTES = 4 << 20
 # How much of an Arrow batch becomes Python objects at a time. A larger row is worked on alone.
 SLICE_BYTES = 1 << 20
+# How much of a stored table one task may hold in a hash table, which cannot spill to disk.
+MAX_HASHED_BYTES = 32 << 20
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,11 +106,15 @@ def attach(rows: DataFrame, facts: DataFrame, keys: dict[str, Column], name: str
     """Join a stored table of short facts to wide rows, as the struct column `name`. NULL keys match each other.
 
     `keys` gives the value in `rows` for each key column of `facts`. Spark broadcasts the facts if their
-    stored size is within its threshold. Otherwise they are hashed per partition, so texts are never sorted.
+    stored size is within its threshold. Otherwise they are hashed per partition, which saves sorting the texts,
+    unless a partition's share is over `MAX_HASHED_BYTES`. The result is the same in all three cases.
     """
     side = facts.select(F.struct(*facts.columns).alias(name))
     matches = [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()]
-    return rows.join(side if may_broadcast(facts) else side.hint("shuffle_hash"), matches, how)
+    if not may_broadcast(facts):
+        fits = input_bytes(facts) <= MAX_HASHED_BYTES * shuffle_partitions(facts)
+        side = side.hint("shuffle_hash" if fits else "merge")
+    return rows.join(side, matches, how)
 
 
 def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
