@@ -156,10 +156,11 @@ def _rendered_conversations(turns: DataFrame, template: ChatTemplate, trained_ro
 
 
 def _in_lots(planned: DataFrame) -> DataFrame:
-    """Short conversations stay where they are. A long one is copied once per lot of its example `ends`."""
+    """Short conversations stay where they are. A long one gives each lot of its example `ends` the turns it needs."""
     is_long = F.size("ends") > EXAMPLES_PER_LOT
     firsts = F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_LOT))
     lots = planned.where(is_long).withColumn("first", F.explode(firsts))
     lots = lots.withColumn("ends", F.slice("ends", F.col("first"), EXAMPLES_PER_LOT))
+    lots = lots.withColumn("turns", F.slice("turns", 1, F.array_max("ends")))
     n_tasks = shuffle_partitions(planned)
     return planned.where(~is_long).unionByName(lots.repartition(n_tasks, "conv_id", "first").drop("first"))
