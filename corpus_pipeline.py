@@ -19,7 +19,8 @@ from lotline.llm.packing import assemble_sequences, pack_documents
 from lotline.llm.queries import WORD_VOCABULARY, is_held_out
 from lotline.llm.simhash import drop_near_duplicates
 from lotline.session import build_session
-from lotline.sources.scratch import materialize
+from lotline.sources.files import TemporaryFolder
+from lotline.sources.scratch import scratch_path, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +60,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared scratch folder for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents, storing each result in the shared scratch folder for the next.
+
+    Once a result is stored, the stage's working tables and the result before it are removed, so the
+    folder never holds more than two copies of the corpus.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        output = TemporaryFolder(spark, scratch_path(spark))
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output.path}/{name}.parquet")
+        if previous:
+            previous.remove()
+        docs, previous = read_corpus_table(spark, output.path, name), output
     return last(spark, docs, sf_dir)
 
 

@@ -60,3 +60,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     final = {1: texts[1], 2: prose(4, 200), 5: f"{prose(6, 1000)} \n"}
     assert kept[-1] == {doc_id: (text, len(text)) for doc_id, text in final.items()}
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == tuples(corpus_pipeline.pack(spark, docs, str(tmp_path)))
+
+
+def test_only_the_last_copy_of_the_texts_is_left_in_the_scratch_folder(spark, monkeypatch, data_root, tmp_path):
+    monkeypatch.setattr("lotline.sources.scratch._shared_root", lambda _: str(tmp_path))
+    assert tuples(corpus_pipeline.run(spark, str(data_root / "sf0.001")))
+    tables = {file.parent.name: pq.read_schema(file).names for file in tmp_path.rglob("part-*.parquet")}
+    assert "text" in tables.pop("benchmark_decontamination.parquet")
+    assert ["ids" in columns for columns in tables.values()] == [True]
