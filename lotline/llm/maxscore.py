@@ -5,7 +5,7 @@ on sparse or skewed vectors; on dense, even ones most terms stay essential.
 """
 
 from functools import partial
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +17,25 @@ from lotline.operators.partitioning import shuffle_partitions, top_rows
 
 SHARD_ROWS = 1 << 15
 BLOCK_QUERIES = 1 << 13
-# Inner products of vectors whose squared length is below this cannot overflow a long, nor can their bounds.
-SCORE_LIMIT = 1 << 61
+MIN_SCORE, MAX_SCORE = -(1 << 63), (1 << 63) - 1
 # The first rows of a shard are searched apart, to give the rest a score to beat.
 _OPENING_ROWS = 256
+# Sums that might reach this size are formed in integers of unlimited width, which is exact but slow.
+_WIDE_SUM = 1 << 62
+# Rows with a component beyond this are searched apart too, so that they do not slow the others down.
+_HUGE_COMPONENT = 1 << 24
 
 
 def quantized(embeddings: DataFrame, scale: int = 256, column: str = "embedding") -> DataFrame:
     """`vec_id` and an integer `vector`, in which each component x has become floor(scale * x).
 
-    Rows are left out if the id or vector is NULL, if a component is NULL or not finite, or if the
-    squared length reaches `SCORE_LIMIT`.
+    Rows are left out if the id or vector is NULL, or if a component is NULL or not finite. A component
+    beyond the range of a long becomes the nearest long.
     """
-    scaled = F.transform(column, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < SCORE_LIMIT))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    is_finite = F.forall(column, lambda x: F.abs(x.cast("double")) < inf)
+    vector = F.transform(column, lambda x: F.floor(x.cast("double") * scale))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def top_k(
@@ -43,7 +46,8 @@ def top_k(
     Both tables are as `quantized` returns them; other columns are left out. Ties go to the smaller
     `vec_id`, and a query never finds its own id. With fewer than `k` candidates it gets them all.
     Missing components count as 0, so vectors may be empty or differ in length. Repeated corpus rows are
-    separate candidates, and of several queries with one id the smallest vector is used.
+    separate candidates, and of several queries with one id the smallest vector is used. No sum
+    overflows; a product beyond the range of a long is ranked and reported as `MIN_SCORE` or `MAX_SCORE`.
 
     The corpus is cut into shards and the queries into blocks, both by hash. A task searches one shard
     for one block, and the shards' best rows are merged.
@@ -84,10 +88,11 @@ class PostingList:
 
     def add_to(self, totals: np.ndarray, weight: int) -> None:
         """Traverse the list, adding each weighted value to its row's total."""
+        weighted = weight * self._values.astype(totals.dtype, copy=False)
         if self._rows is None:
-            totals += weight * self._values
+            totals += weighted
         else:
-            np.add.at(totals, self._rows, weight * self._values)
+            np.add.at(totals, self._rows, weighted)
 
     def probe(self, rows: np.ndarray) -> np.ndarray:
         """The values of just these rows; 0 for those without the term."""
@@ -112,8 +117,9 @@ class Postings:
         self._n_rows = len(vectors)
         self._lists = [PostingList(rows[some], values[some], len(vectors)) for some in np.split(by_term, cuts)]
         self._extremes = np.array([(postings.lowest, postings.highest) for postings in self._lists])
+        self._magnitudes = np.abs(self._extremes, dtype=float).max(axis=1)
 
-    def reaching(self, query: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    def reaching(self, query: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows that score at least `threshold`, and their scores.
 
         The terms with the lowest bounds are non-essential as long as they cannot reach the threshold
@@ -121,13 +127,15 @@ class Postings:
         bound first, only for the rows that can still get there.
         """
         terms = np.flatnonzero(query[: len(self._lists)])
+        is_wide = np.abs(query[terms], dtype=float) @ self._magnitudes[terms] >= _WIDE_SUM
+        query = query.astype(object if is_wide else np.int64)
         bounds = (query[terms, None] * self._extremes[terms]).max(axis=1)
         order = np.argsort(bounds)
         terms = terms[order].tolist()
-        reach = [0, *(min(total, SCORE_LIMIT) for total in np.cumsum(bounds[order], dtype=object))]
+        reach = [0, *np.cumsum(bounds[order]).tolist()]
         n_optional = sum(total < threshold for total in reach[1:])
 
-        totals = np.zeros(self._n_rows, np.int64)
+        totals = np.zeros(self._n_rows, query.dtype)
         for term in terms[n_optional:]:
             self._lists[term].add_to(totals, query[term])
         rows = np.flatnonzero(totals >= threshold - reach[n_optional])
@@ -135,24 +143,37 @@ class Postings:
         for position in reversed(range(n_optional)):
             if not len(rows):
                 break
-            scores += query[terms[position]] * self._lists[terms[position]].probe(rows)
+            term = terms[position]
+            scores += query[term] * self._lists[term].probe(rows).astype(query.dtype, copy=False)
             competitive = scores >= threshold - reach[position]
             rows, scores = rows[competitive], scores[competitive]
         return rows, scores
 
 
+def _segments(shard: pa.Table) -> list[tuple[np.ndarray, Postings]]:
+    """The ids and postings of the opening rows, of the other ordinary rows, and of those with a huge component."""
+    vectors = shard["vector"].combine_chunks()
+    rows, values = pc.list_parent_indices(vectors).to_numpy(), vectors.flatten().to_numpy()
+    is_huge = np.zeros(len(shard), bool)
+    is_huge[rows[np.abs(values, dtype=float) > _HUGE_COMPONENT]] = True
+    ordinary = shard.filter(~is_huge)
+    parts = filter(len, (ordinary.slice(0, _OPENING_ROWS), ordinary.slice(_OPENING_ROWS), shard.filter(is_huge)))
+    return [(part["vec_id"].to_numpy(), Postings(part["vector"].combine_chunks())) for part in parts]
+
+
 def _search_shard(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
-    parts = filter(len, (shard.slice(0, _OPENING_ROWS), shard.slice(_OPENING_ROWS)))
-    segments = [(part["vec_id"].to_numpy(), Postings(part["vector"].combine_chunks())) for part in parts]
+    segments = _segments(shard)
     results = [np.empty((3, 0), np.int64)]
     for query_id, vector in zip(queries["vec_id"].to_pylist(), queries["vector"]):
         best_ids = best_scores = np.empty(0, np.int64)
         for ids, postings in segments:
-            threshold = int(best_scores[-1]) if len(best_scores) == k else -SCORE_LIMIT
+            threshold = int(best_scores[-1]) if len(best_scores) == k and best_scores[-1] > MIN_SCORE else -inf
             rows, scores = postings.reaching(vector.values.to_numpy(), threshold)
+            scores = scores.clip(MIN_SCORE, MAX_SCORE).astype(np.int64)
             is_other = ids[rows] != query_id
             best_ids, best_scores = np.append(best_ids, ids[rows][is_other]), np.append(best_scores, scores[is_other])
-            best = np.lexsort((best_ids, -best_scores))[:k]
+            # The complement reverses the order as negation does, but cannot overflow.
+            best = np.lexsort((best_ids, ~best_scores))[:k]
             best_ids, best_scores = best_ids[best], best_scores[best]
         results.append(np.stack((np.full_like(best_ids, query_id), best_ids, best_scores)))
     return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(results))))

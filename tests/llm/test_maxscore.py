@@ -1,10 +1,11 @@
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotline.llm.maxscore import Postings, quantized, top_k
+from lotline.llm.maxscore import MAX_SCORE, MIN_SCORE, Postings, quantized, top_k
 from lotline.llm.queries import nearest_embeddings
 from lotline.llm.sql import NEAREST_EMBEDDINGS_SQL
 from tests.llm.corpus import sql_table, with_clashing_columns
@@ -39,11 +40,28 @@ def test_shards_and_blocks_merge_to_the_exact_answer_despite_ties(spark):
 
 def test_odd_vectors(spark):
     rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [-1.0]), (2, []), (3, [0.0, 1.0, 5.0]), (None, [1.0])]
-    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf], [3e38]]
+    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf]]
     vectors = quantized(spark.createDataFrame([*rows, *enumerate(unusable, 4)], "vec_id long, embedding array<float>"))
     assert tuples(top_k(vectors.where("vec_id = 0"), vectors, 5)) == [(0, 1, 2, 0), (0, 2, 3, -256), (0, 3, 1, -65536)]
 
 
+@pytest.mark.parametrize("k, shard_rows", [(3, 1000), (400, 2)])
+def test_huge_vectors_take_part_with_exact_scores(spark, k, shard_rows):
+    def nearest_long(value: int) -> int:
+        return max(MIN_SCORE, min(value, MAX_SCORE))
+
+    huge = [[1e7, 0.0], [2.0**40, -(2.0**40), 1.0], [2.0**40, 2.0**40, 3.0], [3e38], [-3e38], [-1e300, 1.0]]
+    rows = dict(enumerate([*huge, *np.random.default_rng(3).normal(size=(300, 3)).tolist()]))
+    whole = {vec_id: [nearest_long(math.floor(256 * x)) for x in row] for vec_id, row in rows.items()}
+    expected = []
+    for query in range(10):
+        scores = {other: nearest_long(sum(map(mul, whole[query], whole[other]))) for other in whole if other != query}
+        best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
+        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, start=1)]
+    vectors = quantized(spark.createDataFrame(rows.items(), "vec_id long, embedding array<double>"))
+    assert tuples(top_k(vectors.where("vec_id < 10"), vectors, k, shard_rows)) == expected
+
+
 def test_report_matches_its_sql(spark, sample_dir):
     expected = sql_table(sample_dir, "embeddings", NEAREST_EMBEDDINGS_SQL)
     assert_same_table(nearest_embeddings(spark, sample_dir).toArrow(), expected)
