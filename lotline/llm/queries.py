@@ -78,7 +78,10 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, the licenses that it declares, and their notices' `spans` as license:start:end in words."""
+    """For each document, the licenses that it declares, and their notices' `spans` as license:start:end in words.
+
+    Rows that share a `doc_id`, NULL included, each get what all of them declare.
+    """
     documents = _documents(spark, folder)
     span = F.struct("start_word", F.concat_ws(":", "license", "start_word", "end_word").alias("text"))
     found = find_licenses(documents).groupBy("doc_id").agg(
@@ -88,7 +91,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list(span)).text, ",").alias("spans"),
     )
     nothing = {"n_licenses": 0, "licenses": "", "containment": 0.0, "spans": ""}
-    return documents.select("doc_id").join(found, "doc_id", "left").fillna(nothing)
+    found = found.withColumnRenamed("doc_id", "holder")
+    return documents.select("doc_id").join(found, F.expr("doc_id <=> holder"), "left").drop("holder").fillna(nothing)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

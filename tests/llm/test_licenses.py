@@ -62,6 +62,13 @@ def test_containment_is_exact_at_the_threshold_and_odd_rows_hold_nothing(spark):
     assert tuples(found, "doc_id", "containment", "start_word") == expected
 
 
+def test_report_keeps_the_licenses_of_a_document_without_an_id(spark, tmp_path):
+    notice = NOTICES[0]
+    documents(spark, [(None, notice.text), (1, None), (1, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(document_licenses(spark, str(tmp_path)), "doc_id", "licenses")
+    assert found == [(None, notice.license), (1, ""), (1, "")]
+
+
 def test_report_matches_a_direct_search(spark, sample_dir):
     held = {row["doc_id"]: held_notices(row["text"]) for row in stored_rows(sample_dir, "documents")}
     expected = {doc_id: ",".join(sorted({name for name, _ in notices})) for doc_id, notices in held.items()}
