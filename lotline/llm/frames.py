@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from lotline.operators.partitioning import input_bytes, may_broadcast, shuffle_partitions
+from lotline.sources.scratch import materialize
 
 # How much Spark sends to Python at a time, unless the session says otherwise. Its own default suits short
 # rows, but with texts both sides of every task would hold several copies of 64 MB.
@@ -17,6 +18,8 @@ BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 # How much of a stored table one task may hold in a hash table, which cannot spill to disk.
 MAX_HASHED_BYTES = 32 << 20
+# One task can sort this many rows, even if they are far more than its share.
+MIN_CROWD_ROWS = 10_000
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -122,16 +125,35 @@ def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str) ->
 
     No task sees a whole group. The hash range is cut into stripes, rows are numbered within their
     stripe, and the sizes of the stripes before it are added. `rows` is read twice, but only its group
-    and identity for the sizes. The numbers do not depend on how many stripes there are.
+    and identity for the sizes. If one identity is so common that it crowds a stripe, the stripes are
+    cut anew through its rows. The numbers of an identity do not depend on where the cuts are.
     """
-    stripe, before = unused_name(rows, "stripe"), unused_name(rows, "before")
-    stripe_bits = shuffle_partitions(rows).bit_length()
+    stripe, size, before = (unused_name(rows, stem) for stem in ("stripe", "size", "before"))
+    n_tasks = shuffle_partitions(rows)
     position = F.xxhash64(*identity)
-    striped = rows.withColumn(stripe, F.shiftright(position, 64 - stripe_bits))
+    striped = rows.withColumn(stripe, F.shiftright(position, 64 - n_tasks.bit_length()))
+
+    def sizes_of(stripes: DataFrame) -> DataFrame:
+        return materialize(stripes.groupBy(group, stripe).agg(F.count("*").alias(size)))
+
+    sizes = sizes_of(striped)
+    largest, total = sizes.agg(F.max(size), F.sum(size)).first()
+    if total and largest > max(MIN_CROWD_ROWS, 2 * total / n_tasks):
+        striped = _in_even_ranges(rows, [group, position, *identity], stripe)
+        sizes = sizes_of(striped)
 
-    size = F.count("*")
     earlier = Window.partitionBy(group).orderBy(stripe)
-    offsets = striped.groupBy(group, stripe).agg((F.sum(size).over(earlier) - size).alias(before))
+    offsets = sizes.select(group, stripe, (F.sum(size).over(earlier) - F.col(size)).alias(before))
     within = F.row_number().over(Window.partitionBy(group, stripe).orderBy(position, *identity))
     placed = striped.join(offsets.hint("shuffle_hash"), [group, stripe])
     return placed.withColumn(name, F.col(before) + within - 1).select(*map(quoted, rows.drop(name).columns), name)
+
+
+def _in_even_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the number of each row's range of the order. Ranges are about equal in size, however many rows tie.
+
+    The numbers that break the ties are stored first, so that a repeated task sends each row the same way.
+    """
+    untied = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    ranges = untied.repartitionByRange(shuffle_partitions(rows), *order, name)
+    return materialize(ranges.withColumn(name, F.spark_partition_id()))

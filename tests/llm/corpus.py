@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 WORKING_NAMES = (
     "before", "bitmap", "blob", "due", "fields", "found", "kept", "key", "lines", "overlap", "path", "position",
-    "prediction", "rank", "stripe", "text_hash", "words", "a.b",
+    "prediction", "rank", "size", "stripe", "text_hash", "words", "a.b",
 )
 ODD_TEXTS = (None, "", " \t\n", "?!", "x", "\U0001f600 \x00 é́")
 

@@ -2,7 +2,9 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from lotline.llm import frames
 from lotline.llm.queries import shard_assignments
 from lotline.llm.sharding import assign_shards, equal_weights, moves, shard_of, write_shards
 from tests.llm.corpus import assert_clashing_columns_kept, documents, stored_rows, with_clashing_columns
@@ -59,6 +61,20 @@ def test_a_common_key_stays_in_one_shard_but_not_in_one_task(keys, settings):
     assert max(Counter(row["task"] for row in hot).values()) < len(hot) / 2
 
 
+@pytest.mark.parametrize("common_id", [7, None])
+def test_a_common_id_gets_consecutive_slots_from_several_tasks(keys, settings, monkeypatch, common_id):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 24})
+    rows = keys.select(F.when(F.col("doc_id") % 3 == 0, common_id).otherwise(F.col("doc_id")).alias("doc_id"))
+    assigned = assign_shards(rows, equal_weights(4))
+    found = records(assigned.withColumn("task", F.spark_partition_id()))
+    assert_gapless(found)
+    hot = [row for row in found if row["doc_id"] == common_id]
+    assert max(row["slot"] for row in hot) - min(row["slot"] for row in hot) == len(hot) - 1
+    assert max(Counter(row["task"] for row in hot).values()) < len(hot) / 2
+    monkeypatch.setattr(frames, "MIN_CROWD_ROWS", len(found))
+    assert tuples(assign_shards(rows, equal_weights(4))) == tuples(assigned)
+
+
 def test_written_shards_hold_every_record(spark, tmp_path):
     texts = {doc_id: f"text {doc_id}" for doc_id in range(100)}
     write_shards(documents(spark, texts), equal_weights(2), f"{tmp_path}/out")
