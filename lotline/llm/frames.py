@@ -124,8 +124,8 @@ def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str) ->
     """Number the rows of each group from 0 without gaps, in the order of a hash of their `identity`.
 
     No task sees a whole group. The hash range is cut into stripes, rows are numbered within their
-    stripe, and the sizes of the stripes before it are added. `rows` is read twice, but only its group
-    and identity for the sizes. If one identity is so common that it crowds a stripe, the stripes are
+    stripe, and the sizes of the stripes before it are added. The sizes take two more reads of just the
+    group and identity. If one identity is so common that it crowds a stripe, the stripes are
     cut anew through its rows. The numbers of an identity do not depend on where the cuts are.
     """
     stripe, size, before = (unused_name(rows, stem) for stem in ("stripe", "size", "before"))
@@ -134,7 +134,7 @@ def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str) ->
     striped = rows.withColumn(stripe, F.shiftright(position, 64 - n_tasks.bit_length()))
 
     def sizes_of(stripes: DataFrame) -> DataFrame:
-        return materialize(stripes.groupBy(group, stripe).agg(F.count("*").alias(size)))
+        return stripes.groupBy(group, stripe).agg(F.count("*").alias(size))
 
     sizes = sizes_of(striped)
     largest, total = sizes.agg(F.max(size), F.sum(size)).first()
