@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotline.llm.decontamination import benchmark_overlap
 from lotline.llm.frames import read_corpus_table, text_bytes
 from lotline.llm.languages import identify_languages, train_language_model
+from lotline.llm.lexical_search import rank_documents
 from lotline.llm.licenses import find_licenses
 from lotline.llm.lines import dedup_lines
 from lotline.llm.maxscore import quantized, top_k
@@ -14,6 +15,7 @@ from lotline.llm.secret_rules import BASE_RULES
 from lotline.llm.secret_scan import BlobLedger, scan_secrets
 from lotline.llm.sharding import assign_shards, equal_weights, shard_of
 from lotline.llm.simhash import simhash_classes
+from lotline.llm.token_counts import count_tokens
 from lotline.llm.tokens import Vocabulary
 from lotline.sources.scratch import materialize, scratch_path
 
@@ -21,7 +23,10 @@ N_SHARDS = 16
 N_NEIGHBOURS = 5
 QUERY_ID_STEP = 50
 N_FOLDS = 5
+N_RANKED = 10
+TOKEN_LIMIT = 512
 WORD_VOCABULARY = Vocabulary("word_bpe_49k.json", end_id=1, by_word=True)
+BYTE_VOCABULARY = Vocabulary("byte_bpe_50k.json", end_id=50256)
 
 
 def is_held_out() -> Column:
@@ -127,5 +132,20 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its words best, with their `rank` and `score`."""
+    return rank_documents(_documents(spark, folder), read_corpus_table(spark, folder, "benchmark"), N_RANKED)
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its size in bytes and in byte-level tokens, and whether those are more than 512."""
+    return count_tokens(_documents(spark, folder), BYTE_VOCABULARY).select(
+        "doc_id",
+        F.length(text_bytes()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents").select("doc_id", "text")

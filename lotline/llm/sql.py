@@ -32,3 +32,32 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 5
 """
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT DISTINCT item_id, text FROM benchmark)
+),
+counted AS (SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL),
+postings AS (
+    SELECT *, count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER (PARTITION BY doc_id) AS n_own,
+        (SELECT count(DISTINCT doc_id) FROM counted) AS n_docs, (SELECT sum(tf) FROM counted) AS n_terms
+    FROM counted
+),
+scored AS (
+    SELECT item_id, postings.doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n_own * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM terms JOIN postings USING (term)
+    WHERE terms.doc_id IS NULL
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 WORKING_NAMES = (
     "before", "bitmap", "blob", "due", "fields", "found", "kept", "key", "lines", "overlap", "path", "position",
-    "prediction", "rank", "size", "stripe", "text_hash", "words", "a.b",
+    "prediction", "query", "rank", "size", "stripe", "term", "terms", "text_hash", "words", "a.b",
 )
 ODD_TEXTS = (None, "", " \t\n", "?!", "x", "\U0001f600 \x00 é́")
 
@@ -40,9 +40,10 @@ def stored_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def sql_table(folder: str, table: str, statement: str) -> pa.Table:
+def sql_table(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in ("documents", "embeddings", "benchmark"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -74,5 +74,5 @@ def test_bitmaps_hold_runs_and_no_text(spark):
 
 
 def test_report_matches_its_sql(spark, sample_dir):
-    expected = sql_table(sample_dir, "documents", DEDUPLICATED_LINES_SQL)
+    expected = sql_table(sample_dir, DEDUPLICATED_LINES_SQL)
     assert_same_table(line_dedup(spark, sample_dir).toArrow(), expected)

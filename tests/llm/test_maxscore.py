@@ -63,5 +63,5 @@ def test_huge_vectors_take_part_with_exact_scores(spark, k, shard_rows):
 
 
 def test_report_matches_its_sql(spark, sample_dir):
-    expected = sql_table(sample_dir, "embeddings", NEAREST_EMBEDDINGS_SQL)
+    expected = sql_table(sample_dir, NEAREST_EMBEDDINGS_SQL)
     assert_same_table(nearest_embeddings(spark, sample_dir).toArrow(), expected)

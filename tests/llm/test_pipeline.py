@@ -19,6 +19,8 @@ REPORTS = [
     queries.benchmark_contamination,
     queries.language_predictions,
     queries.packed_pieces,
+    queries.benchmark_search,
+    queries.token_totals,
     corpus_pipeline.run,
 ]
 
