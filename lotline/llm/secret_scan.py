@@ -55,6 +55,7 @@ def scan_secrets(
     result has those, the `blob`, and `findings`: the `kind`, `start` and `end` of each secret in code
     points, ordered by start and then as the rules are. It is empty for a clean, empty or NULL text.
     Paths may be NULL or repeated; every input row gives one output row. Other columns are left out.
+    One task holds a text whole, however long it is.
 
     Only one text of each unseen blob reaches the scanner, so a rerun on the same history scans nothing
     and a changed rule rescans with that rule alone. A failed run leaves the ledger as it was.
