@@ -4,19 +4,21 @@ Each dimension is a term, and its postings are the vectors that are not zero the
 on sparse or skewed vectors; on dense, even ones most terms stay essential.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.llm.frames import limit_batches
 from lotline.operators.partitioning import shuffle_partitions, top_rows
 
-SHARD_ROWS = 1 << 15
-BLOCK_QUERIES = 1 << 13
+# A shard has about this many components, and its task needs about 30 bytes for each.
+SHARD_COMPONENTS = 1 << 22
 MIN_SCORE, MAX_SCORE = -(1 << 63), (1 << 63) - 1
 # The first rows of a shard are searched apart, to give the rest a score to beat.
 _OPENING_ROWS = 256
@@ -24,52 +26,56 @@ _OPENING_ROWS = 256
 _WIDE_SUM = 1 << 62
 # Rows with a component beyond this are searched apart too, so that they do not slow the others down.
 _HUGE_COMPONENT = 1 << 24
+# Any sum of products of doubles lies above the lowest integer of so many bytes, and fits into them.
+_EXACT_BYTES = 264
+_LOWEST = -(1 << (8 * _EXACT_BYTES - 1))
 
 
 def quantized(embeddings: DataFrame, scale: int = 256, column: str = "embedding") -> DataFrame:
-    """`vec_id` and an integer `vector`, in which each component x has become floor(scale * x).
+    """`vec_id` and a `vector` of whole numbers, as doubles, in which each component x has become floor(scale * x).
 
-    Rows are left out if the id or vector is NULL, or if a component is NULL or not finite. A component
-    beyond the range of a long becomes the nearest long.
+    Rows are left out if the id or vector is NULL, or if a scaled component is NULL or not finite.
     """
-    is_finite = F.forall(column, lambda x: F.abs(x.cast("double")) < inf)
-    vector = F.transform(column, lambda x: F.floor(x.cast("double") * scale))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
-    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
+    def floored(x: Column) -> Column:
+        return F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
 
-def top_k(
-    queries: DataFrame, corpus: DataFrame, k: int, shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES
-) -> DataFrame:
+    scaled = F.transform(column, lambda x: x.cast("double") * scale)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: F.abs(x) < inf))
+    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, floored).alias("vector"))
+
+
+def top_k(queries: DataFrame, corpus: DataFrame, k: int, shard_components: int = SHARD_COMPONENTS) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables are as `quantized` returns them; other columns are left out. Ties go to the smaller
     `vec_id`, and a query never finds its own id. With fewer than `k` candidates it gets them all.
     Missing components count as 0, so vectors may be empty or differ in length. Repeated corpus rows are
-    separate candidates, and of several queries with one id the smallest vector is used. No sum
-    overflows; a product beyond the range of a long is ranked and reported as `MIN_SCORE` or `MAX_SCORE`.
+    separate candidates, and of several queries with one id the smallest vector is used. Ranks always follow
+    the exact products; one beyond the range of a long is reported as `MIN_SCORE` or `MAX_SCORE`.
 
-    The corpus is cut into shards and the queries into blocks, both by hash. A task searches one shard
-    for one block, and the shards' best rows are merged.
+    The corpus is cut by hash into shards of about `shard_components`, so wider vectors make more shards and not
+    larger ones. A task indexes its shard once and the queries stream past it. The shards' best rows are merged.
     """
+    limit_batches(corpus.sparkSession)
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    corpus = corpus.select("vec_id", "vector")
-    n_tasks = shuffle_partitions(corpus)
-    n_shards = max(1, ceil(corpus.count() / shard_rows))
-    # Large shards prune best, so idle cores get smaller blocks of queries instead of smaller shards.
-    n_cores = corpus.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(ceil(queries.count() / block_queries), ceil(2 * n_cores / n_shards))
-
-    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
+    (n_components,) = corpus.agg(F.sum(F.size("vector") + 1)).first()
+    n_shards = ceil((n_components or 1) / shard_components)
+    # Large shards prune best, so idle cores get copies of the shards and a block of the queries each.
+    n_blocks = ceil(2 * corpus.sparkSession.sparkContext.defaultParallelism / n_shards)
+
+    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_own)))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return rows.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
+        return rows.selectExpr("vec_id", "vector", f"shard * {n_blocks} + block AS tile")
 
-    tiles = tiled(queries, "block", n_blocks, "shard", n_shards).cogroup(
-        tiled(corpus, "shard", n_shards, "block", n_blocks)
+    indexed = tiled(corpus, "shard", n_shards, "block", n_blocks).selectExpr("*", "2 * tile AS step")
+    asked = tiled(queries, "block", n_blocks, "shard", n_shards).selectExpr("*", "2 * tile + 1 AS step")
+    steps = indexed.union(asked).repartition(max(shuffle_partitions(corpus), n_shards), "tile")
+    found = steps.sortWithinPartitions("step", "vec_id").mapInArrow(
+        partial(_search_tiles, k), "query_id long, vec_id long, score long, exact binary"
     )
-    found = tiles.applyInArrow(partial(_search_shard, k), "query_id long, vec_id long, score long")
-    best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    best = top_rows(found, ["query_id"], [F.desc("score"), F.desc("exact"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -80,10 +86,10 @@ class PostingList:
     """
 
     def __init__(self, rows: np.ndarray, values: np.ndarray, n_rows: int):
-        self.lowest, self.highest = values.min(initial=0), values.max(initial=0)
+        self.lowest, self.highest = int(values.min(initial=0)), int(values.max(initial=0))
         self._rows, self._values = rows, values
         if 2 * len(rows) > n_rows:
-            self._rows, self._values = None, np.zeros(n_rows, np.int64)
+            self._rows, self._values = None, np.zeros(n_rows, values.dtype)
             self._values[rows] = values
 
     def add_to(self, totals: np.ndarray, weight: int) -> None:
@@ -108,18 +114,18 @@ class Postings:
     """An inverted index over some vectors, with one `PostingList` per term."""
 
     def __init__(self, vectors: pa.ListArray):
-        rows, values = pc.list_parent_indices(vectors).to_numpy(), vectors.flatten().to_numpy().astype(np.int64)
-        offsets = vectors.offsets.to_numpy()
-        terms = np.arange(offsets[0], offsets[-1]) - offsets[rows]
-        present = np.flatnonzero(values)
-        by_term = present[np.argsort(terms[present], kind="stable")]
-        cuts = np.searchsorted(terms[by_term], np.arange(1, terms.max(initial=0) + 1))
-        self._n_rows = len(vectors)
-        self._lists = [PostingList(rows[some], values[some], len(vectors)) for some in np.split(by_term, cuts)]
-        self._extremes = np.array([(postings.lowest, postings.highest) for postings in self._lists])
-        self._magnitudes = np.abs(self._extremes, dtype=float).max(axis=1)
-
-    def reaching(self, query: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        offsets, components = vectors.offsets.to_numpy(), vectors.values.to_numpy()
+        rows, lengths = np.arange(len(vectors)), np.diff(offsets)
+        self._n_rows, self._lists = len(vectors), []
+        for term in range(lengths.max()):
+            rows = rows[lengths[rows] > term]
+            values = components[offsets[rows] + term]
+            self._lists.append(PostingList(rows[values != 0], _integers(values[values != 0]), len(vectors)))
+        extremes = [(postings.lowest, postings.highest) for postings in self._lists]
+        self._extremes = _integers(np.array(extremes, object).reshape(-1, 2))
+        self._magnitudes = np.abs(self._extremes.astype(float)).max(axis=1)
+
+    def reaching(self, query: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows that score at least `threshold`, and their scores.
 
         The terms with the lowest bounds are non-essential as long as they cannot reach the threshold
@@ -127,53 +133,74 @@ class Postings:
         bound first, only for the rows that can still get there.
         """
         terms = np.flatnonzero(query[: len(self._lists)])
-        is_wide = np.abs(query[terms], dtype=float) @ self._magnitudes[terms] >= _WIDE_SUM
-        query = query.astype(object if is_wide else np.int64)
-        bounds = (query[terms, None] * self._extremes[terms]).max(axis=1)
+        largest_sum = abs(query[terms]).clip(max=_WIDE_SUM) @ self._magnitudes[terms].clip(1, _WIDE_SUM)
+        weights = _integers(query[terms]).astype(object if largest_sum >= _WIDE_SUM else np.int64)
+        bounds = (weights[:, None] * self._extremes[terms]).max(axis=1)
         order = np.argsort(bounds)
-        terms = terms[order].tolist()
+        terms, weights = terms[order].tolist(), weights[order]
         reach = [0, *np.cumsum(bounds[order]).tolist()]
         n_optional = sum(total < threshold for total in reach[1:])
 
-        totals = np.zeros(self._n_rows, query.dtype)
-        for term in terms[n_optional:]:
-            self._lists[term].add_to(totals, query[term])
+        totals = np.zeros(self._n_rows, weights.dtype)
+        for term, weight in zip(terms[n_optional:], weights[n_optional:]):
+            self._lists[term].add_to(totals, weight)
         rows = np.flatnonzero(totals >= threshold - reach[n_optional])
         scores = totals[rows]
         for position in reversed(range(n_optional)):
             if not len(rows):
                 break
-            term = terms[position]
-            scores += query[term] * self._lists[term].probe(rows).astype(query.dtype, copy=False)
+            scores += weights[position] * self._lists[terms[position]].probe(rows).astype(weights.dtype)
             competitive = scores >= threshold - reach[position]
             rows, scores = rows[competitive], scores[competitive]
         return rows, scores
 
 
+def _integers(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in the narrowest type that holds them, which may be Python's own."""
+    largest = max(-int(values.min(initial=0)), int(values.max(initial=0)))
+    return values.astype(np.min_scalar_type(-largest - 1)) if largest < _WIDE_SUM else np.frompyfunc(int, 1, 1)(values)
+
+
+def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An even step brings the rows of a shard in the order of their ids, and the odd one after it the queries."""
+    segments_for = {}
+    for step, parts in groupby(_one_step_each(batches), lambda part: part["step"][0].as_py()):
+        if step % 2 == 0:
+            segments_for = {step + 1: _segments(pa.Table.from_batches(parts))}
+        elif step in segments_for:
+            yield from (_search(k, queries, segments_for[step]) for queries in parts)
+
+
+def _one_step_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        borders = np.flatnonzero(np.diff(batch["step"].to_numpy(), prepend=-1, append=-1))
+        yield from (batch.slice(start, end - start) for start, end in pairwise(borders))
+
+
 def _segments(shard: pa.Table) -> list[tuple[np.ndarray, Postings]]:
     """The ids and postings of the opening rows, of the other ordinary rows, and of those with a huge component."""
-    vectors = shard["vector"].combine_chunks()
-    rows, values = pc.list_parent_indices(vectors).to_numpy(), vectors.flatten().to_numpy()
-    is_huge = np.zeros(len(shard), bool)
-    is_huge[rows[np.abs(values, dtype=float) > _HUGE_COMPONENT]] = True
-    ordinary = shard.filter(~is_huge)
-    parts = filter(len, (ordinary.slice(0, _OPENING_ROWS), ordinary.slice(_OPENING_ROWS), shard.filter(is_huge)))
-    return [(part["vec_id"].to_numpy(), Postings(part["vector"].combine_chunks())) for part in parts]
-
-
-def _search_shard(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
-    segments = _segments(shard)
-    results = [np.empty((3, 0), np.int64)]
+    ids, vectors = shard["vec_id"].to_numpy(), shard["vector"].combine_chunks()
+    offsets, values = vectors.offsets.to_numpy(), vectors.flatten().to_numpy()
+    huge_components = offsets[0] + np.flatnonzero((values > _HUGE_COMPONENT) | (values < -_HUGE_COMPONENT))
+    huge = np.unique(offsets.searchsorted(huge_components, "right") - 1)
+    ordinary = np.delete(np.arange(len(ids)), huge)
+    parts = filter(len, (ordinary[:_OPENING_ROWS], ordinary[_OPENING_ROWS:], huge))
+    return [(ids[rows], Postings(vectors.take(rows))) for rows in parts]
+
+
+def _search(k: int, queries: pa.RecordBatch, segments: list[tuple[np.ndarray, Postings]]) -> pa.RecordBatch:
+    """The best rows of a shard. A score that had to be cut to a long has bytes that sort as its `exact` value does."""
+    found = []
     for query_id, vector in zip(queries["vec_id"].to_pylist(), queries["vector"]):
-        best_ids = best_scores = np.empty(0, np.int64)
+        best = []
         for ids, postings in segments:
-            threshold = int(best_scores[-1]) if len(best_scores) == k and best_scores[-1] > MIN_SCORE else -inf
-            rows, scores = postings.reaching(vector.values.to_numpy(), threshold)
-            scores = scores.clip(MIN_SCORE, MAX_SCORE).astype(np.int64)
-            is_other = ids[rows] != query_id
-            best_ids, best_scores = np.append(best_ids, ids[rows][is_other]), np.append(best_scores, scores[is_other])
-            # The complement reverses the order as negation does, but cannot overflow.
-            best = np.lexsort((best_ids, ~best_scores))[:k]
-            best_ids, best_scores = best_ids[best], best_scores[best]
-        results.append(np.stack((np.full_like(best_ids, query_id), best_ids, best_scores)))
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(results))))
+            rows, scores = postings.reaching(vector.values.to_numpy(), -best[-1][0] if len(best) == k else _LOWEST)
+            others = np.flatnonzero(ids[rows] != query_id)
+            leaders = others[np.argsort(-scores[others], kind="stable")[:k]]
+            best = sorted([*best, *zip((-scores[leaders]).tolist(), ids[rows[leaders]].tolist())])[:k]
+        for negated, vec_id in best:
+            score = max(MIN_SCORE, min(-negated, MAX_SCORE))
+            exact = (-negated - _LOWEST).to_bytes(_EXACT_BYTES) if score in (MIN_SCORE, MAX_SCORE) else None
+            found.append((query_id, vec_id, score, exact))
+    fields = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "exact": pa.binary()}
+    return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(fields)))

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from operator import mul
 
 import numpy as np
@@ -35,7 +36,7 @@ def test_shards_and_blocks_merge_to_the_exact_answer_despite_ties(spark):
         scores = (vectors @ vectors[query]).tolist()
         best = sorted((-score, other) for other, score in enumerate(scores) if other != query)
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best[:4], start=1)]
-    assert tuples(top_k(corpus.where("vec_id % 50 = 0"), corpus, 4, shard_rows=500, block_queries=7)) == expected
+    assert tuples(top_k(corpus.where("vec_id % 50 = 0"), corpus, 4, shard_components=3500)) == expected
 
 
 def test_odd_vectors(spark):
@@ -45,21 +46,37 @@ def test_odd_vectors(spark):
     assert tuples(top_k(vectors.where("vec_id = 0"), vectors, 5)) == [(0, 1, 2, 0), (0, 2, 3, -256), (0, 3, 1, -65536)]
 
 
-@pytest.mark.parametrize("k, shard_rows", [(3, 1000), (400, 2)])
-def test_huge_vectors_take_part_with_exact_scores(spark, k, shard_rows):
+@pytest.mark.parametrize("k, shard_components", [(3, 4000), (400, 100)])
+def test_huge_vectors_take_part_with_exact_scores(spark, k, shard_components):
     def nearest_long(value: int) -> int:
         return max(MIN_SCORE, min(value, MAX_SCORE))
 
     huge = [[1e7, 0.0], [2.0**40, -(2.0**40), 1.0], [2.0**40, 2.0**40, 3.0], [3e38], [-3e38], [-1e300, 1.0]]
+    huge += [[1 / 256, 1 / 256], [2.0**56, 2.0**40 - 2.0**56]]
     rows = dict(enumerate([*huge, *np.random.default_rng(3).normal(size=(300, 3)).tolist()]))
-    whole = {vec_id: [nearest_long(math.floor(256 * x)) for x in row] for vec_id, row in rows.items()}
+    whole = {vec_id: [math.floor(256 * x) for x in row] for vec_id, row in rows.items()}
     expected = []
     for query in range(10):
-        scores = {other: nearest_long(sum(map(mul, whole[query], whole[other]))) for other in whole if other != query}
+        scores = {other: sum(map(mul, whole[query], whole[other])) for other in whole if other != query}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
-        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, start=1)]
+        expected += [(query, rank, other, nearest_long(scores[other])) for rank, other in enumerate(best, start=1)]
     vectors = quantized(spark.createDataFrame(rows.items(), "vec_id long, embedding array<double>"))
-    assert tuples(top_k(vectors.where("vec_id < 10"), vectors, k, shard_rows)) == expected
+    assert tuples(top_k(vectors.where("vec_id < 10"), vectors, k, shard_components)) == expected
+
+
+def test_wide_vectors_make_more_shards_and_an_index_of_two_bytes_a_component(spark):
+    vectors = np.random.default_rng(4).integers(-256, 256, (1200, 768)).astype(float)
+    table = pa.table({"vec_id": range(1200), "vector": pa.array(list(vectors))})
+    column = table["vector"].combine_chunks()
+    tracemalloc.start()
+    Postings(column)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * vectors.size
+
+    corpus = spark.createDataFrame(table)
+    found = tuples(top_k(corpus.where("vec_id = 0"), corpus, 3, shard_components=100_000), "rank", "vec_id")
+    assert found == list(enumerate(np.argsort(-(vectors @ vectors[0]))[1:4], start=1))
 
 
 def test_report_matches_its_sql(spark, sample_dir):
