@@ -1,21 +1,25 @@
 """Telling which languages a document is written in, and how much of it is in each."""
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.frames import computed, limit_batches, slices, text_bytes, unused_name, with_fields
 from lotline.llm.mixtures import infer_mixtures
 from lotline.llm.ngrams import BUCKET_BITS, ORDERS, hashed_grams
+from lotline.llm.workers import once_per_worker
 
 UNDETERMINED = "und"
-# A model takes 1 MB per language in every task.
-MAX_LANGUAGES = 200
+# A model has at most this many numbers of 4 bytes. Beyond 64 languages, n-grams share fewer buckets to keep to that.
+MODEL_CELLS = 1 << 24
 # A document may change its language after every so many letters and word ends.
 SEGMENT_CHARS = 32
 LANGUAGE_PENALTY = 6.0
@@ -23,7 +27,8 @@ MIN_SCORE = 0.5
 # The weight that a language gives to the n-gram frequencies of all languages together.
 SMOOTHING = 0.01
 
-_BUCKETS = 1 << BUCKET_BITS
+# Texts are scored in slices of at most this many bytes times languages.
+_SCORED_AT_ONCE = 1 << 25
 _PREDICTION = "struct<lang_pred: string, score: double, mixture: array<struct<lang: string, share: double>>>"
 
 
@@ -38,24 +43,25 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole `text` whose `lang` is not NULL. Repeated rows count each time.
 
-    Tasks add up their counts before the shuffle, so the size of the model depends only on the number
-    of languages. A language without any letter in its texts is not learned.
+    Tasks add up their counts before the shuffle, and there may be any number of languages; see `MODEL_CELLS`.
+    A language without any letter in its texts is not learned.
     """
     limit_batches(labelled.sparkSession)
-    labelled = labelled.where("lang IS NOT NULL")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the texts are labelled with more than {MAX_LANGUAGES} languages")
-    partial_counts = labelled.select("lang", text_bytes()).mapInArrow(partial(_count, languages), "cell long, n long")
-    totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), _BUCKETS), np.float32)
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-
-    learned = np.flatnonzero(counts.any(axis=1))
-    frequencies = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
-    average = frequencies.sum(axis=0) / max(len(learned), 1)
-    relative = np.divide(frequencies, average, out=np.ones_like(frequencies), where=average > 0)
-    return LanguageModel(tuple(languages[i] for i in learned), np.log((1 - SMOOTHING) * relative + SMOOTHING))
+    labelled = labelled.where("lang IS NOT NULL").select("lang", text_bytes())
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+    n_buckets = min(1 << BUCKET_BITS, ceil(MODEL_CELLS / max(len(languages), 1)))
+    partial_counts = labelled.mapInArrow(partial(_count, languages, n_buckets), "cell int, n long")
+    totals = partial_counts.groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    table = np.zeros((len(languages), n_buckets), np.float32)
+    for batch in totals.to_batches():
+        table.flat[batch["cell"].to_numpy()] = batch["n"].to_numpy()
+
+    learned = np.flatnonzero(table.any(axis=1))
+    table = table[learned]
+    table /= table.sum(axis=1, keepdims=True)
+    table[:, ~table.any(axis=0)] = 1
+    table /= table.sum(axis=0) / max(len(learned), 1)
+    return LanguageModel(tuple(languages[i] for i in learned), np.log((1 - SMOOTHING) * table + SMOOTHING))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = LANGUAGE_PENALTY) -> DataFrame:
@@ -65,37 +71,50 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     alphabetical order; a higher `penalty` selects fewer. `lang_pred` is the first. `score` is its share,
     times the probability that the selected languages fit better than the others, which is low for very
     short texts and unknown scripts. A text that is NULL or has no letter gets `und`, 0 and no mixture,
-    as does every text if the model has learned no language.
+    as does every text if the model has learned no language. Every row is judged alone. One task holds a
+    text whole, and about one byte per character and language besides.
     """
-    return with_fields(documents, _prediction(model, penalty))
+    return with_fields(documents, _prediction(documents.sparkSession, model, penalty))
 
 
 def keep_identified(
     documents: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The unchanged rows whose main language is one of `languages`, by default any learned one, with `min_score`."""
+    """The unchanged rows that are written in `languages`, by default any learned ones.
+
+    Those languages have to reach `min_score` together, so a document may be any mixture of them.
+    """
     name = unused_name(documents, "prediction")
     found = F.col(name)
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
-    predicted = documents.withColumn(name, _prediction(model, LANGUAGE_PENALTY))
-    return predicted.where(found.lang_pred.isin(wanted) & (found.score >= min_score)).drop(name)
+    parts = F.filter(found.mixture, lambda part: part.lang.isin(wanted))
+    share = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part.share)
+    predicted = documents.withColumn(name, _prediction(documents.sparkSession, model, LANGUAGE_PENALTY))
+    return predicted.where((share > 0) & (found.score * share >= min_score * F.get(found.mixture, 0).share)).drop(name)
+
+
+def _prediction(spark: SparkSession, model: LanguageModel, penalty: float) -> Column:
+    shared, max_bytes = once_per_worker(spark, model), _SCORED_AT_ONCE // max(len(model.languages), 1)
 
+    def predict(texts: list[bytes]) -> Iterator[tuple]:
+        for some in slices(pa.array(texts, pa.binary()), max_bytes):
+            yield from _predict(shared(), penalty, some.to_pylist())
 
-def _prediction(model: LanguageModel, penalty: float) -> Column:
-    return computed(partial(_predict, model, penalty), _PREDICTION, text_bytes())
+    return computed(predict, _PREDICTION, text_bytes())
 
 
-def _count(languages: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(languages), _BUCKETS), np.int64)
+def _count(languages: list[str], n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = defaultdict(lambda: np.zeros(n_buckets, np.int64))
     for batch in batches:
         labels = batch[0].dictionary_encode()
         for code, language in enumerate(labels.dictionary.to_pylist()):
             for texts in slices(batch[1].filter(labels.indices.to_numpy() == code)):
                 for grams in hashed_grams(texts.to_pylist()):
                     for buckets in grams.buckets:
-                        np.add.at(counts[languages.index(language)], buckets, 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
+                        np.add.at(counts[language], buckets % n_buckets, 1)
+    for language, own in counts.items():
+        cells = bisect_left(languages, language) * n_buckets + np.flatnonzero(own)
+        yield pa.record_batch({"cell": cells.astype(np.int32), "n": own[own > 0]})
 
 
 def _predict(model: LanguageModel, penalty: float, texts: list[bytes]) -> list[tuple]:
@@ -130,7 +149,7 @@ def _scored_segments(model: LanguageModel, texts: list[bytes]) -> Iterator[tuple
         ordinals = np.arange(n_segments.sum()) - np.repeat(np.cumsum(n_segments) - n_segments, n_segments)
         starts = np.repeat(stretch_starts, n_segments) + ordinals * SEGMENT_CHARS
         scores = [
-            sum(np.add.reduceat(table.take(buckets), starts) for buckets in grams.buckets)
+            sum(np.add.reduceat(table.take(buckets, mode="wrap"), starts) for buckets in grams.buckets)
             for table in model.log_likelihoods
         ]
         yield np.repeat(grams.rows, n_segments), np.array(scores) / sum(ORDERS)

@@ -11,6 +11,7 @@ BUCKET_BITS = 18
 STRETCH_CHARS = 1 << 19
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_NO_CONTEXT = np.zeros(max(ORDERS) - 1, np.uint32)
 
 
 @dataclass(frozen=True)
@@ -31,39 +32,43 @@ class Grams:
 def hashed_grams(texts: Sequence[bytes]) -> Iterator[Grams]:
     """The n-grams of the texts' letters in lower case, with one blank for whatever lies between words.
 
-    A text's n-grams do not depend on the texts around it. One without letters has none.
+    A text's n-grams depend neither on the texts around it nor on where it is cut. One without letters has none.
     """
-    rows, stretches, n_chars = [], [], 0
-    for row, text in enumerate(text.decode(errors="replace") for text in texts):
+    rows, stretches, n_chars, context = [], [], 0, _NO_CONTEXT
+    for row, text in enumerate(text.decode(errors="replace") + " " for text in texts):
         for start in range(0, len(text), STRETCH_CHARS):
             rows.append(row)
-            stretches.append(text[start : start + STRETCH_CHARS] + " ")
+            stretches.append(text[start : start + STRETCH_CHARS])
             n_chars += len(stretches[-1])
             if n_chars >= STRETCH_CHARS:
-                yield _grams(rows, stretches)
+                grams, ending = _grams(rows, stretches, context)
+                yield grams
                 rows, stretches, n_chars = [], [], 0
+                context = ending if start + STRETCH_CHARS < len(text) else _NO_CONTEXT
     if rows:
-        yield _grams(rows, stretches)
+        yield _grams(rows, stretches, context)[0]
 
 
-def _grams(rows: list[int], stretches: list[str]) -> Grams:
+def _grams(rows: list[int], stretches: list[str], context: np.ndarray) -> tuple[Grams, np.ndarray]:
+    """The n-grams, given the last positions before the first stretch, and those with which the last one ends."""
     codes = _folded(np.frombuffer("".join(stretches).encode("utf-32-le"), np.uint32))
     is_letter = codes != 0
-    is_kept = is_letter | np.roll(is_letter, 1)
+    is_kept = is_letter | np.append(context[-1] != 0, is_letter[:-1])
     lengths = np.array([len(stretch) for stretch in stretches])
     sizes = np.add.reduceat(is_kept, np.cumsum(lengths) - lengths, dtype=np.int32)
-    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    text_starts = len(context) + np.cumsum(sizes[:-1])
 
-    codes = codes[is_kept]
+    codes = np.append(context, codes[is_kept])
     hashes, buckets = np.zeros_like(codes), []
     for order in range(1, max(ORDERS) + 1):
         hashes = np.roll(hashes, 1)
-        hashes[starts] = 0
+        hashes[text_starts[sizes[1:] > 0]] = 0
         hashes += codes
         hashes *= _MULTIPLIER
         if order in ORDERS:
-            buckets.append((hashes >> (32 - BUCKET_BITS) ^ order).astype(np.intp))
-    return Grams(np.array(rows), sizes, buckets)
+            buckets.append((hashes[len(context) :] >> (32 - BUCKET_BITS) ^ order).astype(np.intp))
+    last_text = codes[text_starts[-1] :] if len(text_starts) else codes
+    return Grams(np.array(rows), sizes, buckets), np.append(_NO_CONTEXT, last_text[-len(context) :])[-len(context) :]
 
 
 def _folded(codes: np.ndarray) -> np.ndarray:

@@ -1,9 +1,17 @@
+import random
+import re
 import zlib
+from functools import reduce
+from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lotline.llm import ngrams
 from lotline.llm.frames import read_corpus_table
 from lotline.llm.languages import identify_languages, keep_identified, train_language_model
 from lotline.llm.mixtures import infer_mixtures
@@ -41,6 +49,54 @@ def test_strong_evidence_outweighs_more_segments_with_weak_evidence():
     assert infer_mixtures(log_likelihoods, np.array([3]), penalty=6).T.tolist() == [[1, 0]]
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_the_selected_set_is_the_best_of_all_sets(seed):
+    def penalised_fit(chosen: tuple[int, ...]) -> tuple[float, list[float]]:
+        shares = np.isin(range(4), chosen) / len(chosen)
+        for _ in range(500):
+            shares = (shares[:, None] * likelihoods / (shares @ likelihoods)).mean(axis=1)
+        return np.log(shares @ likelihoods).sum() - len(chosen) * (6 + np.log(60) / 2), shares.tolist()
+
+    draw = np.random.default_rng(seed)
+    spoken = draw.choice(4, 60, p=draw.dirichlet([0.4] * 4))
+    log_likelihoods = np.where(np.arange(4)[:, None] == spoken, 0, -draw.uniform(3, 8, (4, 60)))
+    likelihoods = np.exp(log_likelihoods)
+    _, best = max(penalised_fit(chosen) for size in range(1, 5) for chosen in combinations(range(4), size))
+    assert infer_mixtures(log_likelihoods, np.array([60]), penalty=6)[:, 0] == pytest.approx(best, abs=0.005)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("aBé 1", max_size=15), min_size=1, max_size=4), st.sampled_from([1, 2, 5, 1000]))
+def test_grams_are_those_of_each_whole_text_wherever_it_is_cut(texts, stretch_chars):
+    def bucket(gram: str, order: int) -> int:
+        return reduce(lambda value, letter: (value + ord(letter)) * 0x9E3779B1 % 2**32, gram, 0) >> 14 ^ order
+
+    with patch.object(ngrams, "STRETCH_CHARS", stretch_chars):
+        lots = list(ngrams.hashed_grams([text.encode() for text in texts]))
+    spelled = ["".join(f"{word}\0" for word in re.findall("[abé]+", text.lower())) for text in texts]
+    for i, order in enumerate(ngrams.ORDERS):
+        found = [pair for lot in lots for pair in zip(np.repeat(lot.rows, lot.sizes), lot.buckets[i], strict=True)]
+        ends = ((row, text[: end + 1]) for row, text in enumerate(spelled) for end in range(len(text)))
+        assert found == [(row, bucket(start[-order:], order)) for row, start in ends]
+
+
+def test_hundreds_of_languages_fit_the_model_and_twins_tie_in_alphabetical_order(spark):
+    def made_up(language: int, seed: int) -> str:
+        letters = random.Random(language).sample("abcdefghijklmnopqrstuvwxyzäöüéèçñß", 8)
+        return "".join(random.Random(seed).choices([*letters, " "], k=1500))
+
+    rows = [(f"l{number:03d}", made_up(number, 1)) for number in range(300)] + [("twin", made_up(7, 1))]
+    model = train_language_model(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(model.languages) == 301 and model.log_likelihoods.nbytes < 68e6
+    found = identify_languages(documents(spark, {number: made_up(number, 2) for number in range(0, 300, 7)}), model)
+    assert tuples(found, "doc_id", "lang_pred") == [(number, f"l{number:03d}") for number in range(0, 300, 7)]
+
+
+def test_an_even_mixture_of_wanted_languages_is_kept(spark, model, unseen):
+    mixed = documents(spark, {1: " ".join((unseen[language] * 20)[:2000] for language in ("de", "fr", "es"))})
+    assert [keep_identified(mixed, model, wanted).count() for wanted in (None, ["de", "fr"], ["de"])] == [1, 1, 0]
+
+
 def test_mixed_and_very_long_documents(spark, model, unseen):
     def about(language: str, n_chars: int) -> str:
         return (f"{unseen[language]} " * (n_chars // 100))[:n_chars] + " "
