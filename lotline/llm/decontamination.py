@@ -3,13 +3,14 @@
 import re
 import string
 from collections.abc import Iterable, Iterator
-from functools import partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.automaton import SuffixAutomaton
 from lotline.llm.frames import attach, computed, text_bytes, text_hash, unused_name, with_fields
+from lotline.llm.workers import once_per_worker
 from lotline.operators.partitioning import union_all
 from lotline.sources.scratch import materialize
 
@@ -45,16 +46,16 @@ def benchmark_overlap(
     - `n_words`, `n_hit`, and the `spans` of hit words, counted from 0 with the end excluded;
     - `item_ids`, sorted as text, of the items with a window in the document;
     - `longest_match`, the words in the longest shared passage that ends in a window;
-    - `clean_text`, in which a line break stands for each span;
+    - `clean_text`, in which a line break stands for each span, and for any window that the cuts bring about;
     - `contaminated`: some words are hit, and they are at least `max_hit_percent` of all.
 
     NULL texts have no words, in items too, and a NULL `item_id` is reported as an empty one. Repeated
-    items count once, and repeated documents each get the same result.
+    items count once, and repeated documents each get the same result. One task holds a text whole.
 
     Items of up to `automaton_words` words in all take one pass over the documents and no shuffle. More
-    are taken in lots of that size, with one pass each, and give the same result.
+    are taken in lots of that size, with one pass each, and give the same hits.
     """
-    rows, name = _with_overlap(documents, benchmark, window_words, automaton_words)
+    rows, name, _ = _with_overlap(documents, benchmark, window_words, automaton_words)
     found = F.col(name)
     overlap = found.withField("clean_text", _clean_text(found))
     return with_fields(rows, overlap.withField("contaminated", _is_contaminated(found, max_hit_percent))).drop(name)
@@ -69,11 +70,18 @@ def decontaminate(
 ) -> DataFrame:
     """Drop the contaminated documents and cut the hit spans out of the others; see `benchmark_overlap`.
 
-    The columns stay the same, and so does every text without a hit.
+    The columns stay the same, and so does every text without a hit. Where the words around a cut form another
+    window, that is cut too, so no window of any item is left.
     """
-    rows, name = _with_overlap(documents, benchmark, window_words, automaton_words)
+    rows, name, n_lots = _with_overlap(documents, benchmark, window_words, automaton_words)
     found = F.col(name)
-    return rows.where(~_is_contaminated(found, max_hit_percent)).withColumn("text", _clean_text(found)).drop(name)
+    kept = rows.where(~_is_contaminated(found, max_hit_percent)).withColumn("text", _clean_text(found))
+    if n_lots == 1:
+        return kept.drop(name)
+    # Only the last lot has seen the texts after their cuts, so those texts go through all lots again.
+    kept = materialize(kept.withColumn(name, found.n_hit > 0))
+    whole, cut = kept.where(~found).drop(name), kept.where(found).drop(name)
+    return whole if cut.isEmpty() else whole.union(decontaminate(cut, benchmark, window_words, inf, automaton_words))
 
 
 def _is_contaminated(found: Column, max_hit_percent: float) -> Column:
@@ -86,12 +94,13 @@ def _clean_text(found: Column) -> Column:
 
 def _with_overlap(
     documents: DataFrame, benchmark: DataFrame, window_words: int, automaton_words: int
-) -> tuple[DataFrame, str]:
-    """Add an overlap struct and return its name. The last lot's pass takes in what the earlier ones stored."""
+) -> tuple[DataFrame, str, int]:
+    """Add an overlap struct; also return its name and the number of lots. The last pass takes in the earlier ones."""
 
     def overlap(items: list[tuple[str, bytes]], earlier: Column) -> Column:
         automaton = SuffixAutomaton(((item_id, _words(text)) for item_id, text in items), window_words)
-        return computed(partial(_overlaps, automaton), _OVERLAP, text_bytes(), earlier)
+        shared = once_per_worker(documents.sparkSession, automaton)
+        return computed(lambda *columns: _overlaps(shared(), *columns), _OVERLAP, text_bytes(), earlier)
 
     name = unused_name(documents, "overlap")
     keys = {"doc_id": F.col("doc_id"), "text_hash": text_hash()}
@@ -106,7 +115,7 @@ def _with_overlap(
     if stored:
         merged = union_all(stored).groupBy(*keys).agg(F.collect_list("found").alias("found"))
         documents, earlier = attach(documents, materialize(merged), keys, name), F.col(name)["found"]
-    return documents.withColumn(name, overlap(items, earlier)), name
+    return documents.withColumn(name, overlap(items, earlier)), name, len(stored) + 1
 
 
 def _item_lots(benchmark: DataFrame, max_words: int) -> Iterator[list[tuple[str, bytes]]]:
@@ -141,7 +150,14 @@ def _overlaps(automaton: SuffixAutomaton, texts: list[bytes], earlier: list[list
             longest = max(longest, found["longest_match"])
         spans = _merged(spans)
         n_hit = sum(end - start for start, end in spans)
-        yield len(words), n_hit, longest, sorted(item_ids), spans, _without(text, spans) if spans else None
+        yield len(words), n_hit, longest, sorted(item_ids), spans, _cleaned(automaton, text, spans) if spans else None
+
+
+def _cleaned(automaton: SuffixAutomaton, text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    while spans:
+        text = _without(text, spans)
+        spans = _merged((end - length, end) for end, length, _, _ in automaton.windows_in(_words(text)))
+    return text
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -93,6 +93,15 @@ def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
     assert by_key(decontaminate(documents(spark, texts), items.limit(0)), "doc_id", "text") == texts
 
 
+@pytest.mark.parametrize("automaton_words", [1000, 20])
+def test_a_cut_leaves_no_new_window_behind(spark, automaton_words):
+    inner, outer = prose(5, 13), ITEM.split()
+    nested = " ".join([prose(3, 2000), *outer[:10], inner, *outer[10:], "end"])
+    items = spark.createDataFrame([(1, ITEM), (2, inner)], "item_id long, text string")
+    kept = decontaminate(documents(spark, {1: nested, 2: "clean"}), items, automaton_words=automaton_words)
+    assert by_key(kept, "doc_id", "text") == {1: f"{prose(3, 2000)} \n end", 2: "clean"}
+
+
 def test_report_matches_a_table_of_windows(spark, sample_dir):
     def words(text: str) -> tuple[bytes, ...]:
         return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower()))
