@@ -1,6 +1,11 @@
-"""The wording that puts a text under a license."""
+"""The wording that puts a text under a license: standard headers and texts, and the usual ways to name one."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
+
+# What a text is under if it reserves its rights and grants no license.
+PROPRIETARY = "Proprietary"
 
 
 @dataclass(frozen=True)
@@ -12,58 +17,165 @@ class Notice:
     text: str
 
 
-# Common one-line statements, and the passages that the licenses themselves ask authors to include.
-NOTICES = (
-    Notice("Apache-2.0", "statement", "Licensed under the Apache License, Version 2.0."),
-    Notice(
-        "Apache-2.0",
-        "header",
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
-        "See the License for the specific language governing permissions and limitations under the License.",
+# The passages of which the BSD licenses consist.
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met:"""
+_BSD_CONDITIONS = (
+    """Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+    disclaimer.""",
+    """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution.""",
+    """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission.""",
+)
+_BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and any express or
+    implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+    particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,
+    indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of
+    substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any
+    theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in
+    any way out of the use of this software, even if advised of the possibility of such damage."""
+
+# The standard header or text of other licenses, paragraph by paragraph. The first paragraph is often used alone.
+_PARAGRAPHS = {
+    "Apache-2.0": (
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License.""",
+        """You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
+        applicable law or agreed to in writing, software distributed under the License is distributed on an "as is"
+        basis, without warranties or conditions of any kind, either express or implied. See the License for the specific
+        language governing permissions and limitations under the License.""",
     ),
-    Notice(
-        "BSD",
-        "grant",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met.",
+    "BSL-1.0": (
+        """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+        and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute,
+        execute, and transmit the Software""",
     ),
-    Notice("CC-BY-4.0", "statement", "Licensed under CC BY 4.0."),
-    Notice("CC-BY-4.0", "header", "Licensed under a Creative Commons Attribution 4.0 International License."),
-    Notice("CC-BY-NC-4.0", "statement", "Licensed under CC BY-NC 4.0."),
-    Notice(
-        "CC-BY-NC-4.0",
-        "header",
-        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "ISC": (
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        """The software is provided "as is" and the author disclaims all warranties with regard to this software
+        including all implied warranties of merchantability and fitness. In no event shall the author be liable for any
+        special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data
+        or profits, whether in an action of contract, negligence or other tortious action, arising out of or in
+        connection with the use or performance of this software.""",
     ),
-    Notice("CC-BY-SA-4.0", "statement", "Licensed under CC BY-SA 4.0."),
-    Notice(
-        "CC-BY-SA-4.0", "header", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+    "MIT": (
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+        to permit persons to whom the Software is furnished to do so, subject to the following conditions:""",
+        """The above copyright notice and this permission notice shall be included in all copies or substantial portions
+        of the Software. The software is provided "as is", without warranty of any kind, express or implied, including
+        but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In
+        no event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in
+        an action of contract, tort or otherwise, arising from, out of or in connection with the software or the use or
+        other dealings in the software.""",
     ),
-    Notice("GPL-2.0", "statement", "GNU General Public License, version 2."),
-    Notice("GPL-2.0", "header", "the Free Software Foundation; either version 2 of the License"),
-    Notice("GPL-3.0", "statement", "GNU General Public License, version 3."),
-    Notice("GPL-3.0", "header", "the Free Software Foundation, either version 3 of the License"),
-    Notice(
-        "ISC",
-        "grant",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
-    Notice("MIT", "statement", "Released under the MIT License."),
-    Notice("MIT", "header", "Licensed under the MIT License."),
-    Notice(
-        "MIT",
-        "grant",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions.",
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+        code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
     ),
-    Notice(
-        "MPL-2.0", "header", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    "Zlib": (
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+        to alter it and redistribute it freely, subject to the following restrictions:""",
     ),
-    Notice("Proprietary", "statement", "All rights reserved."),
-    Notice("Unlicense", "grant", "This is free and unencumbered software released into the public domain."),
+}
+
+# The passage in which the full text of the MPL names other licenses. It outweighs the names that it encloses.
+_SECONDARY_LICENSES = """Secondary License means either the GNU General Public License, Version 2.0, the GNU Lesser
+    General Public License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later versions"""
+
+# The full name, the short name and the versions of the licenses that have versions.
+_GNU_FAMILIES = (
+    ("GNU General Public License", "GPL", ("2.0", "3.0")),
+    ("GNU Library General Public License", "LGPL", ("2.0",)),
+    ("GNU Lesser General Public License", "LGPL", ("2.1", "3.0")),
+    ("GNU Affero General Public License", "AGPL", ("3.0",)),
+)
+_OTHER_FAMILIES = (
+    ("Apache License", "Apache", ("2.0",)),
+    ("Artistic License", "Artistic", ("2.0",)),
+    ("Boost Software License", "BSL", ("1.0",)),
+    ("Eclipse Public License", "EPL", ("1.0", "2.0")),
+    ("GNU Free Documentation License", "GFDL", ("1.2", "1.3")),
+    ("Mozilla Public License", "MPL", ("1.1", "2.0")),
 )
+# The usual names of the licenses that have none.
+_NAMES = {
+    "BSD": ("BSD", "BSD-style"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"),
+    "ISC": ("ISC",),
+    "MIT": ("MIT", "MIT-style"),
+    "Zlib": ("zlib",),
+}
+# The Creative Commons licenses, and how their conditions are spelled out.
+_COMMONS_TERMS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_COMMONS_WORDS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
+
+
+def _whole_texts() -> Iterator[Notice]:
+    for name, paragraphs in _PARAGRAPHS.items():
+        yield Notice(name, "grant", paragraphs[0])
+        if len(paragraphs) > 1:
+            yield Notice(name, "text", " ".join(paragraphs))
+    yield Notice("BSD", "grant", _BSD_GRANT)
+    for n_clauses, numbering in product((2, 3), ("{}. ", "")):
+        conditions = (numbering.format(i) + text for i, text in enumerate(_BSD_CONDITIONS[:n_clauses], start=1))
+        yield Notice(f"BSD-{n_clauses}-Clause", "text", " ".join([_BSD_GRANT, *conditions, _BSD_DISCLAIMER]))
+    yield Notice("MPL-2.0", "clause", _SECONDARY_LICENSES)
+
+
+def _gnu_headers() -> Iterator[Notice]:
+    for name, short, versions in _GNU_FAMILIES:
+        for version, either in product(versions, ("either ", "")):
+            number = version.removesuffix(".0")
+            grant = f"""is free software: you can redistribute it and/or modify it under the terms of the {name} as
+                published by the Free Software Foundation, {either}version {number} of the License"""
+            rest = f"""or (at your option) any later version. This program is distributed in the hope that it will be
+                useful, but without any warranty; without even the implied warranty of merchantability or fitness for
+                a particular purpose. See the {name} for more details."""
+            yield Notice(f"{short}-{version}", "grant", grant)
+            if either:
+                yield Notice(f"{short}-{version}", "text", f"{grant}, {rest}")
+
+
+def _statements() -> Iterator[Notice]:
+    for name, short, versions in _GNU_FAMILIES + _OTHER_FAMILIES:
+        for version in versions:
+            number, key = version.removesuffix(".0"), f"{short}-{version}"
+            tags = [f"{short} {number}", f"{short} v{number}", f"{short}v{number}", f"{short} version {number}"]
+            phrases = [f"{name} {mark}{number}" for mark in ("version ", "v", "v. ", "")]
+            phrases += [f"{lead} {tag}" for lead in ("licensed under", "under the", "of the GNU") for tag in tags]
+            yield from (Notice(key, "statement", phrase) for phrase in phrases if "GNU" in name or "GNU" not in phrase)
+    for key, names in _NAMES.items():
+        for name in names:
+            leads = ("under", "under the", "under a", "of the", "by a", "by an")
+            phrases = [*(f"{lead} {name} license" for lead in leads), f"is {name} licensed"]
+            yield from (Notice(key, "statement", phrase) for phrase in phrases)
+    for terms, version in product(_COMMONS_TERMS, _COMMONS_VERSIONS):
+        spellings = (" ".join(words) for words in product(*(_COMMONS_WORDS[term] for term in terms.split("-"))))
+        names = [f"CC {terms}", f"creativecommons.org/licenses/{terms}", *(f"Commons {words}" for words in spellings)]
+        yield from (Notice(f"CC-{terms}-{version}", "statement", f"{name} {version}") for name in names)
+    yield Notice("CC0-1.0", "statement", "CC0 1.0")
+    yield Notice(PROPRIETARY, "statement", "All rights reserved.")
+
+
+def _with_identifiers(*notices: Notice) -> tuple[Notice, ...]:
+    names = sorted({notice.license for notice in notices} - {PROPRIETARY, "BSD"})
+    return *notices, *(Notice(name, "identifier", f"SPDX-License-Identifier: {name}") for name in names)
+
+
+NOTICES = _with_identifiers(*_whole_texts(), *_gnu_headers(), *_statements())

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.frames import text_hash, whole_text
-from lotline.llm.license_notices import NOTICES, Notice
+from lotline.llm.license_notices import NOTICES, PROPRIETARY, Notice
+from lotline.operators.partitioning import spread
+from lotline.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -28,6 +30,8 @@ HASH_BUDGET = 128
 # The notices and their bands are broadcast, so their total length is limited.
 MAX_NOTICE_CHARS = 4_000_000
 
+_TEXT = ("doc_id", "text_hash")
+
 
 @dataclass(frozen=True)
 class Scale:
@@ -64,11 +68,13 @@ def find_licenses(
 
     Words are runs of letters and digits, in lower case. A notice of fewer than `shingle_words` words is
     one shingle. It is held if one window has at least `min_containment` of its distinct shingles, and
-    such a window is overlooked with a probability of at most `max_miss`. The best window counts, the
-    earliest on a tie; `start_word` and `end_word` enclose its shared shingles, counted from 0.
+    such a window is overlooked with a probability of at most `max_miss`. Related licenses share most of their
+    words, so where held notices overlap, only the best fit counts. `PROPRIETARY` counts only in a text without
+    another notice. Of several places for one license and form, that with the highest containment is reported,
+    the earliest on a tie; `start_word` and `end_word` enclose its shared shingles, counted from 0.
 
     Empty and NULL texts hold nothing. Rows that share a `doc_id`, NULL included, are searched one by one
-    and reported together. Other columns are left out. Texts are never shuffled.
+    and reported together. Other columns are left out. Texts are never shuffled; one task holds each whole.
     """
     if not 0 < sum(len(notice.text) for notice in notices) <= MAX_NOTICE_CHARS:
         raise ValueError(f"the notices must have between 1 and {MAX_NOTICE_CHARS} characters in all")
@@ -79,22 +85,54 @@ def find_licenses(
 
     windows = _windows(documents, templates, sorted({scale.width for scale in scales}))
     windows = windows.join(F.broadcast(scale_table), ["width", "stride"]).where("size(shingles) >= min_shared")
+    # Most hits lie in two windows alike. What is left costs far more than its size suggests, so it is spread out.
+    windows = spread(windows.drop("window"), *_TEXT).distinct()
     band_index = templates.select("template", F.explode(_bands()).alias("band"))
     retrieved = windows.withColumn("band", F.explode(_bands())).join(F.broadcast(band_index), "band")
-    candidates = retrieved.select("doc_id", "text_hash", "width", "stride", "window", "hits", "template").distinct()
-
-    wanted = templates.select("template", "license", "form", "shingles")
-    shared = F.filter("hits", lambda hit: F.array_contains("shingles", hit.shingle))
-    compared = candidates.join(F.broadcast(wanted), "template").withColumn("hits", shared)
-    match = F.struct(
-        (F.size(F.array_distinct("hits.shingle")) / F.size("shingles")).alias("containment"),
-        F.array_min("hits.position").alias("start_word"),
-        (F.array_max("hits.position") + F.col("width")).alias("end_word"),
-    )
-    verified = compared.withColumn("match", match).where(F.col("match.containment") >= min_containment)
-    best = F.min_by("match", F.struct(-F.col("match.containment"), "match.start_word", "match.end_word"))
+    candidates = retrieved.select(*_TEXT, "width", "hits", "template").distinct()
+
+    matches = _best_fits(_verified(candidates, templates, min_containment))
     holders = ["doc_id", "license", "form"]
-    return verified.groupBy(*holders).agg(best.alias("best")).select(*holders, "best.*")
+    best = F.min_by("match", F.struct(-F.col("match.containment"), "match.start_word", "match.end_word")).alias("match")
+    is_grant = F.col("license") != PROPRIETARY
+    by_text = matches.groupBy(*holders, "text_hash").agg(best)
+    by_text = by_text.withColumn("has_grant", F.bool_or(is_grant).over(Window.partitionBy(*_TEXT)))
+    return by_text.where(is_grant | ~F.col("has_grant")).groupBy(*holders).agg(best).select(*holders, "match.*")
+
+
+def _verified(candidates: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
+    """The candidates whose window holds their notice, with the `match` and its `fit`: shared less missing shingles.
+
+    Each shared shingle implies a word at which the notice would start. The match encloses those that roughly
+    agree with the most common one, and so leaves out what a similar notice nearby has in common with it.
+    """
+    wanted = templates.select("template", "license", "form", "shingles", "in_order")
+    n_shared = F.size(F.array_intersect("hits.shingle", "shingles"))
+    compared = candidates.join(F.broadcast(wanted), "template").withColumn("n_shared", n_shared)
+    held = compared.where(F.col("n_shared") / F.size("shingles") >= min_containment)
+    placed = """transform(filter(hits, hit -> array_contains(shingles, hit.shingle)),
+        hit -> struct(hit.position, hit.position - array_position(in_order, hit.shingle) AS start))"""
+    votes = "transform(array_distinct(starts), start -> struct(size(array_remove(starts, start)) AS n_others, start))"
+    agreeing = f"filter(placed, hit -> abs(hit.start - start) <= {STRETCH - 1} * size(shingles)).position"
+    # Generators keep the optimizer from computing these arrays again for each of their own elements.
+    for name, value in {"placed": placed, "starts": "placed.start", "start": f"array_min({votes}).start"}.items():
+        held = held.selectExpr("*", f"explode(array({value})) AS {name}")
+    return held.selectExpr("*", f"{agreeing} AS positions").selectExpr(
+        *_TEXT,
+        "license",
+        "form",
+        "struct(2 * n_shared - size(shingles) + width AS score, -template AS precedence) AS fit",
+        """struct(n_shared / size(shingles) AS containment,
+                  array_min(positions) AS start_word, array_max(positions) + width AS end_word) AS match""",
+    )
+
+
+def _best_fits(matches: DataFrame) -> DataFrame:
+    """Every word goes to the best fit among the matches that enclose it, and a match needs most of its words."""
+    words = matches.selectExpr("*", "explode(sequence(match.start_word, match.end_word - 1)) AS word")
+    owners = words.groupBy(*_TEXT, "word").agg(F.expr("max(struct(fit, match, license, form)) AS owner"))
+    won = owners.groupBy(*_TEXT, "owner").count().select(*_TEXT, "owner.*", "count")
+    return won.where("2 * count > match.end_word - match.start_word")
 
 
 def _words() -> Column:
@@ -107,14 +145,15 @@ def _word_runs(width: int) -> Column:
 
 
 def _templates(spark: SparkSession, notices: Sequence[Notice], shingle_words: int) -> DataFrame:
-    """Each notice that has words, with its `shingles`, their `width`, and the `stride` of its windows."""
+    """Each notice that has words, with its `shingles` as a set and `in_order`, their `width`, and its `stride`."""
     rows = pa.Table.from_pylist([{"template": i, **asdict(notice)} for i, notice in enumerate(notices)])
     worded = spark.createDataFrame(rows).withColumn("words", _words()).where("size(words) > 0")
     worded = worded.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
     n_positions = F.size("words") - F.col("width") + 1
     shingles = F.transform(F.sequence(F.lit(1), n_positions), lambda i: F.xxhash64(F.slice("words", i, F.col("width"))))
     stride = F.pow(F.lit(2), F.ceil(F.log2(n_positions * STRETCH))).cast("int")
-    return worded.withColumns({"shingles": F.array_distinct(shingles), "stride": stride}).drop("text", "words")
+    hashed = worded.withColumns({"in_order": shingles, "shingles": F.array_distinct(shingles), "stride": stride})
+    return materialize(hashed.drop("text", "words").coalesce(1))
 
 
 def _scales(templates: DataFrame, min_containment: float, max_miss: float) -> list[Scale]:
@@ -141,7 +180,7 @@ def _windows(documents: DataFrame, templates: DataFrame, widths: Sequence[int])
     latest = F.expr("position DIV stride")
     placed = hits.withColumn("window", F.explode(F.array(latest - 1, latest)))
     windows = placed.groupBy("doc_id", "text_hash", "width", "stride", "window")
-    found = windows.agg(F.collect_set(F.struct("position", "shingle")).alias("hits"))
+    found = windows.agg(F.sort_array(F.collect_set(F.struct("position", "shingle"))).alias("hits"))
     return found.withColumn("shingles", F.array_distinct("hits.shingle"))
 
 

@@ -1,11 +1,16 @@
+import random
 import re
+import textwrap
+from functools import cache
+from itertools import cycle
 
 import pytest
 
-from lotline.llm.license_notices import NOTICES, Notice
+from lotline.llm.license_notices import NOTICES, PROPRIETARY, Notice
 from lotline.llm.licenses import band_settings, find_licenses
 from lotline.llm.queries import document_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, stored_rows, with_clashing_columns
+from tests.llm.license_examples import HEADERS, NO_NOTICES, REWORDED
 from tests.support import by_key, tuples
 
 
@@ -17,11 +22,21 @@ def shingles(text_words: list[str], width: int) -> set[tuple]:
     return set(zip(*(text_words[i:] for i in range(width))))
 
 
-def held_notices(text: str) -> set[tuple[str, str]]:
-    present = {width: shingles(words(text), width) for width in (3, 5)}
-    widths = {notice: min(5, len(words(notice.text))) for notice in NOTICES}
-    wanted = {notice: shingles(words(notice.text), width) for notice, width in widths.items()}
-    return {(n.license, n.form) for n in NOTICES if len(wanted[n] & present[widths[n]]) >= 0.8 * len(wanted[n])}
+@cache
+def notice_shingles() -> dict[Notice, set[tuple]]:
+    return {notice: shingles(words(notice.text), min(5, len(words(notice.text)))) for notice in NOTICES}
+
+
+def held_licenses(text: str) -> set[str]:
+    """A direct search, for texts in which no two notices overlap."""
+    present = {shingle for width in (3, 4, 5) for shingle in shingles(words(text), width)}
+    held = {notice.license for notice, own in notice_shingles().items() if len(own & present) >= 0.8 * len(own)}
+    return held - {PROPRIETARY} or held
+
+
+def licenses_by_text(spark, texts: list[str]) -> list[set[str]]:
+    found = tuples(find_licenses(documents(spark, enumerate(texts))), "doc_id", "license")
+    return [{name for doc_id, name in found if doc_id == i} for i in range(len(texts))]
 
 
 @pytest.mark.parametrize("similarity", [0.1, 0.3, 0.6, 0.95, 1.0])
@@ -31,19 +46,44 @@ def test_bands_keep_their_guarantee(similarity):
 
 
 def test_every_notice_is_found_wherever_it_lies(spark):
-    placed = [(notice, before) for notice in NOTICES for before in (0, 1, 2, 3, 63, 127, 200)]
+    offsets = cycle((0, 1, 2, 3, 63, 127, 200))
+    placed = [(notice, next(offsets)) for notice in NOTICES for _ in range(1 if notice.form == "statement" else 7)]
     texts = {
         i: f"{prose(i, before)}\n// {notice.text.upper()} {prose(i, i % 3)}"
         for i, (notice, before) in enumerate(placed)
     }
     matches = find_licenses(documents(spark, texts))
-    found = {row[:3]: row[3:] for row in tuples(matches)}
-    assert set(found) == {(i, *held) for i, text in texts.items() for held in held_notices(text)}
-    for i, (notice, before) in enumerate(placed):
-        assert found[i, notice.license, notice.form] == (1.0, before, before + len(words(notice.text)))
+    assert tuples(matches) == [
+        (i, notice.license, notice.form, 1.0, before, before + len(words(notice.text)))
+        for i, (notice, before) in enumerate(placed)
+    ]
     assert "Python" not in physical_plan(matches)
 
 
+def test_related_licenses_are_told_apart_and_reserved_rights_yield_to_a_grant(spark):
+    neighbours = f"{HEADERS['GPL-2.0']}\n{HEADERS['LGPL-2.1']}"
+    found = licenses_by_text(spark, [*HEADERS.values(), neighbours])
+    assert found == [*({name} for name in HEADERS), {"GPL-2.0", "LGPL-2.1"}]
+
+
+def test_recall_and_precision_on_reworded_notices_in_comments(spark):
+    def with_a_slip(text: str) -> str:
+        parts = text.split()
+        parts.insert(draw.randrange(len(parts)), "hereby")
+        return " ".join(parts)
+
+    draw = random.Random(1)
+    slipped = [(name, with_a_slip(text)) for name, text in HEADERS.items() for _ in range(5) if len(text) > 200]
+    cases = [*slipped, *REWORDED, *((None, text) for text in NO_NOTICES)]
+    texts = [
+        f"{prose(i, 40)}\n{textwrap.indent(textwrap.fill(text, 50), draw.choice([' * ', '# ', '-- ']))}\n{prose(i, 9)}"
+        for i, (_, text) in enumerate(cases)
+    ]
+    found = licenses_by_text(spark, texts)
+    n_right = sum(name in names for (name, _), names in zip(cases, found))
+    assert n_right >= 0.9 * len(slipped + REWORDED) and n_right >= 0.95 * sum(map(len, found))
+
+
 def test_containment_is_exact_at_the_threshold_and_odd_rows_hold_nothing(spark):
     terms = [f"term{i}" for i in range(54)]
     notices = [Notice("Made-up", "grant", " ".join(terms)), Notice("Wordless", "grant", "...")]
@@ -70,7 +110,7 @@ def test_report_keeps_the_licenses_of_a_document_without_an_id(spark, tmp_path):
 
 
 def test_report_matches_a_direct_search(spark, sample_dir):
-    held = {row["doc_id"]: held_notices(row["text"]) for row in stored_rows(sample_dir, "documents")}
-    expected = {doc_id: ",".join(sorted({name for name, _ in notices})) for doc_id, notices in held.items()}
+    rows = stored_rows(sample_dir, "documents")
+    expected = {row["doc_id"]: ",".join(sorted(held_licenses(row["text"]))) for row in rows}
     assert len(set(expected.values())) > 3
     assert by_key(document_licenses(spark, sample_dir), "doc_id", "licenses") == expected
