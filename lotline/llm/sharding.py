@@ -61,6 +61,9 @@ def moves(records: DataFrame, before: Weights, after: Weights, key: str = "doc_i
     return placed.where("from_shard != to_shard")
 
 
-def write_shards(records: DataFrame, weights: Weights, path: str, key: str = "doc_id") -> None:
+def write_shards(
+    records: DataFrame, weights: Weights, path: str, key: str = "doc_id", record_id: str = "doc_id"
+) -> None:
     """Write a new Parquet table with one folder per shard. Within a file, the records are in slot order."""
-    assign_shards(records, weights, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    assigned = assign_shards(records, weights, key, record_id)
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

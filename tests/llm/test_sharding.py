@@ -1,8 +1,11 @@
+import math
 import zlib
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from lotline.llm import frames
 from lotline.llm.queries import shard_assignments
@@ -22,6 +25,17 @@ def assert_gapless(rows: list[dict]) -> None:
     assert places == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
 
 
+@pytest.mark.parametrize("n_shards", [5, 60])
+def test_each_key_goes_to_its_highest_bidder(spark, n_shards):
+    def bid(key: int | None, shard: int) -> float:
+        seed = 42 if key is None else xxh64_intdigest(str(key).encode(), 42)
+        return math.log(((xxh64_intdigest(shard.to_bytes(4, "little"), seed) >> 12) + 0.5) / 2**52) / weights[shard]
+
+    weights, ids = {3 * shard: 1 + shard % 4 for shard in range(n_shards)}, [None, *range(-5, 500)]
+    found = documents(spark, dict.fromkeys(ids)).withColumn("shard", shard_of("doc_id", weights))
+    assert by_key(found, "doc_id", "shard") == {key: max(weights, key=partial(bid, key)) for key in ids}
+
+
 def test_shares_follow_the_weights(keys):
     shard = shard_of("doc_id", {3: 1, 7: 3, 8: 0, 9: 4}).alias("shard")
     assert by_key(keys.groupBy(shard).count(), "shard", "count") == pytest.approx({3: 5e3, 7: 15e3, 9: 2e4}, rel=0.05)
@@ -77,9 +91,14 @@ def test_a_common_id_gets_consecutive_slots_from_several_tasks(keys, settings, m
 
 def test_written_shards_hold_every_record(spark, tmp_path):
     texts = {doc_id: f"text {doc_id}" for doc_id in range(100)}
-    write_shards(documents(spark, texts), equal_weights(2), f"{tmp_path}/out")
+    write_shards(documents(spark, texts).toDF("id", "text"), equal_weights(2), f"{tmp_path}/out", "text", "id")
     assert sorted(folder.name for folder in tmp_path.glob("out/shard=*")) == ["shard=0", "shard=1"]
-    assert by_key(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "text") == texts
+    assert by_key(spark.read.parquet(f"{tmp_path}/out"), "id", "text") == texts
+
+
+def test_a_missing_text_has_the_size_and_checksum_of_an_empty_one(spark, tmp_path):
+    documents(spark, {1: None, 2: ""}).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(shard_assignments(spark, str(tmp_path)), "size", "text_crc32") == [(1, 0), (1, 0)]
 
 
 def test_report(spark, sample_dir):
