@@ -19,6 +19,8 @@ from lotline.operators.partitioning import skew_join
 from lotline.sources.scratch import materialize
 
 MIN_KEY_CHARS = 10
+MIN_KEPT_SHARE = 0.2
+MIN_KEPT_WORDS = 5
 
 
 def dedup_lines(documents: DataFrame, min_chars: int = MIN_KEY_CHARS, with_counts: bool = False) -> DataFrame:
@@ -30,6 +32,22 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_KEY_CHARS, with_count
     return apply_bitmaps(documents, materialize(keep_bitmaps(documents, min_chars)), with_counts)
 
 
+def dedup_lines_without_remnants(
+    documents: DataFrame,
+    min_chars: int = MIN_KEY_CHARS,
+    min_share: float = MIN_KEPT_SHARE,
+    min_words: int = MIN_KEPT_WORDS,
+) -> DataFrame:
+    """`dedup_lines`, but a row that loses lines is removed if it keeps under `min_share` of its bytes or `min_words`.
+
+    Such a document is a copy or near copy of earlier ones, which no later search could tell from its remnant.
+    """
+    size = unused_name(documents, "size")
+    cut = dedup_lines(documents.withColumn(size, F.octet_length(whole_text())), min_chars)
+    left, has_words = F.octet_length(whole_text()), F.col("text").rlike(rf"^(?:\s*+\S++){{{min_words:d}}}")
+    return cut.where((left == F.col(size)) | ((left >= min_share * F.col(size)) & has_words)).drop(size)
+
+
 def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """One row for each document that loses a line: `doc_id`, `text_hash`, `n_lines` and the bitmap `keep`.
 
@@ -40,7 +58,8 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFr
     `keep` is run-length coded: it lists how many lines to keep, then how many to drop, and so on in turn.
 
     Rows that share a `doc_id` count as one document, and `text_hash` tells their texts apart. Rows
-    without a `doc_id` take no part: they neither lose lines nor make others lose any.
+    without a `doc_id` take no part: they neither lose lines nor make others lose any. One task holds
+    a text whole, however long it is.
     """
     keyed_lines = "struct<n_lines: int, lines: array<struct<key: binary, position: int>>>"
     found = computed(partial(_hash_lines, min_chars), keyed_lines, text_bytes())

@@ -29,7 +29,8 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = SEQ
     """Cut each document's ids into pieces of `capacity` and a rest: `doc_id`, `start`, `length`, `ids`, `doc_tokens`.
 
     `ids` is as `token_pieces` gives it, so an empty or NULL text is one piece with the end id. Every row is
-    a document of its own, also if its `doc_id` is NULL or repeated. Other columns are left out.
+    a document of its own, also if its `doc_id` is NULL or repeated. Other columns are left out. One task
+    holds a text and its ids whole, however long it is.
     """
     tokenized = documents.select("doc_id", token_pieces(vocabulary, capacity).alias("pieces"))
     counted = tokenized.selectExpr("*", f"aggregate(pieces, 0L, (n, ids) -> n + length(ids)) DIV {ID_BYTES} AS total")

@@ -40,7 +40,8 @@ def simhash_classes(
     Two documents are linked if their fingerprints differ in at most `max_distance` bits, and
     `component_id` is the smallest `doc_id` that a chain of links reaches. No link is missed. Texts
     without words are linked like any other. Repeated rows each get a row. A row without a `doc_id`
-    links others as usual, and has a NULL `component_id` if it reaches no id at all.
+    links others as usual, and has a NULL `component_id` if it reaches no id at all. One task holds a text
+    whole, however long it is.
     """
     return _classes(documents, shingle_words, max_distance).drop("component")
 
