@@ -1,12 +1,14 @@
 """From raw documents to packed training tokens.
 
 Every stage takes a session, the documents that the stage before it kept, and the input folder. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given, whatever their names. No stage fails on
+an empty table, and each holds a text whole in one task, however long it is.
 
 As a script, it writes the packed training sequences: `spark-submit corpus_pipeline.py INPUT OUTPUT`.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from lotline.llm.decontamination import decontaminate
 from lotline.llm.frames import read_corpus_table
 from lotline.llm.languages import keep_identified, train_language_model
-from lotline.llm.lines import dedup_lines
+from lotline.llm.lines import dedup_lines_without_remnants
 from lotline.llm.packing import assemble_sequences, pack_documents
 from lotline.llm.queries import WORD_VOCABULARY, is_held_out
 from lotline.llm.simhash import drop_near_duplicates
@@ -22,29 +24,51 @@ from lotline.session import build_session
 from lotline.sources.files import TemporaryFolder
 from lotline.sources.scratch import scratch_path, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are not mainly in any of them."""
-    return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
+    """Learn the languages from the labelled documents, and drop those that are not mainly in a mixture of them.
+
+    NULL and empty texts and those without a letter go. A document without a label is judged like any other, and
+    repeated rows alike. If no language can be learned at all, a warning is logged and every text with a letter stays.
+    """
+    model = train_language_model(docs.where(~is_held_out()))
+    if model.languages:
+        return keep_identified(docs, model)
+    logger.warning("no labelled document teaches a language, so no document is dropped for its language")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that several documents share only in the first of them."""
-    return _recounted(dedup_lines(docs))
+    """Leave each line that several documents share only in the first of them, and drop what is then a mere remnant.
+
+    NULL and empty texts and rows without a `doc_id` stay as they are. Rows that share an id count as one document.
+    """
+    return _recounted(dedup_lines_without_remnants(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of repeated rows one stays, and so does one of a group without any id. All texts without a word form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the benchmark contaminates, and cut its passages out of the others."""
+    """Drop the documents that the benchmark contaminates, and cut its passages out of the others until none is left.
+
+    Every row is judged alone, whatever its id. NULL and empty texts stay, and such items match nothing.
+    """
     return _recounted(decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum and their place in a sequence."""
+    """One row per piece of a document, with its token ids, their checksum and their place in a sequence.
+
+    Every row is a document of its own, and a NULL or empty text is just the end id. Other columns are left out.
+    """
     return pack_documents(docs, WORD_VOCABULARY).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
