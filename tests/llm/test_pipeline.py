@@ -64,6 +64,20 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == tuples(corpus_pipeline.pack(spark, docs, str(tmp_path)))
 
 
+@pytest.mark.parametrize("label", ["xx", None])
+def test_odd_rows_and_remnants_of_copies_with_or_without_labels(spark, tmp_path, caplog, label):
+    page = "\n".join(prose(line, 20) for line in range(10, 30))
+    rows = [(1, page), (1, page), (2, page), (3, f"{page}\nok"), (4, f"{page} and one longer line"), (5, ""), (6, None)]
+    rows += [(7, prose(7, 150_000)), (None, prose(8, 50)), (9, prose(9, 50)), (9, prose(99, 50))]
+    labels = pa.array([None, *[label] * (len(rows) - 1)], pa.string())
+    corpus = pa.table([*map(list, zip(*rows)), labels], ["doc_id", "text", "lang"])
+    pq.write_table(corpus, tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1, None], "text": [None, ""]}), tmp_path / "benchmark.parquet")
+    first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0")
+    assert tuples(first_pieces, "doc_id") == [(None,), (1,), (7,), (9,), (9,)]
+    assert ("no labelled document" in caplog.text) == (label is None)
+
+
 def test_only_the_last_copy_of_the_texts_is_left_in_the_scratch_folder(spark, monkeypatch, data_root, tmp_path):
     monkeypatch.setattr("lotline.sources.scratch._shared_root", lambda _: str(tmp_path))
     assert tuples(corpus_pipeline.run(spark, str(data_root / "sf0.001")))
