@@ -15,13 +15,15 @@ ship_with_tasks(__name__)
 
 # A ring needs this many edges to enclose anything.
 MIN_EDGES = 3
+# How many of the farthest points that a number of edges can reach are followed further.
+LEADS = 16
 
 
 def simplify_shapes(parsed: DataFrame, tolerance: float = 1) -> DataFrame:
     """`shape_id, wkt, n_points_before, n_points_after` of every readable shape.
 
-    Every ring keeps the fewest points that leave each dropped one within `tolerance` of the edge that
-    replaces it. Its first and last point stay, and at least four in all.
+    Each dropped point lies within `tolerance` of the edge that replaces it; see `thin_ring`. A ring's first
+    and last point stay, and at least four in all.
     """
     # Triangles, and quadrilaterals without a flat corner, have nothing to lose and need not go to Python.
     gaps = (edge_distance(f"ring[{i}].x", f"ring[{i}].y", f"ring[{i - 1}]", f"ring[{i + 1}]") for i in (1, 2, 3))
@@ -63,33 +65,44 @@ def _kept_points(rings: Column, tolerance: float) -> Column:
 def thin_ring(points: np.ndarray, tolerance: float) -> list[int]:
     """The positions to keep of a closed ring whose points are complex numbers.
 
-    This is the shortest path of at least `MIN_EDGES` over the edges that stay close to all points they
-    skip (Imai and Iri, 1988). An edge does so if the rays from both of its ends do (Chan and Chin, 1996).
-    The time grows with the number of points times the number that one edge can skip.
+    This is a breadth-first search for a short path of at least `MIN_EDGES` over the edges that stay close to all
+    points they skip (Imai and Iri, 1988). After each edge only the `LEADS` farthest points are followed, so the
+    time is about in proportion to the points, and the path is rarely longer than the shortest.
     """
 
-    @lru_cache(maxsize=4096)
-    def ahead(start: int) -> np.ndarray:
-        return _rays_that_fit(points[start], points[start + 1 :], tolerance)
-
-    # Row k describes the shortest path of at least k edges to each point.
-    n_edges = np.full((MIN_EDGES + 1, len(points)), np.inf)
-    previous = np.zeros(n_edges.shape, int)
-    n_edges[0, 0] = 0
-    for end in range(1, len(points)):
-        starts = end - 1 - np.flatnonzero(_rays_that_fit(points[end], points[end - 1 :: -1], tolerance))
-        for k in range(1, MIN_EDGES + 1):
-            by_length = starts[np.argsort(n_edges[k - 1, starts], kind="stable")]
-            previous[k, end] = next(start for start in by_length if ahead(start)[end - start - 1 : end - start].any())
-            n_edges[k, end] = n_edges[k - 1, previous[k, end]] + 1
-        n_edges[0, end], previous[0, end] = n_edges[1, end], previous[1, end]
-
-    kept = [len(points) - 1]
-    while kept[-1]:
-        kept.append(int(previous[max(MIN_EDGES + 1 - len(kept), 0), kept[-1]]))
+    @lru_cache(maxsize=4 * LEADS)
+    def ends_from(start: int) -> list[int]:
+        return [start + 1 + skipped for skipped in _longest_edges(points[start], points[start + 1 :], tolerance)]
+
+    # Each layer maps the points that one more edge reaches to the start of that edge.
+    last, layers = len(points) - 1, [{0: 0}]
+    while last not in layers[-1]:
+        farthest = last - max(MIN_EDGES - len(layers), 0)
+        reached = {end: start for start in layers[-1] for end in ends_from(start) if end <= farthest}
+        layers.append({end: reached[end] for end in sorted(reached)[-LEADS:]})
+
+    kept = [last]
+    for layer in reversed(layers[1:]):
+        kept.append(layer[kept[-1]])
     return kept[::-1]
 
 
+def _longest_edges(origin: complex, targets: np.ndarray, tolerance: float) -> list[int]:
+    """The first target, and the last few to which the edge from the origin stays close to all earlier ones.
+
+    An edge fits if its ray does and no earlier target lies farther out. Otherwise the distances are measured.
+    """
+    on_ray = np.flatnonzero(_rays_that_fit(origin, targets, tolerance))
+    offsets = targets[: on_ray[-1] + 1] - origin
+    is_outermost = (abs(offsets) == np.maximum.accumulate(abs(offsets)))[on_ray]
+
+    def fits(end: int) -> bool:
+        shares = np.clip((offsets[:end] / offsets[end]).real, 0, 1) if offsets[end] else 0
+        return bool((abs(offsets[:end] - shares * offsets[end]) <= tolerance).all())
+
+    return [0, *on_ray[is_outermost][-LEADS:].tolist(), *filter(fits, on_ray[~is_outermost][-LEADS:].tolist())]
+
+
 def _rays_that_fit(origin: complex, targets: np.ndarray, tolerance: float, look_ahead: int = 256) -> np.ndarray:
     """Whether the ray to each target passes close to all earlier ones; cut off after the last that does."""
     offsets = targets[:look_ahead] - origin
