@@ -9,6 +9,7 @@ from lotline.geometry.outlines import trace_outlines
 from lotline.geometry.shapes import POLYGON_KEY, parse_shapes, split_polygons, with_measures
 from lotline.geometry.slivers import close_slivers
 from lotline.geometry.sweep import on_map, sweep, tile_grids
+from lotline.operators.partitioning import union_all
 from lotline.sources.scratch import materialize
 
 SLIVER_TOLERANCE = 0.1
@@ -31,6 +32,16 @@ def repair_shapes(shapes: DataFrame, sliver_tolerance: float = SLIVER_TOLERANCE)
     return _rewrite_text(salvaged, snapped.select(*POLYGON_KEY, "rings").join(untangled, POLYGON_KEY, "full"))
 
 
+def repair_layers(**layers: DataFrame) -> DataFrame:
+    """`repair_shapes` of several layers fitted to each other. Each shape keeps its id and names its `layer`.
+
+    Ids need to be unique only within a layer.
+    """
+    named = union_all(shapes.withColumn("layer", F.lit(name)) for name, shapes in layers.items())
+    repaired = repair_shapes(named.withColumn("shape_id", F.struct("shape_id", "layer")))
+    return repaired.select("shape_id.shape_id", *repaired.columns[1:], "shape_id.layer")
+
+
 def _salvage(parsed: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("shape", F.when(F.col("status") == "malformed", salvage_wkt("wkt")).otherwise(F.col("shape")))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lotline.functions.points import is_usable
 from lotline.geometry.dissolve import dissolve_parcels
 from lotline.geometry.ground import load_ground
-from lotline.geometry.repair import repair_shapes
+from lotline.geometry.repair import repair_layers, repair_shapes
 from lotline.plans.outputs import Outputs
 from lotline.sources.scratch import scratch_scope
 
@@ -45,3 +45,10 @@ def publish_repaired_shapes(shapes: DataFrame, output_dir: str) -> DataFrame:
     """Publish `repaired_shapes`, which can stand in for `parcel_shape`, and return it as read back."""
     with scratch_scope(shapes.sparkSession):
         return Outputs(shapes.sparkSession, output_dir).table("repaired_shapes").replace(repair_shapes(shapes))
+
+
+def publish_merged_tracings(shapes: DataFrame, tracings: DataFrame, output_dir: str) -> DataFrame:
+    """Publish `merged_shapes`, the map's shapes and the traced ones repaired together, and return it as read back."""
+    with scratch_scope(shapes.sparkSession):
+        merged = repair_layers(parcel_shape=shapes, parcel_tracing=tracings)
+        return Outputs(shapes.sparkSession, output_dir).table("merged_shapes").replace(merged)

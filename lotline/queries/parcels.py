@@ -64,7 +64,7 @@ def parcel_shape_repair(spark: SparkSession, input_dir: str) -> DataFrame:
 def traced_parcel_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     """The parcel layer together with the hand-traced outlines that it lacks, all repaired and fitted to each other."""
     mapped, traced = read_tables(spark, input_dir, PARCEL_SHAPE, PARCEL_TRACING)
-    return map_exports.publish_repaired_shapes(mapped.union(traced), scratch_path(spark))
+    return map_exports.publish_merged_tracings(mapped, traced, scratch_path(spark))
 
 
 def simplified_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
