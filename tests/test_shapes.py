@@ -9,10 +9,11 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from lotline.geometry.adjacency import parcel_blocks
 from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.crossings import crossing_shapes
 from lotline.geometry.ground import parcel_ground
-from lotline.geometry.repair import repair_shapes
+from lotline.geometry.repair import repair_layers, repair_shapes
 from lotline.geometry.shapes import load_polygons, parse_shapes
 from lotline.geometry.simplify import simplify_shapes, thin_ring
 from lotline.plans.loads import load_parcel_shapes
@@ -147,6 +148,27 @@ def test_very_long_rings_are_thinned_as_a_whole():
     assert kept == sorted(set(kept)) and len(kept) == 51
 
 
+def test_a_square_of_a_hundred_thousand_points_keeps_about_its_corners():
+    corners = np.array([0, 1, 1 + 1j, 1j, 0]) * 25_000
+    points = np.interp(np.linspace(0, 4, 100_001), range(5), corners)
+    kept = thin_ring(points, 1)
+    assert_within_tolerance(list(points), kept)
+    assert len(kept) == 5
+
+
+def test_a_hole_that_is_written_twice_breaks_no_block(spark):
+    holed = polygon(box(10, 10, 20, 20), box(11, 11, 19, 19), box(11, 11, 19, 19), box(12, 12, 18, 18))
+    layer = shape_frame(spark, {"A": [holed], "B": [polygon(box(0, 10, 10, 20))], "C": [polygon(box(20, 10, 30, 20))]})
+    assert tuples(parcel_blocks(load_polygons(layer))) == [(pin, "A", 3) for pin in "ABC"]
+
+
+def test_layers_may_use_the_same_shape_ids(spark):
+    mapped = shape_frame(spark, {"right": [polygon(box(4.05, 0, 8, 4))], "left": [polygon(box(0, 0, 4, 4))]})
+    traced = shape_frame(spark, {"beyond": [polygon(box(8.05, 0, 12, 4))]})
+    merged = tuples(repair_layers(mapped=mapped, traced=traced), "layer", "shape_id", "pin", "repairs")
+    assert merged == [("mapped", 1, "right", "snapped"), ("mapped", 2, "left", ""), ("traced", 1, "beyond", "snapped")]
+
+
 def test_thinned_shapes_keep_their_structure(spark, sample_dir):
     wavy = ring(*((x / 2, math.sin(x / 50)) for x in range(400)), (200, 90), (0, 90))
     nested = f"MULTIPOLYGON (({SQUARE}, {SQUARE}), ({SQUARE}, {wavy}))"
