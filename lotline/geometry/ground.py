@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.geometry.outlines import trace_outlines
-from lotline.geometry.shapes import has_area, load_polygons, with_measures
+from lotline.geometry.shapes import has_area, load_polygons, may_have_area, with_measures
 from lotline.geometry.sweep import region_trapezoids
 from lotline.operators.partitioning import skew_join
 from lotline.sources.scratch import materialize, materialize_if_any
@@ -68,7 +68,7 @@ def _on_spots(polygons: DataFrame) -> DataFrame:
     """The polygons that may have an area, each with the `spot` that it shares with those of similar size and place."""
     size = "pow(2, ceil(log2(greatest(xmax - xmin, ymax - ymin))))"
     spot = f"struct(pin, {size} AS size, floor(xmin / {size}) AS x, floor(ymin / {size}) AS y) AS spot"
-    return polygons.where(has_area() | F.col("holes_may_overlap")).drop(*_SHAPE_COLUMNS).selectExpr("*", spot)
+    return polygons.where(may_have_area()).drop(*_SHAPE_COLUMNS).selectExpr("*", spot)
 
 
 def _merge_piles(piled: DataFrame) -> DataFrame:

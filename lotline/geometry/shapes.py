@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lotline.functions.polygons import any_boxes_overlap, area_and_centroid, bounds
 from lotline.functions.wkt import is_unreadable, parse_wkt, wkt_status
-from lotline.operators.partitioning import rows_matching, spread_if_small
+from lotline.operators.bloom import requested_rows
+from lotline.operators.partitioning import spread_if_small
 from lotline.sources.scratch import materialize
 
 POLYGON_KEY = ["shape_id", "polygon_no"]
@@ -18,8 +19,8 @@ MAX_COMPARED = 16
 
 
 def requested_shapes(shapes: DataFrame, permits: DataFrame) -> DataFrame:
-    """The shapes whose pin is the `parcel_no` of some permit."""
-    return rows_matching(shapes, permits.selectExpr("parcel_no AS pin"), "pin")
+    """The shapes whose pin is the `parcel_no` of some row of a stored table of permits."""
+    return requested_rows(shapes, permits.selectExpr("parcel_no AS pin"), "pin")
 
 
 def parse_shapes(shapes: DataFrame) -> DataFrame:
@@ -82,6 +83,11 @@ def has_area() -> Column:
     return F.expr(f"(area > {MIN_THICKNESS} * (xmax - xmin + ymax - ymin) AND area < double('inf')) IS TRUE")
 
 
+def may_have_area() -> Column:
+    """`has_area`, or else has holes that make its own area unreliable."""
+    return has_area() | F.col("holes_may_overlap")
+
+
 def polygon_rings(polygons: DataFrame) -> DataFrame:
     """One row per ring: `rings` gives way to `ring_no`, which is 0 for the shell, and `ring`."""
     return polygons.selectExpr("*", "posexplode(rings) AS (ring_no, ring)").drop("rings")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.polygons import bounds, edge_distance, share_along
 from lotline.geometry.grid import points_in_boxes
-from lotline.geometry.shapes import MIN_THICKNESS, POLYGON_KEY, has_area, polygon_rings, ring_edges
+from lotline.geometry.shapes import MIN_THICKNESS, POLYGON_KEY, may_have_area, polygon_rings, ring_edges
 from lotline.operators.pairing import block_join
 from lotline.operators.partitioning import first_row, skew_join
 from lotline.sources.scratch import materialize
@@ -29,7 +29,7 @@ def close_slivers(polygons: DataFrame, tolerance: float) -> DataFrame:
     on a tie. A corner that then lies just beside the middle of another parcel's edge is inserted into
     that edge. Neither step moves a border farther than `tolerance`.
     """
-    borders = polygons.where(F.col("pin").isNotNull() & (has_area() | F.col("holes_may_overlap")))
+    borders = polygons.where(F.col("pin").isNotNull() & may_have_area())
     edges = ring_edges(polygon_rings(borders)).selectExpr(
         *POLYGON_KEY, "ring_no", "edge_no", "a", "b", "pin AS first_pin", "pin AS last_pin"
     )

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.ground import parcel_ground
 from lotline.geometry.shapes import load_polygons, requested_shapes
-from lotline.operators.addresses import address_points, requested_sites
+from lotline.operators.addresses import address_points, keyed_sites
+from lotline.operators.bloom import possibly_matching
 from lotline.operators.eligibility import PENDING_COLUMNS, pending_permits
 from lotline.operators.locations import change_set, resolve_locations
-from lotline.operators.partitioning import may_broadcast
+from lotline.operators.partitioning import may_broadcast, rows_matching
 from lotline.operators.rejects import permit_rejects, shape_rejects
 from lotline.rules import DEFAULT_RULES, EligibilityRules
 from lotline.sources.scratch import materialize
@@ -39,8 +40,10 @@ class Lookups:
         """Lookups for only the parcels, and at least the addresses, that a stored table of permits asks for.
 
         Narrowing the sites pays only if it needs no shuffle, since grouping them by address is cheaper than one.
+        Keys that are too many to broadcast therefore only pass them through a Bloom filter.
         """
-        sites = requested_sites(layers.address_site, permits) if may_broadcast(permits) else layers.address_site
+        narrowed = rows_matching if may_broadcast(permits) else possibly_matching
+        sites = narrowed(keyed_sites(layers.address_site), permits, "lookup_key")
         return cls.of_map(MapLayers(sites, requested_shapes(layers.parcel_shape, permits)))
 
 
