@@ -11,8 +11,8 @@ MIN_COSTLY_TASK_BYTES = 128 * 1024
 MAX_COSTLY_TASK_BYTES = 16 * 1024 * 1024
 SCAN_TASK_BYTES = 128 * 1024 * 1024
 MAX_TASKS = 200_000
-
-_UNKNOWN_SIZE = 2**63 - 1
+# The bytes that Spark assumes for a table whose size it does not know.
+UNKNOWN_SIZE = 2**63 - 1
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -70,7 +70,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     session's number of shuffle partitions only when each would otherwise get too much.
     """
     usual, size = shuffle_partitions(rows), input_bytes(rows)
-    needed = min(size // MAX_COSTLY_TASK_BYTES, MAX_TASKS) if size < _UNKNOWN_SIZE else 0
+    needed = min(size // MAX_COSTLY_TASK_BYTES, MAX_TASKS) if size < UNKNOWN_SIZE else 0
     return rows.repartition(max(min(usual, 2 + size // MIN_COSTLY_TASK_BYTES), needed), *keys)
 
 

@@ -13,6 +13,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its file system and from the root, however it was given."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._entry(name))
@@ -24,6 +28,8 @@ class Folder:
     def edition(self) -> str:
         """A mark that changes when files are added or removed, or when the folder, or a single file, is replaced."""
         path = self._hadoop_path(self.path)
+        if not self._fs.exists(path):
+            return "missing"
         contents, status = self._fs.getContentSummary(path), self._fs.getFileStatus(path)
         return f"{contents.getFileCount()}:{contents.getLength()}:{status.getModificationTime()}"
 

@@ -1,28 +1,29 @@
 """A published table with one row per key, for jobs that read and change only a few keys at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.operators.partitioning import input_bytes, rows_matching
+from lotline.operators.partitioning import UNKNOWN_SIZE, input_bytes, rows_matching
+from lotline.sources.bucketed import Buckets
 from lotline.sources.published import MAX_ADDITIONS, PublishedTable
+from lotline.sources.scratch import materialize
 
 # Marks the rows of an upsert that delete their key.
 REMOVED = "_removed"
-# A table in buckets gets one for so many bytes of its input, within these limits.
+# A part gets a bucket for at most so many bytes. The counts are powers of two, so the buckets of all parts nest.
 BUCKET_BYTES = 64 * 1024 * 1024
-MIN_BUCKETS, MAX_BUCKETS = 4, 65_536
-
-_BUCKET = "key_bucket"
+MAX_BUCKETS = 65_536
 
 
 class KeyedTable(PublishedTable):
-    """Changing some rows costs only writing those rows.
+    """Changing some rows costs only writing those rows, and finding some only reading their buckets.
 
-    The first part holds the full table and each later part one upsert; reads merge them.
+    The first part holds the full table and each later part one upsert; reads merge them. Every part is in
+    `Buckets` by the first key column, as many as its size calls for, and its name ends in their number.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_additions: int = MAX_ADDITIONS):
@@ -31,59 +32,80 @@ class KeyedTable(PublishedTable):
 
     def read(self) -> DataFrame:
         """The newest row of every key that has not been removed."""
-        return self._merged(F.lit(True))
+        return self._merged()
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose first key column occurs in a stored table. Buckets that hold none of them are not read."""
-        in_reach = F.lit(True)
-        if n_buckets := self.notes.get("n_buckets"):
-            buckets = wanted.select(self._bucket(n_buckets)).distinct().collect()
-            in_reach = F.col(_BUCKET).isin([bucket for (bucket,) in buckets])
-        return rows_matching(self._merged(in_reach), wanted, self.key[0])
+        """The rows whose first key column occurs in a stored table. Buckets that hold none of them are not read.
+
+        Where that column is the whole key, a table in buckets is not shuffled, however many keys are wanted.
+        """
+        name = self.key[0]
+        keys = wanted.select(F.col(name).cast(self._schema()[name].dataType))
+        finest = max(map(self._buckets, self.folders()), key=lambda buckets: buckets.count)
+        in_reach = None
+        if finest.count > 1:
+            in_reach = [bucket for (bucket,) in keys.select(finest.of_row()).distinct().collect()]
+        rows = self._merged(in_reach)
+        if len(self.key) > 1:
+            return rows_matching(rows, keys, name)
+        return rows.join(self._aligned(keys.distinct()), name, "left_semi").select(*rows.columns)
 
     def read_part(self, part: str) -> DataFrame:
         """The rows of one upsert, whether or not later ones have replaced them."""
-        return self._read_folders(self.folder_of(part)).drop(REMOVED)
+        return self._scan(self.folder_of(part)).drop(REMOVED)
+
+    def stage(self, rows: DataFrame, min_buckets: int = 1) -> str:
+        """Write the rows as a part that nobody sees yet, in buckets that suit the size of their input."""
+        rows = rows if input_bytes(rows) < UNKNOWN_SIZE else materialize(rows)
+        n_needed = max(min_buckets, 1 + input_bytes(rows) // BUCKET_BYTES)
+        part = f"{self.new_part()}-{min(1 << (n_needed - 1).bit_length(), MAX_BUCKETS)}"
+        self._buckets(part).write(rows, self.folder_of(part))
+        return part
 
-    def replace_in_buckets(self, rows: DataFrame, **notes: Any) -> None:
-        """`replace`, with one folder per range of hashes of the first key column, so that `look_up` can skip files."""
-        part = self.new_part()
-        n_buckets = min(MIN_BUCKETS + input_bytes(rows) // BUCKET_BYTES, MAX_BUCKETS)
-        bucketed = rows.withColumn(_BUCKET, self._bucket(n_buckets)).hint("rebalance", _BUCKET)
-        bucketed.write.partitionBy(_BUCKET).parquet(self.folder_of(part))
-        self.publish([part], **notes | {"schema": rows.schema.jsonValue(), "n_buckets": n_buckets})
+    def stage_changes(self, marked: DataFrame) -> str:
+        """`stage` rows that have the column `REMOVED`. They may be few beside their input, so they are measured."""
+        return self.stage(marked if input_bytes(marked) < BUCKET_BYTES else materialize(marked))
 
-    def upsert(self, rows: DataFrame, remove_where: str = "false") -> None:
-        """Insert or replace the rows; those that meet `remove_where` delete their key instead.
+    def replace_in_buckets(self, rows: DataFrame, min_buckets: int, **notes: Any) -> None:
+        """`replace`, with at least so many buckets."""
+        self.publish([self.stage(rows, min_buckets)], **notes | {"schema": rows.schema.jsonValue()})
+
+    def upsert(self, rows: DataFrame, remove_where: str = "false", **notes: Any) -> str:
+        """Insert or replace the rows, and return their part; those that meet `remove_where` delete their key instead.
 
         No key may come twice or be NULL.
         """
-        part = self.stage(rows.withColumn(REMOVED, F.expr(remove_where)))
-        self.add_part(part, schema=rows.schema.jsonValue())
+        part = self.stage_changes(rows.withColumn(REMOVED, F.expr(remove_where)))
+        self.add_part(part, schema=rows.schema.jsonValue(), **notes)
+        return part
+
+    def _buckets(self, folder: str) -> Buckets:
+        return Buckets(self.key, int(folder.rpartition("/")[2].partition("-")[2] or 1))
 
-    def compact(self) -> None:
-        """Rewrite the table as a single part, in buckets."""
-        self.replace_in_buckets(self.read(), **self.notes)
+    def _aligned(self, keys: DataFrame) -> DataFrame:
+        """Keys in the partitions of the first part. Left to choose, Spark might shuffle that part to suit them."""
+        count = self._buckets(self.parts[0]).count
+        return keys.repartition(count, *self.key) if count > 1 and len(self.key) == 1 else keys
 
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.hash(self.key[0]), F.lit(n_buckets))
+    def _scan(self, folder: str, in_reach: Collection[int] | None = None) -> DataFrame:
+        buckets, schema = self._buckets(folder), self._schema().add(REMOVED, "boolean")
+        only = None if in_reach is None else {bucket % buckets.count for bucket in in_reach}
+        return buckets.read(self.spark, folder, schema, only).selectExpr(*schema.names)
 
-    def _merged(self, in_reach: Column) -> DataFrame:
-        full, *upserts = self.folders()
-        schema = self._schema().add(REMOVED, "boolean").add(_BUCKET, "integer")
-        rows = self.spark.read.schema(schema).parquet(full).where(in_reach).drop(_BUCKET)
+    def _merged(self, in_reach: Collection[int] | None = None) -> DataFrame:
+        rows, *upserts = (self._scan(folder, in_reach) for folder in self.folders())
         if upserts:
-            untouched = rows.join(self._read_folders(*upserts), self.key, "left_anti")
-            rows = self._combined(upserts).unionByName(untouched)
+            changed = self._aligned(reduce(DataFrame.union, upserts).select(*self.key))
+            rows = self._newest(upserts).unionByName(rows.join(changed, self.key, "left_anti"))
         return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
 
-    def _read_folders(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self._schema().add(REMOVED, "boolean")).parquet(*folders)
-
     def _combined(self, folders: Sequence[str]) -> DataFrame:
+        return self._newest([self._scan(folder) for folder in folders])
+
+    def _newest(self, upserts: Sequence[DataFrame]) -> DataFrame:
         """The newest row of each key in a series of upserts, removals included."""
-        if len(folders) == 1:
-            return self._read_folders(*folders)
-        aged = [self._read_folders(folder).withColumn("_age", F.lit(-i)) for i, folder in enumerate(folders)]
+        if len(upserts) == 1:
+            return upserts[0]
+        aged = [rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(upserts)]
         rank = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
         return reduce(DataFrame.union, aged).withColumn("_age", rank).where("_age = 1").drop("_age")
