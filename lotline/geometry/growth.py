@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.geometry.centroids import parcel_measures
 from lotline.geometry.ground import parcel_ground
-from lotline.geometry.shapes import POLYGON_KEY
+from lotline.geometry.shapes import BOUNDS, POLYGON_KEY
 from lotline.operators.partitioning import skew_join
 from lotline.sources.scratch import materialize
 
@@ -42,13 +42,20 @@ def totals_of_gains(polygons: DataFrame) -> DataFrame:
 
 
 def _near(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """At least those earlier polygons that overlap an added one of their parcel. A large one is near everything."""
+    """At least those earlier polygons that overlap an added one of their parcel. Large ones go by bounding boxes."""
     is_large = f"greatest(xmax - xmin, ymax - ymin) >= {CELL_SIZE}"
     cell = {f"cell_{axis}": F.expr(f"rint({axis}min / {CELL_SIZE})") for axis in "xy"}
     around = added.withColumns(cell)
     for name in cell:
         around = around.withColumn(name, F.expr(f"explode(array({name} - 1, {name}, {name} + 1))"))
     cells = around.selectExpr("pin", *cell, "true AS is_close").distinct()
-    parcels = added.groupBy("pin").agg(F.expr(f"any({is_large}) AS has_large"))
-    judged = skew_join(earlier, parcels, "pin").withColumns(cell).join(cells, ["pin", *cell], "left")
-    return judged.where(f"has_large OR is_close OR {is_large}").select(*earlier.columns)
+
+    def box_of(among: str) -> str:
+        return "struct(" + ", ".join(f"{side[1:]}(IF({among}, {side}, NULL)) AS {side}" for side in BOUNDS) + ")"
+
+    def meets(box: str) -> str:
+        return f"xmin <= {box}.xmax AND xmax >= {box}.xmin AND ymin <= {box}.ymax AND ymax >= {box}.ymin"
+
+    boxes = added.groupBy("pin").agg(F.expr(f"{box_of(is_large)} AS of_large"), F.expr(f"{box_of('true')} AS of_all"))
+    judged = skew_join(earlier, boxes, "pin").withColumns(cell).join(cells, ["pin", *cell], "left")
+    return judged.where(f"is_close OR {meets('of_large')} OR {is_large} AND {meets('of_all')}").select(*earlier.columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.eligibility import with_lookup_key
-from lotline.operators.partitioning import rows_matching, skew_join
+from lotline.operators.partitioning import skew_join
 
 _COUNTED = {
     "n_edits": "true",
@@ -18,11 +18,11 @@ _COUNTED = {
 def edit_tallies(edits: DataFrame, addresses: DataFrame, parcels: DataFrame) -> DataFrame:
     """Each edit as its `edit_day`, its `edit_id` and a 0 or 1 for every count.
 
-    `addresses` and `parcels` hold each `lookup_key` and each `parcel_no` that the map knows, once.
+    `addresses` and `parcels` hold each of their `lookup_key` and `parcel_no` values that the map knows, once.
     """
     edits = with_lookup_key(edits)
-    addresses = rows_matching(addresses, edits, "lookup_key").selectExpr("lookup_key", "true AS address_known")
-    parcels = rows_matching(parcels, edits, "parcel_no").selectExpr("parcel_no", "true AS parcel_known")
+    addresses = addresses.selectExpr("lookup_key", "true AS address_known")
+    parcels = parcels.selectExpr("parcel_no", "true AS parcel_known")
     flagged = skew_join(skew_join(edits, addresses, "lookup_key", "left"), parcels, "parcel_no", "left")
     tallies = (f"IF({test}, 1L, 0L) AS {name}" for name, test in _COUNTED.items())
     return flagged.selectExpr("to_date(edited_at) AS edit_day", "edit_id", *tallies)

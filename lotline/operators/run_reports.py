@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.text import or_empty
-from lotline.geometry.shapes import has_area
 from lotline.operators.addresses import requested_sites
 from lotline.operators.locations import is_located
 from lotline.operators.partitioning import skew_join, top_rows
@@ -45,11 +44,12 @@ def stratified_sample(resolved: DataFrame, size: int = 5, seed: int = 0) -> Data
     return drawn.join(sizes, strata).select(*strata, "draw_no", "base_id", "stratum_size")
 
 
-def unresolved_permits(resolved: DataFrame, sites: DataFrame, polygons: DataFrame) -> DataFrame:
+def unresolved_permits(resolved: DataFrame, sites: DataFrame, polygons: DataFrame, ground: DataFrame) -> DataFrame:
     """The permits that could not be located, with what is wrong with their address and their parcel."""
     unresolved = materialize(resolved.where(~is_located()))
     addresses = requested_sites(sites, unresolved).groupBy("lookup_key").agg(F.expr("count(x) > 0 AS has_point"))
-    parcels = polygons.groupBy(F.expr("pin AS parcel_no")).agg(F.bool_or(has_area()).alias("has_area"))
+    drawn = polygons.selectExpr("pin", "false AS is_ground").union(ground.selectExpr("pin", "true"))
+    parcels = drawn.groupBy(F.expr("pin AS parcel_no")).agg(F.bool_or("is_ground").alias("has_area"))
     explained = skew_join(skew_join(unresolved, addresses, "lookup_key", "left"), parcels, "parcel_no", "left")
     return explained.selectExpr(
         "base_id",

@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators.alerts import backlog_checks, gate_checks, new_messages
-from lotline.operators.eligibility import pending_permits
 from lotline.plans.outputs import Outputs
+from lotline.plans.standing import StandingLookups
 from lotline.rules import DEFAULT_POLICY, DEFAULT_RULES, AlertPolicy, EligibilityRules
 from lotline.sources.published import PublishedTable
 from lotline.sources.schemas import OUTBOX
-from lotline.sources.tables import PermitRecords, read_table
+from lotline.sources.tables import read_table
 
 
 def open_outbox(spark: SparkSession, input_dir: str, output_dir: str) -> PublishedTable:
@@ -42,8 +42,8 @@ def check_backlog(
     Returns `run_at, slot, backlog, due, queued` for each of the given check times. Only the first
     due check of a slot queues mail, and repeating a check never does.
     """
-    records = PermitRecords.read(spark, input_dir).with_permits(Outputs(spark, output_dir).permits().read())
-    gated = gate_checks(backlog_checks(spark, recipient, run_at, pending_permits(records, rules).count()), policy)
+    backlog = StandingLookups(Outputs(spark, output_dir), input_dir, rules).pending_permits(from_published=True).count()
+    gated = gate_checks(backlog_checks(spark, recipient, run_at, backlog), policy)
     messages = queue_alerts(open_outbox(spark, input_dir, output_dir), gated, policy)
     is_first_due = "due AND run_at = min(run_at) OVER (PARTITION BY slot, due)"
     return gated.join(messages, ["recipient", "slot"], "left").selectExpr(

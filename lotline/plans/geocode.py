@@ -1,7 +1,8 @@
 """The geocoding run over folders of Parquet tables, and the reports that go with it.
 
 Every job starts from the permit table that is published in `output_dir` if there is one, so that none
-undoes another's work. `from_published=False` starts over from the table in `input_dir` instead.
+undoes another's work. `from_published=False` starts over from the table in `input_dir` instead. The map is
+always the current one, with the edits that have been merged in `output_dir`.
 """
 
 from datetime import datetime
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.ground import load_ground
+from lotline.operators.addresses import keyed_sites
+from lotline.operators.bloom import possibly_matching
 from lotline.operators.eligibility import PENDING_COLUMNS, with_lookup_key
 from lotline.operators.locations import apply_changes, change_set, changed_permits, is_located, resolve_locations
 from lotline.operators.partitioning import rows_matching, skew_join
@@ -19,9 +22,11 @@ from lotline.operators.rejects import permit_rejects
 from lotline.operators.run_reports import unresolved_permits
 from lotline.plans.lookups import Geocoding, Lookups
 from lotline.plans.outputs import Outputs
+from lotline.plans.standing import StandingLookups
 from lotline.rules import DEFAULT_RULES, EligibilityRules
+from lotline.sources.schemas import BASE_PERMIT
 from lotline.sources.scratch import materialize, scratch_scope
-from lotline.sources.tables import MapLayers
+from lotline.sources.tables import MapLayers, read_table
 
 
 def run_geocoding(
@@ -46,16 +51,30 @@ def run_geocoding(
     outputs = Outputs(spark, output_dir)
     permits, errors = outputs.permits(), outputs.errors(run_at)
     with errors.logging_failure(), scratch_scope(spark):
-        records = outputs.starting_records(input_dir, from_published)
-        geocoding = Geocoding.of_pending(records, MapLayers.read(spark, input_dir), rules).stored()
+        pending = StandingLookups(outputs, input_dir, rules).pending_permits(from_published)
+        continues = outputs.continues_published(from_published)
+        pending = materialize(pending if continues else pending.select(*PENDING_COLUMNS))
+        geocoding = Geocoding.of_permits(pending.select(*PENDING_COLUMNS), outputs.starting_layers(input_dir)).stored()
         errors.record(geocoding.rejects)
-        if outputs.continues_published(from_published):
-            permits.upsert(changed_permits(records.base_permit, geocoding.changes, run_at))
+        if continues:
+            permits.upsert(changed_permits(pending.select(*BASE_PERMIT.columns), geocoding.changes, run_at))
         else:
-            permits.replace(apply_changes(records.base_permit, geocoding.changes, run_at).drop("updated"))
+            given = read_table(spark, input_dir, BASE_PERMIT)
+            permits.replace(apply_changes(given, geocoding.changes, run_at).drop("updated"))
     return permits.read()
 
 
+def publish_in_buckets(spark: SparkSession, input_dir: str, output_dir: str, min_buckets: int) -> None:
+    """Publish the permit table, unchanged, in at least so many buckets by `base_id`.
+
+    Later runs and merges then shuffle only the permits that they pick up. A large table is put in buckets whenever
+    it is published, so this is for one that is small so far, or to fold all upserts into it.
+    """
+    outputs = Outputs(spark, output_dir)
+    permits = outputs.permits()
+    permits.replace_in_buckets(outputs.starting_permits(input_dir), min_buckets, **permits.notes)
+
+
 def run_backfill(
     spark: SparkSession,
     input_dir: str,
@@ -69,7 +88,7 @@ def run_backfill(
     errors = outputs.errors(run_at)
     with errors.logging_failure(), scratch_scope(spark):
         base = outputs.starting_permits(input_dir, from_published)
-        lookups = Lookups.of_map(MapLayers.read(spark, input_dir))
+        lookups = Lookups.of_map(outputs.starting_layers(input_dir))
         everything = with_lookup_key(base).select(*PENDING_COLUMNS)
         resolved = materialize(resolve_locations(everything, lookups.addresses, lookups.centroids))
         errors.record(permit_rejects(resolved))
@@ -86,8 +105,9 @@ def stage_change_set(
     """A dry run: publish what a run would write back as the table `change_set`, and change nothing else."""
     outputs = Outputs(spark, output_dir)
     with scratch_scope(spark):
-        records, layers = outputs.starting_records(input_dir, from_published), MapLayers.read(spark, input_dir)
-        return outputs.table("change_set").replace(Geocoding.of_pending(records, layers, rules).changes)
+        pending = StandingLookups(outputs, input_dir, rules).pending_permits(from_published)
+        pending, layers = materialize(pending.select(*PENDING_COLUMNS)), outputs.starting_layers(input_dir)
+        return outputs.table("change_set").replace(Geocoding.of_permits(pending, layers).changes)
 
 
 def publish_unresolved_report(
@@ -100,9 +120,11 @@ def publish_unresolved_report(
     """Publish the clerks' work list, `unresolved`: the permits that a run cannot locate, and why."""
     outputs = Outputs(spark, output_dir)
     with scratch_scope(spark):
-        records, layers = outputs.starting_records(input_dir, from_published), MapLayers.read(spark, input_dir)
-        geocoding = Geocoding.of_pending(records, layers, rules)
-        report = unresolved_permits(geocoding.resolved, layers.address_site, geocoding.polygons)
+        pending = StandingLookups(outputs, input_dir, rules).pending_permits(from_published)
+        pending, layers = materialize(pending.select(*PENDING_COLUMNS, "city")), outputs.starting_layers(input_dir)
+        lookups = Lookups.for_permits(layers, pending)
+        resolved = resolve_locations(pending, lookups.addresses, lookups.centroids)
+        report = unresolved_permits(resolved, layers.address_site, lookups.polygons, lookups.ground)
         return outputs.table("unresolved").replace(report)
 
 
@@ -116,10 +138,32 @@ def publish_proposals(
     """Publish `proposals`: a best guess at the location of each permit that a run cannot locate."""
     outputs = Outputs(spark, output_dir)
     with scratch_scope(spark):
-        records, layers = outputs.starting_records(input_dir, from_published), MapLayers.read(spark, input_dir)
-        unresolved = Geocoding.of_pending(records, layers, rules).resolved.where(~is_located())
-        permits = materialize(records.base_permit.join(unresolved, "base_id", "left_semi"))
+        pending = materialize(StandingLookups(outputs, input_dir, rules).pending_permits(from_published))
+        layers = outputs.starting_layers(input_dir)
+        unresolved = Geocoding.of_permits(pending.select(*PENDING_COLUMNS), layers).resolved.where(~is_located())
+        permits = materialize(pending.select(*BASE_PERMIT.columns).join(unresolved, "base_id", "left_semi"))
         guesses = materialize(repair_parcel_numbers(permits, layers.parcel_shape))
         centroids = parcel_centroids(load_ground(rows_matching(layers.parcel_shape, guesses, "pin")))
         proposals = propose_locations(permits, layers.address_site, skew_join(guesses, centroids, "pin"))
         return outputs.table("proposals").replace(proposals)
+
+
+def publish_map_extract(
+    spark: SparkSession, input_dir: str, output_dir: str, rules: EligibilityRules = DEFAULT_RULES
+) -> MapLayers:
+    """Publish just the sites and outlines that the pending permits ask for, under `extract/`, and return them.
+
+    The extract locates those permits as the whole map does, so it can be handed to whoever clears the backlog.
+    """
+    outputs = Outputs(spark, output_dir)
+    with scratch_scope(spark):
+        pending = StandingLookups(outputs, input_dir, rules).pending_permits()
+        wanted = materialize(pending.selectExpr("lookup_key", "parcel_no AS pin"))
+        layers = outputs.starting_layers(input_dir)
+
+        def publish(name: str, rows: DataFrame, key: str) -> DataFrame:
+            candidates = possibly_matching(rows, wanted, key)
+            return outputs.table(f"extract/{name}").replace(rows_matching(candidates, wanted, key))
+
+        sites = publish("address_site", keyed_sites(layers.address_site), "lookup_key")
+        return MapLayers(sites, publish("parcel_shape", layers.parcel_shape, "pin"))

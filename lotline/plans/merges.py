@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators import edits
-from lotline.operators.partitioning import rows_matching
 from lotline.plans.outputs import Outputs
 from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, PERMIT_EDIT, SITE_EDIT
 from lotline.sources.scratch import materialize, scratch_scope
@@ -21,8 +20,9 @@ def merge_permit_feed(
     outputs = Outputs(spark, output_dir)
     permits, feed = outputs.permits(), read_table(spark, input_dir, PERMIT_EDIT)
     if outputs.continues_published(from_published):
-        edited = rows_matching(permits.read().select(*BASE_PERMIT.columns), feed, "base_id")
-        permits.upsert(edits.merge_permit_edits(edited, feed))
+        edited = permits.look_up(feed).select(*BASE_PERMIT.columns)
+        with scratch_scope(spark):
+            permits.upsert(edits.merge_permit_edits(edited, feed))
     else:
         permits.replace(edits.merge_permit_edits(read_table(spark, input_dir, BASE_PERMIT), feed))
     return permits.read()

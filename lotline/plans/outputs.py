@@ -1,7 +1,7 @@
 """The output folder that jobs share, with one published table per name."""
 
 import traceback
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,15 +13,26 @@ from lotline.functions.times import local_time
 from lotline.rules import APPLICATION
 from lotline.sources.keyed import KeyedTable
 from lotline.sources.published import Publication, PublishedTable
-from lotline.sources.schemas import BASE_PERMIT
+from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, PARCEL_SHAPE
 from lotline.sources.scratch import materialize_if_any
-from lotline.sources.tables import PermitRecords, SourceError, read_table
+from lotline.sources.tables import MapLayers, SourceError, read_table
 
-# The tables that jobs upsert into, with their keys.
+# The tables that jobs upsert into or look keys up in, with their keys.
 TABLE_KEYS = {
+    "address_lookup": ["lookup_key"],
     "address_points": ["lookup_key"],
+    "address_sites": ["lookup_key", "object_id"],
+    "awaited_by_number": ["permit_no", "base_id"],
+    "awaited_by_project": ["base_id", "permit_no"],
+    "backlog_permits": ["base_id"],
+    "backlog_slots": ["slot"],
     "base_permit": ["base_id"],
+    "centroid_lookup": ["pin"],
     "closures": ["base_id"],
+    "counts/changes": ["change_id", "source"],
+    "counts/finals": ["permit_no"],
+    "counts/holdings": ["permit_no", "base_id"],
+    "counts/projects": ["base_id"],
     "edit_bursts": ["base_id", "first_at"],
     "edit_locations": ["base_id"],
     "edit_slots": ["base_id", "slot"],
@@ -31,11 +42,17 @@ TABLE_KEYS = {
     "lookups/centroids": ["pin"],
     "lookups/open_projects": ["base_id"],
     "lookups/unreadable_shapes": ["pin", "shape_id"],
+    "open_projects": ["base_id"],
     "parcel_centroids": ["pin"],
     "parcel_polygons": ["pin", "shape_id", "polygon_no"],
+    "parcel_tiles": ["pin", "tile"],
+    "pending": ["base_id"],
+    "pin_lookup": ["parcel_no"],
     "shape_quarantine": ["shape_id"],
+    "shape_states": ["shape_id"],
     "site_edit_quarantine": ["edit_id"],
     "site_states": ["object_id"],
+    "tile_polygons": ["tile", "shape_id", "polygon_no"],
 }
 
 _REJECT = ["source", "record_key", "reason"]
@@ -60,6 +77,13 @@ class Outputs:
         """A table that is also upserted into."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", TABLE_KEYS[name])
 
+    def built_once(self, name: str, build: Callable[[], DataFrame]) -> KeyedTable:
+        """A keyed table, after publishing the rows from `build` if it has no version yet."""
+        table = self.keyed(name)
+        if not table.exists:
+            table.replace(build())
+        return table
+
     def permits(self) -> KeyedTable:
         """The permit table with its stored locations."""
         return self.keyed("base_permit")
@@ -74,10 +98,14 @@ class Outputs:
             return self.permits().read().select(*BASE_PERMIT.columns)
         return read_table(self.spark, input_dir, BASE_PERMIT)
 
-    def starting_records(self, input_dir: str, from_published: bool | None = None) -> PermitRecords:
-        """The permit office's tables in `input_dir`, around the `starting_permits`."""
-        records = PermitRecords.read(self.spark, input_dir)
-        return records.with_permits(self.permits().read()) if self.continues_published(from_published) else records
+    def starting_layers(self, input_dir: str) -> MapLayers:
+        """The current map: each layer as the map office's edits have left it here, or else as it is in `input_dir`."""
+        given = MapLayers.read(self.spark, input_dir)
+        sites, shapes = self.table(ADDRESS_SITE.name), self.keyed("shape_states")
+        return MapLayers(
+            sites.read().select(*ADDRESS_SITE.columns) if sites.exists else given.address_site,
+            shapes.read().where("NOT deleted").select(*PARCEL_SHAPE.columns) if shapes.exists else given.parcel_shape,
+        )
 
     def errors(self, run_at: datetime) -> "RunErrors":
         """One run's share of the error table."""

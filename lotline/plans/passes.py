@@ -5,15 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators.eligibility import PENDING_COLUMNS, pending_permits
+from lotline.operators.eligibility import PENDING_COLUMNS
 from lotline.operators.locations import change_set, changed_permits, resolve_locations
 from lotline.operators.partitioning import union_all
 from lotline.operators.rejects import permit_rejects, shape_rejects
 from lotline.plans.lookups import Lookups
 from lotline.plans.outputs import Outputs
+from lotline.plans.standing import StandingLookups
 from lotline.rules import DEFAULT_RULES, EligibilityRules
 from lotline.sources.scratch import materialize, scratch_scope
-from lotline.sources.tables import MapLayers, PermitRecords
+from lotline.sources.tables import MapLayers
 
 
 class ResumableRun:
@@ -42,8 +43,10 @@ class ResumableRun:
         self._permits = self._outputs.permits()
         if self._permits.notes.get("run_at") != run_at.isoformat():
             with self._outputs.errors(run_at).logging_failure(), scratch_scope(spark):
-                records, layers = self._outputs.starting_records(input_dir), MapLayers.read(spark, input_dir)
-                self._make_plan(records, layers, rules, n_passes)
+                pending = StandingLookups(self._outputs, input_dir, rules).pending_permits()
+                borders = self._make_plan(pending, self._outputs.starting_layers(input_dir), n_passes)
+                self._permits.create_if_missing(lambda: self._outputs.starting_permits(input_dir))
+                self._permits.add_notes(run_at=run_at.isoformat(), pass_borders=borders, passes={})
 
     @property
     def remaining_passes(self) -> list[int]:
@@ -82,14 +85,13 @@ class ResumableRun:
         passes = self._permits.notes["passes"].items()
         return union_all(self._permits.read_part(part).withColumn("pass_no", F.lit(int(n))) for n, part in passes)
 
-    def _make_plan(self, records: PermitRecords, layers: MapLayers, rules: EligibilityRules, n_passes: int) -> None:
-        pending = self._plan.table("pending").replace(pending_permits(records, rules).select(*PENDING_COLUMNS))
+    def _make_plan(self, pending: DataFrame, layers: MapLayers, n_passes: int) -> list[int]:
+        """Store what the passes need, and return the last id of each but the last."""
+        pending = self._plan.table("pending").replace(pending.select(*PENDING_COLUMNS))
         lookups = Lookups.for_permits(layers, pending)
         self._plan.table("addresses").replace(lookups.addresses)
         self._plan.table("centroids").replace(lookups.centroids)
         self._outputs.errors(self._run_at).record(shape_rejects(lookups.polygons))
         shares = [number / n_passes for number in range(1, n_passes + 1)]
         (last_ids,) = pending.agg(F.percentile_approx("base_id", shares)).first()
-        borders = (last_ids or [0] * n_passes)[:-1]
-        self._permits.create_if_missing(lambda: records.base_permit)
-        self._permits.add_notes(run_at=self._run_at.isoformat(), pass_borders=borders, passes={})
+        return (last_ids or [0] * n_passes)[:-1]

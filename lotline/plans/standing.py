@@ -1,61 +1,96 @@
-"""Lookup tables that are kept from run to run, so that a small batch of permits need not scan their sources."""
+"""Lookup tables that are kept from run to run, so that a job need not scan their sources again."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from lotline.functions.wkt import is_unreadable
-from lotline.geometry.shapes import requested_shapes
-from lotline.operators.eligibility import is_recent, project_status
+from lotline.geometry.centroids import parcel_centroids
+from lotline.geometry.ground import parcel_ground
+from lotline.geometry.shapes import load_polygons, requested_shapes
+from lotline.operators.addresses import address_points
+from lotline.operators.eligibility import is_recent, project_status, stale_permits
 from lotline.operators.locations import resolve_locations
-from lotline.plans.lookups import Geocoding, Lookups
+from lotline.plans.lookups import Geocoding
 from lotline.plans.outputs import Outputs
 from lotline.rules import DEFAULT_RULES, EligibilityRules
-from lotline.session import concurrently, map_concurrently
+from lotline.session import concurrently
 from lotline.sources.files import Folder
 from lotline.sources.keyed import KeyedTable
-from lotline.sources.schemas import BASE_PERMIT, MAP_TABLES, PERMIT_TABLES, TableSchema
+from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, INSPECTION_TYPE, PARCEL_SHAPE, STATUS_TABLES, TableSchema
 from lotline.sources.scratch import materialize
-from lotline.sources.tables import MapLayers, PermitRecords, table_path
+from lotline.sources.tables import PermitRecords, read_table, table_path
 
 
 @dataclass(frozen=True)
 class StandingLookups:
-    """The open projects and the map's lookups. Each is built when first needed, and again when its sources change."""
+    """The open projects, the address points and the parcel centroids.
+
+    Where a stream keeps one of them current in the output folder, that table is used and nothing is ever rebuilt.
+    Otherwise each is built when first needed, and again when its own sources change.
+    """
 
     outputs: Outputs
     input_dir: str
     rules: EligibilityRules = DEFAULT_RULES
 
-    def geocode(self, stale: DataFrame) -> Geocoding:
-        """Locate those of a stored table of stale permits that are open."""
-        spark, keys = self.outputs.spark, stale.withColumnRenamed("parcel_no", "pin")
-        projects, map_lookups = concurrently(spark, self._open_projects, self._map_lookups)
-        found = map_concurrently(spark, lambda table: table.look_up(keys), [projects, *map_lookups])
-        open_projects, addresses, centroids, unreadable_shapes = found
-        resolved = materialize(resolve_locations(stale.join(open_projects, "base_id"), addresses, centroids))
-        return Geocoding(resolved, requested_shapes(unreadable_shapes, resolved))
+    def pending_permits(self, from_published: bool | None = None) -> DataFrame:
+        """The pending rows of the `starting_permits`. A published table in buckets is not shuffled for this."""
+        open_projects = self.open_projects().read()
+        if self.outputs.continues_published(from_published):
+            return stale_permits(self.outputs.permits().look_up(open_projects).select(*BASE_PERMIT.columns))
+        permits = read_table(self.outputs.spark, self.input_dir, BASE_PERMIT)
+        return stale_permits(permits.join(open_projects, "base_id", "left_semi"))
+
+    def locate(self, permits: DataFrame, only_open: bool = False) -> Geocoding:
+        """Locate a stored table of permits that have a `lookup_key`, reading only the buckets that hold their keys."""
+        keys = permits.withColumnRenamed("parcel_no", "pin")
+        chosen, addresses, (centroids, unreadable) = concurrently(
+            self.outputs.spark,
+            lambda: permits.join(self.open_projects().look_up(keys), "base_id") if only_open else permits,
+            lambda: self.addresses().look_up(keys),
+            lambda: self._parcels(keys),
+        )
+        resolved = materialize(resolve_locations(chosen, addresses, centroids))
+        return Geocoding(resolved, requested_shapes(unreadable, resolved))
 
-    def _open_projects(self) -> KeyedTable:
+    def open_projects(self) -> KeyedTable:
+        """The `base_id` of every open project."""
+        if (live := self.outputs.keyed("open_projects")).exists:
+            return live
         table = self.outputs.keyed("lookups/open_projects")
-        edition = f"{self._edition(*(source for source in PERMIT_TABLES if source != BASE_PERMIT))} {self.rules}"
+        edition = f"{self._edition(*STATUS_TABLES, INSPECTION_TYPE)} {self.rules}"
         if table.notes.get("edition") != edition:
             status = project_status(PermitRecords.read(self.outputs.spark, self.input_dir), self.rules)
-            open_projects = status.where(is_recent("issued_at", self.rules)).select("base_id")
-            table.replace_in_buckets(open_projects, edition=edition)
+            table.replace(status.where(is_recent("issued_at", self.rules)).select("base_id"), edition=edition)
+        return table
+
+    def addresses(self) -> KeyedTable:
+        """The `address_points` of the current address layer."""
+        if (live := self.outputs.keyed("address_points")).exists:
+            return live
+        table = self.outputs.keyed("lookups/addresses")
+        edition = self.outputs.table(ADDRESS_SITE.name).version or self._edition(ADDRESS_SITE)
+        if table.notes.get("edition") != edition:
+            table.replace(address_points(self.outputs.starting_layers(self.input_dir).address_site), edition=edition)
         return table
 
-    def _map_lookups(self) -> list[KeyedTable]:
-        tables = [self.outputs.keyed(f"lookups/{name}") for name in ("addresses", "centroids", "unreadable_shapes")]
-        edition = self._edition(*MAP_TABLES)
-        if any(table.notes.get("edition") != edition for table in tables):
-            lookups = Lookups.of_map(MapLayers.read(self.outputs.spark, self.input_dir))
-            unreadable = lookups.polygons.where(is_unreadable()).select("pin", "shape_id", "status").dropna()
-            contents = dict(zip(tables, (lookups.addresses, lookups.centroids, unreadable)))
-            map_concurrently(
-                self.outputs.spark, lambda table: table.replace_in_buckets(contents[table], edition=edition), tables
+    def _parcels(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The centroids of the wanted pins, and at least their unreadable shapes."""
+        if self.outputs.keyed("shape_states").exists:
+            quarantine = self.outputs.keyed("shape_quarantine").read().withColumnRenamed("reason", "status")
+            return self.outputs.keyed("parcel_centroids").look_up(wanted), quarantine
+        centroids, unreadable = (self.outputs.keyed(f"lookups/{name}") for name in ("centroids", "unreadable_shapes"))
+        edition = self._edition(PARCEL_SHAPE)
+        if any(table.notes.get("edition") != edition for table in (centroids, unreadable)):
+            polygons = load_polygons(read_table(self.outputs.spark, self.input_dir, PARCEL_SHAPE))
+            bad_shapes = polygons.where(is_unreadable()).select("pin", "shape_id", "status").dropna()
+            concurrently(
+                self.outputs.spark,
+                lambda: centroids.replace(parcel_centroids(parcel_ground(polygons)), edition=edition),
+                lambda: unreadable.replace(bad_shapes, edition=edition),
             )
-        return tables
+        return centroids.look_up(wanted), unreadable.look_up(wanted)
 
     def _edition(self, *sources: TableSchema) -> str:
         return " ".join(Folder(self.outputs.spark, table_path(self.input_dir, source)).edition() for source in sources)

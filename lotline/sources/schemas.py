@@ -28,6 +28,15 @@ class TableSchema:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
 
+def change_feed(table: TableSchema) -> TableSchema:
+    """Changes to a table without a key. An added row has no `before`, a deleted one no `after`, a replaced one both.
+
+    A redelivery repeats the `change_id`; equal changes to repeated rows have different ones.
+    """
+    row = f"struct<{table.ddl}>"
+    return TableSchema(f"{table.name}_change", {"change_id": "bigint", "before": row, "after": row}, ("change_id",))
+
+
 def _typed(kind: str, *columns: str) -> dict[str, str]:
     return dict.fromkeys(columns, kind)
 
@@ -101,6 +110,11 @@ SITE_EDIT = TableSchema(
     | _typed("timestamp_ntz", "edited_at", "received_at"),
     required=("edit_id", "object_id", "edited_at", "received_at"),
 )
+SHAPE_EDIT = TableSchema(
+    "shape_edit",
+    PARCEL_SHAPE.columns | {"version": "bigint", "deleted": "boolean"},
+    required=("shape_id", "version"),
+)
 BACKLOG_CHECK = TableSchema(
     "backlog_check",
     {"check_id": "bigint", "recipient": "string", "run_at": "timestamp_ntz", "backlog": "bigint"},
@@ -117,7 +131,8 @@ ERROR_LOG = TableSchema(
     required=("logged_at",),
 )
 
-PERMIT_TABLES = (BASE_PERMIT, MASTER_PERMIT, ASSOC_PERMIT, INSPECTION, INSPECTION_TYPE)
+STATUS_TABLES = (MASTER_PERMIT, ASSOC_PERMIT, INSPECTION)
+PERMIT_TABLES = (BASE_PERMIT, *STATUS_TABLES, INSPECTION_TYPE)
 MAP_TABLES = (ADDRESS_SITE, PARCEL_SHAPE)
 MAP_SUPPLEMENTS = (PARCEL_TRACING, MAP_PROJECTION)
 FEED_TABLES = (PERMIT_EDIT, SITE_EDIT, BACKLOG_CHECK)

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotline.operators.closures import awaited_numbers, closed_projects
 from lotline.operators.eligibility import passed_final_inspections
-from lotline.operators.partitioning import rows_matching
 from lotline.plans.outputs import Outputs
 from lotline.rules import DEFAULT_RULES, EligibilityRules
 from lotline.sources.schemas import ASSOC_PERMIT, BASE_PERMIT, INSPECTION, INSPECTION_TYPE, MASTER_PERMIT
@@ -24,17 +23,18 @@ def start_closures(
     just the projects that wait for one of its numbers.
     """
     outputs = Outputs(spark, output_dir)
-    awaited = outputs.table("awaited_numbers").create_if_missing(
-        lambda: awaited_numbers(*read_tables(spark, input_dir, BASE_PERMIT, MASTER_PERMIT, ASSOC_PERMIT), rules)
+    by_number = outputs.built_once(
+        "awaited_by_number",
+        lambda: awaited_numbers(*read_tables(spark, input_dir, BASE_PERMIT, MASTER_PERMIT, ASSOC_PERMIT), rules),
     )
+    by_project = outputs.built_once("awaited_by_project", by_number.read)
     types = read_table(spark, input_dir, INSPECTION_TYPE)
     passed = passed_final_inspections(feed.read(spark, INSPECTION), types, rules)
 
     def close_projects(new_finals: DataFrame, _batch_no: int) -> None:
         finals = outputs.keyed("first_finals")
         finals.upsert(new_finals)
-        projects = materialize(rows_matching(awaited, new_finals, "permit_no"))
-        numbers = materialize(rows_matching(awaited, projects, "base_id"))
-        outputs.keyed("closures").upsert(closed_projects(numbers, rows_matching(finals.read(), numbers, "permit_no")))
+        numbers = materialize(by_project.look_up(materialize(by_number.look_up(new_finals))))
+        outputs.keyed("closures").upsert(closed_projects(numbers, finals.look_up(numbers)))
 
     return feed.start(passed.groupBy("permit_no").agg(F.min("inspected_at").alias("passed_at")), close_projects)

@@ -13,11 +13,11 @@ from lotline.operators.bursts import edit_bursts, edit_slots, rebuilt_bursts
 from lotline.operators.eligibility import PENDING_COLUMNS, stale_permits, with_lookup_key
 from lotline.operators.entry_quality import daily_totals, edit_tallies
 from lotline.operators.locations import changed_permits, resolve_locations
-from lotline.operators.partitioning import rows_matching
 from lotline.plans.outputs import Outputs
 from lotline.plans.standing import StandingLookups
 from lotline.rules import DEFAULT_RULES, EligibilityRules
-from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, PARCEL_SHAPE, PERMIT_EDIT
+from lotline.sources.keyed import KeyedTable
+from lotline.sources.schemas import BASE_PERMIT, PERMIT_EDIT
 from lotline.sources.scratch import materialize, materialize_if_any
 from lotline.sources.tables import read_table
 from lotline.streaming.feeds import Feed
@@ -41,8 +41,7 @@ def start_geocoding(
     If none of its permits is stale, it reads nothing else and publishes nothing.
     """
     outputs = Outputs(spark, output_dir)
-    if not outputs.permits().exists:
-        outputs.permits().replace_in_buckets(read_table(spark, input_dir, BASE_PERMIT))
+    outputs.built_once(BASE_PERMIT.name, lambda: read_table(spark, input_dir, BASE_PERMIT))
     lookups = StandingLookups(outputs, input_dir, rules)
 
     def geocode(touched: DataFrame, _batch_no: int) -> None:
@@ -50,7 +49,7 @@ def start_geocoding(
         stale = materialize_if_any(stale_permits(permits.look_up(touched)))
         if stale is None:
             return
-        geocoding = lookups.geocode(stale.select(*PENDING_COLUMNS))
+        geocoding = lookups.locate(stale.select(*PENDING_COLUMNS), only_open=True)
         outputs.errors(stamp).record_new(geocoding.rejects)
         if not geocoding.changes.isEmpty():
             permits.upsert(changed_permits(stale.select(*BASE_PERMIT.columns), geocoding.changes, stamp))
@@ -65,8 +64,8 @@ def start_edit_locations(spark: SparkSession, feed: Feed, input_dir: str, output
     """
     outputs = Outputs(spark, output_dir)
     addresses = _address_lookup(outputs, input_dir)
-    centroids = outputs.table("centroid_lookup").create_if_missing(
-        lambda: parcel_centroids(load_ground(read_table(spark, input_dir, PARCEL_SHAPE)))
+    centroids = outputs.built_once(
+        "centroid_lookup", lambda: parcel_centroids(load_ground(outputs.starting_layers(input_dir).parcel_shape))
     )
     winners = (
         with_lookup_key(feed.read(spark, PERMIT_EDIT))
@@ -76,9 +75,8 @@ def start_edit_locations(spark: SparkSession, feed: Feed, input_dir: str, output
     )
 
     def locate(edits: DataFrame, _batch_no: int) -> None:
-        wanted_centroids = rows_matching(centroids, edits.withColumnRenamed("parcel_no", "pin"), "pin")
-        located = resolve_locations(edits, rows_matching(addresses, edits, "lookup_key"), wanted_centroids)
-        outputs.keyed("edit_locations").upsert(located)
+        wanted_centroids = centroids.look_up(edits.withColumnRenamed("parcel_no", "pin"))
+        outputs.keyed("edit_locations").upsert(resolve_locations(edits, addresses.look_up(edits), wanted_centroids))
 
     return feed.start(winners, locate)
 
@@ -90,14 +88,15 @@ def start_daily_match_rates(spark: SparkSession, feed: Feed, input_dir: str, out
     redelivery nor a replay, even from a new checkpoint, can therefore count an edit twice.
     """
     outputs = Outputs(spark, output_dir)
-    pins = outputs.table("pin_lookup").create_if_missing(
-        lambda: read_table(spark, input_dir, PARCEL_SHAPE).selectExpr("pin AS parcel_no").distinct()
+    pins = outputs.built_once(
+        "pin_lookup", lambda: outputs.starting_layers(input_dir).parcel_shape.selectExpr("pin AS parcel_no").distinct()
     )
     addresses = _address_lookup(outputs, input_dir)
 
     def add_up(edits: DataFrame, _batch_no: int) -> None:
         tallies, table = outputs.keyed("edit_tallies"), outputs.table("daily_match_rates")
-        added = materialize(edit_tallies(edits.distinct(), addresses, pins))
+        known = addresses.look_up(with_lookup_key(edits)), pins.look_up(edits)
+        added = materialize(edit_tallies(edits.distinct(), *known))
         tallies.upsert(added)
         totals = daily_totals(tallies.look_up(added))
         table.replace(totals.union(table.read().join(totals, "edit_day", "left_anti")) if table.exists else totals)
@@ -123,8 +122,6 @@ def start_edit_bursts(spark: SparkSession, feed: Feed, output_dir: str) -> Strea
     return feed.start(edit_slots(feed.read(spark, PERMIT_EDIT)), rebuild)
 
 
-def _address_lookup(outputs: Outputs, input_dir: str) -> DataFrame:
+def _address_lookup(outputs: Outputs, input_dir: str) -> KeyedTable:
     """Lookups are built at a job's first start, so that all its batches see one edition of the map."""
-    return outputs.table("address_lookup").create_if_missing(
-        lambda: address_points(read_table(outputs.spark, input_dir, ADDRESS_SITE))
-    )
+    return outputs.built_once("address_lookup", lambda: address_points(outputs.starting_layers(input_dir).address_site))

@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from lotline.plans.outputs import Outputs
 from lotline.session import build_session
+from lotline.sources.database import embedded_database
 from tests.geometry_oracle import GeometryOracle
 from tests.odd_rows import write_odd_input
 
@@ -59,3 +61,14 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_odd_input(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as opened:
+        yield opened
+
+
+@pytest.fixture
+def outputs(spark, tmp_path) -> Outputs:
+    return Outputs(spark, str(tmp_path / "out"))

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.queries.sql import statement
 from lotline.sources import schemas
+from lotline.sources.database import Database
 from lotline.sources.schemas import TableSchema
 
 ALL_TABLES = (
@@ -28,6 +31,7 @@ COORDINATE_SYSTEM = dict(zip(schemas.MAP_PROJECTION.columns, (1, 6378137, 298.25
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -106,6 +110,27 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return values
 
 
+def table_names(spark: SparkSession, database: Database) -> list[tuple]:
+    query = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
+    return tuples(spark.read.format("jdbc").options(url=database.url, query=query).load())
+
+
+@contextmanager
+def measuring(spark: SparkSession) -> Iterator[Counter]:
+    """Counts, once the block has ended, what its stages read from files and what they shuffled."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage in map(context.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        totals.update(
+            rows_read=stage.inputRecords(),
+            rows_shuffled=stage.shuffleWriteRecords(),
+            bytes_shuffled=stage.shuffleWriteBytes(),
+        )
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in ALL_TABLES:

@@ -12,7 +12,6 @@ from lotline.plans.backlog import check_backlog
 from lotline.plans.geocode import run_backfill, run_geocoding, stage_change_set
 from lotline.plans.map_exports import export_permit_tiles
 from lotline.plans.merges import merge_permit_feed, merge_site_feed
-from lotline.plans.outputs import Outputs
 from lotline.plans.passes import ResumableRun
 from lotline.queries.geocoding import geocode_resume_after_stop
 from lotline.sources.schemas import BASE_PERMIT
@@ -36,11 +35,6 @@ from tests.town import write_town
 LATER = RUN_AT + timedelta(days=1)
 
 
-@pytest.fixture
-def outputs(spark, tmp_path) -> Outputs:
-    return Outputs(spark, str(tmp_path / "out"))
-
-
 def test_rerun_touches_only_what_edits_made_stale(spark, tmp_path, outputs):
     published = run_geocoding(spark, write_town(tmp_path / "a"), outputs.folder, RUN_AT)
     first = by_key(published, "base_id", "x", "geocoded_at")

@@ -11,7 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from lotline.plans.outputs import Outputs
+from lotline.plans.address_layer import relocate_after_map_edits
+from lotline.plans.geocode import run_backfill, run_geocoding
+from lotline.plans.merges import merge_permit_feed
 from lotline.sources import schemas
 from lotline.streaming import alerts, inspections, map_layers, permits
 from lotline.streaming.feeds import Feed
@@ -48,11 +50,6 @@ def minute(number: int) -> datetime:
     return RUN_AT + timedelta(minutes=number)
 
 
-@pytest.fixture
-def outputs(spark, tmp_path) -> Outputs:
-    return Outputs(spark, str(tmp_path / "out"))
-
-
 @pytest.fixture
 def job(spark, tmp_path, outputs):
     """Sets up `deliveries` to a job that runs in the test town."""
@@ -89,6 +86,20 @@ def test_batches_use_only_the_inputs_that_they_need_and_notice_changed_ones(job,
     assert tuples(outputs.permits().read().where("x IS NOT NULL"), "base_id", "x") == [(1, 10), (4, 30)]
 
 
+def test_later_jobs_use_the_address_layer_that_map_edits_have_left(spark, job, outputs, tmp_path):
+    moved = {"edit_id": 1, "object_id": 1, "edit_kind": "upsert", "payload": json.dumps(site(1, x=77.0))}
+    mended = [permit_edit(base_id, base_id, RUN_AT) for base_id in (2, 3)]
+    feeds = {"site_edit": [moved | {"edited_at": RUN_AT, "received_at": RUN_AT}], "permit_edit": mended}
+    deliver = job(permits.start_geocoding, schemas.PERMIT_EDIT, **feeds)
+    folders = str(tmp_path / "in"), outputs.folder
+    relocate_after_map_edits(spark, *folders)
+    run_backfill(spark, *folders)
+    merge_permit_feed(spark, *folders)
+    deliver(mended[0])
+    located = run_geocoding(spark, *folders).where("address_x != 0")
+    assert tuples(located, "base_id", "x") == [(base_id, 77) for base_id in (1, 2, 3, 5, 6)]
+
+
 def test_late_edit_does_not_overwrite_a_newer_location(job, outputs):
     deliver = job(permits.start_edit_locations, schemas.PERMIT_EDIT)
     deliver(permit_edit(1, 1, minute(5)), permit_edit(2, 2, minute(5)))
