@@ -2,13 +2,13 @@
 
 import math
 from datetime import datetime
-import re
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from lotline.plans.journal import Change, Journal
 from lotline.plans.loads import load_csv, load_snapshot
 from lotline.plans.outputs import Outputs
 from lotline.sources.delimited import write_csv
@@ -17,7 +17,7 @@ from lotline.sources.published import Publication, PublishedTable
 from lotline.sources.schemas import BASE_PERMIT, INSPECTION_TYPE, MAP_TABLES, PERMIT_TABLES
 from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.tables import SourceError, read_table, table_path
-from tests.support import assert_same_rows, frame, permit, records, tuples, write_input
+from tests.support import assert_same_rows, frame, measuring, permit, records, tuples, write_input
 
 
 def test_mistyped_column_fails_the_read(spark, tmp_path):
@@ -78,15 +78,38 @@ def test_upserts_survive_folding_and_compaction(spark, tmp_path):
 
 def test_small_upserts_leave_a_large_table_alone_and_lookups_skip_its_files(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"], max_additions=2)
-    table.replace_in_buckets(materialize(spark.range(50_000).selectExpr("id", "0 AS step")))
+    table.replace_in_buckets(materialize(spark.range(50_000).selectExpr("id", "0 AS step")), min_buckets=4)
     full = table.parts[0]
     for step in range(1, 4):
         table.upsert(spark.range(step, step + 1).selectExpr("id", f"{step} AS step"))
     assert table.parts[0] == full and len(table.parts) == 2
     for key, step in ((2, 2), (77, 0)):
-        found = table.look_up(spark.range(key, key + 1))
-        assert tuples(found) == [(key, step)]
-        assert re.search(r"PartitionFilters: \[[^]]*key_bucket#\d+ = ", found._jdf.queryExecution().toString())
+        with measuring(spark) as cost:
+            assert tuples(table.look_up(spark.range(key, key + 1))) == [(key, step)]
+        assert cost["rows_read"] < 50_000 / 3
+    assert tuples(table.look_up(spark.range(0))) == []
+
+
+def test_a_step_of_a_journal_reaches_all_its_tables_or_none(spark, tmp_path, monkeypatch):
+    def step(base_id: int, condition: str = "true") -> None:
+        rows, touched = spark.range(base_id, base_id + 1).toDF("base_id"), spark.range(9).toDF("base_id")
+        changes = {"pending": Change(rows, touched), "open_projects": Change(rows.where(condition), touched)}
+        Journal(outputs, "job").commit(changes, last=base_id)
+
+    def contents() -> list:
+        state = Journal(outputs, "job").state
+        return [state["last"], *(tuples(outputs.keyed(name).read()) for name in ("pending", "open_projects"))]
+
+    outputs, add_part = Outputs(spark, str(tmp_path)), KeyedTable.add_part
+    step(1)
+    with pytest.raises(SparkRuntimeException):
+        step(2, "assert_true(base_id < 0) IS NULL")
+    assert contents() == [1, [(1,)], [(1,)]]
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "add_part", lambda *given, **notes: (add_part(*given, **notes), 1 / 0))
+        step(3)
+    assert contents() == [3, [(3,)], [(3,)]]
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark):
