@@ -5,22 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.geometry.shapes import requested_shapes
 from lotline.operators import map_changes, run_reports
-from lotline.operators.addresses import requested_sites
-from lotline.operators.eligibility import PENDING_COLUMNS, open_permits, pending_permits
+from lotline.operators.addresses import keyed_sites
+from lotline.operators.eligibility import PENDING_COLUMNS, open_permits
 from lotline.plans import geocode
 from lotline.plans.address_layer import relocate_after_map_edits
 from lotline.plans.backlog import check_backlog
-from lotline.plans.database import load_databases, run_database_geocoding
+from lotline.plans.database import load_databases, load_tables, run_database_geocoding
 from lotline.plans.lookups import Geocoding, Lookups
 from lotline.plans.map_exports import export_permit_tiles
 from lotline.plans.merges import merge_permit_feed
 from lotline.plans.outputs import Outputs
 from lotline.plans.passes import ResumableRun
 from lotline.sources.database import embedded_database
-from lotline.sources.database_reads import fetch_map, fetch_records
-from lotline.sources.schemas import BASE_PERMIT, STORED_COORDINATES, STORED_INPUTS
+from lotline.sources.database_reads import fetch_map, fetch_pending
+from lotline.sources.schemas import BASE_PERMIT, PERMIT_TABLES, STORED_COORDINATES, STORED_INPUTS
 from lotline.sources.scratch import materialize, scratch_path
 from lotline.sources.tables import MapLayers, PermitRecords, read_table
 
@@ -28,6 +27,7 @@ RUN_AT = datetime(2025, 1, 1, 7, 10)
 RERUN_AT = datetime(2025, 5, 1, 7, 10)
 CHECK_TIMES = [RUN_AT.replace(hour=hour, minute=minute) for hour, minute in ((7, 10), (7, 20), (7, 30), (14, 0))]
 DESK = "desk-00000@permits.example"
+MIN_BUCKETS = 8
 
 
 def geocode_run(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,11 +61,14 @@ def geocode_resume_after_stop(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def geocode_rerun_after_edits(spark: SparkSession, input_dir: str) -> DataFrame:
     """The permit table after the scheduled cycle: a run, the clerks' edits, and another run."""
+    return _run_edit_and_rerun(spark, input_dir, scratch_path(spark))
+
+
+def geocode_bucketed_rerun(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The same cycle on a permit table that is kept in buckets, which none of the three steps shuffles."""
     output_dir = scratch_path(spark)
-    geocode.run_geocoding(spark, input_dir, output_dir, RUN_AT)
-    merge_permit_feed(spark, input_dir, output_dir, from_published=True)
-    permits = geocode.run_geocoding(spark, input_dir, output_dir, RERUN_AT, from_published=True)
-    return permits.select("base_id", "parcel_no", *STORED_COORDINATES, *STORED_INPUTS)
+    geocode.publish_in_buckets(spark, input_dir, output_dir, MIN_BUCKETS)
+    return _run_edit_and_rerun(spark, input_dir, output_dir)
 
 
 def geocode_database_update(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -84,15 +87,19 @@ def database_map_fetch(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sites and outlines that a database run fetches for its pending permits. A trial like the one above."""
     with embedded_database(spark) as permit_db, embedded_database(spark) as map_db:
         load_databases(spark, input_dir, permit_db, map_db)
-        pending = materialize(pending_permits(fetch_records(spark, permit_db)).select(*PENDING_COLUMNS))
-        layers = fetch_map(map_db, pending)
-    sites = requested_sites(layers.address_site, pending).selectExpr(
-        "'address_site' AS layer", "object_id AS record_id", "lookup_key AS match_key", "x", "y"
-    )
-    shapes = requested_shapes(layers.parcel_shape, pending).selectExpr(
-        "'parcel_shape' AS layer", "shape_id AS record_id", "pin AS match_key", "wkt"
-    )
-    return sites.unionByName(shapes, allowMissingColumns=True)
+        return _map_rows(fetch_map(map_db, fetch_pending(spark, permit_db)))
+
+
+def database_pending_fetch(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The pending permits with their stored locations, selected inside the permit database. Also such a trial."""
+    with embedded_database(spark) as permit_db:
+        load_tables(spark, input_dir, permit_db, *PERMIT_TABLES)
+        return fetch_pending(spark, permit_db).select(*PENDING_COLUMNS, *STORED_COORDINATES, *STORED_INPUTS)
+
+
+def map_extract(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The sites and outlines that pending permits ask for, cut from the map through Bloom filters of their keys."""
+    return _map_rows(geocode.publish_map_extract(spark, input_dir, scratch_path(spark)))
 
 
 def geocode_after_map_edits(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -160,3 +167,20 @@ def permit_map_export(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _resolve_pending(spark: SparkSession, input_dir: str) -> DataFrame:
     return Geocoding.of_pending(PermitRecords.read(spark, input_dir), MapLayers.read(spark, input_dir)).resolved
+
+
+def _run_edit_and_rerun(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    geocode.run_geocoding(spark, input_dir, output_dir, RUN_AT)
+    merge_permit_feed(spark, input_dir, output_dir, from_published=True)
+    permits = geocode.run_geocoding(spark, input_dir, output_dir, RERUN_AT, from_published=True)
+    return permits.select("base_id", "parcel_no", *STORED_COORDINATES, *STORED_INPUTS)
+
+
+def _map_rows(layers: MapLayers) -> DataFrame:
+    sites = keyed_sites(layers.address_site).selectExpr(
+        "'address_site' AS layer", "object_id AS record_id", "lookup_key AS match_key", "x", "y"
+    )
+    shapes = layers.parcel_shape.selectExpr(
+        "'parcel_shape' AS layer", "shape_id AS record_id", "pin AS match_key", "wkt"
+    )
+    return sites.unionByName(shapes, allowMissingColumns=True)
