@@ -39,7 +39,7 @@ def parcel_measures(ground: DataFrame) -> DataFrame:
     summed = materialize(summed.join(tile_grids(ground, "pin").where("n_polygons > 1"), "pin", "left"))
     measured, entangled = summed.where("NOT may_overlap").select("pin", "x", "y", "area"), summed.where("may_overlap")
     if not entangled.isEmpty():
-        measured = measured.unionByName(_measure(sweep(ground, entangled, "pin")))
+        measured = measured.unionByName(trapezoid_measures(sweep(ground, entangled, "pin")))
     return measured.withColumnRenamed("area", "union_area")
 
 
@@ -52,7 +52,8 @@ def parcel_areas(polygons: DataFrame) -> DataFrame:
     return parcel_centroids(parcel_ground(plain)).join(counts, "pin").join(sums, "pin")
 
 
-def _measure(trapezoids: DataFrame) -> DataFrame:
+def trapezoid_measures(trapezoids: DataFrame) -> DataFrame:
+    """`pin, x, y, area` of each parcel in the result of a `sweep`."""
     sized = trapezoids.selectExpr(
         "*",
         "x1 - x0 AS width",

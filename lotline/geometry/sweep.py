@@ -60,7 +60,8 @@ def sweep(polygons: DataFrame, grids: DataFrame, key: str, even_odd: bool = Fals
 
     They are given relative to the group's `origin_x` and `origin_y`, which keeps sums over them
     precise; see `on_map`. With `even_odd`, every edge switches between inside and outside, which
-    gives a meaning to rings that cross.
+    gives a meaning to rings that cross. Grids that have a `frame`, a multiple of their tile sizes, are swept
+    only within the square of that side at their origin.
     """
     edges = tiled_edges(polygons, grids, key)
     tiles = (
@@ -78,7 +79,8 @@ def tiled_edges(polygons: DataFrame, grids: DataFrame, key: str) -> DataFrame:
     Tiles above and below an edge receive it too, so that each can tell on its own what is covered. A
     crowded tile, as lots beside a huge polygon make, is tiled again to suit what lies in it.
     """
-    layout = grids.select(key, "origin_x", "origin_y", "tile_width", "tile_height")
+    frame = "frame" if "frame" in grids.columns else "double(NULL) AS frame"
+    layout = grids.selectExpr(key, "origin_x", "origin_y", "tile_width", "tile_height", frame)
     placed = skew_join(polygons.select(key, "rings", "ymin", "ymax"), layout, key).distinct()
     edges = _in_tiles(_directed_edges(placed, key))
     if grids.where(f"n_points > {MAX_TILE_EDGES}").isEmpty():
@@ -118,7 +120,7 @@ def _tile_size(extent: str, weight: str = "1") -> str:
 
 
 def _directed_edges(polygons: DataFrame, key: str) -> DataFrame:
-    """Each edge from left to right, with its polygon's `bottom` and `top`, in a tile that has no borders yet.
+    """Each edge from left to right, with its polygon's `bottom` and `top`, in one tile: the frame, if any.
 
     An edge `opens` if its polygon lies above it. Vertical edges carry no information.
     """
@@ -136,9 +138,9 @@ def _directed_edges(polygons: DataFrame, key: str) -> DataFrame:
         "(a.x < b.x) = filled_on_left AS opens",
         "ymin - origin_y AS bottom",
         "ymax - origin_y AS top",
-        *(f"double(NULL) AS {border}" for border in _BORDERS),
+        *(f"{share} * frame AS {border}" for share, border in zip((0, 1, 0, 1), _BORDERS)),
     )
-    return edges.where("x0 < x1")
+    return edges.where("greatest(x0, west) < least(x1, east) AND (bottom < north AND top > south) IS NOT FALSE")
 
 
 def _in_tiles(edges: DataFrame) -> DataFrame:

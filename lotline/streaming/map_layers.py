@@ -9,10 +9,11 @@ from lotline.geometry.growth import totals_of_gains, with_gains
 from lotline.geometry.shapes import parse_shapes, quarantined_shapes, split_polygons
 from lotline.operators.addresses import newest_points
 from lotline.operators.edits import check_site_edits, quarantined_site_edits, site_changes, winning_edits
-from lotline.operators.partitioning import rows_matching
+from lotline.plans.journal import Change, Journal
 from lotline.plans.outputs import Outputs
-from lotline.sources.schemas import ADDRESS_SITE, PARCEL_SHAPE, SITE_EDIT
-from lotline.sources.scratch import materialize
+from lotline.plans.parcel_layer import ParcelLayer
+from lotline.sources.schemas import ADDRESS_SITE, PARCEL_SHAPE, SHAPE_EDIT, SITE_EDIT
+from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.tables import read_table
 from lotline.streaming.feeds import Feed
 
@@ -22,29 +23,35 @@ def start_address_points(spark: SparkSession, feed: Feed, input_dir: str, output
 
     The table `site_states` remembers each site's key, point and winning edit. A deleted site stays
     there without a key, so that an older edit which arrives late cannot bring it back. Each batch
-    recomputes only the keys that its sites had or get.
+    recomputes only the keys that its sites had or get, from `address_sites`, which holds the sites by key.
     """
     outputs = Outputs(spark, output_dir)
-    state = ["object_id", site_key(), "x", "y"]
-    unedited = [F.expr("CAST(NULL AS TIMESTAMP_NTZ) AS edited_at"), F.expr("CAST(NULL AS BIGINT) AS edit_id")]
-    sites = outputs.keyed("site_states").create_if_missing(
-        lambda: read_table(spark, input_dir, ADDRESS_SITE).select(*state, *unedited)
-    )
-    outputs.keyed("address_points").create_if_missing(lambda: newest_points(sites.dropna(subset="lookup_key")))
+    journal = Journal(outputs, "address_points")
+
+    def by_key(states: DataFrame) -> DataFrame:
+        return states.dropna(subset="lookup_key").select("lookup_key", "object_id", "x", "y")
+
+    if not journal.is_started:
+        sites = read_table(spark, input_dir, ADDRESS_SITE).select("object_id", site_key(), "x", "y")
+        sites = sites.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS edited_at", "CAST(NULL AS BIGINT) AS edit_id")
+        keyed = by_key(outputs.keyed("site_states").create_if_missing(lambda: sites))
+        with scratch_scope(spark):
+            journal.commit({"address_sites": Change(keyed), "address_points": Change(newest_points(keyed))})
 
     def apply_edits(checked: DataFrame, _batch_no: int) -> None:
-        outputs.keyed("site_edit_quarantine").upsert(quarantined_site_edits(checked))
-        states = outputs.keyed("site_states")
-        stored = states.read()
+        before = outputs.keyed("site_states").look_up(checked)
         edited = site_changes(checked).withColumn("lookup_key", F.when(~F.col("deleted"), site_key()))
-        versions = materialize(edited.select(*stored.columns).union(rows_matching(stored, checked, "object_id")))
-        winners = winning_edits(versions, "object_id")
-        current = stored.join(versions, "object_id", "left_anti").unionByName(winners)
-        keys = versions.select("lookup_key").dropna().distinct()
-        points = keys.join(newest_points(rows_matching(current, versions, "lookup_key")), "lookup_key", "left")
-        # Sites come last: until they are saved, a replay still finds the keys that they used to have.
-        outputs.keyed("address_points").upsert(points, remove_where="object_id IS NULL")
-        states.upsert(winners)
+        versions = materialize(edited.select(*before.columns).union(before))
+        winners, touched = winning_edits(versions, "object_id"), by_key(versions)
+        neighbours = outputs.keyed("address_sites").look_up(touched).join(versions, "object_id", "left_anti")
+        journal.commit(
+            {
+                "site_edit_quarantine": Change(quarantined_site_edits(checked)),
+                "site_states": Change(winners),
+                "address_sites": Change(by_key(winners), touched),
+                "address_points": Change(newest_points(neighbours.unionByName(by_key(winners))), touched),
+            }
+        )
 
     return feed.start(check_site_edits(feed.read(spark, SITE_EDIT)), apply_edits)
 
@@ -67,3 +74,13 @@ def start_parcel_centroids(spark: SparkSession, feed: Feed, output_dir: str) ->
         outputs.keyed("parcel_centroids").upsert(totals_of_gains(polygons.look_up(arrived)))
 
     return feed.start(feed.read(spark, PARCEL_SHAPE), add_shapes)
+
+
+def start_parcel_edits(spark: SparkSession, feed: Feed, input_dir: str, output_dir: str) -> StreamingQuery:
+    """Keep `parcel_centroids` current from a feed of `SHAPE_EDIT` rows, starting from `parcel_shape`.
+
+    An edit replaces or deletes one whole shape, so it can redraw, split, merge or remove parcels. Each batch measures
+    again only the tiles that its shapes leave or reach, and rewrites only their parcels; see `ParcelLayer`.
+    """
+    layer = ParcelLayer(Outputs(spark, output_dir), input_dir)
+    return feed.start(feed.read(spark, SHAPE_EDIT), lambda edits, _batch_no: layer.apply(edits))
