@@ -1,9 +1,12 @@
 """The tables that the streaming jobs end up with when an archived feed is replayed through them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.plans.live_backlog import LiveBacklog
 from lotline.plans.outputs import Outputs
-from lotline.queries.geocoding import RUN_AT
+from lotline.queries.geocoding import DESK, RUN_AT
 from lotline.sources import schemas
 from lotline.sources.scratch import scratch_path
 from lotline.sources.tables import read_table
@@ -68,5 +71,14 @@ def stream_backlog_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
     return outputs.table("outbox").read().exceptAll(read_table(spark, input_dir, schemas.OUTBOX))
 
 
+def stream_live_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The backlog in every morning and afternoon slot as the clerks' edits arrive, and which slots queued a mail."""
+    outputs, archive = _prepare(spark, input_dir, schemas.PERMIT_EDIT)
+    start = partial(alerts.start_live_backlog, spark, input_dir=input_dir, output_dir=outputs.folder, recipient=DESK)
+    replay(archive, start, order="received_at")
+    LiveBacklog(outputs, input_dir, DESK).finish_day()
+    return outputs.keyed("backlog_slots").read().drop("recipient")
+
+
 def _prepare(spark: SparkSession, input_dir: str, feed: schemas.TableSchema) -> tuple[Outputs, DataFrame]:
     return Outputs(spark, scratch_path(spark)), read_table(spark, input_dir, feed)

@@ -1,13 +1,19 @@
-"""The streaming job on backlog checks from many desks."""
+"""The streaming jobs that queue backlog alerts: from the checks of many desks, or from the live backlog."""
+
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.operators.alerts import gate_checks
 from lotline.plans.backlog import open_outbox, queue_alerts
-from lotline.rules import DEFAULT_POLICY, AlertPolicy
-from lotline.sources.schemas import BACKLOG_CHECK
-from lotline.streaming.feeds import Feed
+from lotline.plans.live_backlog import LiveBacklog
+from lotline.plans.outputs import Outputs
+from lotline.rules import DEFAULT_POLICY, DEFAULT_RULES, AlertPolicy, EligibilityRules
+from lotline.sources.schemas import BACKLOG_CHECK, PERMIT_EDIT
+from lotline.streaming.feeds import Feed, ticks
 
 
 def start_backlog_alerts(
@@ -22,3 +28,33 @@ def start_backlog_alerts(
         queue_alerts(open_outbox(spark, input_dir, output_dir), due_checks, policy)
 
     return feed.start(gate_checks(feed.read(spark, BACKLOG_CHECK), policy).where("due"), queue)
+
+
+def start_live_backlog(
+    spark: SparkSession,
+    feed: Feed,
+    input_dir: str,
+    output_dir: str,
+    recipient: str,
+    policy: AlertPolicy = DEFAULT_POLICY,
+    rules: EligibilityRules = DEFAULT_RULES,
+    clock: Callable[[], datetime] | None = None,
+) -> StreamingQuery:
+    """Keep the `LiveBacklog` current from the `permit_edit` feed, and queue a mail in every slot in which it is due.
+
+    Edits should arrive in the order of `received_at`, and each decides the slots before it. So that a quiet feed
+    holds up no mail, give a `clock`, such as the local time less the feed's usual delay: whenever there is no edit
+    to read, the slots before its time are decided. If the feed ends instead, call `LiveBacklog.finish_day`.
+    """
+    open_backlog = partial(LiveBacklog, Outputs(spark, output_dir), input_dir, recipient, policy, rules)
+    open_backlog()
+
+    def follow(rows: DataFrame, _batch_no: int) -> None:
+        edits = rows.dropna(subset="edit_id").select(*PERMIT_EDIT.columns)
+        if clock and edits.isEmpty():
+            open_backlog().advance(clock())
+        else:
+            open_backlog().apply(edits)
+
+    arrivals = feed.read(spark, PERMIT_EDIT)
+    return feed.start(arrivals.unionByName(ticks(spark), allowMissingColumns=True) if clock else arrivals, follow)
