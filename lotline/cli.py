@@ -4,21 +4,28 @@ import argparse
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from lotline.plans import address_layer, backlog, geocode, loads, merges
-from lotline.plans.database import run_database_geocoding, run_scheduled_geocoding
+from lotline.plans.copies import refresh_copy
+from lotline.plans.database import TIME_LIMIT, run_database_geocoding, run_scheduled_geocoding
 from lotline.plans.outputs import Outputs
 from lotline.plans.passes import ResumableRun
 from lotline.queries.catalog import QUERIES
 from lotline.rules import DEFAULT_POLICY, DEFAULT_RULES, AlertPolicy, EligibilityRules
 from lotline.session import build_session
 from lotline.sources.database import Database
+from lotline.sources.dialects import Dialect
+from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, PARCEL_SHAPE, STATUS_TABLES
+from lotline.streaming.alerts import start_live_backlog
 from lotline.streaming.feeds import Feed
+from lotline.streaming.map_layers import start_parcel_edits
 from lotline.streaming.permits import start_geocoding
+from lotline.streaming.polling import start_polling
+from lotline.streaming.status import StatusFeeds, start_pending_list
 
 _OPTIONS = {
     "input": {"required": True, "help": "folder with one <table>.parquet per input table"},
@@ -34,9 +41,12 @@ _OPTIONS = {
     "recipient": {"required": True, "help": "mail address of the desk"},
     "subject": {"default": DEFAULT_POLICY.subject, "help": "subject of the mail"},
     "body": {"default": DEFAULT_POLICY.body, "help": "text of the mail"},
-    "feed": {"required": True, "help": "folder in which permit_edit files arrive"},
+    "feed": {"required": True, "help": "folder in which the feed's files arrive"},
     "checkpoint": {"required": True, "help": "folder for the stream's progress"},
-    "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "interval": {"help": "keep running and look for work this often, such as '5 minutes'"},
+    "time-limit": {"type": int, "default": TIME_LIMIT, "help": "seconds for a map lookup or an update; 0 for no limit"},
+    "delay": {"type": float, "default": 5, "help": "minutes that an edit may take to reach the feed"},
+    "buckets": {"type": int, "required": True, "help": "the least number of buckets"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
 }
 
@@ -68,19 +78,60 @@ def _run_in_passes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_in_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Locate all pending permits and update them in their database."""
-    run_database_geocoding(spark, *_databases(args, "permits", "map"), args.output, args.run_at, _rules(args))
+    databases = _databases(args, "permits", "map")
+    run_database_geocoding(spark, *databases, args.output, args.run_at, _rules(args), args.time_limit)
 
 
 def _run_scheduled(spark: SparkSession, args: argparse.Namespace) -> None:
     """The same, then count the backlog and queue a mail in the log database, which also gets any failure."""
-    databases, rules = _databases(args, "permits", "map", "log"), _rules(args)
-    print(run_scheduled_geocoding(spark, *databases, args.output, args.recipient, args.run_at, _policy(args), rules))
+    databases, choices = _databases(args, "permits", "map", "log"), (_policy(args), _rules(args), args.time_limit)
+    print(run_scheduled_geocoding(spark, *databases, args.output, args.recipient, args.run_at, *choices))
+
+
+def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep locating whatever becomes pending in the permit database."""
+    databases, folders = _databases(args, "permits", "map"), (args.checkpoint, args.output)
+    start_polling(spark, *databases, *folders, args.interval, args.time_limit, rules=_rules(args)).awaitTermination()
+
+
+def _refresh_copies(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the copies of the permit table and the map layers up to date, fetching only what changed."""
+    permit_db, map_db = _databases(args, "permits", "map")
+    for database, table in ((permit_db, BASE_PERMIT), (map_db, ADDRESS_SITE), (map_db, PARCEL_SHAPE)):
+        refresh = refresh_copy(spark, database, table, table.unique, f"{args.output}/copies/{table.name}")
+        print(f"{table.name}: fetched {refresh.n_fetched} rows and {refresh.n_summaries} summaries")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Geocode permits as the edit feed touches them."""
-    feed = Feed(args.feed, args.checkpoint, interval=args.interval)
-    start_geocoding(spark, feed, args.input, args.output, args.run_at, _rules(args)).awaitTermination()
+    start_geocoding(spark, _feed(args), args.input, args.output, args.run_at, _rules(args)).awaitTermination()
+
+
+def _follow_status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Locate projects as they open or reopen. The feed has folders master_permit, assoc_permit and inspection."""
+    folders = (f"{args.feed}/{table.name}" for table in STATUS_TABLES)
+    feeds = StatusFeeds(*folders, args.checkpoint, interval=args.interval)
+    start_pending_list(spark, feeds, args.input, args.output, rules=_rules(args)).awaitTermination()
+
+
+def _follow_parcels(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the parcel layer and its centroids current as shapes are redrawn or deleted."""
+    start_parcel_edits(spark, _feed(args), args.input, args.output).awaitTermination()
+
+
+def _follow_backlog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the backlog current from the edit feed, and queue a mail by the clock whenever one is due."""
+
+    def clock() -> datetime:
+        return datetime.now() - timedelta(minutes=args.delay)
+
+    choices = _policy(args), _rules(args), clock
+    start_live_backlog(spark, _feed(args), args.input, args.output, args.recipient, *choices).awaitTermination()
+
+
+def _bucket_permits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the permit table in buckets, so that later runs need not shuffle it."""
+    geocode.publish_in_buckets(spark, args.input, args.output, args.buckets)
 
 
 def _dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,9 +185,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _databases(args: argparse.Namespace, *names: str) -> list[Database]:
     settings = tomllib.loads(args.databases.read_text(encoding="utf-8"))
+    for database in settings.values():
+        if "dialect" in database:
+            database["dialect"] = Dialect(**database["dialect"])
     return [Database(**settings[name]) for name in names]
 
 
+def _feed(args: argparse.Namespace) -> Feed:
+    return Feed(args.feed, args.checkpoint, interval=args.interval)
+
+
 def _policy(args: argparse.Namespace) -> AlertPolicy:
     return AlertPolicy(subject=args.subject, body=args.body)
 
@@ -145,12 +203,19 @@ def _rules(args: argparse.Namespace) -> EligibilityRules:
     return EligibilityRules(cutoff_year=args.cutoff_year)
 
 
+_FEED_OPTIONS = "input output feed checkpoint interval"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
     "run": (_run, "input output run-at cutoff-year from-published"),
     "run-in-passes": (_run_in_passes, "input output run-at cutoff-year passes"),
-    "run-in-database": (_run_in_database, "databases output run-at cutoff-year"),
-    "run-scheduled": (_run_scheduled, "databases output run-at cutoff-year recipient subject body"),
-    "stream": (_stream, "input output feed checkpoint interval run-at cutoff-year"),
+    "run-in-database": (_run_in_database, "databases output run-at cutoff-year time-limit"),
+    "run-scheduled": (_run_scheduled, "databases output run-at cutoff-year time-limit recipient subject body"),
+    "poll": (_poll, "databases output checkpoint interval cutoff-year time-limit"),
+    "refresh-copies": (_refresh_copies, "databases output"),
+    "stream": (_stream, f"{_FEED_OPTIONS} run-at cutoff-year"),
+    "follow-status": (_follow_status, f"{_FEED_OPTIONS} cutoff-year"),
+    "follow-parcels": (_follow_parcels, _FEED_OPTIONS),
+    "follow-backlog": (_follow_backlog, f"{_FEED_OPTIONS} cutoff-year delay recipient subject body"),
+    "bucket-permits": (_bucket_permits, "input output buckets"),
     "dry-run": (_dry_run, "input output cutoff-year from-published"),
     "backfill": (_backfill, "input output run-at from-published"),
     "unresolved": (_unresolved, "input output cutoff-year from-published"),
