@@ -156,10 +156,10 @@ def _statements() -> Iterator[Notice]:
     for name, short, versions in _GNU_FAMILIES + _OTHER_FAMILIES:
         for version in versions:
             number, key = version.removesuffix(".0"), f"{short}-{version}"
-            tags = [f"{short} {number}", f"{short} v{number}", f"{short}v{number}", f"{short} version {number}"]
-            phrases = [f"{name} {mark}{number}" for mark in ("version ", "v", "v. ", "")]
-            phrases += [f"{lead} {tag}" for lead in ("licensed under", "under the", "of the GNU") for tag in tags]
-            yield from (Notice(key, "statement", phrase) for phrase in phrases if "GNU" in name or "GNU" not in phrase)
+            tags = [f"{short} {version}", f"{short} v{number}", f"{short}v{number}", f"{short} version {number}"]
+            leads = ["licensed under", "under the", *(["of the GNU"] if name.startswith("GNU") else [])]
+            phrases = [f"{name} {version}", *(f"{name} {mark}{number}" for mark in ("version ", "v", "v. "))]
+            yield from (Notice(key, "statement", phrase) for phrase in [*phrases, *map(" ".join, product(leads, tags))])
     for key, names in _NAMES.items():
         for name in names:
             leads = ("under", "under the", "under a", "of the", "by a", "by an")
