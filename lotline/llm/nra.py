@@ -2,7 +2,7 @@
 
 import numpy as np
 
-# The first round reads this many entries of each list, and every later one this many times more than the last.
+# The first step reads this many entries of each list, and every later one this many times more than the last.
 FIRST_DEPTH = 32
 DEPTH_GROWTH = 4
 
