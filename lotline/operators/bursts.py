@@ -28,26 +28,20 @@ def edit_slots(edits: DataFrame, max_pause: int = MAX_PAUSE_MINUTES) -> DataFram
 
 
 def edit_bursts(slots: DataFrame, max_pause: int = MAX_PAUSE_MINUTES) -> DataFrame:
-    """Join `edit_slots` into bursts. Only a pause of more than `max_pause` minutes ends one."""
-    in_order = "OVER (PARTITION BY base_id ORDER BY slot)"
-    after_pause = f"first_at > lag(last_edit.edited_at) {in_order} + INTERVAL {max_pause:d} MINUTES"
-    return (
-        slots.selectExpr("*", f"{after_pause} AS after_pause")
-        .selectExpr("*", f"count_if(after_pause) {in_order} AS burst_no")
-        .groupBy("base_id", "burst_no")
-        .agg(
-            F.expr("min(first_at) AS first_at"),
-            F.expr("sum(n_edits) AS n_edits"),
-            F.expr("max(last_edit) AS last_edit"),
-        )
-        .selectExpr(
-            "base_id",
-            "first_at",
-            "last_edit.edited_at AS last_at",
-            "n_edits",
-            "last_edit.edit_id AS last_edit_id",
-            "last_edit.lookup_key",
-        )
+    """Join `edit_slots` into bursts. Only a pause of more than `max_pause` minutes ends one.
+
+    Each day of a permit is sorted apart. Only the bursts that come near midnight meet those of its other days.
+    """
+    pause = f"INTERVAL {max_pause:d} MINUTES"
+    within_day = f"to_date(first_at - {pause}) = to_date(last_edit.edited_at + {pause})"
+    daily = _joined(slots, "to_date(first_at)", pause)
+    return _joined(daily, f"IF({within_day}, to_date(first_at), NULL)", pause).selectExpr(
+        "base_id",
+        "first_at",
+        "last_edit.edited_at AS last_at",
+        "n_edits",
+        "last_edit.edit_id AS last_edit_id",
+        "last_edit.lookup_key",
     )
 
 
@@ -68,3 +62,15 @@ def rebuilt_bursts(
     spans = spans.agg(F.expr("min(first_at) AS since"), F.expr("max(last_at) AS until"))
     within = skew_join(slots, spans, "base_id").where("first_at BETWEEN since AND until")
     return edit_bursts(within, max_pause).join(affected.select("base_id", "first_at"), ["base_id", "first_at"], "full")
+
+
+def _joined(pieces: DataFrame, stretch: str, pause: str) -> DataFrame:
+    """Join those pieces of one permit and stretch that no pause separates."""
+    in_order = "OVER (PARTITION BY base_id, stretch ORDER BY first_at)"
+    return (
+        pieces.withColumn("stretch", F.expr(stretch))
+        .withColumn("after_pause", F.expr(f"first_at > lag(last_edit.edited_at) {in_order} + {pause}"))
+        .withColumn("burst_no", F.expr(f"count_if(after_pause) {in_order}"))
+        .groupBy("base_id", "stretch", "burst_no")
+        .agg(*map(F.expr, ("min(first_at) AS first_at", "sum(n_edits) AS n_edits", "max(last_edit) AS last_edit")))
+    )

@@ -5,6 +5,7 @@ import pytest
 
 from lotline.plans.outputs import Outputs
 from lotline.session import build_session
+from lotline.sources import keyed
 from lotline.sources.database import embedded_database
 from tests.geometry_oracle import GeometryOracle
 from tests.odd_rows import write_odd_input
@@ -72,3 +73,10 @@ def database(spark):
 @pytest.fixture
 def outputs(spark, tmp_path) -> Outputs:
     return Outputs(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def tiny_buckets(monkeypatch):
+    """Has even the smallest keyed tables take the layout of large ones."""
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 100)
+    monkeypatch.setattr(keyed, "MAX_BUCKETS", 4)

@@ -11,13 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from lotline.operators.bursts import edit_bursts, edit_slots
 from lotline.plans.address_layer import relocate_after_map_edits
 from lotline.plans.geocode import run_backfill, run_geocoding
 from lotline.plans.merges import merge_permit_feed
 from lotline.sources import schemas
 from lotline.streaming import alerts, inspections, map_layers, permits
 from lotline.streaming.feeds import Feed
-from tests.support import RUN_AT, arrow_table, box, permit_edit, polygon, site, tuples
+from tests.support import RUN_AT, arrow_table, box, frame, permit_edit, polygon, site, tuples
 from tests.town import write_town
 
 
@@ -130,7 +131,14 @@ def test_late_edit_joins_two_bursts(spark, tmp_path, outputs):
     assert bursts() == [(minute(0), 3, 2)]
 
 
-def test_address_points_follow_deletes_and_renumbering(job, outputs):
+def test_a_burst_may_run_through_several_midnights(spark):
+    times = [0, 30, *range(1000, 4000, 10), 4001, 5325, 5335, 5346]
+    edits = frame(spark, schemas.PERMIT_EDIT, [permit_edit(at, 1, minute(at)) for at in times])
+    found = tuples(edit_bursts(edit_slots(edits)), "last_edit_id", "n_edits")
+    assert found == [(0, 1), (30, 1), (3990, 300), (4001, 1), (5335, 2), (5346, 1)]
+
+
+def test_address_points_follow_deletes_and_renumbering(job, outputs, tiny_buckets):
     def edit(edit_id: int, object_id: int, at: int, kind: str, **fields) -> dict:
         change = {"edit_id": edit_id, "object_id": object_id, "edit_kind": kind, "edited_at": minute(at)}
         return change | {"payload": json.dumps(site(object_id, **fields)), "received_at": minute(at)}
