@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from lotline.functions.points import is_usable
+from lotline.geometry.centroids import parcel_centroids
 from lotline.geometry.dissolve import dissolve_parcels
 from lotline.geometry.ground import load_ground
 from lotline.geometry.repair import repair_layers, repair_shapes
 from lotline.plans.outputs import Outputs
-from lotline.sources.scratch import scratch_scope
+from lotline.sources.scratch import materialize, scratch_scope
 
 TILE_SIZE = 100_000
 
@@ -34,6 +35,16 @@ def export_permit_tiles(permits: DataFrame, output_dir: str, tile_size: int = TI
     return spark.read.schema(features.schema).json(export.folder_of(part), mode="FAILFAST").select(*features.columns)
 
 
+def publish_parcel_directory(shapes: DataFrame, output_dir: str) -> DataFrame:
+    """Publish `parcel_directory`, the centroids in the order of their pins, and return it as read back.
+
+    Each file holds one range of pins, so a reader that asks for a pin or a district's prefix skips the others.
+    """
+    with scratch_scope(shapes.sparkSession):
+        centroids = materialize(parcel_centroids(load_ground(shapes)).select("pin", "x", "y"))
+        return Outputs(shapes.sparkSession, output_dir).table("parcel_directory").replace(centroids.orderBy("pin"))
+
+
 def publish_dissolved_parcels(shapes: DataFrame, output_dir: str) -> DataFrame:
     """Publish `parcel_outlines`, a layer with one outline per parcel, and return it as read back."""
     with scratch_scope(shapes.sparkSession):

@@ -21,6 +21,11 @@ def parcel_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
     return centroids.parcel_centroids(_ground(spark, input_dir)).select("pin", "x", "y")
 
 
+def parcel_directory(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The parcel lookup table exported in the order of its pins, and read back."""
+    return map_exports.publish_parcel_directory(read_table(spark, input_dir, PARCEL_SHAPE), scratch_path(spark))
+
+
 def parcel_union_areas(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each parcel's true area beside the plain sum of its pieces."""
     return centroids.parcel_areas(_polygons(spark, input_dir)).select("pin", "n_shapes", "union_area", "summed_area")

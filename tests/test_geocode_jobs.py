@@ -10,11 +10,11 @@ from lotline.cli import main
 from lotline.plans.address_layer import relocate_after_map_edits, validate_address_layer
 from lotline.plans.backlog import check_backlog
 from lotline.plans.geocode import run_backfill, run_geocoding, stage_change_set
-from lotline.plans.map_exports import export_permit_tiles
+from lotline.plans.map_exports import export_permit_tiles, publish_parcel_directory
 from lotline.plans.merges import merge_permit_feed, merge_site_feed
 from lotline.plans.passes import ResumableRun
 from lotline.queries.geocoding import geocode_resume_after_stop
-from lotline.sources.schemas import BASE_PERMIT
+from lotline.sources.schemas import BASE_PERMIT, PARCEL_SHAPE
 from lotline.sources.tables import SourceError
 from tests.support import (
     RUN_AT,
@@ -160,6 +160,14 @@ def test_export_replaces_all_tiles(spark, outputs):
     assert [str(file.parent.relative_to(folder)) for file in folder.rglob("*.json")] == ["tile_x=2/tile_y=0"]
 
 
+def test_the_directory_lists_the_parcels_in_order_across_its_files(spark, settings, outputs):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    pins = [f"P{number * 37 % 101}" for number in range(101)]
+    layer = frame(spark, PARCEL_SHAPE, shapes({pin: [polygon(box(0, 0, 4, 4))] for pin in pins}))
+    files = sorted(publish_parcel_directory(layer, outputs.folder).inputFiles())
+    assert len(files) > 1 and [pin for file in files for pin in pq.read_table(file)["pin"].to_pylist()] == sorted(pins)
+
+
 def test_command_line_passes_its_options_on(spark, tmp_path, outputs):
     folders = ["--input", write_town(tmp_path / "in"), "--output", outputs.folder]
     main(["run", *folders, "--cutoff-year", "2016"])
