@@ -47,9 +47,10 @@ class Buckets:
             declaration = f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout}"
             spark.sql(declaration + " LOCATION {folder}", folder=Folder(spark, folder).full_path())
             rows = spark.table(name)
-        if only is None:
+        if only is None or len(only) == self.count:
             return rows
-        return rows.where(F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int").isin(*only))
+        bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
+        return rows.where(F.array_contains(F.expr(f"CAST(array({', '.join(map(str, only))}) AS array<int>)"), bucket))
 
 
 @contextmanager

@@ -37,7 +37,7 @@ def test_random_edits_across_tile_borders_leave_the_centroids_of_the_edited_laye
     assert not outputs.keyed("parcel_tiles").read().where("tile.level > 0").isEmpty()
 
 
-def test_an_edit_reworks_only_its_tiles_and_later_runs_use_the_edited_layer(spark, tmp_path, outputs):
+def test_an_edit_reworks_only_its_tiles_and_later_runs_use_the_edited_layer(spark, tmp_path, outputs, tiny_buckets):
     def last_upsert(name: str, *columns: str) -> list[tuple]:
         table = outputs.keyed(name)
         return tuples(table.read_part(table.parts[-1]), *columns)

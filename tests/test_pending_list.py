@@ -72,6 +72,7 @@ def test_the_list_equals_a_fresh_selection_after_every_batch(tmp_path, outputs,
     assert set(lists[0]) - set(lists[2]) and set(lists[2]) - set(lists[0])
 
 
+@pytest.mark.usefixtures("tiny_buckets")
 def test_a_corrected_result_reopens_and_locates_a_project_and_closing_erases_nothing(tmp_path, outputs, deliver):
     def located() -> list[tuple]:
         return tuples(outputs.permits().read().where("x IS NOT NULL"), "base_id", "geocoded_at")
