@@ -29,7 +29,12 @@ TABLE_KEYS = {
     "base_permit": ["base_id"],
     "centroid_lookup": ["pin"],
     "closures": ["base_id"],
+    "copies/assoc_permit": ["row_digest"],
+    "copies/inspection": ["row_digest"],
+    "copies/inspection_type": ["code"],
+    "copies/master_permit": ["row_digest"],
     "counts/changes": ["change_id", "source"],
+    "counts/files": ["path"],
     "counts/finals": ["permit_no"],
     "counts/holdings": ["permit_no", "base_id"],
     "counts/projects": ["base_id"],
@@ -37,6 +42,7 @@ TABLE_KEYS = {
     "edit_locations": ["base_id"],
     "edit_slots": ["base_id", "slot"],
     "edit_tallies": ["edit_day", "edit_id"],
+    "edited_parcels": ["pin"],
     "first_finals": ["permit_no"],
     "lookups/addresses": ["lookup_key"],
     "lookups/centroids": ["pin"],

@@ -1,21 +1,19 @@
 """The list of pending permits, kept current as permits are issued, voided and inspected."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotline.operators import project_counts
 from lotline.operators.eligibility import PENDING_COLUMNS, stale_permits
 from lotline.operators.locations import changed_permits
-from lotline.plans.journal import Change, Journal
+from lotline.plans.journal import Change
+from lotline.plans.open_projects import counted_changes, counting_journal
 from lotline.plans.outputs import Outputs
 from lotline.plans.standing import StandingLookups
 from lotline.rules import DEFAULT_RULES, EligibilityRules
-from lotline.session import map_concurrently
 from lotline.sources.schemas import BASE_PERMIT, INSPECTION_TYPE, STATUS_TABLES
-from lotline.sources.scratch import materialize, materialize_if_any, scratch_scope
+from lotline.sources.scratch import materialize_if_any, scratch_scope
 from lotline.sources.tables import read_table, read_tables
 
 
@@ -28,15 +26,13 @@ class PendingList:
 
     def __init__(self, outputs: Outputs, input_dir: str, rules: EligibilityRules = DEFAULT_RULES):
         self._outputs, self._input_dir, self._rules = outputs, input_dir, rules
-        self._journal, spark, permits = Journal(outputs, "pending_list"), outputs.spark, outputs.permits()
-        if self._journal.state.get("rules", repr(rules)) != repr(rules):
-            raise ValueError(f"the projects in {outputs.folder} were counted under {self._journal.state['rules']}")
+        self._journal = counting_journal(outputs, "pending_list", rules)
+        spark, permits = outputs.spark, outputs.permits()
         with scratch_scope(spark):
             if not self._journal.is_started:
                 permits.create_if_missing(lambda: read_table(spark, input_dir, BASE_PERMIT))
                 added = [rows.selectExpr("*", "1L AS weight") for rows in read_tables(spark, input_dir, *STATUS_TABLES)]
-                first = {name: replace(change, touched=None) for name, change in self._changes_from(*added).items()}
-                self._journal.commit(first, rules=repr(rules), permits_version=permits.version)
+                self._journal.commit(self._changes_from(*added), rules=repr(rules), permits_version=permits.version)
             elif self._journal.state["permits_version"] != permits.version:
                 listed = Change(self._pending_among(outputs.keyed("open_projects").read()), self.read())
                 self._journal.commit({"pending": listed}, permits_version=permits.version)
@@ -75,30 +71,11 @@ class PendingList:
 
     def _changes_from(self, masters: DataFrame, assocs: DataFrame, inspections: DataFrame) -> dict[str, Change]:
         """What signed rows change in each table."""
-        spark, rules, stored = self._outputs.spark, self._rules, self._journal.look_up
-        types = read_table(spark, self._input_dir, INSPECTION_TYPE)
-        gains = project_counts.final_gains(inspections, types, rules), project_counts.holding_gains(assocs, rules)
-        new_finals, new_holdings = map_concurrently(spark, materialize, gains)
-        numbered = new_holdings.dropna(subset="permit_no")
-
-        def with_held_numbers(rows: DataFrame) -> DataFrame:
-            return rows.select("permit_no").union(numbered.select("permit_no"))
-
-        old_finals = stored("counts/finals", with_held_numbers(new_finals), like=new_finals)
-        finals = materialize(project_counts.finals_with_switches(old_finals, new_finals))
-        old_holdings = stored("counts/holdings", with_held_numbers(finals.where("opened != 0")), like=numbered)
-        touched = materialize(project_counts.project_gains(masters, new_holdings, old_holdings, finals, rules))
-        old_projects = stored("counts/projects", touched, like=touched)
-        projects = materialize(project_counts.with_gains(old_projects, touched, ["base_id"]))
-        holdings = project_counts.with_gains(old_holdings, numbered, ["permit_no", "base_id"])
-        open_projects = projects.where(project_counts.IS_OPEN).select("base_id")
-        return {
-            "counts/finals": Change(finals.where(F.col("n_finals") != 0).drop("opened"), finals),
-            "counts/holdings": Change(holdings, numbered),
-            "counts/projects": Change(projects, touched),
-            "open_projects": Change(open_projects, touched),
-            "pending": Change(self._pending_among(open_projects), touched),
-        }
+        types = read_table(self._outputs.spark, self._input_dir, INSPECTION_TYPE)
+        finals = project_counts.final_gains(inspections, types, self._rules)
+        changes = counted_changes(self._journal, masters, assocs, finals, self._rules)
+        projects = changes["open_projects"]
+        return changes | {"pending": Change(self._pending_among(projects.rows), projects.touched)}
 
     def _pending_among(self, open_projects: DataFrame) -> DataFrame:
         return stale_permits(self._outputs.permits().look_up(open_projects)).select(*PENDING_COLUMNS)

@@ -11,6 +11,7 @@ from lotline.geometry.shapes import load_polygons, requested_shapes
 from lotline.operators.addresses import address_points
 from lotline.operators.eligibility import is_recent, project_status, stale_permits
 from lotline.operators.locations import resolve_locations
+from lotline.plans.deliveries import delivered_open_projects
 from lotline.plans.lookups import Geocoding
 from lotline.plans.outputs import Outputs
 from lotline.rules import DEFAULT_RULES, EligibilityRules
@@ -19,7 +20,7 @@ from lotline.sources.files import Folder
 from lotline.sources.keyed import KeyedTable
 from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, INSPECTION_TYPE, PARCEL_SHAPE, STATUS_TABLES, TableSchema
 from lotline.sources.scratch import materialize
-from lotline.sources.tables import PermitRecords, read_table, table_path
+from lotline.sources.tables import PermitRecords, edition_of, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -55,14 +56,23 @@ class StandingLookups:
         return Geocoding(resolved, requested_shapes(unreadable, resolved))
 
     def open_projects(self) -> KeyedTable:
-        """The `base_id` of every open project."""
+        """The `base_id` of every open project.
+
+        Tables that are replaced whole are summarised in one pass. Once they are seen to gain files, they are counted
+        instead, which costs more the first time and from then on reads only the new files.
+        """
         if (live := self.outputs.keyed("open_projects")).exists:
             return live
         table = self.outputs.keyed("lookups/open_projects")
         edition = f"{self._edition(*STATUS_TABLES, INSPECTION_TYPE)} {self.rules}"
         if table.notes.get("edition") != edition:
-            status = project_status(PermitRecords.read(self.outputs.spark, self.input_dir), self.rules)
-            table.replace(status.where(is_recent("issued_at", self.rules)).select("base_id"), edition=edition)
+            spark = self.outputs.spark
+            n_files = sum(Folder(spark, table_path(self.input_dir, source)).n_files() for source in STATUS_TABLES)
+            if n_files > table.notes.get("n_files", n_files):
+                return delivered_open_projects(self.outputs, self.input_dir, self.rules)
+            status = project_status(PermitRecords.read(spark, self.input_dir), self.rules)
+            recent = status.where(is_recent("issued_at", self.rules))
+            table.replace(recent.select("base_id"), edition=edition, n_files=n_files)
         return table
 
     def addresses(self) -> KeyedTable:
@@ -93,4 +103,4 @@ class StandingLookups:
         return centroids.look_up(wanted), unreadable.look_up(wanted)
 
     def _edition(self, *sources: TableSchema) -> str:
-        return " ".join(Folder(self.outputs.spark, table_path(self.input_dir, source)).edition() for source in sources)
+        return edition_of(self.outputs.spark, self.input_dir, *sources)

@@ -25,6 +25,11 @@ class Folder:
         """The bytes in all its files."""
         return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
 
+    def n_files(self) -> int:
+        """How many files it holds: 1 if it is a single file, and 0 if it does not exist."""
+        path = self._hadoop_path(self.path)
+        return self._fs.getContentSummary(path).getFileCount() if self._fs.exists(path) else 0
+
     def edition(self) -> str:
         """A mark that changes when files are added or removed, or when the folder, or a single file, is replaced."""
         path = self._hadoop_path(self.path)

@@ -1,5 +1,6 @@
 """Typed reads of an input folder, which holds one `<table>.parquet` file or folder per table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.session import map_concurrently
+from lotline.sources.files import Folder
 from lotline.sources.schemas import BASE_PERMIT, MAP_TABLES, PERMIT_TABLES, TableSchema
 
 
@@ -30,11 +32,42 @@ def read_table(spark: SparkSession, folder: str, table: TableSchema) -> DataFram
     Spark alone would read a missing column as NULL, which here would silently reopen closed permits
     or make located ones stale.
     """
+    return _read_checked(spark, table, [table_path(folder, table)])
+
+
+def read_tables(spark: SparkSession, folder: str, *tables: TableSchema) -> list[DataFrame]:
+    """`read_table` for several tables, checking their schemas at the same time."""
+    return map_concurrently(spark, partial(read_table, spark, folder), tables)
+
+
+def edition_of(spark: SparkSession, folder: str, *tables: TableSchema) -> str:
+    """A mark that changes with the files of any of the tables; see `Folder.edition`."""
+    return " ".join(Folder(spark, table_path(folder, table)).edition() for table in tables)
+
+
+def list_files(spark: SparkSession, folder: str, table: TableSchema) -> DataFrame:
+    """The `path`, `length` and time `modified_at` of a table's data files, with its name as `source`. Opens none."""
     path = table_path(folder, table)
     try:
-        stored = dict(spark.read.parquet(path).dtypes)
+        files = spark.read.load(path, format="binaryFile")
+    except AnalysisException as error:
+        raise SourceError(table.name, f"cannot list {path}") from error
+    return files.selectExpr("path", "length", "modificationTime AS modified_at", f"'{table.name}' AS source")
+
+
+def read_files(spark: SparkSession, folder: str, table: TableSchema, paths: Sequence[str]) -> DataFrame:
+    """`read_table` for some of the table's `list_files`, or for none."""
+    if not paths:
+        return spark.read.schema(table.ddl).parquet()
+    root = Folder(spark, table_path(folder, table)).full_path()
+    return _read_checked(spark, table, paths, **({} if root in paths else {"basePath": root}))
+
+
+def _read_checked(spark: SparkSession, table: TableSchema, paths: Sequence[str], **options: str) -> DataFrame:
+    try:
+        stored = dict(spark.read.options(**options).parquet(*paths).dtypes)
     except AnalysisException as error:
-        raise SourceError(table.name, f"cannot read {path}") from error
+        raise SourceError(table.name, f"cannot read {paths[0]}") from error
     problems = [
         f"column {column} is {stored.get(column, 'missing')}, expected {kind}"
         for column, kind in table.columns.items()
@@ -42,12 +75,7 @@ def read_table(spark: SparkSession, folder: str, table: TableSchema) -> DataFram
     ]
     if problems:
         raise SourceError(table.name, "; ".join(problems))
-    return spark.read.schema(table.ddl).parquet(path)
-
-
-def read_tables(spark: SparkSession, folder: str, *tables: TableSchema) -> list[DataFrame]:
-    """`read_table` for several tables, checking their schemas at the same time."""
-    return map_concurrently(spark, partial(read_table, spark, folder), tables)
+    return spark.read.options(**options).schema(table.ddl).parquet(*paths)
 
 
 @dataclass(frozen=True)

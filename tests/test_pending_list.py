@@ -1,7 +1,6 @@
 """The pending list under added, corrected and deleted permits and inspections."""
 
 import random
-from datetime import datetime
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -15,11 +14,10 @@ from lotline.plans.pending_list import PendingList
 from lotline.rules import EligibilityRules
 from lotline.sources.schemas import STATUS_TABLES
 from lotline.streaming.status import StatusFeeds, start_pending_list
+from tests.histories import TYPES, random_row
 from tests.support import RECENT, RUN_AT, arrow_table, permit, sql_column, tuples, write_input
 from tests.town import write_town
 
-TYPES = [{"code": "F", "is_final": 1, "kind": 2}]
-
 
 @pytest.fixture
 def deliver(spark, tmp_path, outputs):
@@ -39,15 +37,6 @@ def deliver(spark, tmp_path, outputs):
     return run
 
 
-def random_row(draw: random.Random, table: str) -> dict:
-    number = draw.choice([None, "blanket", "blanket", *"ABCDEFGHIJKL"])
-    if table == "inspection":
-        return {"permit_no": number, "code": draw.choice("FFX"), "result": draw.choice("APD")}
-    row = {"base_id": draw.randrange(44), "issue_date": draw.choice([RECENT, RECENT, datetime(2010, 1, 1), None])}
-    row["void_date"] = draw.choice([None, None, None, RECENT])
-    return row | ({"permit_no": number} if table == "assoc_permit" else {"co_date": draw.choice([None] * 4 + [RECENT])})
-
-
 def test_the_list_equals_a_fresh_selection_after_every_batch(tmp_path, outputs, deliver):
     draw, change_ids = random.Random(1), count()
     write = partial(write_input, base_permit=[permit(base_id) for base_id in range(40)], inspection_type=TYPES)
