@@ -17,6 +17,13 @@ def permit_rejects(resolved: DataFrame) -> DataFrame:
     )
 
 
+def stranded_permits(resolved: DataFrame) -> DataFrame:
+    """Of the permits that were resolved anew after their parcel changed, those that now match nothing."""
+    return resolved.where("source = 'none'").selectExpr(
+        "'base_permit' AS source", "CAST(base_id AS STRING) AS record_key", "'parcel_gone' AS reason"
+    )
+
+
 def shape_rejects(polygons: DataFrame) -> DataFrame:
     """The shapes in a polygon table whose text could not be read."""
     return polygons.where(is_unreadable()).selectExpr(

@@ -1,6 +1,7 @@
 """The parcel layer and its lookup table, kept current as shapes are redrawn, moved to other parcels or deleted."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,15 @@ from pyspark.sql import functions as F
 from lotline.functions.wkt import is_unreadable
 from lotline.geometry.shapes import load_polygons
 from lotline.geometry.tiles import measure_tiles, on_tiles, parcel_totals, tile_levels
+from lotline.operators.locations import changed_permits
+from lotline.operators.map_changes import current_permits_on, has_other_parcel_point
 from lotline.operators.partitioning import first_row, skew_join
+from lotline.operators.rejects import stranded_permits
 from lotline.plans.journal import Change, Journal
 from lotline.plans.outputs import Outputs
+from lotline.plans.standing import StandingLookups
 from lotline.session import map_concurrently
-from lotline.sources.schemas import PARCEL_SHAPE
+from lotline.sources.schemas import BASE_PERMIT, PARCEL_SHAPE
 from lotline.sources.scratch import materialize, materialize_if_any, scratch_scope
 from lotline.sources.tables import read_table
 
@@ -24,11 +29,12 @@ class ParcelLayer:
 
     `shape_states` has each shape's winning edit. A deleted shape stays there, so that an older edit which arrives
     late cannot bring it back. `tile_polygons` has the polygons on each tile, and `parcel_tiles` the tiles' measures.
-    The first opening fills all of them from `parcel_shape` in `input_dir`, which any edit outranks.
+    The first opening fills all of them from `parcel_shape` in `input_dir`, which any edit outranks. The pins that have
+    gained or lost a shape wait in `edited_parcels` until their permits are relocated.
     """
 
     def __init__(self, outputs: Outputs, input_dir: str):
-        self._outputs, self._journal = outputs, Journal(outputs, "parcel_layer")
+        self._outputs, self._input_dir, self._journal = outputs, input_dir, Journal(outputs, "parcel_layer")
         if not self._journal.is_started:
             shapes = read_table(outputs.spark, input_dir, PARCEL_SHAPE)
             states = _as_states(shapes.selectExpr("*", "CAST(NULL AS BIGINT) AS version", "false AS deleted"))
@@ -46,7 +52,29 @@ class ParcelLayer:
             versions = _as_states(edits.dropna(subset=["shape_id", "version"])).unionByName(before)
             winners = first_row(versions, ["shape_id"], [F.desc("version"), F.desc("deleted"), "pin", "wkt"])
             if (after := materialize_if_any(winners.subtract(before))) is not None:
-                self._journal.commit(self._changes_from(before.join(after, "shape_id", "left_semi"), after))
+                changes = self._changes_from(before.join(after, "shape_id", "left_semi"), after)
+                waiting = Change(changes["parcel_centroids"].touched.select("pin"))
+                self._journal.commit(changes | {"edited_parcels": waiting})
+
+    def relocate(self, run_at: datetime | None = None) -> None:
+        """Locate anew each permit, open or not, whose stored parcel point the edits since the last call have outdated.
+
+        The regular run never notices those; stale permits are left to it. A permit that now matches nothing keeps its
+        location and is logged as `parcel_gone`. The permits are saved and their parcels stop waiting in one step, so
+        a retry loses and repeats nothing. Finding them takes one scan of the permit table, which is kept by id.
+        """
+        run_at, spark, permits = run_at or datetime.now(), self._outputs.spark, self._outputs.permits()
+        errors, waiting = self._outputs.errors(run_at), self._outputs.keyed("edited_parcels")
+        with errors.logging_failure(), scratch_scope(spark):
+            stored = permits.create_if_missing(lambda: read_table(spark, self._input_dir, BASE_PERMIT))
+            if not waiting.exists or (parcels := materialize_if_any(waiting.read())) is None:
+                return
+            affected = materialize(current_permits_on(stored, parcels))
+            found = StandingLookups(self._outputs, self._input_dir).locate(affected)
+            moved = replace(found, resolved=found.resolved.where(has_other_parcel_point()))
+            errors.record_new(moved.rejects.union(stranded_permits(moved.resolved)))
+            saved = changed_permits(permits.look_up(moved.changes).select(*BASE_PERMIT.columns), moved.changes, run_at)
+            self._journal.commit({"base_permit": Change(saved), "edited_parcels": Change(parcels.limit(0), parcels)})
 
     def _changes_from(self, before: DataFrame, after: DataFrame) -> dict[str, Change]:
         """What changes in each table when some shapes go from one state to another."""

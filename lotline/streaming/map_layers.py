@@ -76,11 +76,20 @@ def start_parcel_centroids(spark: SparkSession, feed: Feed, output_dir: str) ->
     return feed.start(feed.read(spark, PARCEL_SHAPE), add_shapes)
 
 
-def start_parcel_edits(spark: SparkSession, feed: Feed, input_dir: str, output_dir: str) -> StreamingQuery:
+def start_parcel_edits(
+    spark: SparkSession, feed: Feed, input_dir: str, output_dir: str, relocate: bool = False
+) -> StreamingQuery:
     """Keep `parcel_centroids` current from a feed of `SHAPE_EDIT` rows, starting from `parcel_shape`.
 
     An edit replaces or deletes one whole shape, so it can redraw, split, merge or remove parcels. Each batch measures
-    again only the tiles that its shapes leave or reach, and rewrites only their parcels; see `ParcelLayer`.
+    again only the tiles that its shapes leave or reach, and rewrites only their parcels; see `ParcelLayer`. With
+    `relocate`, every batch ends by moving the permits on those parcels. Without it, call `ParcelLayer.relocate`.
     """
     layer = ParcelLayer(Outputs(spark, output_dir), input_dir)
-    return feed.start(feed.read(spark, SHAPE_EDIT), lambda edits, _batch_no: layer.apply(edits))
+
+    def follow(edits: DataFrame, _batch_no: int) -> None:
+        layer.apply(edits)
+        if relocate:
+            layer.relocate()
+
+    return feed.start(feed.read(spark, SHAPE_EDIT), follow)
