@@ -14,6 +14,7 @@ from lotline.plans.copies import refresh_copy
 from lotline.plans.database import TIME_LIMIT, run_database_geocoding, run_scheduled_geocoding
 from lotline.plans.outputs import Outputs
 from lotline.plans.passes import ResumableRun
+from lotline.plans.status_copies import refresh_open_projects
 from lotline.queries.catalog import QUERIES
 from lotline.rules import DEFAULT_POLICY, DEFAULT_RULES, AlertPolicy, EligibilityRules
 from lotline.session import build_session
@@ -46,6 +47,7 @@ _OPTIONS = {
     "interval": {"help": "keep running and look for work this often, such as '5 minutes'"},
     "time-limit": {"type": int, "default": TIME_LIMIT, "help": "seconds for a map lookup or an update; 0 for no limit"},
     "delay": {"type": float, "default": 5, "help": "minutes that an edit may take to reach the feed"},
+    "relocate": {"action": "store_true", "help": "also move the permits whose parcel point has changed"},
     "buckets": {"type": int, "required": True, "help": "the least number of buckets"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
 }
@@ -102,6 +104,12 @@ def _refresh_copies(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{table.name}: fetched {refresh.n_fetched} rows and {refresh.n_summaries} summaries")
 
 
+def _refresh_status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the open projects up to date from the permit database, fetching only the rows that changed."""
+    refresh = refresh_open_projects(spark, *_databases(args, "permits"), args.output, _rules(args))
+    print(f"open_projects: fetched {refresh.n_fetched} rows and {refresh.n_summaries} summaries")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Geocode permits as the edit feed touches them."""
     start_geocoding(spark, _feed(args), args.input, args.output, args.run_at, _rules(args)).awaitTermination()
@@ -116,7 +124,7 @@ def _follow_status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow_parcels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the parcel layer and its centroids current as shapes are redrawn or deleted."""
-    start_parcel_edits(spark, _feed(args), args.input, args.output).awaitTermination()
+    start_parcel_edits(spark, _feed(args), args.input, args.output, args.relocate).awaitTermination()
 
 
 def _follow_backlog(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -211,9 +219,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "run-scheduled": (_run_scheduled, "databases output run-at cutoff-year time-limit recipient subject body"),
     "poll": (_poll, "databases output checkpoint interval cutoff-year time-limit"),
     "refresh-copies": (_refresh_copies, "databases output"),
+    "refresh-status": (_refresh_status, "databases output cutoff-year"),
     "stream": (_stream, f"{_FEED_OPTIONS} run-at cutoff-year"),
     "follow-status": (_follow_status, f"{_FEED_OPTIONS} cutoff-year"),
-    "follow-parcels": (_follow_parcels, _FEED_OPTIONS),
+    "follow-parcels": (_follow_parcels, f"{_FEED_OPTIONS} relocate"),
     "follow-backlog": (_follow_backlog, f"{_FEED_OPTIONS} cutoff-year delay recipient subject body"),
     "bucket-permits": (_bucket_permits, "input output buckets"),
     "dry-run": (_dry_run, "input output cutoff-year from-published"),

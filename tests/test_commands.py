@@ -15,6 +15,8 @@ def test_polling_and_refreshing(spark, tmp_path, database, capsys):
     assert database.count(spark, BASE_PERMIT, '"x" IS NOT NULL') == 3
     main(["refresh-copies", *options])
     assert "base_permit: fetched 6 rows" in capsys.readouterr().out
+    main(["refresh-status", *options])
+    assert "open_projects: fetched 5 rows" in capsys.readouterr().out
 
 
 def test_following_jobs_share_one_output_folder(spark, tmp_path, outputs):
