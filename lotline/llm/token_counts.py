@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import islice, pairwise
@@ -10,35 +10,43 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lotline.llm.frames import computed, text_bytes
+from lotline.llm.frames import SLICE_BYTES, computed, text_bytes
 from lotline.llm.tokens import Vocabulary
+from lotline.llm.words import split_words
 from lotline.llm.workers import once_per_worker
 
 # A Python worker remembers the counts of this many pieces of up to this size, at about 100 bytes each.
 CACHED_PIECES = 1_000_000
 CACHED_PIECE_BYTES = 64
+# This much text is split into pieces at a time, which leaves a slice of the usual size whole.
+STRETCH_BYTES = 2 * SLICE_BYTES
 
 # No UTF-8 text has this byte. It stands for a special token and for the end of a text, and is a piece of its own.
 _BORDER_BYTE = b"\xff"
 _LETTER, _DIGIT, _OTHER, _SPACE, _BORDER, _UNKNOWN = range(6)
 # The endings that byte-level tokenizers split off as pieces.
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
+_CONTINUATION = re.compile(rb"[\x80-\xbf]*")
+_REST_OF_WORD = re.compile(rb"\S*")
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `n_tokens`: the number of ids that the `tokenizers` library gives each whole `text`. Needs no shuffle.
 
     No begin or end token is added, and the string of a special token inside a text counts as one. Empty and
-    NULL texts have 0. Every row is counted alone, so repeated rows get equal counts. One task holds a text
-    whole, at about 20 bytes a byte, and at about 200 for a stretch of letters that nothing splits.
+    NULL texts have 0. Every row is counted alone, so repeated rows get equal counts. One task holds a few copies
+    of a text, and splits it a stretch at a time. Only a piece that nothing splits, such as a million letters in
+    a row, takes about 200 bytes a byte. Raises `ValueError` for a vocabulary that merges by any further rule.
     """
-    counter = once_per_worker(documents.sparkSession, TokenCounter(vocabulary.definition()))
+    kind = WordCounter if vocabulary.by_word else TokenCounter
+    counter = once_per_worker(documents.sparkSession, kind(vocabulary.definition()))
     return documents.withColumn("n_tokens", computed(lambda texts: counter().count(texts), "long", text_bytes()))
 
 
-def symbols_left(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
+def symbols_left(piece: Sequence[str], ranks: Mapping[tuple[str, str], int]) -> int:
     """How many symbols remain of a piece when the adjacent pair of lowest rank is merged for as long as there is one.
 
     The symbols form a linked list, and a heap holds the pairs by rank and then from left to right. A merge leaves
@@ -74,31 +82,40 @@ class TokenCounter:
     def __init__(self, definition: str):
         tokenizer = json.loads(definition)
         _require_plain_byte_level(tokenizer)
-        self._merges = tokenizer["model"]["merges"]
-        specials = sorted((token["content"].encode() for token in tokenizer["added_tokens"]), key=len, reverse=True)
-        self._special = re.compile(b"|".join(map(re.escape, specials or [_BORDER_BYTE])))
-        self._known: dict[bytes, int] = {}
+        self._merges = _merges(tokenizer)
+        self._special = _special_tokens(tokenizer)
+        self._memory = _Memory()
 
     def count(self, texts: list[bytes]) -> list[int]:
         """The number of tokens in each of some UTF-8 texts."""
         marked = [self._special.sub(_BORDER_BYTE, text.decode(errors="replace").encode()) for text in texts]
-        joined = _BORDER_BYTE.join([*marked, b""])
-        offsets = self._piece_offsets(joined)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        known = self._known.get
-        counts = np.array([known(piece) or self._count_anew(piece) for piece in pieces.dictionary.to_numpy(False)])
-        if len(self._known) > CACHED_PIECES:
-            # The pieces that came first stay, as the common ones are among them.
-            self._known = dict(islice(self._known.items(), CACHED_PIECES // 2))
-        first_pieces = offsets.searchsorted(np.cumsum([0, *(len(text) + 1 for text in marked[:-1])]))
-        return (np.add.reduceat(counts[pieces.indices.to_numpy()], first_pieces) - 1).tolist()
+        text_starts = np.cumsum([0, *(len(text) + 1 for text in marked)])
+        n_before = np.zeros_like(text_starts)
+        for start, stretch, offsets in self._stretches(_BORDER_BYTE.join([*marked, b""])):
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(stretch)]
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+            counts = self._memory.counts(pieces.dictionary, self._count_anew)[pieces.indices.to_numpy()]
+            n_before += np.append(0, np.cumsum(counts))[offsets[:-1].searchsorted(text_starts - start)]
+        return (np.diff(n_before) - 1).tolist()
 
     def _count_anew(self, piece: bytes) -> int:
-        count = symbols_left(piece.decode("latin-1"), self._ranks)
-        if len(piece) <= CACHED_PIECE_BYTES:
-            self._known[piece] = count
-        return count
+        return symbols_left(piece.decode("latin-1"), self._ranks)
+
+    def _stretches(self, joined: bytes) -> Iterator[tuple[int, bytes, np.ndarray]]:
+        """Where each stretch starts, its bytes, and its `_piece_offsets`.
+
+        What follows a stretch can change its last two pieces, so those are left to the next one.
+        """
+        start, size = 0, STRETCH_BYTES
+        while start < len(joined):
+            end = _CONTINUATION.match(joined, min(start + size, len(joined))).end()
+            offsets = self._piece_offsets(stretch := joined[start:end])
+            settled = offsets if end == len(joined) else offsets[:-2]
+            if len(settled) < 2:
+                size *= 2
+            else:
+                yield start, stretch, settled
+                start, size = start + int(settled[-1]), STRETCH_BYTES
 
     def _piece_offsets(self, joined: bytes) -> np.ndarray:
         """Where the pieces start, and the last one ends. No merge reaches across two pieces.
@@ -141,8 +158,78 @@ class TokenCounter:
         """The rank of each merge, with one character per byte. The file shifts unprintable bytes to 256 and up."""
         unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
         to_bytes = dict(enumerate(unprintable, start=256))
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in self._merges)
-        return {(left.translate(to_bytes), right.translate(to_bytes)): rank for rank, (left, right) in enumerate(pairs)}
+        pairs = ((left.translate(to_bytes), right.translate(to_bytes)) for left, right in self._merges)
+        return {pair: rank for rank, pair in enumerate(pairs)}
+
+
+class WordCounter:
+    """A `TokenCounter` for vocabularies that drop white space and may mark the last symbol of a piece.
+
+    The library only normalises each distinct word and splits it into pieces. All merging is done by `symbols_left`.
+    """
+
+    def __init__(self, definition: str):
+        tokenizer = json.loads(definition)
+        self._suffix = tokenizer["model"].get("end_of_word_suffix") or ""
+        _require_plain_merges(tokenizer, self._suffix)
+        self._definition, self._special, self._memory = definition, _special_tokens(tokenizer), _Memory()
+        self._ranks = {pair: rank for rank, pair in enumerate(_merges(tokenizer))}
+
+    def count(self, texts: list[bytes]) -> list[int]:
+        """The number of tokens in each of some UTF-8 texts."""
+        totals = self._count_words([text if len(text) <= STRETCH_BYTES else b"" for text in texts])
+        for row, text in enumerate(texts):
+            start = 0 if len(text) > STRETCH_BYTES else len(text)
+            while start < len(text):
+                end = _REST_OF_WORD.match(text, min(start + STRETCH_BYTES, len(text))).end()
+                totals[row] += self._count_words([text[start:end]])[0]
+                start = end
+        return totals.tolist()
+
+    def _count_words(self, texts: list[bytes]) -> np.ndarray:
+        words = split_words(pa.array(texts, pa.binary()))
+        counts = self._memory.counts(words.spellings, self._count_anew)
+        return np.bincount(words.rows, counts[words.codes], len(texts)).astype(np.int64)
+
+    def _count_anew(self, word: bytes) -> int:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        parts = [part.decode(errors="replace") for part in self._special.split(word)]
+        normalized = map(normalizer.normalize_str, parts) if normalizer else parts
+        pieces = (piece for part in normalized for piece, _ in splitter.pre_tokenize_str(part))
+        n_merged = sum(symbols_left([*piece[:-1], piece[-1] + self._suffix], self._ranks) for piece in pieces)
+        return n_merged + len(parts) - 1
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+
+class _Memory:
+    """The counts of short pieces. When it is full, those that came first stay, as the common ones are among them."""
+
+    def __init__(self):
+        self._known: dict[bytes, int] = {}
+
+    def counts(self, pieces: pa.Array, count_anew: Callable[[bytes], int]) -> np.ndarray:
+        def learn(piece: bytes) -> int:
+            count = count_anew(piece)
+            if len(piece) <= CACHED_PIECE_BYTES:
+                self._known[piece] = count
+            return count
+
+        if len(self._known) > CACHED_PIECES:
+            self._known = dict(islice(self._known.items(), CACHED_PIECES // 2))
+        known = self._known.get
+        return np.array([known(piece) or learn(piece) for piece in pieces.to_numpy(False)], np.int64)
+
+
+def _merges(tokenizer: dict) -> list[tuple[str, str]]:
+    return [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in tokenizer["model"]["merges"]]
+
+
+def _special_tokens(tokenizer: dict) -> re.Pattern[bytes]:
+    specials = sorted((token["content"].encode() for token in tokenizer["added_tokens"]), key=len, reverse=True)
+    return re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
 
 
 def _kind_of(character: str) -> int:
@@ -153,14 +240,20 @@ def _kind_of(character: str) -> int:
 
 
 def _require_plain_byte_level(tokenizer: dict) -> None:
-    model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    splitter = tokenizer["pre_tokenizer"] or {}
+    extras = [tokenizer["normalizer"], splitter.get("add_prefix_space"), tokenizer["model"].get("end_of_word_suffix")]
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or any(extras):
+        raise ValueError("a vocabulary that keeps white space has to split texts in the plain byte-level way")
+    _require_plain_merges(tokenizer)
+
+
+def _require_plain_merges(tokenizer: dict, suffix: str = "") -> None:
+    model = tokenizer["model"]
     extras = [
-        tokenizer["normalizer"],
-        splitter.get("add_prefix_space"),
-        not splitter.get("use_regex", True),
-        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")),
         *(token[option] for token in tokenizer["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
+        *(token["normalized"] for token in tokenizer["added_tokens"] if tokenizer["normalizer"]),
     ]
-    is_byte_level = (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
-    if not is_byte_level or any(extras) or not model["vocab"].keys() >= set(ByteLevel.alphabet()):
+    symbols = {symbol + ending for symbol in ByteLevel.alphabet() for ending in ("", suffix)}
+    if model.get("type") != "BPE" or any(extras) or not model["vocab"].keys() >= symbols:
         raise ValueError("tokens can be counted only for a byte-level BPE vocabulary without further options")

@@ -1,4 +1,6 @@
+import json
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,8 @@ from tokenizers import Tokenizer
 
 from lotline.llm import token_counts
 from lotline.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY, token_totals
-from lotline.llm.token_counts import TokenCounter, count_tokens, symbols_left
+from lotline.llm.token_counts import STRETCH_BYTES, TokenCounter, WordCounter, count_tokens, symbols_left
+from lotline.llm.tokens import Vocabulary
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -23,14 +26,19 @@ from tests.support import records, tuples
 FRAGMENTS = [*" \n\t\x1c\x85\xa0 'sStmd1٣½é漢!😀́\0", "  ", "re", "ve", "ll", "the", "<|endoftext|>", "<|end"]
 
 
+@pytest.fixture(scope="module", params=[BYTE_VOCABULARY, WORD_VOCABULARY], ids=["bytes", "words"])
+def vocabulary(request) -> Vocabulary:
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def counter() -> TokenCounter:
-    return TokenCounter(BYTE_VOCABULARY.definition())
+def counter(vocabulary) -> TokenCounter | WordCounter:
+    return (WordCounter if vocabulary.by_word else TokenCounter)(vocabulary.definition())
 
 
 @pytest.fixture(scope="module")
-def library_count():
-    tokenizer = Tokenizer.from_str(BYTE_VOCABULARY.definition())
+def library_count(vocabulary):
+    tokenizer = Tokenizer.from_str(vocabulary.definition())
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
@@ -50,6 +58,20 @@ def test_counts_equal_the_librarys(counter, library_count, texts):
     assert counter.count([text.encode() for text in texts]) == list(map(library_count, texts))
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), max_size=3), st.integers(1, 12))
+def test_no_count_depends_on_where_the_stretches_end(counter, library_count, texts, stretch_bytes):
+    with patch.object(token_counts, "STRETCH_BYTES", stretch_bytes):
+        assert counter.count([text.encode() for text in texts]) == list(map(library_count, texts))
+
+
+def test_a_text_of_several_stretches(counter, library_count):
+    sentence = " It's 漢字, we'll\n\n say."
+    n_times = 3 * STRETCH_BYTES // len(sentence)
+    expected = [1, n_times * library_count(sentence), 0]
+    assert counter.count([b"a", sentence.encode() * n_times, b""]) == expected
+
+
 def test_characters_of_all_planes_with_a_small_memory(counter, library_count, monkeypatch):
     monkeypatch.setattr(token_counts, "CACHED_PIECES", 100)
     characters = [chr(code) for code in range(1, 0x110000, 97) if not 0xD800 <= code < 0xE000]
@@ -57,9 +79,9 @@ def test_characters_of_all_planes_with_a_small_memory(counter, library_count, mo
     assert [counter.count([text.encode()])[0] for text in texts] == list(map(library_count, texts))
 
 
-def test_odd_rows(spark, library_count):
+def test_odd_rows(spark, vocabulary, library_count):
     rows = [*enumerate([*ODD_TEXTS, "a" * 200_000, " " * 50_000, prose(1, 300_000)]), (4, "x"), (None, "no id")]
-    counted = count_tokens(with_clashing_columns(documents(spark, rows)), BYTE_VOCABULARY)
+    counted = count_tokens(with_clashing_columns(documents(spark, rows)), vocabulary)
     found = records(counted)
     assert len(found) == len(rows) and "Exchange" not in physical_plan(counted)
     assert_clashing_columns_kept(found)
@@ -69,8 +91,13 @@ def test_odd_rows(spark, library_count):
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         TokenCounter(WORD_VOCABULARY.definition())
+    with_dropout = json.loads(WORD_VOCABULARY.definition())
+    with_dropout["model"]["dropout"] = 0.1
+    with pytest.raises(ValueError, match="further options"):
+        WordCounter(json.dumps(with_dropout))
 
 
+@pytest.mark.parametrize("vocabulary", [BYTE_VOCABULARY], ids=["bytes"], indirect=True)
 def test_report_matches_the_library(spark, sample_dir, library_count):
     sizes = [(row["doc_id"], row["text"], library_count(row["text"])) for row in stored_rows(sample_dir, "documents")]
     expected = sorted((doc_id, len(text.encode()), n, n > 512) for doc_id, text, n in sizes)
