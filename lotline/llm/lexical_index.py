@@ -3,8 +3,12 @@
 Each scan task cuts the documents that it reads into shards and indexes those, so no text is shuffled and
 even a term that every document holds has only short lists. A shard numbers its documents from 0 in the
 order of their ids, with those that have none last.
+
+A list holds only counts, and every weight is worked out when searching. Indexes of different documents can therefore
+be appended to one another, and together they rank exactly as one index of all those documents would.
 """
 
+import secrets
 import string
 from collections.abc import Iterator
 from functools import partial
@@ -42,7 +46,8 @@ def build_index(documents: DataFrame, queries: DataFrame | None = None, shard_by
     """The posting lists of all whole texts; see `terms_of`. Store them before searching them.
 
     A list has its `shard` and `term`, the `rows` of the `n_docs` documents that hold the term, and their
-    `counts`, which add up to `n_times`. That of `ALL_DOCUMENTS` also has the shard's `doc_ids`.
+    `counts`, which add up to `n_times`. That of `ALL_DOCUMENTS` also has the shard's `doc_ids`. Each call draws
+    a new `segment` number, which tells its shards from those of other calls.
 
     With `queries`, the index has only the terms of their `text`, and answers only those. Every row is a
     document of its own, also with a NULL or repeated `doc_id`. Empty and NULL texts have no terms. A text
@@ -51,6 +56,7 @@ def build_index(documents: DataFrame, queries: DataFrame | None = None, shard_by
     limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     lists = texts.mapInArrow(partial(_index, shard_bytes), _SCHEMA)
+    lists = lists.withColumn("segment", F.lit(secrets.randbits(63)).cast("long"))
     if queries is None:
         return lists
     wanted = queries.select(F.explode(F.array_append(terms_of(), ALL_DOCUMENTS)).alias("term")).distinct()

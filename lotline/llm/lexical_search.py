@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.lexical_index import ALL_DOCUMENTS, SHARD_BYTES, build_index, terms_of
 from lotline.llm.nra import ImpactLists
-from lotline.operators.partitioning import skew_join, spread, top_rows
+from lotline.operators.partitioning import rows_matching, skew_join, spread, top_rows
 from lotline.sources.scratch import materialize
 
 # One task answers queries of about this many terms in all on one shard.
@@ -20,6 +20,8 @@ BLOCK_TERMS = 1 << 17
 SATURATION = 8
 LENGTH_EFFECT = 75
 
+_TILE = ("segment", "shard", "block")
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -53,7 +55,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_terms: int = BLOC
     query, and other rows that share an id are ranked apart. One task holds a query's terms, however many.
 
     Each posting list is sent to the blocks of queries that have its term. A task searches one shard for one block,
-    and the best documents of the shards are merged.
+    and the best documents of the shards are merged. Few queries shuffle no list of any other term.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -66,7 +68,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_terms: int = BLOC
         return _search_shard(scoring, k, lists)
 
     tiles = skew_join(index, materialize(_uses_of_terms(index, asked, scoring, block_terms)), "term")
-    tiles = spread(tiles.drop("n_docs", "n_times"), "shard", "block").groupBy("shard", "block")
+    tiles = spread(tiles.drop("n_docs", "n_times"), *_TILE).groupBy(*_TILE)
     found = tiles.applyInArrow(search_shard, "query long, doc_id long, score long")
     best = top_rows(found, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
     return best.join(asked.select("query", "item_id"), "query").select("item_id", "rank", "doc_id", "score")
@@ -77,8 +79,9 @@ def _uses_of_terms(index: DataFrame, asked: DataFrame, scoring: Scoring, block_t
     (n_terms,) = asked.agg(F.sum(F.size("terms") + 1)).first()
     block = F.pmod(F.xxhash64("query"), F.lit(ceil((n_terms or 1) / block_terms))).alias("block")
     terms = asked.select("query", F.explode(F.array_append("terms", ALL_DOCUMENTS)).alias("term"))
-    holders = index.groupBy("term").agg(F.sum("n_docs").alias("n_holders"))
-    weighted = skew_join(terms.groupBy("query", "term").count(), holders, "term")
+    terms = materialize(terms.groupBy("query", "term").count())
+    holders = rows_matching(index, terms, "term").groupBy("term").agg(F.sum("n_docs").alias("n_holders"))
+    weighted = skew_join(terms, holders, "term")
     use = F.struct("query", (F.col("count") * scoring.weight(F.col("n_holders"))).alias("weight"))
     uses = F.collect_list(F.when(F.col("term") != ALL_DOCUMENTS, use))
     return weighted.groupBy(block, "term").agg(uses.alias("uses"))

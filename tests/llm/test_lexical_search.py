@@ -12,7 +12,7 @@ from lotline.llm.queries import benchmark_search
 from lotline.llm.sql import RANKED_DOCUMENTS_SQL
 from lotline.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sql_table, with_clashing_columns
-from tests.support import assert_same_rows, assert_same_table, tuples
+from tests.support import assert_same_rows, assert_same_table, measuring, tuples
 
 
 def lists_of(impacts: np.ndarray) -> ImpactLists:
@@ -73,6 +73,18 @@ def test_shards_and_blocks_merge_to_the_exact_answer_with_odd_rows(spark):
     assert_same_rows(tuples(rank_documents(corpus, queries, 400)), scored_one_by_one(rows, items, 400))
 
 
+def test_appended_indexes_rank_as_one_and_a_search_shuffles_only_its_own_terms(spark, tmp_path):
+    rows = [(i, f"the {prose(i, 20 + i, 50)} {prose(-i, 200, 10**6)}") for i in range(90)]
+    items = [(i, f"the {prose(i, 4, 50)}") for i in range(3)]
+    for delivery in (rows[::3], rows[1::3], rows[2::3]):
+        build_index(documents(spark, delivery).coalesce(2)).write.parquet(str(tmp_path), mode="append")
+    index, queries = spark.read.parquet(str(tmp_path)), spark.createDataFrame(items, "item_id long, text string")
+    with measuring(spark) as cost:
+        found = tuples(search(index, queries, 5))
+    assert_same_rows(found, scored_one_by_one(rows, items, 5))
+    assert cost["rows_shuffled"] < index.count() / 20
+
+
 def test_nothing_is_found_without_terms_or_queries(spark):
     queries = spark.createDataFrame([(1, "word")], "item_id long, text string")
     assert tuples(rank_documents(documents(spark, {1: None, 2: "?!"}), queries, 3)) == []
