@@ -5,10 +5,17 @@ word, its *root*. Under one of the two opposite orders of the symbols, that root
 word wherever it starts within the run (Bannai et al., "The Runs Theorem", 2017).
 """
 
-from collections import Counter, defaultdict
+from array import array
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial
+from itertools import groupby
 
+# Lists of Python integers would take ten times the memory, which counts when a text loops for millions of words.
+_integers = partial(array, "i")
 
-def lyndon_array(symbols: list[int], reverse: bool = False) -> list[int]:
+
+def lyndon_array(symbols: Sequence[int], reverse: bool = False) -> Sequence[int]:
     """The length of the longest Lyndon word at each position, under the symbols' own order or its reverse.
 
     This is the first phase of Baier's suffix sorter (CPM 2016). Positions are grouped by their *context*,
@@ -17,26 +24,27 @@ def lyndon_array(symbols: list[int], reverse: bool = False) -> list[int]:
     move to a new group directly above their old one, so no two contexts are ever compared.
     """
     ranks = {symbol: rank for rank, symbol in enumerate(sorted(set(symbols), reverse=reverse))}
-    group_of = [ranks[symbol] for symbol in symbols]
+    group_of = _integers(map(ranks.get, symbols))
     # The groups form a linked list in the order of their contexts, with an empty one on top.
-    members = [[] for _ in range(len(ranks) + 1)]
-    below, above = list(range(-1, len(ranks))), list(range(1, len(ranks) + 2))
+    members = [_integers() for _ in range(len(ranks) + 1)]
+    below, above = _integers(range(-1, len(ranks))), _integers(range(1, len(ranks) + 2))
     for position, group in enumerate(group_of):
         members[group].append(position)
-    lengths, context_before = [1] * len(symbols), list(range(-1, len(symbols)))
+    lengths, context_before = _integers([1]) * len(symbols), _integers(range(-1, len(symbols)))
 
     group = len(ranks) - 1
     while group >= 0:
-        n_appended = Counter()
+        extended = _integers()
         for position in members[group]:
             if group_of[position] == group:
                 context_before[position + lengths[position]] = previous = context_before[position]
                 if previous >= 0:
                     lengths[previous] += lengths[position]
-                    n_appended[previous] += 1
-        grown = defaultdict(list)
-        for previous, times in n_appended.items():
-            grown[times, group_of[previous]].append(previous)
+                    extended.append(previous)
+        members[group], grown = None, defaultdict(_integers)
+        # A group lists its positions from left to right, so those that extend one context follow one another.
+        for previous, appended in groupby(extended):
+            grown[sum(1 for _ in appended), group_of[previous]].append(previous)
         for (_, old), positions in sorted(grown.items(), reverse=True):
             new, higher = len(members), above[old]
             members.append(positions)
@@ -49,7 +57,7 @@ def lyndon_array(symbols: list[int], reverse: bool = False) -> list[int]:
     return lengths
 
 
-def runs_of(symbols: list[int], min_length: int, min_repeats: int) -> list[tuple[int, int, int]]:
+def runs_of(symbols: Sequence[int], min_length: int, min_repeats: int) -> list[tuple[int, int, int]]:
     """`start, period, length` of each run of that length and of `min_repeats` periods, three at least; sorted.
 
     Only the first root of a run is extended. In three periods a second root follows it, and asking for
@@ -70,7 +78,7 @@ def runs_of(symbols: list[int], min_length: int, min_repeats: int) -> list[tuple
     return sorted(found)
 
 
-def common_extension(symbols: list[int], first: int, second: int, limit: int) -> int:
+def common_extension(symbols: Sequence[int], first: int, second: int, limit: int) -> int:
     """For how many symbols, up to `limit`, the sequence reads the same from two positions."""
     length, step = 0, 1
     while step and length < limit:

@@ -1,5 +1,6 @@
 """Finding and collapsing passages that repeat over and over, as looping generators and spam produce them."""
 
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -64,7 +65,7 @@ def _find(min_words: int, min_repeats: int, texts: list[bytes]) -> Iterator[tupl
     runs = [[] for _ in texts]
     for begin, end in _recurring_stretches(words, min_words, min_repeats):
         row = words.rows[begin]
-        found = runs_of(words.codes[begin:end].tolist(), min_words, min_repeats)
+        found = runs_of(array("q", words.codes[begin:end].tobytes()), min_words, min_repeats)
         runs[row] += [(begin - first_words[row] + start, period, length) for start, period, length in found]
     for text, size, found in zip(texts, words.sizes.tolist(), runs):
         yield size, found, _collapsed(text, found) if found else None

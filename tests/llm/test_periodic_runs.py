@@ -1,4 +1,6 @@
+import tracemalloc
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pytest
@@ -43,7 +45,7 @@ def test_grouping_gives_the_longest_lyndon_words(symbols, reverse):
     ordered = [-symbol for symbol in symbols] if reverse else symbols
     size = len(ordered)
     next_smaller = [next(j for j in range(i + 1, size + 1) if ordered[j:] < ordered[i:]) for i in range(size)]
-    assert lyndon_array(symbols, reverse) == [end - start for start, end in enumerate(next_smaller)]
+    assert list(lyndon_array(symbols, reverse)) == [end - start for start, end in enumerate(next_smaller)]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -52,6 +54,20 @@ def test_the_roots_lead_to_every_run(unit, times, min_length, min_repeats):
     assert runs_of(unit * times, min_length, min_repeats) == all_runs(unit * times, min_length, min_repeats)
 
 
+def test_every_short_sequence_of_three_symbols():
+    for symbols in product(range(3), repeat=9):
+        longest = [next(n for n in range(1, 10) if symbols[i + n :] < symbols[i:]) for i in range(9)]
+        assert list(lyndon_array(symbols)) == longest
+
+
+def test_a_long_loop_takes_few_bytes_a_word():
+    symbols = [0, 1, 2] * 20_000
+    tracemalloc.start()
+    found, (_, peak) = runs_of(symbols, 24, 3), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(0, 3, len(symbols))] and peak < 50 * len(symbols)
+
+
 def test_a_fibonacci_word_has_runs_at_every_scale():
     shorter, longer = [0], [0, 1]
     while len(longer) < 2000:
