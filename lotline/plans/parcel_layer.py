@@ -73,8 +73,11 @@ class ParcelLayer:
             found = StandingLookups(self._outputs, self._input_dir).locate(affected)
             moved = replace(found, resolved=found.resolved.where(has_other_parcel_point()))
             errors.record_new(moved.rejects.union(stranded_permits(moved.resolved)))
-            saved = changed_permits(permits.look_up(moved.changes).select(*BASE_PERMIT.columns), moved.changes, run_at)
-            self._journal.commit({"base_permit": Change(saved), "edited_parcels": Change(parcels.limit(0), parcels)})
+            step = {"edited_parcels": Change(parcels.limit(0), parcels)}
+            if not (changes := moved.changes).isEmpty():
+                saved = changed_permits(permits.look_up(changes).select(*BASE_PERMIT.columns), changes, run_at)
+                step["base_permit"] = Change(saved)
+            self._journal.commit(step)
 
     def _changes_from(self, before: DataFrame, after: DataFrame) -> dict[str, Change]:
         """What changes in each table when some shapes go from one state to another."""
