@@ -1,11 +1,13 @@
 """The wording that puts a text under a license: standard headers and texts, and the usual ways to name one."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
 # What a text is under if it reserves its rights and grants no license.
 PROPRIETARY = "Proprietary"
+# The forms within an SPDX expression: its tagged first license, each further one, and what can stand between two.
+IDENTIFIER, OPERAND, LINK = "identifier", "operand", "link"
 
 
 @dataclass(frozen=True)
@@ -124,6 +126,27 @@ _COMMONS_WORDS = {
     "ND": ("NoDerivatives", "NoDerivs"),
     "SA": ("ShareAlike", "Share Alike"),
 }
+# How the SPDX identifiers of GNU licenses go on after their version, and the common exceptions to a license.
+_SPDX_ENDINGS = ("only AND", "only OR", "only WITH", "or-later")
+_SPDX_EXCEPTIONS = (
+    "Autoconf-exception-3.0",
+    "Bison-exception-2.2",
+    "Classpath-exception-2.0",
+    "Font-exception-2.0",
+    "GCC-exception-2.0",
+    "GCC-exception-3.1",
+    "Linux-syscall-note",
+    "LLVM-exception",
+    "Qt-GPL-exception-1.0",
+)
+
+
+def expression_parts(notices: Iterable[Notice]) -> list[Notice]:
+    """What can follow the SPDX identifiers among some notices, as in `GPL-2.0-only WITH Linux-syscall-note OR MIT`."""
+    names = [notice.license for notice in notices if notice.form == IDENTIFIER]
+    links = [*_SPDX_ENDINGS, *(f"WITH {exception}" for exception in _SPDX_EXCEPTIONS)] if names else []
+    operands = (Notice(name, OPERAND, f"{operator} {name}") for name, operator in product(names, ("AND", "OR")))
+    return [*operands, *(Notice("", LINK, text) for text in links)]
 
 
 def _whole_texts() -> Iterator[Notice]:
@@ -175,7 +198,7 @@ def _statements() -> Iterator[Notice]:
 
 def _with_identifiers(*notices: Notice) -> tuple[Notice, ...]:
     names = sorted({notice.license for notice in notices} - {PROPRIETARY, "BSD"})
-    return *notices, *(Notice(name, "identifier", f"SPDX-License-Identifier: {name}") for name in names)
+    return *notices, *(Notice(name, IDENTIFIER, f"SPDX-License-Identifier: {name}") for name in names)
 
 
 NOTICES = _with_identifiers(*_whole_texts(), *_gnu_headers(), *_statements())

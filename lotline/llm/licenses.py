@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.frames import text_hash, whole_text
-from lotline.llm.license_notices import NOTICES, PROPRIETARY, Notice
+from lotline.llm.license_notices import IDENTIFIER, LINK, NOTICES, OPERAND, PROPRIETARY, Notice, expression_parts
 from lotline.operators.partitioning import spread
 from lotline.sources.scratch import materialize
 
@@ -71,14 +71,15 @@ def find_licenses(
     such a window is overlooked with a probability of at most `max_miss`. Related licenses share most of their
     words, so where held notices overlap, only the best fit counts. `PROPRIETARY` counts only in a text without
     another notice. Of several places for one license and form, that with the highest containment is reported,
-    the earliest on a tie; `start_word` and `end_word` enclose its shared shingles, counted from 0.
+    the earliest on a tie; `start_word` and `end_word` enclose its shared shingles, counted from 0. Every license
+    of an SPDX expression is reported as an identifier, up to the first license or exception that is not known.
 
     Empty and NULL texts hold nothing. Rows that share a `doc_id`, NULL included, are searched one by one
     and reported together. Other columns are left out. Texts are never shuffled; one task holds each whole.
     """
     if not 0 < sum(len(notice.text) for notice in notices) <= MAX_NOTICE_CHARS:
         raise ValueError(f"the notices must have between 1 and {MAX_NOTICE_CHARS} characters in all")
-    templates = _templates(documents.sparkSession, notices, shingle_words)
+    templates = _templates(documents.sparkSession, [*notices, *expression_parts(notices)], shingle_words)
     scales = _scales(templates, min_containment, max_miss)
     scale_table = documents.sparkSession.createDataFrame(pa.Table.from_pylist([asdict(scale) for scale in scales]))
     templates = templates.join(F.broadcast(scale_table), ["width", "stride"])
@@ -91,7 +92,7 @@ def find_licenses(
     retrieved = windows.withColumn("band", F.explode(_bands())).join(F.broadcast(band_index), "band")
     candidates = retrieved.select(*_TEXT, "width", "hits", "template").distinct()
 
-    matches = _best_fits(_verified(candidates, templates, min_containment))
+    matches = _best_fits(_read_expressions(_verified(candidates, templates, min_containment)))
     holders = ["doc_id", "license", "form"]
     best = F.min_by("match", F.struct(-F.col("match.containment"), "match.start_word", "match.end_word")).alias("match")
     is_grant = F.col("license") != PROPRIETARY
@@ -127,6 +128,19 @@ def _verified(candidates: DataFrame, templates: DataFrame, min_containment: floa
     )
 
 
+def _read_expressions(matches: DataFrame) -> DataFrame:
+    """Operands become identifiers where an unbroken chain of parts leads back to one. The other parts are dropped."""
+    in_order = Window.partitionBy(*_TEXT).orderBy("match.start_word")
+    opens, continues = F.col("form") == IDENTIFIER, F.col("form").isin(OPERAND, LINK)
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    reach = F.max(F.when(opens | continues, F.col("match.end_word"))).over(earlier)
+    is_stray = continues & (F.col("match.start_word") > F.coalesce(reach, F.lit(-1)))
+    marked = matches.withColumn("is_chained", F.when(opens, True).when(is_stray, False))
+    marked = marked.withColumn("is_chained", F.last("is_chained", ignorenulls=True).over(in_order))
+    kept = marked.where(~continues | (F.col("is_chained") & (F.col("form") == OPERAND)))
+    return kept.drop("is_chained").replace(OPERAND, IDENTIFIER, "form")
+
+
 def _best_fits(matches: DataFrame) -> DataFrame:
     """Every word goes to the best fit among the matches that enclose it, and a match needs most of its words."""
     words = matches.selectExpr("*", "explode(sequence(match.start_word, match.end_word - 1)) AS word")

@@ -66,6 +66,22 @@ def test_related_licenses_are_told_apart_and_reserved_rights_yield_to_a_grant(sp
     assert found == [*({name} for name in HEADERS), {"GPL-2.0", "LGPL-2.1"}]
 
 
+def test_every_license_of_an_expression_is_named_but_none_from_the_prose_around_it(spark):
+    expressions = {
+        "MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+        "(Apache-2.0 OR MIT) AND CC-BY-4.0 AND Zlib": {"Apache-2.0", "MIT", "CC-BY-4.0", "Zlib"},
+        "GPL-2.0-only OR BSD-2-Clause": {"GPL-2.0", "BSD-2-Clause"},
+        "((GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause)": {"GPL-2.0", "BSD-3-Clause"},
+        "EPL-2.0 OR GPL-2.0-or-later WITH Classpath-exception-2.0 OR ISC": {"EPL-2.0", "GPL-2.0", "ISC"},
+        "Apache-2.0\nCopyright Harvard and MIT and ISC": {"Apache-2.0"},
+    }
+    cases = {f"Study or MIT\n// SPDX-License-Identifier: {text}": names for text, names in expressions.items()}
+    cases |= {"sooner or later or MIT": set(), "free and CC BY 4.0": {"CC-BY-4.0"}}
+    found = tuples(find_licenses(documents(spark, enumerate(cases))), "doc_id", "license", "form")
+    forms = ["identifier" if "SPDX" in text else "statement" for text in cases]
+    assert found == sorted((i, name, forms[i]) for i, names in enumerate(cases.values()) for name in names)
+
+
 def test_recall_and_precision_on_reworded_notices_in_comments(spark):
     def with_a_slip(text: str) -> str:
         parts = text.split()
