@@ -6,6 +6,7 @@ order of their ids, with those that have none last.
 
 A list holds only counts, and every weight is worked out when searching. Indexes of different documents can therefore
 be appended to one another, and together they rank exactly as one index of all those documents would.
+Likewise, documents can be removed from an index without their texts.
 """
 
 import secrets
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.frames import limit_batches, slices, text_bytes, whole_text
 from lotline.llm.words import split_words
-from lotline.operators.partitioning import skew_join
+from lotline.operators.partitioning import rows_matching, skew_join
 from lotline.sources.scratch import materialize
 
 # How much text a shard holds. Indexing it takes about ten times as much memory.
@@ -33,6 +34,7 @@ ALL_DOCUMENTS = ""
 _TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TERM_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _NORMALISED = bytes(byte if byte in _TERM_BYTES else ord(" ") for byte in range(256)).lower()
+_SHARD = ["segment", "shard"]
 _SCHEMA = "shard long, term string, n_docs long, n_times long, rows array<int>, counts array<int>, doc_ids array<long>"
 
 
@@ -63,6 +65,42 @@ def build_index(documents: DataFrame, queries: DataFrame | None = None, shard_by
     return skew_join(lists, materialize(wanted), "term", "left_semi").select(*lists.columns)
 
 
+def remove_documents(index: DataFrame, removed: DataFrame) -> DataFrame:
+    """A stored index as if it had never held any document with a `doc_id` of `removed`. Search it or store it.
+
+    The documents also leave the counts behind every weight. To replace some, remove them and add the index of their
+    new texts. Only the shards that hold any are rewritten, each by one task. An id removes all documents that have
+    it; unknown, repeated and NULL ids change nothing.
+    """
+    shards = index.where(F.col("term") == ALL_DOCUMENTS)
+    members = shards.select(*_SHARD, F.posexplode("doc_ids").alias("row", "doc_id"))
+    gone = materialize(rows_matching(members, removed.select(F.col("doc_id").cast("long")), "doc_id"))
+    touched = materialize(gone.select(*_SHARD).distinct())
+    lists = index.join(touched, _SHARD, "left_semi")
+    rewritten = lists.groupBy(*_SHARD).cogroup(gone.groupBy(*_SHARD)).applyInArrow(_without_rows, lists.schema)
+    return index.join(touched, _SHARD, "left_anti").unionByName(materialize(rewritten)).select(*index.columns)
+
+
+def _without_rows(lists: pa.Table, gone: pa.Table) -> pa.Table:
+    """One shard without some of its documents. The others close ranks, and lists that become empty go."""
+    is_term = pc.not_equal(lists["term"], ALL_DOCUMENTS).to_numpy()
+    doc_ids = pc.list_flatten(lists["doc_ids"]).combine_chunks()
+    stays = np.isin(np.arange(len(doc_ids)), gone["row"].to_numpy(), invert=True)
+    rows, counts = (pc.list_flatten(lists[name]).to_numpy() for name in ("rows", "counts"))
+    owners = pc.list_parent_indices(lists["rows"].combine_chunks()).to_numpy()
+    owners, counts, rows = owners[stays[rows]], counts[stays[rows]], rows[stays[rows]]
+    offsets = owners.searchsorted(np.arange(len(lists) + 1))
+    members = pa.ListArray.from_arrays([0, stays.sum()], doc_ids.filter(stays))
+    changed = {
+        "n_docs": np.bincount(owners[counts > 0], minlength=len(lists)),
+        "n_times": np.bincount(owners, counts, len(lists)).astype(np.int64),
+        "rows": pa.ListArray.from_arrays(offsets, np.cumsum(stays, dtype=np.int32)[rows] - 1),
+        "counts": pa.ListArray.from_arrays(offsets, counts),
+        "doc_ids": members.take(pa.array(np.zeros(len(lists), int), mask=is_term)),
+    }
+    return pa.table({name: changed.get(name, lists[name]) for name in lists.column_names}).filter(np.diff(offsets) > 0)
+
+
 def _index(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, documents in enumerate(_shards(batches, shard_bytes), start=TaskContext.get().partitionId() << 32):
         yield from _posting_lists(shard, documents.sort_by("doc_id"))

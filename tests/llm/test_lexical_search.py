@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lotline.llm.lexical_index import build_index
+from lotline.llm.lexical_index import build_index, remove_documents
 from lotline.llm.lexical_search import rank_documents, search
 from lotline.llm.nra import ImpactLists
 from lotline.llm.queries import benchmark_search
@@ -85,6 +85,24 @@ def test_appended_indexes_rank_as_one_and_a_search_shuffles_only_its_own_terms(s
     assert cost["rows_shuffled"] < index.count() / 20
 
 
+def test_an_index_ranks_as_if_removed_and_replaced_documents_had_never_been_in_it(spark):
+    rows = [(i, f"the {prose(i, 5 + i % 30, 60)} only{i}") for i in range(400)]
+    rows += [*enumerate(ODD_TEXTS, 400), (7, "the twin"), (None, "the nameless")]
+    items = [*((i, prose(i, 5, 60)) for i in range(8)), (8, "only7 only8 only99 twin nameless"), (9, "the")]
+    queries = spark.createDataFrame(items, "item_id long, text string")
+    index = materialize(build_index(documents(spark, rows), shard_bytes=500))
+    ids, rewritten = [7, 7, *range(90, 120), 400, 404, 999, None], [(7, "w1 w2 only8")]
+
+    with measuring(spark) as cost:
+        smaller = remove_documents(index, with_clashing_columns(documents(spark, [(i, None) for i in ids])))
+    assert cost["rows_shuffled"] < index.count() / 4
+    found = search(smaller.unionByName(materialize(build_index(documents(spark, rewritten)))), queries, 6)
+    remaining = [row for row in rows if row[0] is None or row[0] not in ids]
+    assert_same_rows(tuples(found), scored_one_by_one(remaining + rewritten, items, 6))
+    assert remove_documents(index, documents(spark, [])).count() == index.count()
+    assert tuples(remove_documents(index, documents(spark, rows)), "term") == [("",), ("nameless",), ("the",)]
+
+
 def test_nothing_is_found_without_terms_or_queries(spark):
     queries = spark.createDataFrame([(1, "word")], "item_id long, text string")
     assert tuples(rank_documents(documents(spark, {1: None, 2: "?!"}), queries, 3)) == []
