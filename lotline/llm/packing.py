@@ -133,7 +133,12 @@ def fullest_subset(counts: Mapping[int, int], room: int) -> Counter:
 
 
 def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[dict[str, int]]:
-    """For each length of each pattern, which of the pieces of that length go there."""
+    """For each length of each pattern, which of the pieces of that length go there.
+
+    These are broadcast, and their number does not grow with the corpus. A pattern ends when one length runs short,
+    which leaves under capacity / length of it the first time and at least halves it every later time. That allows
+    under 3.5 * capacity patterns, each of under sqrt(2 * capacity) lengths: 460,000 slots for a capacity of 2,048.
+    """
     taken, first_sequence = Counter(), 0
     for pattern, n_sequences in min_slack_patterns(counts, capacity):
         offset = 0
