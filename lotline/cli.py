@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from lotline.plans import address_layer, backlog, geocode, loads, merges
 from lotline.plans.copies import refresh_copy
 from lotline.plans.database import TIME_LIMIT, run_database_geocoding, run_scheduled_geocoding
+from lotline.plans.map_watch import relocate_in_database
 from lotline.plans.outputs import Outputs
 from lotline.plans.passes import ResumableRun
 from lotline.plans.status_copies import refresh_open_projects
@@ -23,7 +24,7 @@ from lotline.sources.dialects import Dialect
 from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, PARCEL_SHAPE, STATUS_TABLES
 from lotline.streaming.alerts import start_live_backlog
 from lotline.streaming.feeds import Feed
-from lotline.streaming.map_layers import start_parcel_edits
+from lotline.streaming.map_layers import start_address_points, start_parcel_edits
 from lotline.streaming.permits import start_geocoding
 from lotline.streaming.polling import start_polling
 from lotline.streaming.status import StatusFeeds, start_pending_list
@@ -47,7 +48,8 @@ _OPTIONS = {
     "interval": {"help": "keep running and look for work this often, such as '5 minutes'"},
     "time-limit": {"type": int, "default": TIME_LIMIT, "help": "seconds for a map lookup or an update; 0 for no limit"},
     "delay": {"type": float, "default": 5, "help": "minutes that an edit may take to reach the feed"},
-    "relocate": {"action": "store_true", "help": "also move the permits whose parcel point has changed"},
+    "relocate": {"action": "store_true", "help": "also move the permits whose point on the map has changed"},
+    "catch-up": {"action": "store_true", "help": "on the first call, check the permits against the whole map"},
     "buckets": {"type": int, "required": True, "help": "the least number of buckets"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
 }
@@ -93,7 +95,14 @@ def _run_scheduled(spark: SparkSession, args: argparse.Namespace) -> None:
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep locating whatever becomes pending in the permit database."""
     databases, folders = _databases(args, "permits", "map"), (args.checkpoint, args.output)
-    start_polling(spark, *databases, *folders, args.interval, args.time_limit, rules=_rules(args)).awaitTermination()
+    choices = {"time_limit": args.time_limit, "rules": _rules(args), "relocate": args.relocate}
+    start_polling(spark, *databases, *folders, args.interval, **choices).awaitTermination()
+
+
+def _relocate_in_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find what has changed in the map database since the last call, and move the permits there in place."""
+    databases = _databases(args, "permits", "map")
+    print(relocate_in_database(spark, *databases, args.output, args.run_at, args.time_limit, args.catch_up))
 
 
 def _refresh_copies(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,6 +131,11 @@ def _follow_status(spark: SparkSession, args: argparse.Namespace) -> None:
     start_pending_list(spark, feeds, args.input, args.output, rules=_rules(args)).awaitTermination()
 
 
+def _follow_sites(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the address layer and its points current as sites are added, moved, renumbered or deleted."""
+    start_address_points(spark, _feed(args), args.input, args.output, args.relocate).awaitTermination()
+
+
 def _follow_parcels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the parcel layer and its centroids current as shapes are redrawn or deleted."""
     start_parcel_edits(spark, _feed(args), args.input, args.output, args.relocate).awaitTermination()
@@ -217,11 +231,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "run-in-passes": (_run_in_passes, "input output run-at cutoff-year passes"),
     "run-in-database": (_run_in_database, "databases output run-at cutoff-year time-limit"),
     "run-scheduled": (_run_scheduled, "databases output run-at cutoff-year time-limit recipient subject body"),
-    "poll": (_poll, "databases output checkpoint interval cutoff-year time-limit"),
+    "poll": (_poll, "databases output checkpoint interval cutoff-year time-limit relocate"),
+    "relocate-in-database": (_relocate_in_database, "databases output run-at time-limit catch-up"),
     "refresh-copies": (_refresh_copies, "databases output"),
     "refresh-status": (_refresh_status, "databases output cutoff-year"),
     "stream": (_stream, f"{_FEED_OPTIONS} run-at cutoff-year"),
     "follow-status": (_follow_status, f"{_FEED_OPTIONS} cutoff-year"),
+    "follow-sites": (_follow_sites, f"{_FEED_OPTIONS} relocate"),
     "follow-parcels": (_follow_parcels, f"{_FEED_OPTIONS} relocate"),
     "follow-backlog": (_follow_backlog, f"{_FEED_OPTIONS} cutoff-year delay recipient subject body"),
     "bucket-permits": (_bucket_permits, "input output buckets"),

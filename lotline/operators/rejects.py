@@ -17,10 +17,12 @@ def permit_rejects(resolved: DataFrame) -> DataFrame:
     )
 
 
-def stranded_permits(resolved: DataFrame) -> DataFrame:
-    """Of the permits that were resolved anew after their parcel changed, those that now match nothing."""
-    return resolved.where("source = 'none'").selectExpr(
-        "'base_permit' AS source", "CAST(base_id AS STRING) AS record_key", "'parcel_gone' AS reason"
+def stranded_permits(resolved: DataFrame, reason: str) -> DataFrame:
+    """Of the permits that were resolved anew after the map changed, those that now match nothing."""
+    return (
+        resolved.where("source = 'none'")
+        .withColumn("reason", F.lit(reason))
+        .selectExpr("'base_permit' AS source", "CAST(base_id AS STRING) AS record_key", "reason")
     )
 
 

@@ -13,7 +13,7 @@ from lotline.functions.times import local_time
 from lotline.rules import APPLICATION
 from lotline.sources.keyed import KeyedTable
 from lotline.sources.published import Publication, PublishedTable
-from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, PARCEL_SHAPE
+from lotline.sources.schemas import ADDRESS_SITE, BASE_PERMIT, PARCEL_SHAPE, TableSchema
 from lotline.sources.scratch import materialize_if_any
 from lotline.sources.tables import MapLayers, SourceError, read_table
 
@@ -42,6 +42,7 @@ TABLE_KEYS = {
     "edit_locations": ["base_id"],
     "edit_slots": ["base_id", "slot"],
     "edit_tallies": ["edit_day", "edit_id"],
+    "edited_addresses": ["lookup_key"],
     "edited_parcels": ["pin"],
     "first_finals": ["permit_no"],
     "lookups/addresses": ["lookup_key"],
@@ -59,6 +60,9 @@ TABLE_KEYS = {
     "site_edit_quarantine": ["edit_id"],
     "site_states": ["object_id"],
     "tile_polygons": ["tile", "shape_id", "polygon_no"],
+    "watch/address_site": ["object_id"],
+    "watch/edited_places": ["place", "layer"],
+    "watch/parcel_shape": ["shape_id"],
 }
 
 _REJECT = ["source", "record_key", "reason"]
@@ -105,12 +109,19 @@ class Outputs:
         return read_table(self.spark, input_dir, BASE_PERMIT)
 
     def starting_layers(self, input_dir: str) -> MapLayers:
-        """The current map: each layer as the map office's edits have left it here, or else as it is in `input_dir`."""
-        given = MapLayers.read(self.spark, input_dir)
-        sites, shapes = self.table(ADDRESS_SITE.name), self.keyed("shape_states")
+        """The current map: each layer as the map office's edits have left it here, or else as it is in `input_dir`.
+
+        An address layer that a stream keeps goes before one that was merged in a batch.
+        """
+
+        def followed(name: str, layer: TableSchema, otherwise: DataFrame) -> DataFrame:
+            states = self.keyed(name)
+            return (states.read().where("NOT deleted") if states.exists else otherwise).select(*layer.columns)
+
+        given, merged = MapLayers.read(self.spark, input_dir), self.table(ADDRESS_SITE.name)
         return MapLayers(
-            sites.read().select(*ADDRESS_SITE.columns) if sites.exists else given.address_site,
-            shapes.read().where("NOT deleted").select(*PARCEL_SHAPE.columns) if shapes.exists else given.parcel_shape,
+            followed("site_states", ADDRESS_SITE, merged.read() if merged.exists else given.address_site),
+            followed("shape_states", PARCEL_SHAPE, given.parcel_shape),
         )
 
     def errors(self, run_at: datetime) -> "RunErrors":

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from lotline.functions.wkt import is_unreadable
 from lotline.geometry.shapes import load_polygons
 from lotline.geometry.tiles import measure_tiles, on_tiles, parcel_totals, tile_levels
-from lotline.operators.locations import changed_permits
-from lotline.operators.map_changes import current_permits_on, has_other_parcel_point
 from lotline.operators.partitioning import first_row, skew_join
-from lotline.operators.rejects import stranded_permits
 from lotline.plans.journal import Change, Journal
 from lotline.plans.outputs import Outputs
-from lotline.plans.standing import StandingLookups
+from lotline.plans.relocation import relocate_permits
 from lotline.session import map_concurrently
-from lotline.sources.schemas import BASE_PERMIT, PARCEL_SHAPE
+from lotline.sources.schemas import PARCEL_SHAPE
 from lotline.sources.scratch import materialize, materialize_if_any, scratch_scope
 from lotline.sources.tables import read_table
 
@@ -57,27 +54,8 @@ class ParcelLayer:
                 self._journal.commit(changes | {"edited_parcels": waiting})
 
     def relocate(self, run_at: datetime | None = None) -> None:
-        """Locate anew each permit, open or not, whose stored parcel point the edits since the last call have outdated.
-
-        The regular run never notices those; stale permits are left to it. A permit that now matches nothing keeps its
-        location and is logged as `parcel_gone`. The permits are saved and their parcels stop waiting in one step, so
-        a retry loses and repeats nothing. Finding them takes one scan of the permit table, which is kept by id.
-        """
-        run_at, spark, permits = run_at or datetime.now(), self._outputs.spark, self._outputs.permits()
-        errors, waiting = self._outputs.errors(run_at), self._outputs.keyed("edited_parcels")
-        with errors.logging_failure(), scratch_scope(spark):
-            stored = permits.create_if_missing(lambda: read_table(spark, self._input_dir, BASE_PERMIT))
-            if not waiting.exists or (parcels := materialize_if_any(waiting.read())) is None:
-                return
-            affected = materialize(current_permits_on(stored, parcels))
-            found = StandingLookups(self._outputs, self._input_dir).locate(affected)
-            moved = replace(found, resolved=found.resolved.where(has_other_parcel_point()))
-            errors.record_new(moved.rejects.union(stranded_permits(moved.resolved)))
-            step = {"edited_parcels": Change(parcels.limit(0), parcels)}
-            if not (changes := moved.changes).isEmpty():
-                saved = changed_permits(permits.look_up(changes).select(*BASE_PERMIT.columns), changes, run_at)
-                step["base_permit"] = Change(saved)
-            self._journal.commit(step)
+        """`relocate_permits` on the parcels that have gained or lost a shape since the last call."""
+        relocate_permits(self._outputs, self._input_dir, self._journal, "parcel", lambda pins: pins, run_at)
 
     def _changes_from(self, before: DataFrame, after: DataFrame) -> dict[str, Change]:
         """What changes in each table when some shapes go from one state to another."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.plans.live_backlog import LiveBacklog
 from lotline.plans.outputs import Outputs
-from lotline.queries.geocoding import DESK, RUN_AT
+from lotline.plans.site_layer import SiteLayer
+from lotline.queries.geocoding import DESK, RERUN_AT, RUN_AT
 from lotline.sources import schemas
 from lotline.sources.scratch import scratch_path
 from lotline.sources.tables import read_table
@@ -57,6 +58,14 @@ def stream_address_points(spark: SparkSession, input_dir: str) -> DataFrame:
     return outputs.keyed("address_points").read()
 
 
+def stream_site_relocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The permits after the same feed, once the current ones whose address point it changed were located anew."""
+    outputs, archive = _prepare(spark, input_dir, schemas.SITE_EDIT)
+    replay(archive, lambda feed: map_layers.start_address_points(spark, feed, input_dir, outputs.folder), 2)
+    SiteLayer(outputs, input_dir).relocate(RERUN_AT)
+    return outputs.permits().read().select("base_id", *schemas.STORED_COORDINATES, *schemas.STORED_INPUTS)
+
+
 def stream_parcel_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The parcel lookup table, built up as the shapes arrive."""
     outputs, archive = _prepare(spark, input_dir, schemas.PARCEL_SHAPE)

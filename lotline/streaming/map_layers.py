@@ -1,59 +1,36 @@
 """Streaming jobs that keep the two lookup tables current as the map changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotline.functions.keys import site_key
 from lotline.geometry.growth import totals_of_gains, with_gains
 from lotline.geometry.shapes import parse_shapes, quarantined_shapes, split_polygons
-from lotline.operators.addresses import newest_points
-from lotline.operators.edits import check_site_edits, quarantined_site_edits, site_changes, winning_edits
-from lotline.plans.journal import Change, Journal
+from lotline.operators.edits import check_site_edits
 from lotline.plans.outputs import Outputs
 from lotline.plans.parcel_layer import ParcelLayer
-from lotline.sources.schemas import ADDRESS_SITE, PARCEL_SHAPE, SHAPE_EDIT, SITE_EDIT
-from lotline.sources.scratch import materialize, scratch_scope
-from lotline.sources.tables import read_table
+from lotline.plans.site_layer import SiteLayer
+from lotline.sources.schemas import PARCEL_SHAPE, SHAPE_EDIT, SITE_EDIT
+from lotline.sources.scratch import materialize
 from lotline.streaming.feeds import Feed
 
 
-def start_address_points(spark: SparkSession, feed: Feed, input_dir: str, output_dir: str) -> StreamingQuery:
-    """Keep `address_points` current from the `site_edit` feed, starting from `address_site`.
+def start_address_points(
+    spark: SparkSession, feed: Feed, input_dir: str, output_dir: str, relocate: bool = False
+) -> StreamingQuery:
+    """Keep the address layer and `address_points` current from the `site_edit` feed, starting from `address_site`.
 
-    The table `site_states` remembers each site's key, point and winning edit. A deleted site stays
-    there without a key, so that an older edit which arrives late cannot bring it back. Each batch
-    recomputes only the keys that its sites had or get, from `address_sites`, which holds the sites by key.
+    A site's newest edit wins, however late it comes, and each batch recomputes only the keys that its sites had or
+    get; see `SiteLayer`. With `relocate`, every batch ends by moving the permits at those addresses. Without it, call
+    `SiteLayer.relocate`.
     """
-    outputs = Outputs(spark, output_dir)
-    journal = Journal(outputs, "address_points")
-
-    def by_key(states: DataFrame) -> DataFrame:
-        return states.dropna(subset="lookup_key").select("lookup_key", "object_id", "x", "y")
-
-    if not journal.is_started:
-        sites = read_table(spark, input_dir, ADDRESS_SITE).select("object_id", site_key(), "x", "y")
-        sites = sites.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS edited_at", "CAST(NULL AS BIGINT) AS edit_id")
-        keyed = by_key(outputs.keyed("site_states").create_if_missing(lambda: sites))
-        with scratch_scope(spark):
-            journal.commit({"address_sites": Change(keyed), "address_points": Change(newest_points(keyed))})
-
-    def apply_edits(checked: DataFrame, _batch_no: int) -> None:
-        before = outputs.keyed("site_states").look_up(checked)
-        edited = site_changes(checked).withColumn("lookup_key", F.when(~F.col("deleted"), site_key()))
-        versions = materialize(edited.select(*before.columns).union(before))
-        winners, touched = winning_edits(versions, "object_id"), by_key(versions)
-        neighbours = outputs.keyed("address_sites").look_up(touched).join(versions, "object_id", "left_anti")
-        journal.commit(
-            {
-                "site_edit_quarantine": Change(quarantined_site_edits(checked)),
-                "site_states": Change(winners),
-                "address_sites": Change(by_key(winners), touched),
-                "address_points": Change(newest_points(neighbours.unionByName(by_key(winners))), touched),
-            }
-        )
-
-    return feed.start(check_site_edits(feed.read(spark, SITE_EDIT)), apply_edits)
+    layer = SiteLayer(Outputs(spark, output_dir), input_dir)
+
+    def follow(checked: DataFrame, _batch_no: int) -> None:
+        layer.apply(checked)
+        if relocate:
+            layer.relocate()
+
+    return feed.start(check_site_edits(feed.read(spark, SITE_EDIT)), follow)
 
 
 def start_parcel_centroids(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:

@@ -11,8 +11,11 @@ def test_polling_and_refreshing(spark, tmp_path, database, capsys):
     load_databases(spark, write_town(tmp_path / "in"), database, database)
     (tmp_path / "urls.toml").write_text("".join(f'[{name}]\nurl = "{database.url}"\n' for name in ("permits", "map")))
     options = [f"--databases={tmp_path}/urls.toml", f"--output={tmp_path}/out"]
-    main(["poll", *options, f"--checkpoint={tmp_path}/checkpoint", "--time-limit=0"])
+    main(["poll", *options, f"--checkpoint={tmp_path}/checkpoint", "--time-limit=0", "--relocate"])
     assert database.count(spark, BASE_PERMIT, '"x" IS NOT NULL') == 3
+    database.execute(spark, 'UPDATE address_site SET "x" = 77 WHERE "object_id" = 1')
+    main(["relocate-in-database", *options])
+    assert database.count(spark, BASE_PERMIT, '"x" = 77') == 2
     main(["refresh-copies", *options])
     assert "base_permit: fetched 6 rows" in capsys.readouterr().out
     main(["refresh-status", *options])

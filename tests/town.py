@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from tests.support import box, open_masters, permit, polygon, shapes, site, write_input
+from tests.support import RUN_AT, box, open_masters, permit, polygon, shapes, site, write_input
 
 TOWN = {
     "base_permit": [
@@ -17,6 +17,15 @@ TOWN = {
     "address_site": [site(1, 10.0, 20.0), site(2, 30.0, None, house="18")],
     "parcel_shape": shapes({"P1": [polygon(box(100, 100, 104, 104)), "POLYGON ((100 100, 1"]}),
 }
+LOT, SHIFTED = polygon(box(100, 100, 104, 104)), polygon(box(200, 100, 204, 104))
+AT_SITE = {"x": 10.0, "y": 20.0, "address_x": 10.0, "address_y": 20.0}
+
+
+def located(base_id: int, pin: str, number: str = "14", **fields) -> dict:
+    """A current permit in the middle of `LOT`."""
+    point = {"x": 102.0, "y": 102.0, "parcel_x": 102.0, "parcel_y": 102.0}
+    inputs = {"geocoded_parcel": pin, "geocoded_address": f"{number}-OAK-TOWN32001", "geocoded_at": RUN_AT}
+    return permit(base_id, addr_number=number, parcel_no=pin, **point | inputs | fields)
 
 
 def write_town(folder: Path, **replaced_tables: list[dict]) -> str:
