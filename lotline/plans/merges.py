@@ -31,9 +31,11 @@ def merge_permit_feed(
 def merge_site_feed(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Merge the valid rows of `site_edit` into the address layer, publish it and return it as read back.
 
-    The invalid ones go to `site_edit_quarantine`.
+    The invalid ones go to `site_edit_quarantine`. Raises `ValueError` if a stream keeps the layer in `output_dir`.
     """
     outputs = Outputs(spark, output_dir)
+    if outputs.keyed("site_states").exists:
+        raise ValueError(f"a stream keeps the address layer in {output_dir}; deliver the edits to its feed")
     sites, feed = read_tables(spark, input_dir, ADDRESS_SITE, SITE_EDIT)
     with scratch_scope(spark):
         checked = materialize(edits.check_site_edits(feed))

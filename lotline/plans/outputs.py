@@ -111,7 +111,7 @@ class Outputs:
     def starting_layers(self, input_dir: str) -> MapLayers:
         """The current map: each layer as the map office's edits have left it here, or else as it is in `input_dir`.
 
-        An address layer that a stream keeps goes before one that was merged in a batch.
+        A stream takes over the address layer from any batch that has merged edits into it.
         """
 
         def followed(name: str, layer: TableSchema, otherwise: DataFrame) -> DataFrame:

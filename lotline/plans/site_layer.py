@@ -22,14 +22,16 @@ class SiteLayer:
 
     `site_states` has each site as its winning edit left it, and is the address layer of the folder's other jobs. A
     deleted site stays there, so that an older edit which arrives late cannot bring it back. `address_sites` has the
-    sites by key. The first opening fills them from `address_site` in `input_dir`. An address that an edit touches waits
-    in `edited_addresses` until its permits are relocated, with the point that it had before.
+    sites by key. The first opening fills them from the layer that was merged here, or else that in `input_dir`. An
+    address that an edit touches waits in `edited_addresses`, with the point that it had, until its permits have moved.
     """
 
     def __init__(self, outputs: Outputs, input_dir: str):
         self._outputs, self._input_dir, self._journal = outputs, input_dir, Journal(outputs, "address_points")
         if not self._journal.is_started:
-            sites = read_table(outputs.spark, input_dir, ADDRESS_SITE).selectExpr("*", *_UNEDITED)
+            merged = outputs.table(ADDRESS_SITE.name)
+            sites = merged.read() if merged.exists else read_table(outputs.spark, input_dir, ADDRESS_SITE)
+            sites = sites.selectExpr(*ADDRESS_SITE.columns, *_UNEDITED)
             keyed = _by_key(outputs.keyed("site_states").create_if_missing(lambda: sites))
             tables = {
                 "address_sites": keyed,
