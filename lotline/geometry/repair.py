@@ -27,8 +27,8 @@ def repair_shapes(shapes: DataFrame, sliver_tolerance: float = SLIVER_TOLERANCE)
     salvaged = materialize(_salvage(parse_shapes(shapes)))
     polygons = materialize(split_polygons(salvaged.where("status = 'ok'")))
     snapped = materialize(with_measures(close_slivers(polygons, sliver_tolerance)))
-    untouched = polygons.join(snapped, POLYGON_KEY, "left_anti")
-    untangled = _untangle(untouched.unionByName(snapped, allowMissingColumns=True))
+    untouched = _tangled(polygons).join(snapped, POLYGON_KEY, "left_anti")
+    untangled = _untangle(untouched.unionByName(_tangled(snapped)))
     return _rewrite_text(salvaged, snapped.select(*POLYGON_KEY, "rings").join(untangled, POLYGON_KEY, "full"))
 
 
@@ -50,9 +50,15 @@ def _salvage(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _untangle(polygons: DataFrame) -> DataFrame:
-    """For each polygon with crossing edges, the simple polygons that it encloses, as `parts`."""
-    tangled = polygons.join(polygon_crossings(polygons), POLYGON_KEY, "left_semi")
+def _tangled(polygons: DataFrame) -> DataFrame:
+    """The polygons of a stored table that have crossing edges. While they are few, the others are not shuffled."""
+    crossings = polygon_crossings(polygons.withColumn("pin", F.lit(None)))
+    keys = materialize(crossings.select(*POLYGON_KEY).distinct())
+    return polygons.drop("pin", "status").join(keys, POLYGON_KEY, "left_semi")
+
+
+def _untangle(tangled: DataFrame) -> DataFrame:
+    """For each of the polygons, the simple polygons that it encloses, as `parts`."""
     tangled = materialize(tangled.withColumn("polygon", F.struct(*POLYGON_KEY)))
     trapezoids = on_map(sweep(tangled, materialize(tile_grids(tangled, "polygon")), "polygon", even_odd=True))
     return trace_outlines(trapezoids, "polygon").selectExpr("polygon.*", "shape AS parts")
@@ -65,6 +71,8 @@ def _rewrite_text(shapes: DataFrame, changed_polygons: DataFrame) -> DataFrame:
         F.expr("IF(count(rings) > 0, 'snapped', NULL) AS snapped"),
         F.expr("IF(count(parts) > 0, 'untangled', NULL) AS untangled"),
     )
+    # A sound shape of one polygon either keeps its text or is replaced whole, so its points need not be shuffled.
+    shapes = shapes.withColumn("shape", F.expr("IF(status_before = 'ok' AND size(shape) = 1, array(NULL), shape)"))
     rebuilt = shapes.join(changes, "shape_id", "left").selectExpr(
         "*",
         "flatten(transform(shape, (rings, i) -> coalesce(try_element_at(replacements, i), array(rings)))) AS repaired",

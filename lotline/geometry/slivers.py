@@ -1,15 +1,17 @@
 """Closing the thin gaps and overlaps between neighbouring parcels.
 
 The work is done on distinct corners and edges, and the outcome is joined back to every polygon that
-has them, so an outline costs the same however often it was drawn.
+has them, so an outline costs the same however often it was drawn. Most of them are nowhere near a
+sliver, so each step first sifts their bare coordinates, and fetches the pins only for what is left.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.polygons import bounds, edge_distance, share_along
+from lotline.functions.polygons import edge_distance, share_along
 from lotline.geometry.grid import points_in_boxes
-from lotline.geometry.shapes import MIN_THICKNESS, POLYGON_KEY, may_have_area, polygon_rings, ring_edges
+from lotline.geometry.shapes import BOUNDS, MIN_THICKNESS, POLYGON_KEY, may_have_area, polygon_rings, ring_edges
+from lotline.operators.bloom import possibly_matching, requested_rows
 from lotline.operators.pairing import block_join
 from lotline.operators.partitioning import first_row, skew_join
 from lotline.sources.scratch import materialize
@@ -17,7 +19,10 @@ from lotline.sources.scratch import materialize
 # Corners are sorted into cells of which this many span the tolerance. Above the root of 2, a cell's
 # corners are all within reach of each other; up to 2, reach ends two cells away.
 CELLS_PER_TOLERANCE = 1.5
+# Corners meet in square patches of this many cells a side, so only those near a rim are sent to more than one.
+PATCH_CELLS = 16
 
+_OWN_PIN = ("pin AS first_pin", "pin AS last_pin")
 _PINS = ("min(first_pin) AS first_pin", "max(last_pin) AS last_pin")
 _OF_SEVERAL_PARCELS = "least(first_pin, other.first_pin) < greatest(last_pin, other.last_pin)"
 
@@ -29,21 +34,12 @@ def close_slivers(polygons: DataFrame, tolerance: float) -> DataFrame:
     on a tie. A corner that then lies just beside the middle of another parcel's edge is inserted into
     that edge. Neither step moves a border farther than `tolerance`.
     """
-    borders = polygons.where(F.col("pin").isNotNull() & may_have_area())
-    edges = ring_edges(polygon_rings(borders)).selectExpr(
-        *POLYGON_KEY, "ring_no", "edge_no", "a", "b", "pin AS first_pin", "pin AS last_pin"
-    )
-    edges = materialize(edges)
-    moves = materialize(_corner_moves(materialize(_with_pins(edges, "a AS corner")), tolerance))
-
-    snapped = edges.withColumn("corner", F.col("a"))
-    for end in "ab":
-        snapped = skew_join(snapped, moves.toDF(end, "target"), end, "left")
-        snapped = snapped.withColumn(end, F.coalesce("target", end)).drop("target")
-    snapped = materialize(snapped)
-    beside = block_join(snapped.drop("corner"), materialize(_near_misses(snapped, tolerance)), ["a", "b"])
-    inserted = first_row(beside, [*POLYGON_KEY, "corner"], ["gap", "ring_no", "edge_no"])
-    return _rewrite_rings(polygons, snapped.where("a != corner").withColumnRenamed("a", "target"), inserted)
+    borders = polygons.where(F.col("pin").isNotNull() & may_have_area()).select(*POLYGON_KEY, "pin", "rings")
+    snapped = materialize(_with_moved_rings(borders, tolerance))
+    ends = "coalesce(moved[ring_no][edge_no], a) AS a", "coalesce(get(moved[ring_no], edge_no + 1), b) AS b"
+    edges = ring_edges(polygon_rings(snapped)).selectExpr(*POLYGON_KEY, "ring_no", "edge_no", *ends, *_OWN_PIN)
+    inserted = first_row(_near_misses(edges, tolerance), [*POLYGON_KEY, "corner"], ["gap", "ring_no", "edge_no"])
+    return _rewrite_rings(snapped, inserted)
 
 
 def _with_pins(rows: DataFrame, *keys: str) -> DataFrame:
@@ -51,6 +47,32 @@ def _with_pins(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, _PINS))
 
 
+def _in_patches(corners: DataFrame, tolerance: float, reach: int = 0) -> DataFrame:
+    """Each row in every `patch` that lies within `reach` cells of its `corner`."""
+    placed = corners
+    for axis in "xy":
+        place = f"corner.{axis} * {CELLS_PER_TOLERANCE / tolerance}D"
+        first, last = (f"floor(({place} {sign} {reach}) / {PATCH_CELLS})" for sign in "-+")
+        placed = placed.withColumn(f"patch_{axis}", F.expr(f"explode(sequence({first}, {last}))" if reach else first))
+    return placed.selectExpr(*corners.columns, "xxhash64(patch_x, patch_y) AS patch")
+
+
+def _with_moved_rings(borders: DataFrame, tolerance: float) -> DataFrame:
+    """Add `moved`, the rings with every corner on its target; NULL if none of them moves."""
+    corners = ring_edges(polygon_rings(borders)).selectExpr(*POLYGON_KEY, "a AS corner", *_OWN_PIN)
+    has_several = F.expr("min(corner.x) < max(corner.x) OR min(corner.y) < max(corner.y) AS has_several")
+    shared = _in_patches(corners, tolerance, reach=2).groupBy("patch").agg(has_several).where("has_several")
+    corners = requested_rows(_in_patches(corners, tolerance), materialize(shared.select("patch")), "patch")
+    corners = materialize(corners.drop("patch"))
+
+    targets = materialize(_corner_moves(materialize(_with_pins(corners, "corner")), tolerance))
+    moves = skew_join(corners, targets, "corner").groupBy(*POLYGON_KEY)
+    moves = moves.agg(F.expr("collect_list(struct(corner, target)) AS moves"))
+    target = "coalesce(get(filter(moves, m -> m.corner = point), 0).target, point)"
+    moved = f"IF(moves IS NULL, NULL, transform(rings, ring -> transform(ring, point -> {target}))) AS moved"
+    return borders.join(moves, POLYGON_KEY, "left").selectExpr(*borders.columns, moved)
+
+
 def _corner_moves(corners: DataFrame, tolerance: float) -> DataFrame:
     """`corner, target`. A target never moves itself, so moves cannot add up along a chain of corners.
 
@@ -60,10 +82,8 @@ def _corner_moves(corners: DataFrame, tolerance: float) -> DataFrame:
     cell = [f"floor(corner.{axis} * {CELLS_PER_TOLERANCE / tolerance}D) AS cell_{axis}" for axis in "xy"]
 
     def within_reach(rows: DataFrame, others: DataFrame) -> DataFrame:
-        around = others.selectExpr("struct(*) AS other", *cell)
-        for axis in "xy":
-            around = around.withColumn(f"cell_{axis}", F.expr(f"explode(sequence(cell_{axis} - 2, cell_{axis} + 2))"))
-        pairs = skew_join(rows.selectExpr("*", *cell), around, ["cell_x", "cell_y"])
+        around = _in_patches(others, tolerance, reach=2).select("patch", F.struct(*others.columns).alias("other"))
+        pairs = skew_join(_in_patches(rows, tolerance), around, "patch")
         gap = "hypot(corner.x - other.corner.x, corner.y - other.corner.y)"
         return pairs.where(f"{gap} <= {tolerance}D AND (corner = other.corner OR {_OF_SEVERAL_PARCELS})")
 
@@ -80,28 +100,48 @@ def _corner_moves(corners: DataFrame, tolerance: float) -> DataFrame:
 
 
 def _near_misses(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Each distinct edge with the other parcels' corners that just miss it away from its ends."""
-    corners = _with_pins(edges, "a AS corner").selectExpr("corner", "corner.*", "struct(first_pin, last_pin) AS other")
-    boxes = _with_pins(edges.where("a != b"), "a", "b").selectExpr("*", *bounds("array(a, b)"))
+    """Each edge with the other parcels' corners that just miss it away from its ends."""
+    box = [f"{end}(a.{side[0]}, b.{side[0]}) AS {side}" for side, end in zip(BOUNDS, ["least"] * 2 + ["greatest"] * 2)]
+    diagonals = edges.where("a != b").selectExpr("*", *box, "least(a, b).y <= greatest(a, b).y AS rises")
+    diagonal = F.xxhash64(*BOUNDS, "rises").alias("diagonal")
+    close = _close_to_diagonals(edges.select("a.*"), diagonals.select(*BOUNDS, "rises"), tolerance)
+    close = materialize(close.select(diagonal, F.struct("x", "y").alias("corner")))
+
+    passed = materialize(requested_rows(diagonals.select(*edges.columns, diagonal), close, "diagonal"))
+    corners = possibly_matching(edges.selectExpr("a AS corner", "first_pin", "last_pin"), close, "corner")
+    corners = _with_pins(corners, "corner").selectExpr("corner", "struct(first_pin, last_pin) AS other")
     clear_of_ends = f"least(hypot(x - a.x, y - a.y), hypot(x - b.x, y - b.y)) > {tolerance}D"
-    return (
-        points_in_boxes(materialize(corners), materialize(boxes), tolerance)
+    misses = (
+        skew_join(skew_join(close, corners, "corner"), _with_pins(passed, "diagonal", "a", "b"), "diagonal")
+        .select("*", "corner.*")
         .where(f"{_OF_SEVERAL_PARCELS} AND {clear_of_ends}")
         .selectExpr("a", "b", "corner", f"{share_along(*'xyab')} AS share", f"{edge_distance(*'xyab')} AS gap")
         .where(f"gap BETWEEN {MIN_THICKNESS} AND {tolerance}D")
     )
+    return block_join(passed.drop("diagonal", "first_pin", "last_pin"), materialize(misses), ["a", "b"])
 
 
-def _rewrite_rings(polygons: DataFrame, moved: DataFrame, inserted: DataFrame) -> DataFrame:
-    moves = moved.selectExpr(*POLYGON_KEY, "struct(corner, target) AS move")
-    insertions = inserted.selectExpr(*POLYGON_KEY, "struct(ring_no, edge_no, share, corner) AS insertion")
-    changes = (
-        moves.unionByName(insertions, allowMissingColumns=True)
-        .groupBy(*POLYGON_KEY)
-        .agg(F.expr("collect_list(move) AS moves"), F.expr("sort_array(collect_list(insertion)) AS insertions"))
+def _close_to_diagonals(points: DataFrame, boxes: DataFrame, tolerance: float) -> DataFrame:
+    """Each distinct box with at least the points within `tolerance` of its diagonal, other than those right on it.
+
+    The diagonal `rises` or falls from left to right.
+    """
+    width, height, along, up = "(xmax - xmin)", "(ymax - ymin)", "(x - xmin)", "IF(rises, y - ymin, ymax - y)"
+    off_line = f"abs({width} * {up} - {height} * {along})"
+    least, most = f"{MIN_THICKNESS / 4}D * ({width} + {height})", f"{2 * tolerance}D * ({width} + {height})"
+    pairs = points_in_boxes(materialize(points.distinct()), materialize(boxes.distinct()), tolerance)
+    return pairs.where(f"{off_line} BETWEEN {least} AND {most}")
+
+
+def _rewrite_rings(snapped: DataFrame, inserted: DataFrame) -> DataFrame:
+    insertions = F.expr("sort_array(collect_list(struct(ring_no, edge_no, share, corner))) AS insertions")
+    changed = (
+        snapped.selectExpr(*POLYGON_KEY, "coalesce(moved, rings) AS rings", "moved IS NOT NULL AS has_moved")
+        .join(inserted.groupBy(*POLYGON_KEY).agg(insertions), POLYGON_KEY, "left")
+        .where("has_moved OR insertions IS NOT NULL")
     )
-    new_points = """concat(array(coalesce(get(filter(moves, m -> m.corner = point), 0).target, point)),
-                           filter(insertions, n -> n.ring_no = i AND n.edge_no = j).corner)"""
-    return polygons.join(changes, POLYGON_KEY).selectExpr(
+    new_points = """concat(array(point),
+                           coalesce(filter(insertions, n -> n.ring_no = i AND n.edge_no = j).corner, array()))"""
+    return changed.selectExpr(
         *POLYGON_KEY, f"transform(rings, (ring, i) -> flatten(transform(ring, (point, j) -> {new_points}))) AS rings"
     )
