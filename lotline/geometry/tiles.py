@@ -6,14 +6,15 @@ measures of one tile can be replaced and a parcel's centroid added up again from
 A `tile` is a struct of a `pin`, a `level`, a `col` and a `row`. Its side is `TILE_SIZE` doubled `level` times.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.geometry.centroids import parcel_measures, trapezoid_measures
 from lotline.geometry.ground import parcel_ground
-from lotline.geometry.shapes import may_have_area
+from lotline.geometry.shapes import has_area, may_have_area
 from lotline.geometry.sweep import sweep, tile_grids
-from lotline.operators.partitioning import skew_join
+from lotline.operators.bloom import possibly_matching
+from lotline.operators.partitioning import may_broadcast, skew_join
 from lotline.sources.scratch import materialize, materialize_if_any
 
 # A power of two, so that the smaller tiles of a sweep nest in it.
@@ -21,6 +22,8 @@ TILE_SIZE = 4096
 # A parcel's tiles are doubled until none of its polygons is wider or higher than this many.
 MAX_TILES_ACROSS = 16
 
+_MEASURES = ("area", "x", "y")
+
 
 def tile_levels(polygons: DataFrame) -> DataFrame:
     """`pin` and the lowest `level` that suits it, for each row of a polygon table."""
@@ -28,9 +31,14 @@ def tile_levels(polygons: DataFrame) -> DataFrame:
     return polygons.select("pin", F.greatest(F.when(may_have_area(), needed), F.lit(0)).alias("level"))
 
 
+def with_levels(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add the `level` of each row's pin. It is 0 for pins that `levels` leaves out, so that table can be small."""
+    return skew_join(rows, levels.select("pin", "level"), "pin", "left").fillna({"level": 0})
+
+
 def on_tiles(polygons: DataFrame, levels: DataFrame) -> DataFrame:
     """Each polygon on every `tile` of its parcel's level that its bounding box reaches. One of them `is_first`."""
-    placed = skew_join(polygons, levels.select("pin", "level"), "pin")
+    placed = with_levels(polygons, levels)
     for name, axis in (("col", "x"), ("row", "y")):
         first = F.expr(f"floor({axis}min / {_side('level')})")
         last = F.when(may_have_area(), F.expr(f"ceil({axis}max / {_side('level')}) - 1"))
@@ -43,24 +51,20 @@ def measure_tiles(placed: DataFrame) -> DataFrame:
     """`pin, tile, n_shapes, area, x, y` of each tile of a stored table that has all its polygons `on_tiles`.
 
     Area and centroid are those of the union within the tile, or NULL if that is empty. A shape counts on its first
-    tile. Most tiles hold their polygons whole and are measured like a parcel; the others are swept within a frame.
+    tile. Most tiles hold just one polygon, whole, and take over its measures. Only the others need their outlines.
     """
-    frame = {"frame": F.expr(_side("tile.level"))}
-    frame |= {"origin_x": F.col("tile.col") * frame["frame"], "origin_y": F.col("tile.row") * frame["frame"]}
     sticks_out = "xmin < origin_x OR ymin < origin_y OR xmax > origin_x + frame OR ymax > origin_y + frame"
-    summary = F.expr("count_if(is_first AND polygon_no = 0) AS n_shapes"), F.expr(f"any({sticks_out}) AS is_cut")
-    tiles = materialize(placed.withColumns(frame).groupBy("tile").agg(*summary))
-    ground = parcel_ground(placed.withColumn("pin", F.col("tile")).drop("tile", "is_first"))
-    cut = tiles.where("is_cut").withColumns(frame).selectExpr("tile AS pin", *frame)
-
-    measures = parcel_measures(skew_join(ground, cut, "pin", "left_anti")).withColumnRenamed("union_area", "area")
-    grids = tile_grids(skew_join(ground, cut, "pin", "left_semi"), "pin").drop(*frame).join(cut, "pin")
-    within_frame = {name: F.least(name, "frame") for name in ("tile_width", "tile_height")}
-    grids = materialize_if_any(grids.withColumns(within_frame))
-    if grids is not None:
-        measures = measures.unionByName(trapezoid_measures(sweep(ground, grids, "pin")))
-    measured = tiles.join(measures.withColumnRenamed("pin", "tile"), "tile", "left")
-    return measured.select("tile.pin", "tile", "n_shapes", "area", "x", "y")
+    summary = (
+        F.expr("count_if(is_first AND polygon_no = 0) AS n_shapes"),
+        F.expr(f"any({sticks_out}) AS is_cut"),
+        F.expr("count(*) > 1 OR any(holes_may_overlap) AS may_overlap"),
+        *(F.max(F.when(has_area(), F.col(name))).alias(name) for name in _MEASURES),
+    )
+    tiles = materialize(placed.withColumns(_frame("tile")).groupBy("tile").agg(*summary))
+    measured = tiles.where("NOT (is_cut OR may_overlap)")
+    if (others := materialize_if_any(tiles.where("is_cut OR may_overlap").drop(*_MEASURES))) is not None:
+        measured = measured.unionByName(others.join(_measure_unions(placed, others), "tile", "left"))
+    return measured.select("tile.pin", "tile", "n_shapes", *_MEASURES)
 
 
 def parcel_totals(tiles: DataFrame) -> DataFrame:
@@ -73,5 +77,25 @@ def parcel_totals(tiles: DataFrame) -> DataFrame:
     return totals.where("union_area > 0")
 
 
+def _measure_unions(placed: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Tiles that hold their polygons whole are measured like a parcel; one that `is_cut` is swept within a frame."""
+    polygons = placed if may_broadcast(tiles) else possibly_matching(placed, tiles, "tile")
+    polygons = skew_join(polygons, tiles.select("tile", "is_cut"), "tile").withColumn("pin", F.struct("tile", "is_cut"))
+    ground = parcel_ground(materialize(polygons.drop("tile", "is_cut", "is_first")))
+    whole, cut = ground.where("NOT pin.is_cut"), ground.where("pin.is_cut")
+
+    measures = parcel_measures(whole).withColumnRenamed("union_area", "area")
+    within_frame = {name: F.least(name, "frame") for name in ("tile_width", "tile_height")}
+    grids = materialize_if_any(tile_grids(cut, "pin").withColumns(_frame("pin.tile")).withColumns(within_frame))
+    if grids is not None:
+        measures = measures.unionByName(trapezoid_measures(sweep(cut, grids, "pin")))
+    return measures.select("pin.tile", *_MEASURES)
+
+
+def _frame(tile: str) -> dict[str, Column]:
+    side = F.expr(_side(f"{tile}.level"))
+    return {"frame": side, "origin_x": F.col(f"{tile}.col") * side, "origin_y": F.col(f"{tile}.row") * side}
+
+
 def _side(level: str) -> str:
     return f"({TILE_SIZE} * pow(2, {level}))"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lotline.functions.wkt import is_unreadable
 from lotline.geometry.shapes import load_polygons
-from lotline.geometry.tiles import measure_tiles, on_tiles, parcel_totals, tile_levels
-from lotline.operators.partitioning import first_row, skew_join
+from lotline.geometry.tiles import measure_tiles, on_tiles, parcel_totals, tile_levels, with_levels
+from lotline.operators.partitioning import first_row
 from lotline.plans.journal import Change, Journal
 from lotline.plans.outputs import Outputs
 from lotline.plans.relocation import relocate_permits
@@ -50,7 +50,7 @@ class ParcelLayer:
             winners = first_row(versions, ["shape_id"], [F.desc("version"), F.desc("deleted"), "pin", "wkt"])
             if (after := materialize_if_any(winners.subtract(before))) is not None:
                 changes = self._changes_from(before.join(after, "shape_id", "left_semi"), after)
-                waiting = Change(changes["parcel_centroids"].touched.select("pin"))
+                waiting = Change(changes["parcel_centroids"].touched.select("pin").distinct())
                 self._journal.commit(changes | {"edited_parcels": waiting})
 
     def relocate(self, run_at: datetime | None = None) -> None:
@@ -59,7 +59,11 @@ class ParcelLayer:
 
     def _changes_from(self, before: DataFrame, after: DataFrame) -> dict[str, Change]:
         """What changes in each table when some shapes go from one state to another."""
-        stored = self._journal.look_up
+
+        def stored(name: str, wanted: DataFrame, like: DataFrame) -> DataFrame:
+            rows = self._journal.look_up(name, wanted, like)
+            return materialize(rows) if self._journal.is_started else rows
+
         leaving, parsed = map_concurrently(self._outputs.spark, load_polygons, (before, after))
         leaving, arriving = leaving.where(_IS_COUNTED), parsed.where(_IS_COUNTED)
         moving = leaving.unionByName(arriving)
@@ -67,13 +71,13 @@ class ParcelLayer:
         # A parcel's level only rises while it has shapes, and then all its polygons move to the larger tiles.
         old_tiles = stored("parcel_tiles", moving, like=on_tiles(moving, tile_levels(moving)).select("pin", "tile"))
         levels = tile_levels(arriving).union(old_tiles.select("pin", "tile.level"))
-        levels = materialize(levels.groupBy("pin").agg(F.max("level").alias("level")))
-        outgrown = skew_join(old_tiles, levels, "pin").where("tile.level < level")
+        levels = materialize(levels.where("level > 0").groupBy("pin").agg(F.max("level").alias("level")))
+        outgrown = with_levels(old_tiles, levels).where("tile.level < level")
         touched = materialize(on_tiles(moving, levels).select("pin", "tile").union(outgrown.select("pin", "tile")))
 
         placed = on_tiles(arriving, levels)
         held = stored("tile_polygons", touched, like=placed)
-        staying = skew_join(held.join(after, "shape_id", "left_anti"), levels, "pin")
+        staying = with_levels(held.join(after, "shape_id", "left_anti"), levels)
         rising = staying.where("tile.level < level AND is_first").select(*arriving.columns)
         unmoved = staying.where("tile.level = level").drop("level")
         placed = materialize(placed.unionByName(on_tiles(rising, levels)).unionByName(unmoved))
@@ -86,7 +90,7 @@ class ParcelLayer:
             "shape_quarantine": Change(after.select(*PARCEL_SHAPE.columns).join(reasons, "shape_id"), after),
             "tile_polygons": Change(placed, held),
             "parcel_tiles": Change(measured, touched),
-            "parcel_centroids": Change(parcel_totals(all_tiles), levels),
+            "parcel_centroids": Change(parcel_totals(all_tiles), touched),
         }
 
 
