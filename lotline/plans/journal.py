@@ -54,7 +54,9 @@ class Journal:
             if change.touched is not None:
                 touched = change.touched.select(*table.key).distinct()
                 marked = marked.join(touched, table.key, "full").fillna({REMOVED: True})
-            return name, table.stage_changes(marked), change.rows.schema.jsonValue()
+            # The first step fills its tables, so their input tells their size and they are written only once.
+            part = table.stage_changes(marked) if self.is_started else table.stage(marked)
+            return name, part, change.rows.schema.jsonValue()
 
         staged = map_concurrently(self._outputs.spark, stage, changes)
         self._entries.publish([], state=self.state | state, staged=staged)

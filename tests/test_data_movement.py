@@ -68,3 +68,14 @@ def test_ten_keys_cost_about_the_same_in_a_table_ten_times_as_large(spark, tmp_p
             assert tuples(table.look_up(wanted), "id", "step") == [(key, int(key < 10)) for key in range(6, 15)]
         rows_read.append(cost["rows_read"])
     assert rows_read[1] < 2 * rows_read[0] and rows_read[1] < 20_000
+
+
+def test_a_lookup_by_part_of_the_key_leaves_the_other_rows_out_of_the_merge(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["lot", "piece"])
+    table.upsert(spark.range(40_000).selectExpr("id DIV 2 AS lot", "id % 2 AS piece", "0 AS step"))
+    table.upsert(spark.range(10_000).selectExpr("id AS lot", "1L AS piece", "1 AS step"), remove_where="lot = 9998")
+    wanted = materialize(spark.range(9998, 10_001).toDF("lot"))
+    with measuring(spark) as cost:
+        found = sorted(tuples(table.look_up(wanted)))
+    assert found == [(9998, 0, 0), (9999, 0, 0), (9999, 1, 1), (10_000, 0, 0), (10_000, 1, 0)]
+    assert cost["rows_shuffled"] < 500
