@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lotline.geometry.centroids import parcel_measures
 from lotline.geometry.ground import parcel_ground
 from lotline.geometry.shapes import BOUNDS, POLYGON_KEY
-from lotline.operators.partitioning import skew_join
-from lotline.sources.scratch import materialize
+from lotline.operators.partitioning import rows_matching, skew_join
+from lotline.sources.scratch import materialize, materialize_if_any
 
 # Polygons smaller than this can overlap only if they start in the same or in adjoining cells of this size.
 CELL_SIZE = 2048
@@ -19,7 +19,9 @@ def with_gains(added: DataFrame, earlier: DataFrame) -> DataFrame:
     The gain is what they cover together with the `earlier` polygons nearby, less what those cover
     alone. A road piece is therefore united with its neighbours and not with the whole network.
     """
-    nearby = materialize(_near(earlier.select(*added.columns), added))
+    nearby = added.limit(0)
+    if (joining := materialize_if_any(rows_matching(added.select("pin", *BOUNDS), earlier, "pin"))) is not None:
+        nearby = materialize(_near(earlier.select(*added.columns), joining))
 
     def counted(polygons: DataFrame, sign: int) -> DataFrame:
         return polygons.withColumn("pin", F.expr(f"struct(pin, {sign} AS sign)"))

@@ -46,8 +46,12 @@ def start_parcel_centroids(spark: SparkSession, feed: Feed, output_dir: str) ->
         outputs.keyed("shape_quarantine").upsert(quarantined_shapes(parsed))
         arrived = materialize(split_polygons(parsed.where("status = 'ok' AND pin IS NOT NULL")))
         polygons = outputs.keyed("parcel_polygons")
-        earlier = polygons.look_up(arrived) if polygons.exists else arrived.limit(0)
-        polygons.upsert(with_gains(materialize(arrived.join(earlier, polygons.key, "left_anti")), earlier))
+        earlier, added = arrived.limit(0), arrived
+        if polygons.exists:
+            earlier = materialize(polygons.look_up(arrived))
+            if not earlier.select(*polygons.key).join(arrived, polygons.key, "left_semi").isEmpty():
+                added = materialize(arrived.join(earlier, polygons.key, "left_anti"))
+        polygons.upsert(with_gains(added, earlier))
         outputs.keyed("parcel_centroids").upsert(totals_of_gains(polygons.look_up(arrived)))
 
     return feed.start(feed.read(spark, PARCEL_SHAPE), add_shapes)
