@@ -6,24 +6,27 @@ from pyspark.sql import functions as F
 from lotline.functions.points import distance, is_usable, six_decimals
 from lotline.functions.text import is_blank, or_empty, trimmed
 from lotline.operators.addresses import address_points, keyed_sites
-from lotline.operators.partitioning import skew_join, union_all
+from lotline.operators.partitioning import skew_join, spread, union_all
 from lotline.sources.schemas import SITE_ADDRESS
+from lotline.sources.scratch import materialize_if_any
 from lotline.sources.tables import PermitRecords
 
+# A value is frequent if a sample of this share of the rows suggests that it has more than so many.
+SAMPLE_SHARE, FREQUENT_ROWS = 0.001, 20_000
+
 
 def orphan_records(records: PermitRecords, shapes: DataFrame) -> DataFrame:
-    """`problem, key_value, n_rows` for every value that breaks a link between the source tables."""
+    """`problem, key_value, n_rows` for every value that breaks a link between the source tables.
+
+    Both ends of a link are counted in one aggregation. Unlike a join, that neither sorts them nor has every task
+    hold all the known values.
+    """
 
     def missing(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
-        counts = rows.dropna(subset=column).groupBy(column).count()
-        return counts.join(known.select(column).distinct(), column, "left_anti")
-
-    shared_numbers = (
-        records.assoc_permit.dropna(subset="permit_no")
-        .groupBy("permit_no")
-        .agg(F.expr("count(*) AS count"), F.expr("min(base_id) < max(base_id) AS is_shared"))
-        .where("is_shared")
-    )
+        ends = rows.selectExpr(column, "false AS is_known").union(known.selectExpr(column, "true"))
+        return _counted(ends, column, "any(is_known) AS is_known").where("NOT is_known")
+
+    numbers = _counted(records.assoc_permit, "permit_no", "min(base_id) < max(base_id) AS is_shared")
     with_parcel = records.base_permit.where(~is_blank("parcel_no"))
     problems = {
         "master_without_base": missing(records.master_permit, "base_id", records.base_permit),
@@ -31,7 +34,7 @@ def orphan_records(records: PermitRecords, shapes: DataFrame) -> DataFrame:
         "inspection_without_assoc": missing(records.inspection, "permit_no", records.assoc_permit),
         "inspection_without_type": missing(records.inspection, "code", records.inspection_type),
         "parcel_without_shape": missing(with_parcel, "parcel_no", shapes.withColumnRenamed("pin", "parcel_no")),
-        "number_in_several_bases": shared_numbers,
+        "number_in_several_bases": numbers.where("is_shared"),
     }
     return union_all(
         found.selectExpr(f"'{problem}' AS problem", f"string({found.columns[0]}) AS key_value", "count AS n_rows")
@@ -104,3 +107,18 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     profiles = ", ".join(profile(name, kind) for name, kind in rows.dtypes)
     return rows.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
+
+
+def _counted(rows: DataFrame, column: str, verdict: str) -> DataFrame:
+    """The exact `count` and another aggregate for each value other than NULL, with few values in any one task.
+
+    Short keys compress so well that adaptive execution would pack millions of them into a task, so the rows are
+    `spread`. Frequent values are reduced before the shuffle instead. The sample decides only which way a value takes.
+    """
+    rows, totals = rows.dropna(subset=column), (F.expr("count(*) AS count"), F.expr(verdict))
+    sampled = rows.select(column).sample(SAMPLE_SHARE, seed=0).groupBy(column).count()
+    frequent = materialize_if_any(sampled.where(F.col("count") > SAMPLE_SHARE * FREQUENT_ROWS).select(column))
+    if frequent is None:
+        return spread(rows, column).groupBy(column).agg(*totals)
+    of_rare = spread(skew_join(rows, frequent, column, "left_anti"), column).groupBy(column).agg(*totals)
+    return of_rare.union(skew_join(rows, frequent, column, "left_semi").groupBy(column).agg(*totals))
