@@ -3,13 +3,14 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.queries.sql import statement
@@ -122,8 +123,15 @@ def measuring(spark: SparkSession) -> Iterator[Counter]:
     first_job = context.dagScheduler().numTotalJobs()
     yield totals
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    for stage in map(context.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+    store, stages = context.statusStore(), {}
+    for job in range(first_job, context.dagScheduler().numTotalJobs()):
+        numbers = list(spark.sparkContext.statusTracker().getJobInfo(job).stageIds)
+        for number in numbers:
+            # A long session forgets skipped stages first. They moved nothing, but every other stage has to be found.
+            with suppress(Py4JJavaError):
+                stages[number] = store.lastStageAttempt(number)
+        assert sum(number not in stages for number in numbers) <= store.job(job).numSkippedStages()
+    for stage in stages.values():
         totals.update(
             rows_read=stage.inputRecords(),
             rows_shuffled=stage.shuffleWriteRecords(),
