@@ -16,6 +16,7 @@ from lotline.operators.eligibility import is_recent, passed_final_inspections
 from lotline.operators.partitioning import skew_join
 from lotline.rules import DEFAULT_RULES, EligibilityRules
 
+HOLDING_COUNTS = ("n_held", "n_in_force", "n_recent")
 # Recent and undated permits are counted only while they are open.
 PROJECT_COUNTS = ("n_masters", "n_recent_masters", "n_undated_masters", "n_assocs", "n_open_assocs", "n_recent_assocs")
 # Whether some pair of a project's master and associated permits passes, in SQL that Spark and databases share.
@@ -48,10 +49,13 @@ def holding_gains(assocs: DataFrame, rules: EligibilityRules = DEFAULT_RULES) ->
 
 
 def finals_with_switches(stored: DataFrame, gains: DataFrame) -> DataFrame:
-    """Each number's new `n_finals`, and `opened`: 1 if it has lost its last final, -1 if it got its first, else 0."""
+    """Each number's new `n_finals` and its `n_before`.
+
+    `opened` is 1 if it has lost its last final, -1 if it got its first, else 0.
+    """
     both = stored.selectExpr("*", "n_finals AS n_before").unionByName(gains.selectExpr("*", "0L AS n_before"))
-    opened = "int(sum(n_before) > 0) - int(sum(n_finals) > 0) AS opened"
-    return both.groupBy("permit_no").agg(F.expr("sum(n_finals) AS n_finals"), F.expr(opened))
+    totals = both.groupBy("permit_no").agg(*(F.sum(name).alias(name) for name in ("n_finals", "n_before")))
+    return totals.selectExpr("*", "int(n_before > 0) - int(n_finals > 0) AS opened")
 
 
 def project_gains(
@@ -90,11 +94,16 @@ def project_gains(
 
 
 def with_gains(stored: DataFrame, gains: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new counts of the keys that have gains, without those whose counts have all become 0."""
+    """The new counts of the keys that have gains, even if they have all become 0."""
     counts = [name for name in gains.columns if name not in key]
     both = stored.selectExpr("*", "false AS is_gain").unionByName(gains.selectExpr("*", "true AS is_gain"))
     totals = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts), F.expr("any(is_gain) AS is_gain"))
-    return totals.where("is_gain").where(" OR ".join(f"{name} != 0" for name in counts)).drop("is_gain")
+    return totals.where("is_gain").drop("is_gain")
+
+
+def all_zero(*counts: str) -> Column:
+    """Whether gains add nothing, or counts are no longer worth storing."""
+    return F.expr(" AND ".join(f"{name} = 0" for name in counts))
 
 
 def _weight_if(condition: Column) -> Column:

@@ -14,7 +14,10 @@ from lotline.sources.keyed import REMOVED
 
 @dataclass(frozen=True)
 class Change:
-    """`rows` to upsert into a keyed table. The keys in `touched` that have no such row are deleted."""
+    """`rows` to upsert into a keyed table. The keys in `touched` that have no such row are deleted.
+
+    Rows that tell in a column `REMOVED` whether they delete their key need no `touched`, which saves a join.
+    """
 
     rows: DataFrame
     touched: DataFrame | None = None
@@ -41,22 +44,22 @@ class Journal:
         """The values that steps have committed along with their rows."""
         return self._entries.notes.get("state", {})
 
-    def look_up(self, name: str, wanted: DataFrame, like: DataFrame) -> DataFrame:
+    def look_up(self, name: str, wanted: DataFrame, like: DataFrame, exact: bool = True) -> DataFrame:
         """Look up rows of one of the job's tables. Before the first step there are none, with the columns of `like`."""
-        return self._outputs.keyed(name).look_up(wanted) if self.is_started else like.limit(0)
+        return self._outputs.keyed(name).look_up(wanted, exact) if self.is_started else like.limit(0)
 
     def commit(self, changes: Mapping[str, Change], **state: Any) -> None:
         """Change the named tables and set the given values of the state, all or nothing."""
 
         def stage(name: str) -> tuple[str, str, dict]:
             table, change = self._outputs.keyed(name), changes[name]
-            marked = change.rows.withColumn(REMOVED, F.lit(False))
+            marked = change.rows if REMOVED in change.rows.columns else change.rows.withColumn(REMOVED, F.lit(False))
             if change.touched is not None:
                 touched = change.touched.select(*table.key).distinct()
                 marked = marked.join(touched, table.key, "full").fillna({REMOVED: True})
             # The first step fills its tables, so their input tells their size and they are written only once.
             part = table.stage_changes(marked) if self.is_started else table.stage(marked)
-            return name, part, change.rows.schema.jsonValue()
+            return name, part, change.rows.drop(REMOVED).schema.jsonValue()
 
         staged = map_concurrently(self._outputs.spark, stage, changes)
         self._entries.publish([], state=self.state | state, staged=staged)

@@ -1,13 +1,16 @@
 """The table `open_projects` and the `project_counts` behind it, for jobs that learn of changes as signed rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotline.operators import project_counts
+from lotline.operators.project_counts import HOLDING_COUNTS, IS_OPEN, PROJECT_COUNTS, all_zero
 from lotline.plans.journal import Change, Journal
 from lotline.plans.outputs import Outputs
 from lotline.rules import EligibilityRules
 from lotline.session import map_concurrently
+from lotline.sources.keyed import REMOVED
 from lotline.sources.scratch import materialize
 
 
@@ -27,27 +30,42 @@ def counting_journal(outputs: Outputs, job: str, rules: EligibilityRules) -> Jou
 def counted_changes(
     journal: Journal, masters: DataFrame, assocs: DataFrame, final_gains: DataFrame, rules: EligibilityRules
 ) -> dict[str, Change]:
-    """What signed permits and the `final_gains` of inspections change in the counts and in `open_projects`."""
-    stored, gains = journal.look_up, (final_gains, project_counts.holding_gains(assocs, rules))
+    """What signed permits and the `final_gains` of inspections change in the counts and in `open_projects`.
+
+    Only counts that move are written, and only projects that open or close. All rows have the column `REMOVED`.
+    """
+    # A stored row that has no gain changes nothing, so the lookups may return more than is asked for.
+    stored = partial(journal.look_up, exact=False)
+    gains = (
+        final_gains.where(~all_zero("n_finals")),
+        project_counts.holding_gains(assocs, rules).where(~all_zero(*HOLDING_COUNTS)),
+    )
     new_finals, new_holdings = map_concurrently(masters.sparkSession, materialize, gains)
     numbered = new_holdings.dropna(subset="permit_no")
 
     def with_held_numbers(rows: DataFrame) -> DataFrame:
         return rows.select("permit_no").union(numbered.select("permit_no"))
 
-    def change(rows: DataFrame, touched_keys: DataFrame) -> Change:
-        return Change(rows, touched_keys if journal.is_started else None)
+    def change(rows: DataFrame, *counts: str) -> Change:
+        return Change(rows.withColumn(REMOVED, all_zero(*counts)))
 
     old_finals = stored("counts/finals", with_held_numbers(new_finals), like=new_finals)
     finals = materialize(project_counts.finals_with_switches(old_finals, new_finals))
     old_holdings = stored("counts/holdings", with_held_numbers(finals.where("opened != 0")), like=numbered)
-    touched = materialize(project_counts.project_gains(masters, new_holdings, old_holdings, finals, rules))
-    old_projects = stored("counts/projects", touched, like=touched)
-    projects = materialize(project_counts.with_gains(old_projects, touched, ["base_id"]))
-    holdings = project_counts.with_gains(old_holdings, numbered, ["permit_no", "base_id"])
+    old_holdings = materialize(old_holdings) if journal.is_started else old_holdings
+    project_gains = project_counts.project_gains(masters, new_holdings, old_holdings, finals, rules)
+    touched = materialize(project_gains.where(~all_zero(*PROJECT_COUNTS)))
+
+    # In the first step the gains are the counts already.
+    holdings, projects = numbered, touched.selectExpr("*", "0 AS was_open")
+    if journal.is_started:
+        old_projects = stored("counts/projects", touched, like=touched).selectExpr("*", f"int({IS_OPEN}) AS was_open")
+        projects = materialize(project_counts.with_gains(old_projects, projects, ["base_id"]))
+        holdings = project_counts.with_gains(old_holdings, holdings, ["permit_no", "base_id"])
+    switched = projects.where(f"int({IS_OPEN}) != was_open")
     return {
-        "counts/finals": change(finals.where(F.col("n_finals") != 0).drop("opened"), finals),
-        "counts/holdings": change(holdings, numbered),
-        "counts/projects": change(projects, touched),
-        "open_projects": change(projects.where(project_counts.IS_OPEN).select("base_id"), touched),
+        "counts/finals": change(finals.where("n_finals != n_before").select(*new_finals.columns), "n_finals"),
+        "counts/holdings": change(holdings, *HOLDING_COUNTS),
+        "counts/projects": change(projects.drop("was_open"), *PROJECT_COUNTS),
+        "open_projects": Change(switched.selectExpr("base_id", f"NOT {IS_OPEN} AS {REMOVED}")),
     }

@@ -1,8 +1,10 @@
 """The list of pending permits, kept current as permits are issued, voided and inspected."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotline.operators import project_counts
 from lotline.operators.eligibility import PENDING_COLUMNS, stale_permits
@@ -12,27 +14,42 @@ from lotline.plans.open_projects import counted_changes, counting_journal
 from lotline.plans.outputs import Outputs
 from lotline.plans.standing import StandingLookups
 from lotline.rules import DEFAULT_RULES, EligibilityRules
+from lotline.session import concurrently
+from lotline.sources.keyed import REMOVED
 from lotline.sources.schemas import BASE_PERMIT, INSPECTION_TYPE, STATUS_TABLES
-from lotline.sources.scratch import materialize_if_any, scratch_scope
+from lotline.sources.scratch import materialize, materialize_if_any, scratch_scope
 from lotline.sources.tables import read_table, read_tables
 
+_CHANGE_KEY = ["change_id", "source"]
+
 
 class PendingList:
     """The tables `pending` and `open_projects` of an output folder, and the `project_counts` behind them.
 
     The first opening counts the master, associated and inspection rows in `input_dir`, which are never read again.
+    For feeds that begin at another state of those three tables, it can be given their rows as `history` instead.
     The permits are the published ones; if another job has changed those, opening lists them anew.
     """
 
-    def __init__(self, outputs: Outputs, input_dir: str, rules: EligibilityRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        outputs: Outputs,
+        input_dir: str,
+        rules: EligibilityRules = DEFAULT_RULES,
+        history: Sequence[DataFrame] | None = None,
+    ):
         self._outputs, self._input_dir, self._rules = outputs, input_dir, rules
         self._journal = counting_journal(outputs, "pending_list", rules)
         spark, permits = outputs.spark, outputs.permits()
         with scratch_scope(spark):
             if not self._journal.is_started:
-                permits.create_if_missing(lambda: read_table(spark, input_dir, BASE_PERMIT))
-                added = [rows.selectExpr("*", "1L AS weight") for rows in read_tables(spark, input_dir, *STATUS_TABLES)]
-                self._journal.commit(self._changes_from(*added), rules=repr(rules), permits_version=permits.version)
+                history = history or read_tables(spark, input_dir, *STATUS_TABLES)
+                _, counted = concurrently(
+                    spark,
+                    lambda: permits.create_if_missing(lambda: read_table(spark, input_dir, BASE_PERMIT)),
+                    lambda: self._counted(*(rows.selectExpr("*", "1L AS weight") for rows in history)),
+                )
+                self._journal.commit(self._with_list(counted), rules=repr(rules), permits_version=permits.version)
             elif self._journal.state["permits_version"] != permits.version:
                 listed = Change(self._pending_among(outputs.keyed("open_projects").read()), self.read())
                 self._journal.commit({"pending": listed}, permits_version=permits.version)
@@ -47,13 +64,11 @@ class PendingList:
         A change has its `source` table's name, a `change_id`, and its `before` and `after` in a struct that is named
         like that table. Each id of a source counts once, however often it is delivered or replayed.
         """
-        key, seen = ["change_id", "source"], self._outputs.keyed("counts/changes")
         with scratch_scope(self._outputs.spark):
-            fresh = changes.where("assert_true(change_id IS NOT NULL, 'a change has no change_id') IS NULL")
-            fresh = fresh.join(seen.look_up(changes), key, "left_anti") if seen.exists else fresh
-            if (fresh := materialize_if_any(fresh.dropDuplicates(key))) is not None:
+            if not (fresh := self._unseen(changes)).isEmpty():
                 signed = (project_counts.signed_rows(fresh.select(f"{table.name}.*")) for table in STATUS_TABLES)
-                self._journal.commit(self._changes_from(*signed) | {"counts/changes": Change(fresh.select(*key))})
+                seen = {"counts/changes": Change(fresh.select(*_CHANGE_KEY))}
+                self._journal.commit(self._with_list(self._counted(*signed)) | seen)
 
     def locate(self, run_at: datetime | None = None) -> None:
         """Locate the listed permits. Those that can be located are saved and leave the list in one step."""
@@ -66,16 +81,38 @@ class PendingList:
             errors.record_new(geocoding.rejects)
             if not (changes := geocoding.changes).isEmpty():
                 saved = changed_permits(permits.look_up(changes).select(*BASE_PERMIT.columns), changes, run_at)
-                self._journal.commit({"base_permit": Change(saved), "pending": Change(pending.limit(0), changes)})
+                self._journal.commit({"base_permit": Change(saved), "pending": _listing(pending.limit(0), changes)})
                 self._journal.commit({}, permits_version=self._outputs.permits().version)
 
-    def _changes_from(self, masters: DataFrame, assocs: DataFrame, inspections: DataFrame) -> dict[str, Change]:
-        """What signed rows change in each table."""
+    def _unseen(self, changes: DataFrame) -> DataFrame:
+        """One of each stored change that has not been counted. Repeats are found from the ids alone."""
+        checked = changes.where("assert_true(change_id IS NOT NULL, 'a change has no change_id') IS NULL")
+        ids = checked.selectExpr(*_CHANGE_KEY, "false AS is_seen")
+        if (seen := self._outputs.keyed("counts/changes")).exists:
+            ids = ids.union(seen.look_up(changes, exact=False).selectExpr(*_CHANGE_KEY, "true AS is_seen"))
+        tallies = ids.groupBy(*_CHANGE_KEY).agg(F.expr("count(*) AS n"), F.expr("any(is_seen) AS is_seen"))
+        if (repeated := materialize_if_any(tallies.where("n > 1"))) is None:
+            return changes
+        once = changes.join(repeated.where("NOT is_seen"), _CHANGE_KEY, "left_semi").dropDuplicates(_CHANGE_KEY)
+        return materialize(changes.join(repeated, _CHANGE_KEY, "left_anti").unionByName(once))
+
+    def _counted(self, masters: DataFrame, assocs: DataFrame, inspections: DataFrame) -> dict[str, Change]:
+        """What signed rows change in the counts and in `open_projects`."""
         types = read_table(self._outputs.spark, self._input_dir, INSPECTION_TYPE)
         finals = project_counts.final_gains(inspections, types, self._rules)
-        changes = counted_changes(self._journal, masters, assocs, finals, self._rules)
-        projects = changes["open_projects"]
-        return changes | {"pending": Change(self._pending_among(projects.rows), projects.touched)}
+        return counted_changes(self._journal, masters, assocs, finals, self._rules)
+
+    def _with_list(self, counted: dict[str, Change]) -> dict[str, Change]:
+        """Add the change to `pending`. A project that neither opens nor closes stays on or off the list."""
+        switched = counted["open_projects"].rows
+        entering = self._pending_among(switched.where(f"NOT {REMOVED}"))
+        return counted | {"pending": _listing(entering, switched.where(REMOVED))}
 
     def _pending_among(self, open_projects: DataFrame) -> DataFrame:
         return stale_permits(self._outputs.permits().look_up(open_projects)).select(*PENDING_COLUMNS)
+
+
+def _listing(entering: DataFrame, leaving: DataFrame) -> Change:
+    """The change that puts some permits on the list and takes others off."""
+    removals = leaving.select("base_id", F.lit(True).alias(REMOVED))
+    return Change(entering.withColumn(REMOVED, F.lit(False)).unionByName(removals, allowMissingColumns=True))

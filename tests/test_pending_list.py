@@ -12,10 +12,10 @@ import pytest
 from lotline.plans.geocode import run_geocoding
 from lotline.plans.pending_list import PendingList
 from lotline.rules import EligibilityRules
-from lotline.sources.schemas import STATUS_TABLES
+from lotline.sources.schemas import MASTER_PERMIT, STATUS_TABLES
 from lotline.streaming.status import StatusFeeds, start_pending_list
 from tests.histories import TYPES, random_row
-from tests.support import RECENT, RUN_AT, arrow_table, permit, sql_column, tuples, write_input
+from tests.support import RECENT, RUN_AT, arrow_table, frame, open_masters, permit, sql_column, tuples, write_input
 from tests.town import write_town
 
 
@@ -88,3 +88,29 @@ def test_a_deletion_may_come_first_and_other_jobs_may_change_the_permits(spark,
     assert tuples(PendingList(outputs, town).read(), "base_id") == [(3,), (4,)]
     with pytest.raises(ValueError, match="cutoff_year=2014"):
         PendingList(outputs, town, EligibilityRules(cutoff_year=2020))
+
+
+def test_a_batch_writes_only_what_it_changes_and_counts_a_repeated_id_once(tmp_path, outputs, deliver, settings):
+    def last_written(name: str) -> list[int]:
+        return sorted(pq.read_table(outputs.keyed(name).folders()[-1])["base_id"].to_pylist())
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    masters = open_masters(*range(5))
+    write_input(tmp_path / "in", base_permit=map(permit, range(5)), master_permit=masters[:4])
+    redated = (1, masters[0], masters[0] | {"issue_date": RUN_AT})
+    voided = (2, masters[1], masters[1] | {"void_date": RUN_AT})
+    deliver(master_permit=[redated, voided, (3, None, masters[2]), (4, None, masters[4]), (4, None, masters[4])])
+    assert last_written("counts/projects") == [1, 2, 4]
+    assert last_written("open_projects") == last_written("pending") == [1, 4]
+    assert tuples(outputs.keyed("pending").read(), "base_id") == [(0,), (2,), (3,), (4,)]
+
+    deliver(master_permit=[(4, None, masters[4]), (5, masters[4], None), (6, masters[2], None)])
+    assert last_written("pending") == [4]
+    assert tuples(outputs.keyed("pending").read(), "base_id") == [(0,), (2,), (3,)]
+    assert tuples(outputs.keyed("counts/projects").read(), "base_id", "n_masters") == [(0, 1), (1, 1), (2, 1), (3, 1)]
+
+
+def test_the_counts_can_start_from_given_rows(spark, tmp_path, outputs):
+    folder = write_input(tmp_path / "in", base_permit=[permit(1), permit(2)], master_permit=open_masters(1))
+    history = [frame(spark, table, open_masters(2) if table is MASTER_PERMIT else []) for table in STATUS_TABLES]
+    assert tuples(PendingList(outputs, folder, history=history).read(), "base_id") == [(2,)]
