@@ -123,14 +123,17 @@ def measuring(spark: SparkSession) -> Iterator[Counter]:
     first_job = context.dagScheduler().numTotalJobs()
     yield totals
     context.listenerBus().waitUntilEmpty()
-    store, stages = context.statusStore(), {}
+    store, tracker, stages = context.statusStore(), spark.sparkContext.statusTracker(), {}
     for job in range(first_job, context.dagScheduler().numTotalJobs()):
-        numbers = list(spark.sparkContext.statusTracker().getJobInfo(job).stageIds)
-        for number in numbers:
+        numbers = list(tracker.getJobInfo(job).stageIds)
+        for number in filter(tracker.getStageInfo, numbers):
             # A long session forgets skipped stages first. They moved nothing, but every other stage has to be found.
             with suppress(Py4JJavaError):
                 stages[number] = store.lastStageAttempt(number)
-        assert sum(number not in stages for number in numbers) <= store.job(job).numSkippedStages()
+        # Of the jobs that share a skipped stage only one counts it, so the stages that ran are compared instead.
+        states = Counter(stages[number].status().name() for number in numbers if number in stages)
+        assert states["COMPLETE"] >= store.job(job).numCompletedStages()
+        assert states["FAILED"] >= store.job(job).numFailedStages()
     for stage in stages.values():
         totals.update(
             rows_read=stage.inputRecords(),

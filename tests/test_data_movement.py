@@ -7,6 +7,7 @@ from lotline.operators.bloom import possibly_matching
 from lotline.operators.partitioning import rows_matching
 from lotline.plans.geocode import publish_in_buckets, run_geocoding
 from lotline.plans.merges import merge_permit_feed
+from lotline.session import concurrently
 from lotline.sources import keyed
 from lotline.sources.keyed import KeyedTable
 from lotline.sources.scratch import materialize
@@ -79,3 +80,17 @@ def test_a_lookup_by_part_of_the_key_leaves_the_other_rows_out_of_the_merge(spar
         found = sorted(tuples(table.look_up(wanted)))
     assert found == [(9998, 0, 0), (9999, 0, 0), (9999, 1, 1), (10_000, 0, 0), (10_000, 1, 0)]
     assert cost["rows_shuffled"] < 500
+
+
+def test_jobs_that_reuse_one_shuffle_side_by_side_are_measured_in_a_long_session(spark):
+    n_shuffles, rows = 20, spark.range(1, numPartitions=1)._jdf.javaRDD()
+    for _ in range(n_shuffles):
+        rows = rows.repartition(1)
+    slow = rows.union(spark.sql("SELECT reflect('java.lang.Thread', 'sleep', 1000L)")._jdf.javaRDD())
+    with measuring(spark) as cost:
+        rows.count()
+        concurrently(spark, slow.count, slow.count)
+        # Spark remembers 1,000 stages, so these push out the skipped ones that the two jobs shared.
+        for _ in range(1200 // n_shuffles):
+            rows.count()
+    assert cost["rows_shuffled"] == n_shuffles
